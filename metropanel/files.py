@@ -22,6 +22,12 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def names(self, folder: str) -> list[str]:
+        """What a folder holds, in name order; nothing if it does not exist."""
+        if not self.exists(folder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -52,3 +58,8 @@ class OwnFolder(Files):
 
     def discard(self) -> None:
         self._system.delete(self._path(self.path), True)
+
+    def discard_at_exit(self) -> None:
+        """Create the folder, and have it removed when the Spark application ends."""
+        self.make_folder(self.path)
+        self._system.deleteOnExit(self._path(self.path))

@@ -19,7 +19,7 @@ PREDICTION = "predicted_change"
 # A weighted mean of the lags, nearer ones counting more: a benchmark that needs no training.
 MOMENTUM_WEIGHTS = {"lag_1": 0.4, "lag_3": 0.3, "lag_6": 0.2, "lag_12": 0.1}
 
-FEWEST_ROWS_PER_TASK = 10_000
+FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 2_000_000
 
 

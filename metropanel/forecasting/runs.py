@@ -13,6 +13,8 @@ from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.scratch import staged
 from metropanel.session import run_side_by_side
 
+MOST_SEGMENTS = 1_000
+
 
 def fit_and_forecast(panel: Panel, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Fit one model on the panel's whole history and roll every series forward with it."""
@@ -38,7 +40,9 @@ def forecast_by_segment(panel: Panel, segment: str, settings: ForecastSettings =
             own = F.col(segment) == name
             return forecast(panel.where(own), fit_model(features.where(own), settings), settings)
 
-        names = sorted(row[segment] for row in features.select(segment).distinct().collect())
+        names = sorted(row[segment] for row in features.select(segment).distinct().take(MOST_SEGMENTS + 1))
+        if len(names) > MOST_SEGMENTS:
+            raise ValueError(f"{segment} has more than {MOST_SEGMENTS} values, too many to fit a model for each.")
         forecasts = run_side_by_side(features.sparkSession, (partial(forecast_segment, name) for name in names))
     return reduce(DataFrame.union, forecasts) if forecasts else _no_forecast(panel, settings)
 

@@ -1,10 +1,13 @@
 """Whole runs of several jobs: the first build of a warehouse, and its monthly refresh."""
 
 import logging
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metropanel.files import Files
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.jobs.forecast import MODEL_VERSION, add_forecast_version, load_forecast
 from metropanel.jobs.home_values import ROSTER_SIZE, load_home_values, refresh_home_values
@@ -64,29 +67,18 @@ def run_monthly_refresh(
     Progress is recorded in the warehouse. Called with the same inputs after a stop, the cycle skips its
     finished steps and still reports ``rows_before`` as they were when it first began.
     """
-    spark = warehouse.spark
-    steps = {
-        HOME_VALUES.name: lambda: refresh_home_values(warehouse, home_values_path),
-        RENT.name: lambda: refresh_rent(warehouse, rent_path),
-        MACRO.name: lambda: refresh_macro(warehouse, OBSERVATIONS.read(spark, observations_path)),
-        FORECAST.name: lambda: add_forecast_version(warehouse, model_version, settings),
-    }
-    inputs = [home_values_path, rent_path, observations_path, model_version]
-    journal = RecordLog(spark, f"{warehouse.location}/_monthly_refresh")
-    _, cycle = journal.latest()
-    if cycle and cycle["inputs"] == inputs and cycle["open_steps"]:
-        log.info("Resuming the monthly refresh at %s", cycle["open_steps"][0])
-    else:
-        rows_before = {name: warehouse.table(name).count() for name in steps}
-        cycle = {"inputs": inputs, "rows_before": rows_before, "open_steps": list(steps)}
-        journal.append(cycle)
-    # A stop between a step and its record repeats the step, which changes nothing the second time.
-    for name in list(cycle["open_steps"]):
-        steps[name]()
-        cycle["open_steps"].remove(name)
-        journal.append(cycle)
-
-    before = F.create_map(*(F.lit(item) for entry in cycle["rows_before"].items() for item in entry))
+    cycle = _Cycle(warehouse, [home_values_path, rent_path, observations_path, model_version])
+
+    def values_then_forecast() -> None:
+        cycle.run(HOME_VALUES, lambda: refresh_home_values(warehouse, home_values_path))
+        cycle.run(FORECAST, lambda: add_forecast_version(warehouse, model_version, settings))
+
+    def rent_then_macro() -> None:
+        cycle.run(RENT, lambda: refresh_rent(warehouse, rent_path))
+        cycle.run(MACRO, lambda: refresh_macro(warehouse, OBSERVATIONS.read(warehouse.spark, observations_path)))
+
+    run_side_by_side(warehouse.spark, [values_then_forecast, rent_then_macro])
+    before = F.create_map(*(F.lit(item) for entry in cycle.rows_before.items() for item in entry))
     return _repeatable_summary(warehouse, MONTHLY_TABLES).select(
         "table_name",
         before[F.col("table_name")].cast("bigint").alias("rows_before"),
@@ -97,6 +89,30 @@ def run_monthly_refresh(
     )
 
 
+class _Cycle:
+    """The progress of a monthly refresh: the unfinished one with the same ``inputs``, or else a new one."""
+
+    def __init__(self, warehouse: Warehouse, inputs: list[str]):
+        self._journal = RecordLog(Files(warehouse.spark, warehouse.location), f"{warehouse.location}/_monthly_refresh")
+        self._recording = threading.Lock()
+        _, self._record = self._journal.latest()
+        if self._record and self._record["inputs"] == inputs and self._record["open"]:
+            log.info("Resuming the monthly refresh of %s", ", ".join(self._record["open"]))
+        else:
+            counts = {spec.name: warehouse.table(spec.name).count() for spec in MONTHLY_TABLES}
+            self._record = {"inputs": inputs, "rows_before": counts, "open": list(counts)}
+            self._journal.append(self._record)
+        self.rows_before = self._record["rows_before"]
+
+    def run(self, spec: TableSpec, refresh: Callable[[], object]) -> None:
+        """Refresh a table unless that is done. A stop before the record repeats a step, to no further effect."""
+        if spec.name in self._record["open"]:
+            refresh()
+            with self._recording:
+                self._record["open"].remove(spec.name)
+                self._journal.append(self._record)
+
+
 def _repeatable_summary(warehouse: Warehouse, specs: tuple[TableSpec, ...]) -> DataFrame:
     """Leaves out the total of the predictions, which may differ between two runs on the same input."""
     summary = summarize({spec: warehouse.read(spec) for spec in specs})

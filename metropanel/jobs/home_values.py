@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metropanel.jobs.intake import accepted_release, roster_cells
 from metropanel.operators.ordering import with_row_numbers
+from metropanel.sources.releases import REGION_COLUMNS
 from metropanel.warehouse import LoadReport, Warehouse
 from metropanel.warehouse.schema import ALL_HOMES, HOME_VALUES, ROSTER
 
@@ -53,12 +54,13 @@ def load_home_values(
     Facts take their ids from the stored roster, so a run that stopped between the two writes, or one
     that finds an older roster, loads just the largest regions that are on it.
     """
-    if not warehouse.table(ROSTER.name).is_empty() and (skipped := warehouse.skip_if_loaded(HOME_VALUES)):
-        return [warehouse.skip_if_loaded(ROSTER), skipped]
+    roster_report, facts_report = warehouse.skip_if_loaded(ROSTER), warehouse.skip_if_loaded(HOME_VALUES)
+    if roster_report and facts_report:
+        return [roster_report, facts_report]
     with accepted_release(warehouse, release_path, SOURCE) as regions:
-        largest = largest_regions(regions, roster_size)
-        roster_report = warehouse.load_if_empty(ROSTER, new_roster(largest))
-        facts = home_value_facts(largest, warehouse.read(ROSTER))
+        largest = largest_regions(regions.select(*REGION_COLUMNS), roster_size)
+        roster_report = roster_report or warehouse.load_if_empty(ROSTER, new_roster(largest))
+        facts = home_value_facts(regions.join(largest, "region_name", "left_semi"), warehouse.read(ROSTER))
         return [roster_report, warehouse.load_if_empty(HOME_VALUES, facts)]
 
 

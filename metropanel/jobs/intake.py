@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from metropanel.operators.reshape import unpivot_months
 from metropanel.scratch import staged
-from metropanel.sources.releases import read_release, screen_release
+from metropanel.sources.releases import accepted_regions, read_release, rejected_regions
 from metropanel.warehouse import Warehouse
 
 
@@ -15,9 +15,8 @@ from metropanel.warehouse import Warehouse
 def accepted_release(warehouse: Warehouse, release_path: str, source: str) -> Iterator[DataFrame]:
     """Parse a release's CSV files once, quarantine its rejected rows under ``source``, and give the rest."""
     with staged(read_release(warehouse.spark, release_path)) as release:
-        accepted, rejected = screen_release(release)
-        warehouse.quarantine(source, rejected)
-        yield accepted
+        warehouse.quarantine(source, rejected_regions(release))
+        yield accepted_regions(release)
 
 
 def roster_cells(regions: DataFrame, roster: DataFrame, value: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Single home values that arrive between releases: late, repeated, corrected and not yet checked.
 
-Keys compare exactly. Case, spaces and the day of the month matter, and empty text is not null.
+Keys compare exactly. Case, spaces and the day of the month matter, and empty text is not null. One metro
+or key may get a large share of all updates, so they are reduced per key, or salted, before any join.
 """
 
 import logging
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from metropanel.operators.constraints import incomplete_rows, lacks_any, orphans, repeated_keys
 from metropanel.operators.merge import latest_per_key
+from metropanel.operators.skew import join_distinct
 from metropanel.scratch import materialize
 from metropanel.sources.feeds import UPDATES
-from metropanel.sources.releases import Screened
-from metropanel.warehouse import ConstraintViolation, Warehouse
+from metropanel.warehouse import Warehouse
 from metropanel.warehouse.schema import HOME_VALUES, ROSTER
 
 log = logging.getLogger(__name__)
@@ -26,22 +27,28 @@ PRECEDENCE = {"published_at": "timestamp_ntz", "update_id": "bigint"}
 Audit = Callable[[Warehouse, DataFrame], DataFrame]
 
 
-def screen_updates(updates: DataFrame, roster: DataFrame) -> Screened:
-    """Reject the updates with a ``missing_key`` column or an ``unknown_metro``. Also works on a stream."""
-    judged = _with_reason(updates, roster)
-    valid = F.col("reason").isNull()
-    return Screened(judged.where(valid).drop("reason"), judged.where(~valid))
+def rejected_updates(updates: DataFrame, roster: DataFrame) -> DataFrame:
+    """The updates that cannot be stored, with the ``reason``: a ``missing_key`` column or an ``unknown_metro``."""
+    incomplete = updates.where(lacks_any(KEY)).withColumn("reason", F.lit("missing_key"))
+    unknown = join_distinct(updates.where(~lacks_any(KEY)), roster.select("metro_id"), ["metro_id"], "left_anti")
+    return incomplete.unionByName(unknown.withColumn("reason", F.lit("unknown_metro")))
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
-    """The newest update of each key, even one that withdraws the value. Also works on a stream."""
-    return latest_per_key(updates.select(*HOME_VALUES.columns, *PRECEDENCE), KEY, list(PRECEDENCE))
+    """The newest update of each complete key, even one that withdraws the value. Also works on a stream."""
+    complete = updates.where(~lacks_any(KEY)).select(*HOME_VALUES.columns, *PRECEDENCE)
+    return latest_per_key(complete, KEY, list(PRECEDENCE))
+
+
+def valid_winners(updates: DataFrame, roster: DataFrame) -> DataFrame:
+    """The winning updates of the metros on the roster. Also works on a stream."""
+    return winning_updates(updates).join(roster.select("metro_id"), "metro_id", "left_semi")
 
 
 def home_values_with_origin(warehouse: Warehouse) -> DataFrame:
     """The stored home values with the ``published_at`` and ``update_id`` that set them, null if none did."""
-    warehouse.create([HOME_VALUES])
-    stored = warehouse.table(HOME_VALUES.name).read()
+    table = warehouse.table(HOME_VALUES.name)
+    stored = table.read() if table.exists() else warehouse.read(HOME_VALUES)
     absent = {name: F.lit(None).cast(kind) for name, kind in PRECEDENCE.items() if name not in stored.columns}
     return stored.withColumns(absent).select(*HOME_VALUES.columns, *PRECEDENCE)
 
@@ -57,11 +64,11 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 
     An update never replaces a newer one from an earlier batch, so batches can come in any order.
     """
-    valid, rejected = screen_updates(updates, warehouse.read(ROSTER))
-    warehouse.quarantine(UPDATES.name, rejected)
+    roster = warehouse.read(ROSTER)
+    warehouse.quarantine(UPDATES.name, rejected_updates(updates, roster))
     recency = F.struct(*PRECEDENCE)
     applied = applied_updates(warehouse).select(*KEY, recency.alias("applied"))
-    paired = winning_updates(valid).join(applied, KEY, "left")
+    paired = valid_winners(updates, roster).join(applied, KEY, "left")
     newer = paired.where(F.col("applied").isNull() | (recency > F.col("applied"))).drop("applied")
     warehouse.table(HOME_VALUES.name).upsert(newer, KEY)
 
@@ -72,16 +79,21 @@ def append_new_values(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     Returns every distinct update with the first ``outcome`` that applies: ``missing_key``,
     ``unknown_metro``, ``already_stored``, ``duplicate_key`` or ``appended``.
     """
-    firsts = updates.where(~lacks_any(KEY)).groupBy(*KEY).agg(F.min("update_id").alias("first_id"))
-    keys = firsts.join(warehouse.read(HOME_VALUES).select(*KEY, F.lit(True).alias("stored")), KEY, "left")
-    distinct = _with_reason(updates.dropDuplicates(["update_id"]), warehouse.read(ROSTER))
+    keys = (
+        updates.where(~lacks_any(KEY))
+        .groupBy(*KEY)
+        .agg(F.min("update_id").alias("first_id"))
+        .join(warehouse.read(HOME_VALUES).select(*KEY, F.lit(True).alias("stored")), KEY, "left")
+        .join(warehouse.read(ROSTER), "metro_id", "left_semi")
+    )
     outcome = (
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
+        F.when(lacks_any(KEY), "missing_key")
+        .when(F.col("first_id").isNull(), "unknown_metro")
         .when(F.col("stored"), "already_stored")
         .when(F.col("update_id") > F.col("first_id"), "duplicate_key")
         .otherwise("appended")
     )
-    judged = materialize(distinct.join(keys, KEY, "left").select(*updates.columns, outcome.alias("outcome")))
+    judged = materialize(join_distinct(updates, keys, KEY, "left").select(*updates.columns, outcome.alias("outcome")))
     is_new = F.col("outcome") == "appended"
     warehouse.quarantine(UPDATES.name, judged.where(~is_new).withColumnRenamed("outcome", "reason"))
     warehouse.append(HOME_VALUES, judged.where(is_new))
@@ -89,27 +101,25 @@ def append_new_values(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 
 def append_if_clean(warehouse: Warehouse, updates: DataFrame, audit: Audit) -> DataFrame:
-    """Append updates exactly as they are, unless ``audit`` has findings. Returns the findings.
+    """Append updates exactly as they are, or write nothing if ``audit`` has findings. Returns the findings.
 
-    Without any the table's other constraints still apply, and may refuse the batch as well.
+    Without any the table's other constraints still apply, and raise ``ConstraintViolation`` if broken.
     """
     findings = materialize(audit(warehouse, updates))
-    if not findings.isEmpty():
-        log.warning("Refused the updates: %s has findings", audit.__name__)
-        return findings
-    try:
+    if findings.isEmpty():
         warehouse.append(HOME_VALUES, updates)
-    except ConstraintViolation as refusal:
-        log.warning("%s", refusal)
+    else:
+        log.warning("Refused the updates: %s has findings", audit.__name__)
     return findings
 
 
 def clashing_keys(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """The keys that an append would repeat. ``distinct_values`` tells harmless repeats from conflicts."""
-    stored = warehouse.read(HOME_VALUES).withColumn("is_stored", F.lit(True))
     incoming = HOME_VALUES.conform(updates).withColumn("is_stored", F.lit(False))
+    # Stored keys are unique, so only those that an update names can clash.
+    named = warehouse.read(HOME_VALUES).join(incoming.select(*KEY).distinct(), KEY, "left_semi")
     return repeated_keys(
-        stored.union(incoming),
+        named.withColumn("is_stored", F.lit(True)).unionByName(incoming),
         KEY,
         F.count_if("is_stored").alias("stored_rows"),
         F.count_if(~F.col("is_stored")).alias("incoming_rows"),
@@ -134,9 +144,3 @@ def unknown_metros(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-
-
-def _with_reason(updates: DataFrame, roster: DataFrame) -> DataFrame:
-    linked = updates.join(roster.select("metro_id", F.lit(True).alias("known")), "metro_id", "left")
-    reason = F.when(lacks_any(KEY), "missing_key").when(F.col("known").isNull(), "unknown_metro")
-    return linked.select(*updates.columns, reason.alias("reason"))

@@ -13,11 +13,11 @@ def join_on_groups(left: DataFrame, right: DataFrame, columns: Sequence[str], ho
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = 16) -> DataFrame:
-    """Left-join ``lookup`` with each key's rows spread over ``salts`` tasks by the ``spread_by`` column.
+def by_period(rows: DataFrame, key: str, period: str, name: str) -> DataFrame:
+    """One row per ``key`` with a map, ``name``, from each of its months or years to that row's other columns.
 
-    This is for stateful streams. In a batch job, adaptive execution splits a hot key by itself.
+    Tables of different grain then all join on the key alone, so each is shuffled once. The calendar bounds
+    the size of a map.
     """
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    figures = F.struct(*(column for column in rows.columns if column not in (key, period)))
+    return rows.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(period, figures))).alias(name))

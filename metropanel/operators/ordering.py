@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from metropanel.operators.joins import join_on_groups
 from metropanel.scratch import checkpoint
-from metropanel.session import shuffle_partitions
+from metropanel.session import shuffle_tasks
 
-# Spark pads file numbers to five digits, so this many partitions are also the most that sort by name.
-MOST_RANGES = 100_000
-RANGE_COLUMNS = ("_range", "_tied", "_salt")
+# The rows of a group that one task gets.
+BLOCK = ("_range", "_salt")
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -25,14 +24,14 @@ def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFr
 
     The partitions of the result, taken in turn, hold the rows in that order.
     """
-    ordered = rows.repartitionByRange(_range_count(rows), *order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *order).sortWithinPartitions(*order)
     # Range bounds are sampled anew by every evaluation; the checkpoint makes both passes see the same ones.
     placed = checkpoint(
         ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
+    # One row per task, which bounds both the window over it and its broadcast.
     sizes = placed.groupBy("_range").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
     shift = _rows_before(Window.orderBy("_range")) - F.col("_first") + 1
-    # One row per range, so at most MOST_RANGES.
     shifts = F.broadcast(sizes.select("_range", shift.alias("_shift")))
     return placed.join(shifts, "_range").select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
 
@@ -42,10 +41,10 @@ def with_value_ranges(rows: DataFrame, value: Column) -> DataFrame:
 
     ``_range`` rises with the value, and ranges are cut at quantiles so that none is much larger than a
     task's share. A value more frequent than that is itself a quantile. Every quantile gets a range of
-    its own, marked ``_tied``, whose rows need no sorting and are spread further by ``_salt``.
-    The quantiles are approximate, but they only decide how the work is divided.
+    its own, marked ``_tied``, whose rows need no sorting and are spread further by ``_salt``, a hash of
+    the whole row. The quantiles are approximate, but they only decide how the work is divided.
     """
-    count = _range_count(rows)
+    count = shuffle_tasks(rows.sparkSession)
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     valued = rows.withColumn("_value", value.cast("double") + 0.0)
     quantiles = valued.approxQuantile("_value", [step / count for step in range(count)], 0.25 / count)
@@ -62,21 +61,23 @@ def with_value_ranges(rows: DataFrame, value: Column) -> DataFrame:
 
 
 def with_ranks(rows: DataFrame, value: str, groups: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add a rank for each entry of ``groups``: 1 plus the rows of the same group with a greater ``value``.
+    """Add a rank for each entry of ``groups``: 1 plus the rows of the same group with a greater non-null ``value``.
 
+    Each block learns how many rows lie in higher ranges from one extra row that is shuffled along with
+    it, so there is no join, and a group that refines the one before it needs no shuffle of its own.
     ``rows`` is read several times, so pass a stored or materialized frame.
     """
-    ranged = with_value_ranges(rows, F.col(value))
-    ranked = ranged
-    for name, group in groups.items():
-        in_range = Window.partitionBy(*group, "_range", "_salt").orderBy(F.desc(value))
-        ranked = ranked.withColumn(name, F.rank().over(in_range))
+    ranked = ranged = with_value_ranges(rows, F.col(value))
     for name, group in groups.items():
+        sizes = ranged.groupBy(*group, *BLOCK).agg(F.count("*").alias("_size"))
         above = _rows_before(Window.partitionBy(*group).orderBy(F.desc("_range")))
-        offsets = _range_sizes(ranged, group).select(*group, "_range", above.alias("_above"))
-        ranked = join_on_groups(ranked, offsets, [*group, "_range"])
-        ranked = ranked.withColumn(name, F.col(name) + F.col("_above")).drop("_above")
-    return ranked.drop(*RANGE_COLUMNS)
+        ranked = ranked.unionByName(sizes.select(*group, *BLOCK, above.alias(name)), allowMissingColumns=True)
+    for name, group in groups.items():
+        # The extra rows have no value, so they sort last and take no rank away.
+        block = Window.partitionBy(*group, *BLOCK).orderBy(F.desc_nulls_last(value))
+        whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = ranked.withColumn(name, F.max(name).over(whole_block) + F.rank().over(block))
+    return ranked.where(F.col(value).isNotNull()).select(*rows.columns, *groups)
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
@@ -86,27 +87,27 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str)
     ``rows`` is read several times, so pass a stored or materialized frame.
     """
     ranged = with_value_ranges(rows.select(*group, value), F.col(value))
-    by_range = Window.partitionBy(*group).orderBy("_range")
-    spans = _range_sizes(ranged, group).withColumns(
-        {"_below": _rows_before(by_range), "_total": F.sum("_size").over(Window.partitionBy(*group))}
+    ranges = ranged.groupBy(*group, "_range", "_tied").agg(F.count("*").alias("_size"), F.min(value).alias(value))
+    whole_group = Window.partitionBy(*group)
+    spans = ranges.withColumns(
+        {"_below": _rows_before(whole_group.orderBy("_range")), "_total": F.sum("_size").over(whole_group)}
     )
-    below, total = F.col("_below"), F.col("_total")
-    middle = spans.where((2 * below <= total) & (2 * (below + F.col("_size")) >= total)).drop("_size")
-    candidates = join_on_groups(ranged, middle, [*group, "_range"]).groupBy(*middle.columns, value).count()
+    below, total, tied = F.col("_below"), F.col("_total"), F.col("_tied")
+    middle = spans.where((2 * below <= total) & (2 * (below + F.col("_size")) >= total))
+
+    # A tied range has a single value, so its rows need not be looked at again.
+    place = [*group, "_range", "_below", "_total"]
+    inside = join_on_groups(ranged.where(~tied), middle.select(*place), [*group, "_range"])
+    counted = inside.groupBy(*place, value).agg(F.count("*").alias("_size"))
+    candidates = counted.unionByName(middle.where(tied).drop("_tied"))
+
     in_range = Window.partitionBy(*group, "_range").orderBy(value)
-    placed = candidates.withColumn("_reached", 2 * (below + F.sum("count").over(in_range)))
+    placed = candidates.withColumn("_reached", 2 * (below + F.sum("_size").over(in_range)))
     lower = F.min(F.when(F.col("_reached") >= total, F.col(value)))
     upper = F.min(F.when(F.col("_reached") > total, F.col(value)))
     return placed.groupBy(*group).agg(((lower + upper) / 2).alias(name))
 
 
-def _range_count(rows: DataFrame) -> int:
-    return min(shuffle_partitions(rows.sparkSession), MOST_RANGES)
-
-
-def _range_sizes(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
-    return ranged.groupBy(*group, "_range").agg(F.count("*").alias("_size"))
-
-
-def _rows_before(ranges: WindowSpec) -> Column:
-    return F.sum("_size").over(ranges) - F.col("_size")
+def _rows_before(by_range: WindowSpec) -> Column:
+    """The total ``_size`` of the ranges that come before a row's own."""
+    return F.coalesce(F.sum("_size").over(by_range.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))

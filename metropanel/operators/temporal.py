@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from metropanel.functions.dates import epoch_seconds
 from metropanel.operators.ordering import with_value_ranges
+from metropanel.operators.skew import fan_out
 from metropanel.scratch import materialize
 
-LONG_HISTORY_ROWS = 100_000
-
 
 def attach_greatest_known(rows: DataFrame, asked_at: str, facts: DataFrame, known_at: str) -> DataFrame:
     """Add to each row the greatest of the ``facts`` known at or before its moment, or nulls.
@@ -23,6 +22,7 @@ def attach_greatest_known(rows: DataFrame, asked_at: str, facts: DataFrame, know
     timeline = materialize(rows.unionByName(best, allowMissingColumns=True))
     ranged = with_value_ranges(timeline, epoch_seconds(asked_at))
 
+    # At most two rows per task, which bounds both the window over them and their broadcast.
     summaries = ranged.groupBy("_range", "_tied").agg(F.max("_fact").alias("_fact"))
     earlier = F.max("_fact").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
     # A tied range is a single moment, so all its rows know its own fact whichever salt they have.
@@ -30,32 +30,39 @@ def attach_greatest_known(rows: DataFrame, asked_at: str, facts: DataFrame, know
 
     in_range = Window.partitionBy("_range", "_salt").orderBy(asked_at)
     asked = ranged.withColumn("_seen", F.max("_fact").over(in_range)).where(F.col("_fact").isNull())
-    # One row per range, and the number of ranges is capped.
     answered = asked.join(F.broadcast(carried), "_range").withColumn("_known", F.greatest("_seen", "_carried"))
     return answered.select(*rows.columns, "_known.*")
 
 
-def value_history(
-    sightings: DataFrame, key: Sequence[str], seen_at: str, value: str, long_history: int = LONG_HISTORY_ROWS
-) -> DataFrame:
-    """Collapse sightings, one per key and moment, into runs of equal values; null equals null.
+def value_history(sightings: DataFrame, key: Sequence[str], seen_at: str, value: str) -> DataFrame:
+    """Collapse each key's sightings into runs of equal values; null equals null.
 
-    Returns the key, ``version`` from 1, the value, ``valid_from`` and ``valid_to`` (null while current).
-    A key with more than ``long_history`` sightings is cut into one-minute blocks that are collapsed
-    apart and then stitched together. Any other key is a single block.
+    Of the sightings of one moment, the greatest value counts. Returns the key, ``version`` from 1, the
+    value, ``valid_from`` and ``valid_to`` (null while current). The history of a key that is too large for
+    one task is cut into ranges of time, which are collapsed apart and then stitched together.
     """
-    long_keys = sightings.groupBy(*key).count().where(F.col("count") > long_history)
-    minute = F.floor(epoch_seconds(seen_at) / 60).cast("bigint")
-    blocked = sightings.join(long_keys, list(key), "left").select(
-        *key, F.when(F.col("count").isNotNull(), minute).alias("_block"), F.col(seen_at).alias("valid_from"), value
-    )
-    runs = _runs_within(blocked, [*key, "_block"], value)
-    seams = _seams(runs.where(F.col("_block").isNotNull()), key, value)
-    stitched = runs.join(seams, [*key, "_block"], "left")
-    continued = (F.col("version") == 1) & F.col("_continues").eqNullSafe(True)
-    return stitched.where(~continued).select(
+
+    def once_per_moment(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key, F.col(seen_at).alias("valid_from")).agg(F.max(value).alias(value))
+
+    def in_one_piece(rows: DataFrame) -> DataFrame:
+        runs = _runs_within(once_per_moment(rows.repartition(*key)), key, value)
+        return runs.select(*key, "version", value, "valid_from", "valid_to")
+
+    ways = fan_out(sightings, key)
+    if ways is None:
+        return in_one_piece(sightings)
+    long_histories = _stitched_runs(materialize(once_per_moment(sightings.where(ways > 1))), key, value)
+    return in_one_piece(sightings.where(ways == 1)).unionByName(long_histories)
+
+
+def _stitched_runs(sightings: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    block = [*key, "_range"]
+    runs = _runs_within(with_value_ranges(sightings, epoch_seconds("valid_from")), block, value)
+    stitched = runs.join(_seams(runs, key, value), block)
+    return stitched.where((F.col("version") > 1) | ~F.col("_continues")).select(
         *key,
-        (F.col("version") + F.coalesce("_shift", F.lit(0))).cast("int").alias("version"),
+        (F.col("version") + F.col("_shift")).cast("int").alias("version"),
         value,
         "valid_from",
         F.coalesce("valid_to", "_next_change").alias("valid_to"),
@@ -72,24 +79,24 @@ def _runs_within(sightings: DataFrame, block: Sequence[str], value: str) -> Data
 
 
 def _seams(runs: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Per block: whether it opens with the run that the block before ends with, how far its versions
-    shift, and when the value first changes in any later block."""
-    blocks = runs.groupBy(*key, "_block").agg(
+    """Per key and range: whether it opens with the run that the range before ends with, how far its
+    versions shift, and when the value first changes in any later range."""
+    blocks = runs.groupBy(*key, "_range").agg(
         F.count("*").alias("runs"),
         F.min_by(value, "version").alias("opening"),
         F.max_by(value, "version").alias("closing"),
         F.min("valid_from").alias("first_start"),
         F.min("valid_to").alias("second_start"),
     )
-    forward = Window.partitionBy(*key).orderBy("_block")
-    later = Window.partitionBy(*key).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
-    has_previous = F.lag("_block").over(forward).isNotNull()
+    forward = Window.partitionBy(*key).orderBy("_range")
+    later = Window.partitionBy(*key).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    has_previous = F.lag("_range").over(forward).isNotNull()
     linked = blocks.withColumn("_continues", has_previous & F.col("opening").eqNullSafe(F.lag("closing").over(forward)))
     new_runs = F.col("runs") - F.col("_continues").cast("int")
     first_change = F.when(F.col("_continues"), F.col("second_start")).otherwise(F.col("first_start"))
     return linked.select(
         *key,
-        "_block",
+        "_range",
         "_continues",
         (F.sum(new_runs).over(forward) - F.col("runs")).alias("_shift"),
         F.min(first_change).over(later).alias("_next_change"),

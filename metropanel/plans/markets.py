@@ -8,7 +8,7 @@ from metropanel.functions.dates import shift_month_end
 from metropanel.functions.finance import mortgage_payment, relative_change
 from metropanel.functions.metrics import correlation, slope
 from metropanel.operators import series
-from metropanel.operators.joins import join_on_groups
+from metropanel.operators.joins import by_period, join_on_groups
 from metropanel.operators.ordering import exact_medians, with_ranks
 from metropanel.scratch import materialize
 from metropanel.sources.tables import read_table, trial_warehouse
@@ -23,22 +23,23 @@ QUANTILE_ACCURACY = 1000
 
 def metro_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored reporting table: each whole-market value with its metro, rent, population and national figures."""
+    rents = by_period(read_table(spark, data_dir, "fact_rent"), "metro_id", "date", "rents")
+    years = by_period(read_table(spark, data_dir, "fact_population"), "metro_id", "year", "years")
+    metros = read_table(spark, data_dir, "dim_metro").join(rents, "metro_id", "left").join(years, "metro_id", "left")
     panel = (
         all_homes(_home_values(spark, data_dir))
-        .join(read_table(spark, data_dir, "fact_rent"), ["metro_id", "date"], "left")
-        .withColumn("year", F.year("date"))
-        .join(read_table(spark, data_dir, "fact_population"), ["metro_id", "year"], "left")
-        .join(read_table(spark, data_dir, "dim_metro"), "metro_id", "left")
+        .join(metros, "metro_id", "left")
         .join(_national(read_table(spark, data_dir, "fact_macro")), "date", "left")
+        .withColumns({"rent": F.col("rents")[F.col("date")], "year": F.col("years")[F.year("date")]})
         .select(
             "metro_id",
             "date",
             "region_name",
             "state",
             "zhvi_value",
-            "zori_value",
-            "population",
-            "net_migration",
+            "rent.zori_value",
+            "year.population",
+            "year.net_migration",
             "mortgage_rate_30y",
             "home_price_index",
         )

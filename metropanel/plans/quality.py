@@ -1,5 +1,7 @@
 """Health of the stored tables and of the updates that wait to enter them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +10,11 @@ from metropanel.functions.metrics import distinct_sketch
 from metropanel.jobs import updates
 from metropanel.operators.series import gaps
 from metropanel.sources.tables import read_table, trial_warehouse
+from metropanel.warehouse import ConstraintViolation
 from metropanel.warehouse.schema import FORECAST, HOME_VALUES, POPULATION, RENT, ROSTER, TableSpec
 
+log = logging.getLogger(__name__)
+
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that appending the updates as they are would repeat. Any such key refuses the append."""
@@ -71,4 +76,9 @@ def approx_update_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _try_append(spark: SparkSession, data_dir: str, audit: updates.Audit) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, [ROSTER, HOME_VALUES])
-    return updates.append_if_clean(warehouse, read_table(spark, data_dir, "home_value_updates"), audit)
+    incoming = read_table(spark, data_dir, "home_value_updates")
+    try:
+        return updates.append_if_clean(warehouse, incoming, audit)
+    except ConstraintViolation as refusal:
+        log.warning("%s has no findings, but another constraint does: %s", audit.__name__, refusal)
+        return audit(warehouse, incoming)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropanel.jobs.intake import roster_cells
-from metropanel.jobs.population import link_areas
+from metropanel.jobs.population import link_areas, metros_without_area
 from metropanel.operators import reshape
-from metropanel.sources.population import COUNTY, METRO_AREA, RESIDENTS, metro_areas
-from metropanel.sources.releases import REGION_COLUMNS, release_table, screen_release
+from metropanel.sources.population import COUNTY, METRO_AREA, RESIDENTS
+from metropanel.sources.releases import REGION_COLUMNS, accepted_regions, release_table
 from metropanel.sources.tables import read_table
 from metropanel.warehouse.schema import all_homes
 
@@ -55,7 +55,7 @@ def roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many stored home values the new release adds, withdraws or revises, and by how much."""
-    regions = screen_release(release_table(spark, data_dir, "home_value_release")).accepted
+    regions = accepted_regions(release_table(spark, data_dir, "home_value_release"))
     released = roster_cells(regions, read_table(spark, data_dir, "dim_metro"), "released")
     stored = all_homes(read_table(spark, data_dir, "fact_home_values"))
     new, old = F.col("released"), F.col("zhvi_value")
@@ -76,9 +76,10 @@ def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each metropolitan area of the population release links to the roster, and the metros left without one."""
-    areas = metro_areas(read_table(spark, data_dir, "population_release"))
-    linked = link_areas(areas, read_table(spark, data_dir, "dim_metro"), "full")
-    return linked.select("cbsa", "name", "derived_name", "metro_id", "status")
+    release, roster = read_table(spark, data_dir, "population_release"), read_table(spark, data_dir, "dim_metro")
+    areas = link_areas(release, roster).select("cbsa", "name", "derived_name", "metro_id", "status")
+    left_over = metros_without_area(release, roster).select("metro_id", F.lit("no_area").alias("status"))
+    return areas.unionByName(left_over, allowMissingColumns=True)
 
 
 def county_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,7 @@ def align_series_with_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive values of each observation, with the fetch times between which each was current."""
     typed = parse_observations(read_table(spark, data_dir, "series_observations"))
-    fetches = typed.groupBy("series_id", "date", "fetched_at").agg(F.max("value").alias("value"))
-    return value_history(fetches, ["series_id", "date"], "fetched_at", "value")
+    return value_history(typed, ["series_id", "date"], "fetched_at", "value")
 
 
 def rate_known_at_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from metropanel.operators.resample import monthly_means
 from metropanel.plans.features import home_value_panel
 from metropanel.sources import observations
 from metropanel.sources.population import AREA_COLUMNS, loaded_columns, metro_areas, yearly_figures
-from metropanel.sources.releases import REGION_COLUMNS, release_table, screen_release
+from metropanel.sources.releases import REGION_COLUMNS, accepted_regions, release_table
 from metropanel.sources.tables import read_table, trial_warehouse
 from metropanel.warehouse.schema import FORECAST, HOME_VALUES, MACRO, RENT, ROSTER, STAR_SCHEMA
 from metropanel.warehouse.summary import summarize
@@ -93,8 +93,8 @@ def loaded_population_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metropolitan_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The release's rows for whole metropolitan areas, without counties, divisions and smaller areas."""
-    return _areas(spark, data_dir).select(*AREA_COLUMNS)
+    """The release's distinct rows for whole metropolitan areas, without counties, divisions and smaller areas."""
+    return metro_areas(read_table(spark, data_dir, population.SOURCE)).distinct().select(*AREA_COLUMNS)
 
 
 def principal_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,15 +243,12 @@ def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _regions(spark: SparkSession, data_dir: str, release: str) -> DataFrame:
-    return screen_release(release_table(spark, data_dir, release)).accepted
-
-
-def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metro_areas(read_table(spark, data_dir, population.SOURCE))
+    return accepted_regions(release_table(spark, data_dir, release))
 
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return population.matched_only(population.link_areas(_areas(spark, data_dir), _roster(spark, data_dir)))
+    release = read_table(spark, data_dir, population.SOURCE)
+    return population.matched_only(population.link_areas(release, _roster(spark, data_dir)))
 
 
 def _landed(spark: SparkSession, data_dir: str, *series_ids: str) -> DataFrame:

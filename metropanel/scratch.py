@@ -41,8 +41,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return OwnFolder(spark, shared_folder(spark), purpose).path
+    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    holder = OwnFolder(spark, shared_folder(spark), "metropanel")
+    holder.discard_at_exit()
+    return f"{holder.path}/{purpose}"
 
 
 def write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

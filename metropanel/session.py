@@ -17,8 +17,18 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams keep a row of state per key for good, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# This bounds every summary with a row per task. Spark pads file numbers to five digits, so it is also
+# the most output files that sort by name.
+MOST_TASKS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -34,9 +44,9 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many pieces to cut work into: the session's shuffle partitions, but at most ``MOST_TASKS``."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_TASKS)
 
 
 def run_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 6) -> list[Result]:

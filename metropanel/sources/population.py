@@ -30,8 +30,8 @@ def read_population(spark: SparkSession, path: str) -> DataFrame:
 
 
 def metro_areas(release: DataFrame) -> DataFrame:
-    """The rows that describe a whole metropolitan area, identical ones once."""
-    return release.where(F.col("lsad") == METRO_AREA).distinct()
+    """The rows that describe a whole metropolitan area. Those of its divisions and counties share its code."""
+    return release.where(F.col("lsad") == METRO_AREA)
 
 
 def yearly_figures(release: DataFrame, keep: Sequence[str] = AREA_COLUMNS) -> DataFrame:

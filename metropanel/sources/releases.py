@@ -5,13 +5,13 @@ Every function here returns or takes a release in packed form: the five region c
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropanel.functions.parsing import finite
 from metropanel.operators.reshape import pack_months
+from metropanel.operators.skew import join_distinct
 from metropanel.sources.csv_files import read_csv, stream_csv
 from metropanel.sources.tables import read_table
 
@@ -27,13 +27,6 @@ REGION_TYPES = {
 REGION_COLUMNS = tuple(REGION_TYPES)
 
 
-class Screened(NamedTuple):
-    """An input split into rows to load and rows to quarantine, the latter with a ``reason``."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
 def read_release(spark: SparkSession, path: str) -> DataFrame:
     """Read a release from CSV files. A month header that is not a date raises ``ValueError``."""
     return _from_csv(read_csv(spark, path, ENCODING, _column_types))
@@ -55,20 +48,21 @@ def pack_release(wide: DataFrame) -> DataFrame:
     return pack_months(named, REGION_COLUMNS)
 
 
-def screen_release(release: DataFrame) -> Screened:
-    """Set aside the regions that a name cannot identify, and count repeated rows once.
+def accepted_regions(release: DataFrame) -> DataFrame:
+    """The regions that their name identifies, each once. Names are the only link to the roster.
 
-    Names are the only link to the roster, so a row is rejected if it has ``no_name`` or a ``shared_name``
-    that another region id uses too. Names compare exactly.
+    Names compare exactly, and rows with the same region id are taken to be copies of one another.
     """
-    has_name = F.coalesce(F.col("region_name") != "", F.lit(False))
-    named = release.where(has_name)
-    owners = named.groupBy("region_name").agg((F.min("region_id") < F.max("region_id")).alias("shared"))
-    shared = owners.where("shared")
-    accepted = named.join(shared, "region_name", "left_anti").select(*release.columns).distinct()
-    nameless = release.where(~has_name).withColumn("reason", F.lit("no_name"))
-    clashing = named.join(shared, "region_name", "left_semi").withColumn("reason", F.lit("shared_name"))
-    return Screened(accepted, nameless.unionByName(clashing))
+    details = (F.any_value(name).alias(name) for name in release.columns if name != "region_name")
+    return _by_name(release, *details).where(~F.col("shared")).select(*release.columns)
+
+
+def rejected_regions(release: DataFrame) -> DataFrame:
+    """All other rows, with the ``reason``: ``no_name``, or a ``shared_name`` that another region id uses too."""
+    shared = _by_name(release).where("shared")
+    clashing = join_distinct(release.where(_has_name()), shared, ["region_name"], "left_semi")
+    nameless = release.where(~_has_name()).withColumn("reason", F.lit("no_name"))
+    return nameless.unionByName(clashing.withColumn("reason", F.lit("shared_name")))
 
 
 def profile_release(release: DataFrame) -> DataFrame:
@@ -87,6 +81,15 @@ def profile_release(release: DataFrame) -> DataFrame:
     return counted.select(*REGION_COLUMNS, "copies", *profiles.columns[len(REGION_COLUMNS) :])
 
 
+def _has_name() -> Column:
+    return F.col("region_name").isNotNull() & (F.col("region_name") != "")
+
+
+def _by_name(release: DataFrame, *details: Column) -> DataFrame:
+    shared = ~F.min("region_id").eqNullSafe(F.max("region_id"))
+    return release.where(_has_name()).groupBy("region_name").agg(shared.alias("shared"), *details)
+
+
 def _column_types(header: Sequence[str]) -> list[str]:
     if len(header) < len(REGION_TYPES):
         raise ValueError(f"A release starts with {len(REGION_TYPES)} region columns, but the header is {header}.")

@@ -14,6 +14,7 @@ from metropanel.scratch import new_folder
 from metropanel.sources.feeds import FEEDS
 from metropanel.warehouse import Warehouse
 from metropanel.warehouse.schema import STAR_SCHEMA, TableSpec
+from metropanel.warehouse.table import Part
 
 _DECLARED = {table.name: table.ddl for table in (*STAR_SCHEMA, *FEEDS)}
 
@@ -36,9 +37,11 @@ def trial_warehouse(spark: SparkSession, data_dir: str, specs: Sequence[TableSpe
     trial = Warehouse(spark, new_folder(spark, "warehouse"))
     for spec in specs:
         if path := _snapshot_path(spark, data_dir, spec.name):
-            trial.table(spec.name).start_from(path, StructType.fromDDL(spec.ddl))
+            trial.table(spec.name).start_from(StructType.fromDDL(spec.ddl), [Part(path)])
+        elif (original := Warehouse(spark, data_dir).table(spec.name)).exists():
+            trial.table(spec.name).start_from(original.version().schema, original.parts())
         else:
-            trial.table(spec.name).start_as(Warehouse(spark, data_dir).table(spec.name))
+            raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}.")
     return trial
 
 

@@ -5,30 +5,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metropanel.jobs.home_values import SOURCE, home_value_facts
-from metropanel.sources.releases import screen_release
+from metropanel.sources.releases import accepted_regions, rejected_regions
 from metropanel.streaming.runner import start
-from metropanel.warehouse import Warehouse
 from metropanel.warehouse.schema import HOME_VALUES, ROSTER
+from metropanel.warehouse.store import STREAMS, Warehouse
 
 
 def follow_release(
     warehouse: Warehouse, release: DataFrame, edition: str = "release", every: str | None = None
 ) -> list[StreamingQuery]:
-    """Upsert the roster's home values from a release's files as they land. Each release needs its own ``edition``.
+    """Upsert the roster's home values from a release's files as they land.
 
     A later file can show that a name belongs to two regions. So all rows seen are kept, and each batch
     screens its names against them: a metro whose name turns out to be shared loses the release's months
-    again, and both regions are quarantined.
+    again, and both regions are quarantined. Each release needs an ``edition`` name of its own.
     """
-    seen = warehouse.table(f"_streams/{SOURCE}_{edition}_rows")
+    seen = warehouse.table(f"{STREAMS}/{SOURCE}_{edition}_rows")
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         landed = seen.append(batch)
         namesakes = seen.read().join(landed.select("region_name").distinct(), "region_name", "left_semi")
-        accepted, rejected = screen_release(namesakes.unionByName(landed.where(F.col("region_name").isNull())))
+        in_question = namesakes.unionByName(landed.where(F.col("region_name").isNull()))
+        rejected, roster = rejected_regions(in_question), warehouse.read(ROSTER)
         warehouse.quarantine(SOURCE, rejected)
-        roster = warehouse.read(ROSTER)
+        loaded = home_value_facts(accepted_regions(in_question), roster)
         withdrawn = home_value_facts(rejected.dropDuplicates(["region_name"]), roster)
-        warehouse.table(HOME_VALUES.name).upsert(home_value_facts(accepted, roster), HOME_VALUES.key, withdrawn)
+        warehouse.table(HOME_VALUES.name).upsert(loaded, HOME_VALUES.key, withdrawn)
 
     return [start(release, warehouse, f"{SOURCE}_{edition}", store, every)]

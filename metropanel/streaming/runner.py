@@ -5,13 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from metropanel.warehouse import Warehouse
+from metropanel.warehouse.store import STREAMS, Warehouse
 
 
 def start(
-    rows: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame], object], every: str | None
+    rows: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Pass each batch's new or changed rows to ``store``, which may get the same batch twice after a stop.
+    """Pass each batch's new or changed rows, and its number, to ``store``. After a stop it may get a batch again.
 
     With an interval such as ``"5 minutes"`` in ``every`` the query runs until it is stopped; without, it
     ends once it has worked through what has landed. Progress and state are kept inside the warehouse,
@@ -20,9 +20,9 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse.location}/{STREAMS}/{name}")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: store(batch))
+        .foreachBatch(store)
         .start()
     )
 

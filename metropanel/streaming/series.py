@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from metropanel.jobs.macro import macro_months
 from metropanel.scratch import staged
@@ -10,10 +11,11 @@ from metropanel.sources import responses
 from metropanel.sources.feeds import RESPONSES
 from metropanel.sources.observations import national_series, parse_observations
 from metropanel.streaming.runner import start
-from metropanel.warehouse import Warehouse
 from metropanel.warehouse.schema import MACRO
+from metropanel.warehouse.store import STREAMS, Warehouse
 
 CURRENT_TABLE = "current_observations"
+CURRENT_COLUMNS = "series_id string, date date, value double, response_id bigint"
 MEANS_TABLE = "monthly_means"
 MEANS_KEY = ("series_id", "date")
 
@@ -24,11 +26,12 @@ def follow_responses(warehouse: Warehouse, delivered: DataFrame, every: str | No
     Bodies are too large for the stream's state, so a small table records which response each series is at.
     """
     current = warehouse.table(CURRENT_TABLE)
-    applied = warehouse.table(f"_streams/{CURRENT_TABLE}_responses")
+    applied = warehouse.table(f"{STREAMS}/{CURRENT_TABLE}_responses")
     recency = F.struct(*responses.RESPONSE_ORDER)
+    current.create(StructType.fromDDL(CURRENT_COLUMNS))
     applied.create(delivered.select("series_id", recency.alias("applied")).schema)
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         with staged(responses.without_read_bodies(responses.parse_responses(batch)), warehouse.spark) as parsed:
             warehouse.quarantine(RESPONSES.name, responses.unusable(parsed))
             candidates = responses.newest_usable(parsed).join(applied.read(), "series_id", "left")
@@ -68,9 +71,13 @@ def running_monthly_means(landed: DataFrame) -> DataFrame:
 
 def track_monthly_means(warehouse: Warehouse, landed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Keep a table of every series' monthly means current."""
-    table = warehouse.table(MEANS_TABLE)
-    means = running_monthly_means(landed)
-    return [start(means, warehouse, MEANS_TABLE, lambda changed: table.upsert(changed, MEANS_KEY), every)]
+    means, table = running_monthly_means(landed), warehouse.table(MEANS_TABLE)
+    table.create(means.schema)
+
+    def store(changed: DataFrame, _: int) -> None:
+        table.upsert(changed, MEANS_KEY)
+
+    return [start(means, warehouse, MEANS_TABLE, store, every)]
 
 
 def track_macro(warehouse: Warehouse, landed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -79,9 +86,9 @@ def track_macro(warehouse: Warehouse, landed: DataFrame, every: str | None = Non
     One new rate observation can release many waiting months, so each batch aligns all months anew. There
     are only twelve a year for each of the two series.
     """
-    means = warehouse.table(f"_streams/{MACRO.name}_means")
+    means = warehouse.table(f"{STREAMS}/{MACRO.name}_means")
 
-    def store(changed: DataFrame) -> None:
+    def store(changed: DataFrame, _: int) -> None:
         means.upsert(changed, MEANS_KEY)
         warehouse.table(MACRO.name).upsert(macro_months(means.read()), MACRO.key)
 

@@ -4,59 +4,78 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from metropanel.forecasting.features import Panel
 from metropanel.forecasting.recursion import forecast
 from metropanel.forecasting.settings import ForecastSettings
-from metropanel.jobs.updates import KEY, screen_updates, winning_updates
-from metropanel.operators.constraints import lacks_any
-from metropanel.operators.joins import salted_lookup
+from metropanel.jobs.updates import KEY, rejected_updates, valid_winners, winning_updates
 from metropanel.scratch import staged
 from metropanel.sources.feeds import UPDATES
 from metropanel.streaming.runner import start
-from metropanel.warehouse import Warehouse
-from metropanel.warehouse.schema import ALL_HOMES, FORECAST, HOME_VALUES, ROSTER
-
-ACTIVITY_TABLE = "update_activity"
+from metropanel.warehouse.schema import ALL_HOMES, FORECAST, HOME_VALUES, ROSTER, all_homes
+from metropanel.warehouse.store import STREAMS, Warehouse
+
+ACTIVITY_TABLE = "update_activity_by_batch"
+ACTIVITY_COLUMNS = (
+    "batch bigint, published_date date, state string, updates bigint, late bigint, withdrawn bigint, "
+    "last_received_at timestamp_ntz"
+)
 NEXT_MONTH_TABLE = "next_month_forecast"
-ACTUALS_TABLE = "streamed_actuals"
 ERRORS_TABLE = "forecast_errors"
+ERRORS_COLUMNS = "model_version string, forecast_date date, metros bigint, mae double, mape double"
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Upsert valid updates into the stored home values, and quarantine the others.
+    """Upsert valid updates into the stored home values as they arrive, and quarantine the others.
 
     The stream's state holds each key's newest update and emits the keys that a batch touched. A batch
     therefore writes only those and never reads the table, whatever its size.
     """
 
-    def store(winners: DataFrame) -> None:
+    def store(winners: DataFrame, _: int) -> None:
         warehouse.table(HOME_VALUES.name).upsert(winners, KEY)
 
-    def quarantine(batch: DataFrame) -> None:
+    def quarantine(batch: DataFrame, _: int) -> None:
         with staged(batch, warehouse.spark) as rows:
-            warehouse.quarantine(UPDATES.name, screen_updates(rows, warehouse.read(ROSTER)).rejected)
+            warehouse.quarantine(UPDATES.name, rejected_updates(rows, roster))
 
+    roster = warehouse.read(ROSTER)
     return [
-        start(_valid_winners(warehouse, updates), warehouse, "apply_updates", store, every),
+        start(valid_winners(updates, roster), warehouse, "apply_updates", store, every),
         start(updates, warehouse, "quarantine_updates", quarantine, every),
     ]
 
 
 def track_activity(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Count distinct updates per day of publication and state, with the late ones and the withdrawals."""
-    distinct = updates.dropDuplicates(["update_id"])
-    located = salted_lookup(distinct, warehouse.read(ROSTER).select("metro_id", "state"), "metro_id", "update_id")
-    activity = located.groupBy(F.col("published_at").cast("date").alias("published_date"), "state").agg(
-        F.count("*").alias("updates"),
-        F.count_if(F.col("received_at") - F.col("published_at") > F.expr(LATE_AFTER)).alias("late"),
-        F.count_if(F.col("zhvi_value").isNull()).alias("withdrawn"),
-        F.max("received_at").alias("last_received_at"),
-    )
+    """Count distinct updates per day of publication and state, with the late ones and the withdrawals.
+
+    Counts are stored per batch, so a replayed batch replaces its own; :func:`update_activity` adds them up.
+    """
     table = warehouse.table(ACTIVITY_TABLE)
-    return [start(activity, warehouse, ACTIVITY_TABLE, lambda rows: table.upsert(rows, ["published_date", "state"]), every)]
+    table.create(StructType.fromDDL(ACTIVITY_COLUMNS))
+    first_arrivals = updates.dropDuplicates(["update_id"]).select(
+        F.col("published_at").cast("date").alias("published_date"),
+        "metro_id",
+        F.lit(1).alias("updates"),
+        (F.col("received_at") - F.col("published_at") > F.expr(LATE_AFTER)).cast("int").alias("late"),
+        F.col("zhvi_value").isNull().cast("int").alias("withdrawn"),
+        F.col("received_at").alias("last_received_at"),
+    )
+
+    def store(batch: DataFrame, number: int) -> None:
+        # A metro that gets most updates is down to a row a day before it meets the roster.
+        located = _activity(batch, "metro_id").join(warehouse.read(ROSTER), "metro_id", "left")
+        table.upsert(_activity(located, "state").withColumn("batch", F.lit(number).cast("bigint")), ["batch"])
+
+    return [start(first_arrivals, warehouse, ACTIVITY_TABLE, store, every)]
+
+
+def update_activity(warehouse: Warehouse) -> DataFrame:
+    """What :func:`track_activity` has counted so far, per ``published_date`` and ``state``."""
+    return _activity(warehouse.table(ACTIVITY_TABLE).read(), "state")
 
 
 def forecast_next_month(
@@ -64,29 +83,31 @@ def forecast_next_month(
 ) -> list[StreamingQuery]:
     """Keep every metro's one-month forecast current, recomputing only the metros that a batch touches.
 
-    The job follows its own branch of the home values, taken when it first starts. It leaves the stored
-    table alone, so it can run beside :func:`apply_updates`.
+    Updates are laid over the stored home values without changing them, so the job can run beside
+    :func:`apply_updates`.
     """
-    history = warehouse.table(f"_streams/{NEXT_MONTH_TABLE}_history")
+    updated = warehouse.table(f"{STREAMS}/{NEXT_MONTH_TABLE}_updates")
     forecasts = warehouse.table(NEXT_MONTH_TABLE)
 
-    def next_month(home_values: DataFrame) -> DataFrame:
-        steps = forecast(Panel.of_all_homes(home_values), scorer, ForecastSettings(horizon=1))
+    def next_month(history: DataFrame) -> DataFrame:
+        steps = forecast(Panel(history, "zhvi_value"), scorer, ForecastSettings(horizon=1))
         predicted = F.col("predicted_value").alias("predicted_zhvi")
         return steps.select("metro_id", "last_date", "last_value", "forecast_date", predicted)
 
-    def store(winners: DataFrame) -> None:
-        touched = history.upsert(winners, KEY).select("metro_id").distinct()
+    def store(winners: DataFrame, _: int) -> None:
+        touched = updated.upsert(all_homes(winners), ["metro_id", "date"]).select("metro_id").distinct()
+        stored = all_homes(warehouse.read(HOME_VALUES)).withColumn("is_update", F.lit(False))
+        both = stored.unionByName(updated.read().withColumn("is_update", F.lit(True)))
+        # A metro has at most two rows a month here, and one shuffle serves both this choice and the lags.
+        by_metro = both.join(touched, "metro_id", "left_semi").repartition("metro_id")
+        history = by_metro.groupBy("metro_id", "date").agg(F.max_by("zhvi_value", "is_update").alias("zhvi_value"))
         # A withdrawn value can leave a metro too short to forecast, so touched metros are cleared too.
-        forecasts.upsert(next_month(history.read().join(touched, "metro_id", "left_semi")), ["metro_id"], touched)
+        forecasts.upsert(next_month(history), ["metro_id"], touched)
 
-    if not history.exists():
-        warehouse.create([HOME_VALUES])
-        history.start_as(warehouse.table(HOME_VALUES.name))
     if not forecasts.exists():
-        forecasts.replace(next_month(history.read()))
+        forecasts.replace(next_month(all_homes(warehouse.read(HOME_VALUES))))
     monthly = updates.where((F.col("home_type") == ALL_HOMES) & (F.col("date") == F.last_day("date")))
-    return [start(_valid_winners(warehouse, monthly), warehouse, NEXT_MONTH_TABLE, store, every)]
+    return [start(valid_winners(monthly, warehouse.read(ROSTER)), warehouse, NEXT_MONTH_TABLE, store, every)]
 
 
 def track_forecast_errors(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -94,25 +115,30 @@ def track_forecast_errors(warehouse: Warehouse, updates: DataFrame, every: str |
 
     Touched months are recomputed, not adjusted, so rounding errors cannot pile up over the batches.
     """
-    actuals, errors = warehouse.table(ACTUALS_TABLE), warehouse.table(ERRORS_TABLE)
-    actual = F.col("zhvi_value")
+    actuals, errors = warehouse.table(f"{STREAMS}/{ERRORS_TABLE}_actuals"), warehouse.table(ERRORS_TABLE)
+    errors.create(StructType.fromDDL(ERRORS_COLUMNS))
+    actual, cell = F.col("zhvi_value"), ["metro_id", "forecast_date"]
     miss = F.abs(F.col("predicted_zhvi") - actual)
 
-    def store(winners: DataFrame) -> None:
-        changed = winners.select("metro_id", F.col("date").alias("forecast_date"), actual)
-        months = actuals.upsert(changed, ["metro_id", "forecast_date"]).select("forecast_date").distinct()
-        predictions = warehouse.read(FORECAST).dropna(subset="predicted_zhvi").join(months, "forecast_date", "left_semi")
-        pairs = predictions.join(actuals.read().where(actual > 0), ["metro_id", "forecast_date"])
-        scores = pairs.groupBy("model_version", "forecast_date").agg(
-            F.count("*").alias("metros"), F.avg(miss).alias("mae"), F.avg(miss / actual).alias("mape")
+    def store(winners: DataFrame, _: int) -> None:
+        changed = actuals.upsert(all_homes(winners).withColumnRenamed("date", "forecast_date"), cell)
+        months = changed.select("forecast_date").distinct()
+        # Distinct dates are bounded by the calendar, not by the data, so they can be broadcast.
+        predicted, observed = (
+            rows.join(F.broadcast(months), "forecast_date", "left_semi")
+            for rows in (warehouse.read(FORECAST).dropna(subset="predicted_zhvi"), actuals.read().where(actual > 0))
+        )
+        scores = (
+            predicted.join(observed, cell)
+            .groupBy("model_version", "forecast_date")
+            .agg(F.count("*").alias("metros"), F.avg(miss).alias("mae"), F.avg(miss / actual).alias("mape"))
         )
         errors.upsert(scores, ["forecast_date"], months)
 
-    complete = updates.where((F.col("home_type") == ALL_HOMES) & ~lacks_any(KEY))
-    return [start(winning_updates(complete), warehouse, ERRORS_TABLE, store, every)]
+    winners = winning_updates(updates.where(F.col("home_type") == ALL_HOMES))
+    return [start(winners, warehouse, ERRORS_TABLE, store, every)]
 
 
-def _valid_winners(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """The roster is consulted after the aggregate, when a metro with most updates is down to one row per key."""
-    winners = winning_updates(updates.where(~lacks_any(KEY)))
-    return winners.join(warehouse.read(ROSTER).select("metro_id"), "metro_id", "left_semi")
+def _activity(counts: DataFrame, place: str) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("updates", "late", "withdrawn"))
+    return counts.groupBy("published_date", place).agg(*totals, F.max("last_received_at").alias("last_received_at"))

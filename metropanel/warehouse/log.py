@@ -3,17 +3,15 @@
 import bisect
 import json
 
-from pyspark.sql import SparkSession
-
 from metropanel.files import Files
 
 
 class RecordLog:
     """State that must change in one step. Records are numbered from 1, and never rewritten or removed."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, files: Files, folder: str):
+        self._files = files
         self._folder = folder
-        self._files = Files(spark, folder)
 
     def latest(self) -> tuple[int, dict | None]:
         """The newest record with its number, or ``(0, None)``. A few probes find it, however long the log."""

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from metropanel.files import Files
 from metropanel.operators.merge import merge_rows
 from metropanel.warehouse.schema import STAR_SCHEMA, TableSpec
 from metropanel.warehouse.table import Table, no_rows
@@ -14,6 +16,10 @@ from metropanel.warehouse.validation import validate
 
 log = logging.getLogger(__name__)
 
+# The warehouse's folders for rejected rows, and for the progress and working tables of streams.
+QUARANTINE = "quarantine"
+STREAMS = "_streams"
+
 
 class LoadReport(NamedTuple):
     """What a guarded load did: its ``action`` is ``written`` or ``skipped``."""
@@ -27,9 +33,8 @@ class LoadReport(NamedTuple):
 class Warehouse:
     """The tables under one folder, with the rows that loads have set aside.
 
-    Every write is checked first and then takes effect in one step, so a refused or stopped job leaves
-    the table as it was. Rows are evaluated once for the check, which reads their key columns only, and
-    once for the write: stage any that are costly to compute.
+    Rows are checked before they enter a table, and then enter it in one step, so a refused or stopped
+    job leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -68,24 +73,25 @@ class Warehouse:
         """Fill a table that is missing or has no rows, and leave any other alone."""
         if skipped := self.skip_if_loaded(spec):
             return skipped
-        rows = spec.conform(rows)
-        self.check(spec, rows)
-        written = self.table(spec.name).replace(rows).count()
+        written = self.table(spec.name).replace(spec.conform(rows), partial(self.check, spec)).count()
         log.info("Loaded %d rows into %s", written, spec.name)
         return LoadReport(spec.name, "written", 0, written)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows by column name, all or none. A key that is already stored is refused."""
-        rows = spec.conform(rows)
-        clashing = self.read(spec).join(rows, list(spec.key), "left_semi")
-        self.check(spec, rows.unionByName(clashing))
-        self.table(spec.name).append(rows)
+
+        def check_with_stored(staged: DataFrame) -> None:
+            clashing = self.read(spec).join(staged.select(*spec.key).distinct(), list(spec.key), "left_semi")
+            self.check(spec, staged.unionByName(clashing))
+
+        self.table(spec.name).append(spec.conform(rows), check_with_stored)
 
     def merge(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace or insert rows by key, and return the whole table with each row's ``action``.
 
         The table is rewritten, which suits a release that revises most of its history. The stored rows
-        passed their checks when they were written, so the result is valid if the incoming rows are.
+        passed their checks when they were written, so the result is valid if the incoming rows are. Those
+        are evaluated once for the check and once for the write: stage any that are costly to compute.
         """
         rows = spec.conform(rows)
         self.check(spec, rows)
@@ -96,9 +102,21 @@ class Warehouse:
         return merged.select(*spec.columns, "action")
 
     def quarantine(self, source: str, rejected: DataFrame) -> None:
-        """Keep the rows of an input that cannot be loaded, each with its ``reason``."""
-        self.table(f"quarantine/{source}").append(rejected)
+        """Keep the rows of an input that cannot be loaded, each with its ``reason``.
+
+        A row is kept once, however often it is delivered or its job repeated.
+        """
+        table = self.table(f"{QUARANTINE}/{source}")
+        distinct = rejected.distinct()
+        table.append(distinct.subtract(table.read().select(*distinct.columns)) if table.exists() else distinct)
 
     def quarantined(self, source: str) -> DataFrame:
-        """The rejected rows of an input, each once however often it was delivered or its job repeated."""
-        return self.table(f"quarantine/{source}").read().distinct()
+        """The rejected rows of an input."""
+        return self.table(f"{QUARANTINE}/{source}").read()
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs any more, for a retention policy to remove. The library removes none."""
+        files = Files(self.spark, self.location)
+        groups = ("", f"{QUARANTINE}/", f"{STREAMS}/")
+        names = (group + name for group in groups for name in files.names(f"{self.location}/{group}"))
+        return [folder for name in names for folder in self.table(name).unused_folders()]

@@ -1,12 +1,12 @@
 """A Parquet table that changes in one step or not at all.
 
-Spark's own overwrite and append leave a mix of old and new files when they are stopped. Here each write
-goes to a new folder, and counts only once a small record lists that folder as part of the table. Readers
-that began earlier keep their files. A table takes one writer at a time.
+Spark's own overwrite and append leave a mix of old and new files when they are stopped, and its Parquet
+tables have no ``MERGE``. Here each write is staged in a new folder, and counts only once a small record
+lists that folder as part of the table. Readers that began earlier keep their files. A table takes one
+writer at a time; a second one that started from the same version fails instead of undoing the first.
 """
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,11 +19,13 @@ from metropanel.operators.joins import join_on_groups
 from metropanel.scratch import write_and_read
 from metropanel.warehouse.log import RecordLog
 
-log = logging.getLogger(__name__)
-
+PART_PREFIX = "rows"
 # Beyond this many, a table's parts are folded together, which keeps read plans small.
 MOST_PARTS = 16
 
+# Gets the staged rows of a write, and raises an error to keep them out of the table.
+Check = Callable[[DataFrame], None]
+
 
 class Part(NamedTuple):
     """A folder of Parquet files. If it ``replaces`` by some columns, it hides older rows that match in them."""
@@ -44,7 +46,8 @@ class Table:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._versions = RecordLog(spark, f"{location}/_versions")
+        self._files = Files(spark, location)
+        self._versions = RecordLog(self._files, f"{location}/_versions")
 
     def version(self) -> Version:
         """The current state; its number is 0 while the table does not exist."""
@@ -56,11 +59,8 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def is_empty(self) -> bool:
-        """Whether the table is missing or has no rows."""
-        return not self.version().parts or self.read().isEmpty()
-
     def count(self) -> int:
+        """The number of rows; 0 if the table does not exist."""
         return self.read().count() if self.version().parts else 0
 
     def read(self) -> DataFrame:
@@ -69,7 +69,7 @@ class Table:
         if not current.number:
             raise FileNotFoundError(f"There is no table at {self.location}.")
         if not current.parts:
-            return no_rows(self.spark, current.schema)
+            return _live(no_rows(self.spark, current.schema))
         return _live(self._combine(current.schema, current.parts))
 
     def create(self, schema: StructType) -> None:
@@ -77,28 +77,25 @@ class Table:
         if not self.exists():
             self._commit(Version(1, schema, []))
 
-    def start_from(self, parquet_path: str, schema: StructType) -> None:
+    def start_from(self, schema: StructType, parts: Sequence[Part]) -> None:
         """Create the table with the rows of existing Parquet files, which are neither copied nor ever changed."""
-        self._commit(Version(1, schema, [Part(Files(self.spark, parquet_path).absolute(parquet_path))]))
+        shared = [part._replace(path=Files(self.spark, part.path).absolute(part.path)) for part in parts]
+        self._commit(Version(1, schema, shared))
 
-    def start_as(self, other: "Table") -> None:
-        """Create the table with the current rows of another, sharing its files."""
-        source = other.version()
-        files = Files(self.spark, other.location)
-        base = files.absolute(other.location)
-        self._commit(Version(1, source.schema, [part._replace(path=_resolve(base, part)) for part in source.parts]))
+    def parts(self) -> list[Part]:
+        """The current parts with their full paths."""
+        return [part._replace(path=self._path(part)) for part in self.version().parts]
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole table. They may be derived from it. Returns them as stored."""
         number = self.version().number
-        folder = OwnFolder(self.spark, self.location, "part")
-        written = write_and_read(self.spark, rows, folder.path)
-        self._commit(Version(number + 1, written.schema, [Part(folder.name)]))
-        return written
+        folder, staged = self._stage(rows, check)
+        self._commit(Version(number + 1, staged.schema, [Part(folder.name)]))
+        return staged
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Add rows. Returns them as stored."""
-        return self._add(rows, ())
+        return self._add(rows, (), check)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in the place of all stored rows that share their key, and return them as stored.
@@ -115,20 +112,36 @@ class Table:
         """Bring the table into a single folder that any Parquet reader can use, and return that folder."""
         parts = self.version().parts
         if not parts:
-            Files(self.spark, self.location).make_folder(f"{self.location}/empty")
+            self._files.make_folder(f"{self.location}/empty")
             return f"{self.location}/empty"
         if len(parts) > 1 or parts[0].replaces:
             self.replace(self.read())
-        return _resolve(self.location, self.version().parts[0])
+        return self.parts()[0].path
+
+    def unused_folders(self) -> list[str]:
+        """The folders of older versions and of stopped writes. They may go once no running job reads or writes."""
+        used = {part.path for part in self.version().parts}
+        own = (name for name in self._files.names(self.location) if name.startswith(f"{PART_PREFIX}-"))
+        return [f"{self.location}/{name}" for name in own if name not in used]
+
+    def _stage(self, rows: DataFrame, check: Check | None = None) -> tuple[OwnFolder, DataFrame]:
+        folder = OwnFolder(self.spark, self.location, PART_PREFIX)
+        try:
+            staged = write_and_read(self.spark, rows, folder.path)
+            if check:
+                check(staged)
+        except Exception:
+            folder.discard()
+            raise
+        return folder, staged
 
-    def _add(self, rows: DataFrame, replaces: Sequence[str]) -> DataFrame:
+    def _add(self, rows: DataFrame, replaces: Sequence[str], check: Check | None = None) -> DataFrame:
         current = self.version()
-        if replaces and any(part.replaces and part.replaces != replaces for part in current.parts):
+        if replaces and _upsert_key(current.parts) not in ((), replaces):
             raise ValueError(f"Earlier upserts into {self.location} used another key than {replaces}.")
         schema = _widened(current.schema, rows.schema)
-        folder = OwnFolder(self.spark, self.location, "part")
-        written = write_and_read(self.spark, rows, folder.path)
-        if written.isEmpty():
+        folder, staged = self._stage(rows, check)
+        if staged.isEmpty():
             folder.discard()
             self.create(schema)
             return no_rows(self.spark, rows.schema)
@@ -136,13 +149,12 @@ class Table:
         if len(parts) > MOST_PARTS:
             parts = self._fold(schema, parts)
         self._commit(Version(current.number + 1, schema, parts))
-        return written
+        return staged
 
     def _fold(self, schema: StructType, parts: list[Part]) -> list[Part]:
         """Rewrite the parts as one. The first, usually by far the largest, is spared if the rest are of one kind."""
         spared = 1 if len({bool(part.replaces) for part in parts[1:]}) == 1 else 0
-        folder = OwnFolder(self.spark, self.location, "part")
-        self._combine(schema, parts[spared:]).hint("rebalance").write.parquet(folder.path)
+        folder, _ = self._stage(self._combine(schema, parts[spared:]).hint("rebalance"))
         return [*parts[:spared], Part(folder.name, _upsert_key(parts[spared:]))]
 
     def _combine(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
@@ -150,37 +162,32 @@ class Table:
         reader = self.spark.read.schema(schema)
         key = _upsert_key(parts[1:])
         if not key:
-            return reader.parquet(*(_resolve(self.location, part) for part in parts))
-        layers = [
-            reader.parquet(_resolve(self.location, part)).withColumn("_layer", F.lit(number))
-            for number, part in enumerate(parts)
-        ]
-        upserts = reduce(DataFrame.union, (rows for rows, part in zip(layers[1:], parts[1:]) if part.replaces))
-        newest = upserts.groupBy(*key).agg(F.max("_layer").alias("_newest"))
+            return reader.parquet(*map(self._path, parts))
+        layers = [reader.parquet(self._path(part)).withColumn("_layer", F.lit(age)) for age, part in enumerate(parts)]
+        upserts = (rows for rows, part in zip(layers[1:], parts[1:], strict=True) if part.replaces)
+        newest = reduce(DataFrame.union, upserts).groupBy(*key).agg(F.max("_layer").alias("_newest"))
         marked = join_on_groups(reduce(DataFrame.union, layers), newest, key, "left")
         return marked.where(F.col("_layer") >= F.coalesce("_newest", F.lit(0))).select(*schema.names)
 
+    def _path(self, part: Part) -> str:
+        """A table's own parts are bare folder names, so that it can be moved; shared ones are full paths."""
+        return part.path if "/" in part.path else f"{self.location}/{part.path}"
+
     def _commit(self, version: Version) -> None:
         record = {"schema": version.schema.jsonValue(), "parts": [part._asdict() for part in version.parts]}
         self._versions.write(version.number, record)
-        log.debug("%s is now at version %d", self.location, version.number)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return _live(spark.range(1).select(*columns).where(F.lit(False)))
+    return spark.range(1).select(*columns).where(F.lit(False))
 
 
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("_cleared").isNull()).drop("_cleared") if "_cleared" in rows.columns else rows
 
 
-def _resolve(location: str, part: Part) -> str:
-    """A table's own parts are bare folder names, so that it can be moved; shared ones are full paths."""
-    return part.path if "/" in part.path else f"{location}/{part.path}"
-
-
 def _upsert_key(parts: Sequence[Part]) -> Sequence[str]:
     return next((part.replaces for part in parts if part.replaces), ())
 
