@@ -8,6 +8,7 @@ from metropanel.forecasting.features import Panel, find_cutoff, up_to
 from metropanel.forecasting.model import fit_model
 from metropanel.forecasting.recursion import forecast, roll_forward
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
+from metropanel.functions.metrics import QUANTILE_ACCURACY
 from metropanel.operators.series import in_date_order, months_away, with_change
 from metropanel.scratch import staged
 from metropanel.session import run_side_by_side
@@ -49,7 +50,7 @@ def error_margins(backtest: DataFrame, coverage: float) -> DataFrame:
     actual, predicted = F.col("actual_value"), F.col("predicted_value")
     unseen = backtest.where((F.col("forecast_date") > F.col("cutoff")) & (actual > 0) & (predicted > 0))
     return unseen.groupBy("step").agg(
-        F.percentile_approx(F.abs(actual / predicted - 1), coverage).alias("margin"),
+        F.percentile_approx(F.abs(actual / predicted - 1), coverage, QUANTILE_ACCURACY).alias("margin"),
         F.count("*").alias("calibration_errors"),
     )
 

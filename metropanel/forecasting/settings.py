@@ -7,7 +7,10 @@ from metropanel.operators.series import lag_name
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """Lags in rows, horizon and holdout in months, and the boosted trees' parameters."""
+    """Lags in rows, horizon and holdout in months, and the boosted trees' parameters.
+
+    Beyond ``row_budget`` rows, which by default grows with the cluster, training uses coarser bins.
+    """
 
     lags: tuple[int, ...] = (1, 3, 6, 12)
     horizon: int = 12
@@ -17,12 +20,15 @@ class ForecastSettings:
     learning_rate: float = 0.1
     seed: int = 42
     max_bins: int = 256
+    row_budget: int | None = None
 
     def __post_init__(self):
         if min(self.lags, default=0) != 1:
             raise ValueError("The lags must be positive and include 1, which the naive baseline repeats.")
         if min(self.horizon, self.holdout_months) < 1:
             raise ValueError("Horizon and holdout must be at least one month.")
+        if self.max_bins < 2:
+            raise ValueError("An input needs at least two bins to be split.")
 
     @property
     def memory(self) -> int:

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from metropanel.operators.joins import join_on_groups
-from metropanel.scratch import checkpoint
-from metropanel.session import shuffle_tasks
+from metropanel.operators.skew import PIECES_PER_TASK
+from metropanel.scratch import checkpoint, materialize
+from metropanel.session import MOST_TASKS, shuffle_tasks
 
 # The rows of a group that one task gets.
 BLOCK = ("_range", "_salt")
+PROBES_PER_RANGE = 20
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -37,18 +39,17 @@ def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFr
 
 
 def with_value_ranges(rows: DataFrame, value: Column) -> DataFrame:
-    """Label rows with the range that their non-null numeric ``value`` falls in. Reads ``rows`` once.
+    """Label rows with the range that their non-null numeric ``value`` falls in. Pass a stored or materialized frame.
 
-    ``_range`` rises with the value, and ranges are cut at quantiles so that none is much larger than a
+    ``_range`` rises with the value, and ranges are cut at quantiles so that each is a fraction of a
     task's share. A value more frequent than that is itself a quantile. Every quantile gets a range of
     its own, marked ``_tied``, whose rows need no sorting and are spread further by ``_salt``, a hash of
     the whole row. The quantiles are approximate, but they only decide how the work is divided.
     """
-    count = shuffle_tasks(rows.sparkSession)
+    count = min(PIECES_PER_TASK * shuffle_tasks(rows.sparkSession), MOST_TASKS)
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     valued = rows.withColumn("_value", value.cast("double") + 0.0)
-    quantiles = valued.approxQuantile("_value", [step / count for step in range(count)], 0.25 / count)
-    edges = sorted({edge for edge in quantiles if math.isfinite(edge)}) or [0.0]
+    edges = _range_edges(valued.select("_value"), count)
     cut = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_value", outputCol="_edge").transform(valued)
     edge = F.col("_edge").cast("int")
     tied = F.col("_value").eqNullSafe(F.get(F.lit(edges), edge - 1))
@@ -93,7 +94,8 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str)
         {"_below": _rows_before(whole_group.orderBy("_range")), "_total": F.sum("_size").over(whole_group)}
     )
     below, total, tied = F.col("_below"), F.col("_total"), F.col("_tied")
-    middle = spans.where((2 * below <= total) & (2 * (below + F.col("_size")) >= total))
+    # Once written it has a known size, so if it is small Spark joins it without shuffling the rows.
+    middle = materialize(spans.where((2 * below <= total) & (2 * (below + F.col("_size")) >= total)))
 
     # A tied range has a single value, so its rows need not be looked at again.
     place = [*group, "_range", "_below", "_total"]
@@ -108,6 +110,13 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str)
     return placed.groupBy(*group).agg(((lower + upper) / 2).alias(name))
 
 
+def _range_edges(values: DataFrame, count: int) -> list[float]:
+    """About ``count`` quantiles. Like Spark's own range partitioning, this needs a fixed number of probes for each."""
+    fraction = min(1.0, PROBES_PER_RANGE * count / max(values.count(), 1))
+    probes = sorted(value for (value,) in values.sample(fraction, seed=0).collect() if math.isfinite(value))
+    return sorted(set(probes[:: max(1, len(probes) // count)])) or [0.0]
+
+
 def _rows_before(by_range: WindowSpec) -> Column:
     """The total ``_size`` of the ranges that come before a row's own."""
     return F.coalesce(F.sum("_size").over(by_range.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -10,10 +10,12 @@ from metropanel.session import shuffle_tasks
 # Keys are counted by hash slot, so the count has a fixed size however many keys there are.
 SLOTS_PER_TASK = 16
 FEWEST_HOT_ROWS = 1_000
+# Hashing deals pieces of work out unevenly, which evens out if each task gets several.
+PIECES_PER_TASK = 4
 
 
 def fan_out(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """The number of tasks that a row's key needs, or None if one is enough for every key.
+    """Into how many pieces to cut the rows of a row's key: 1 unless it is hot. None if no key is.
 
     This reads the key columns once. A key that shares its slot with a hot one is spread along with it,
     which costs a little work and changes no result.
@@ -23,7 +25,8 @@ def fan_out(rows: DataFrame, key: Sequence[str]) -> Column | None:
     sizes = rows.groupBy(slot.alias("slot")).agg(F.count("*").alias("size"))
     share = F.greatest(sizes.agg(F.sum("size")).scalar() / tasks, F.lit(FEWEST_HOT_ROWS))
     # Fewer slots than there are tasks can each exceed a task's share.
-    hot = sizes.select("slot", F.ceil(F.col("size") / share).alias("ways")).where(F.col("ways") > 1).collect()
+    loads = sizes.withColumn("load", F.col("size") / share).where(F.col("load") > 1)
+    hot = loads.select("slot", F.ceil(PIECES_PER_TASK * F.col("load")).alias("ways")).collect()
     if not hot:
         return None
     ways = F.map_from_arrays(F.lit([row.slot for row in hot]), F.lit([row.ways for row in hot]))

@@ -18,7 +18,7 @@ RUN_ORDER = ("created_at", "model_version")
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and horizon, the error against the positive actuals that have arrived since."""
     horizon = F.row_number().over(Window.partitionBy("metro_id", "model_version").orderBy("forecast_date"))
-    actuals = _actuals(spark, data_dir).where(F.col("actual") > 0).withColumnRenamed("date", "forecast_date")
+    actuals = _comparable_actuals(spark, data_dir).withColumnRenamed("date", "forecast_date")
     miss = F.col("predicted_zhvi") - F.col("actual")
     return (
         read_table(spark, data_dir, "fact_forecast")
@@ -67,7 +67,7 @@ def forecast_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max_by("predicted_zhvi", "forecast_date").alias("end_value"),
         )
     )
-    bases = _actuals(spark, data_dir).where(F.col("actual") > 0).withColumnRenamed("date", "base_date")
+    bases = _comparable_actuals(spark, data_dir).withColumnRenamed("date", "base_date")
     expected = (
         spans.dropna(subset="end_value")
         .join(bases, ["metro_id", "base_date"])
@@ -97,5 +97,11 @@ def _actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_homes(read_table(spark, data_dir, "fact_home_values")).withColumnRenamed("zhvi_value", "actual")
 
 
+def _comparable_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive actuals from the month before the first forecast on. Most history is older and need not be joined."""
+    start = read_table(spark, data_dir, "fact_forecast").agg(shift_month_end(F.min("forecast_date"), -1))
+    return _actuals(spark, data_dir).where((F.col("actual") > 0) & (F.col("date") >= start.scalar()))
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_forecast").where(F.col("predicted_zhvi").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from metropanel.forecasting import DEFAULTS
 from metropanel.functions.dates import shift_month_end
 from metropanel.functions.finance import mortgage_payment, relative_change
-from metropanel.functions.metrics import correlation, slope
+from metropanel.functions.metrics import QUANTILE_ACCURACY, correlation, slope
 from metropanel.operators import series
 from metropanel.operators.joins import by_period, join_on_groups
 from metropanel.operators.ordering import exact_medians, with_ranks
@@ -17,9 +17,6 @@ from metropanel.warehouse.schema import all_homes
 METRO = ("metro_id",)
 SEGMENT = ("metro_id", "home_type")
 
-# Quantile estimates are off by at most one part in this many of a group's rows.
-QUANTILE_ACCURACY = 1000
-
 
 def metro_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored reporting table: each whole-market value with its metro, rent, population and national figures."""

@@ -30,6 +30,14 @@ SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
 }
 
+# Derby's defaults suit a few thousand rows: 4 MB of cache, and a checkpoint after every 10 MB of log.
+TRIAL_DERBY = {
+    "derby.storage.pageCacheSize": "16000",
+    "derby.storage.logBufferSize": str(2**20),
+    "derby.storage.logSwitchInterval": str(2**24),
+    "derby.storage.checkpointInterval": str(2**27),
+}
+
 
 class Database:
     """The database at a JDBC ``url``. Executors open at most ``connections`` to it for each table."""
@@ -74,7 +82,9 @@ class Database:
             options["createTableColumnTypes"] = ", ".join(f"{name} {SQL_TYPES['string']}" for name in texts)
         rows.limit(0).write.options(**options).jdbc(self.url, f'"{staging}"', "error", self.login)
         try:
-            rows.write.options(**options).jdbc(self.url, f'"{staging}"', "append", self.login)
+            # In key order, the rows fill the table's indexes page by page instead of all over.
+            in_order = rows.repartitionByRange(*spec.key).sortWithinPartitions(*spec.key)
+            in_order.write.options(**options).jdbc(self.url, f'"{staging}"', "append", self.login)
             distinct = "" if self.count(staging) == rows.count() else "DISTINCT "
             columns = ", ".join(f'CAST("{field.name}" AS {SQL_TYPES[field.data_type]})' for field in spec.fields)
             self.execute(
@@ -127,8 +137,9 @@ def trial_database(spark: SparkSession) -> Database:
         return Database.from_settings(spark)
     folder = tempfile.mkdtemp(prefix="metropanel-derby-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(spark, f"jdbc:derby:{folder}/database;create=true")
+    for name, value in {**TRIAL_DERBY, "derby.stream.error.file": f"{folder}/derby.log"}.items():
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
+    return Database(spark, f"jdbc:derby:{folder}/database;create=true", connections=4)
 
 
 def table_ddl(spec: TableSpec) -> str:

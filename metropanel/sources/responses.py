@@ -2,16 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropanel.operators.merge import latest_per_key
+from metropanel.sources.feeds import RESPONSES
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
 OBSERVATION = "struct<date: string, value: string>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_responses(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """Read responses from files of rows or, in the format ``documents``, from answers saved a file each.
+
+    Such a file is named after its series, like ``MORTGAGE30US.json`` or ``MORTGAGE30US.2025-06.json``, and
+    counts as fetched when it was last modified.
+    """
+    if file_format != "documents":
+        return RESPONSES.read(spark, path, file_format)
+    since_1970 = F.col("_metadata.file_modification_time").cast("decimal(18,6)").cast("interval second")
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("response_id"),
+        F.substring_index("_metadata.file_name", ".", 1).alias("series_id"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each body's ``observations``, still as text, and a ``status``.
 

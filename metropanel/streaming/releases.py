@@ -10,9 +10,11 @@ from metropanel.streaming.runner import start
 from metropanel.warehouse.schema import HOME_VALUES, ROSTER
 from metropanel.warehouse.store import STREAMS, Warehouse
 
+FIRST_EDITION = "first"
+
 
 def follow_release(
-    warehouse: Warehouse, release: DataFrame, edition: str = "release", every: str | None = None
+    warehouse: Warehouse, release: DataFrame, edition: str = FIRST_EDITION, every: str | None = None
 ) -> list[StreamingQuery]:
     """Upsert the roster's home values from a release's files as they land.
 
