@@ -24,9 +24,8 @@ def replay_from_every_month(panel: Panel, scorer: Transformer, settings: Forecas
     later = F.array(*(months_away(panel.value, key, months + 1) for months in range(settings.horizon)))
     changes = with_change(panel.rows, key, panel.value).withColumn("_later", later).dropna(subset="pct_change")
     recent = F.array(*(F.lag("pct_change", age).over(window) for age in reversed(range(settings.memory))))
-    origins = changes.select(
-        *key, recent.alias("changes"), F.col("date").alias("last_date"), F.col(panel.value).alias("last_value"), "_later"
-    )
+    ends = F.col("date").alias("last_date"), F.col(panel.value).alias("last_value")
+    origins = changes.select(*key, recent.alias("changes"), *ends, "_later")
     steps = roll_forward(origins.where(F.col("changes")[0].isNotNull()), scorer, settings)
     return steps.withColumn("actual_value", F.element_at("_later", F.col("step"))).drop("_later")
 

@@ -2,9 +2,7 @@
 
 import logging
 import math
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
@@ -46,8 +44,8 @@ class LinearScorer(Transformer):
         self.weights = dict(weights)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = (weight * F.col(name) for name, weight in self.weights.items())
-        return dataset.withColumn(PREDICTION, reduce(operator.add, terms))
+        terms = (f"{float(weight)}D * `{name}`" for name, weight in self.weights.items())
+        return dataset.withColumn(PREDICTION, F.expr(" + ".join(terms)))
 
 
 def fit_model(features: DataFrame, settings: ForecastSettings = DEFAULTS) -> PipelineModel:

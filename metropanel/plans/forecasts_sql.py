@@ -1,6 +1,7 @@
 """The reports on stored forecasts in DuckDB's SQL."""
 
-_ACTUALS = "actuals AS (SELECT metro_id, date, zhvi_value AS actual FROM fact_home_values WHERE home_type = 'all_homes')"
+_ACTUALS = """
+actuals AS (SELECT metro_id, date, zhvi_value AS actual FROM fact_home_values WHERE home_type = 'all_homes')"""
 
 FORECAST_ACCURACY = f"""
 WITH {_ACTUALS},

@@ -12,7 +12,7 @@ from metropanel.operators.joins import by_period, join_on_groups
 from metropanel.operators.ordering import exact_medians, with_ranks
 from metropanel.scratch import materialize
 from metropanel.sources.tables import read_table, trial_warehouse
-from metropanel.warehouse.schema import all_homes
+from metropanel.warehouse.schema import ALL_HOMES, all_homes
 
 METRO = ("metro_id",)
 SEGMENT = ("metro_id", "home_type")
@@ -60,6 +60,19 @@ def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.deepest_drawdowns(_home_values(spark, data_dir), SEGMENT, "zhvi_value")
 
 
+def home_type_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metro, segment and year, how far the segment's value lay above the whole market's, as a mean fraction."""
+    is_market, value = F.col("home_type") == ALL_HOMES, F.col("zhvi_value")
+    values = _positive_values(spark, data_dir)
+    market = all_homes(values).withColumnRenamed("zhvi_value", "market_value")
+    return (
+        values.where(~is_market)
+        .join(market, ["metro_id", "date"])
+        .groupBy(*SEGMENT, F.year("date").alias("year"))
+        .agg(F.count("*").alias("months"), F.avg(relative_change(value, "market_value")).alias("premium"))
+    )
+
+
 def rent_versus_buy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metro and month: the price-to-rent ratio, and a 30-year mortgage on the full value against the rent."""
     value, rent = F.col("zhvi_value"), F.col("zori_value")
@@ -133,7 +146,7 @@ def national_index_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metro, the slope (beta) and correlation of its monthly change against the national index's."""
     index = read_table(spark, data_dir, "fact_macro").where(F.col("home_price_index") > 0)
     previous = index.select(shift_month_end("date", 1).alias("date"), F.col("home_price_index").alias("previous"))
-    national = index.join(previous, "date").select("date", relative_change("home_price_index", "previous").alias("nation"))
+    national = index.join(previous, "date").withColumn("nation", relative_change("home_price_index", "previous"))
     return (
         _calendar_changes(all_homes(_positive_values(spark, data_dir)), METRO, 1, "change")
         .join(_national(national), "date")
@@ -149,7 +162,9 @@ def national_index_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def momentum_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metro, the correlation of the monthly change with each of the lags that the model uses."""
     changes = series.defined_changes(all_homes(_home_values(spark, data_dir)), METRO, "zhvi_value")
-    lags = (F.struct(F.lit(rows).alias("lag_rows"), F.col(series.lag_name(rows)).alias("earlier")) for rows in DEFAULTS.lags)
+    lags = (
+        F.struct(F.lit(rows).alias("lag_rows"), F.col(series.lag_name(rows)).alias("earlier")) for rows in DEFAULTS.lags
+    )
     return (
         series.with_lags(changes, METRO, DEFAULTS.lags)
         .select("metro_id", "pct_change", F.inline(F.array(*lags)))

@@ -63,6 +63,14 @@ SELECT metro_id, home_type, drawdown AS max_drawdown,
 FROM troughs t JOIN positive p USING (metro_id, home_type) GROUP BY 1, 2, 3
 """
 
+HOME_TYPE_PREMIUMS = f"""
+WITH {_POSITIVE}
+SELECT metro_id, segment.home_type, year(date)::INT AS year, count(*) AS months,
+       avg(segment.zhvi_value / market.zhvi_value - 1) AS premium
+FROM positive segment JOIN positive market USING (metro_id, date)
+WHERE market.home_type = 'all_homes' AND segment.home_type <> 'all_homes' GROUP BY 1, 2, 3
+"""
+
 RENT_VERSUS_BUY = """
 WITH rates AS (SELECT date, mortgage_rate_30y / 1200 AS r FROM fact_macro WHERE mortgage_rate_30y > 0)
 SELECT metro_id, date, zhvi_value / (12 * zori_value) AS price_to_rent,

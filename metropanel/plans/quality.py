@@ -1,14 +1,20 @@
 """Health of the stored tables and of the updates that wait to enter them."""
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metropanel.functions.dates import month_number
+from metropanel.functions.finance import relative_change
 from metropanel.functions.metrics import distinct_sketch
-from metropanel.jobs import updates
+from metropanel.jobs import home_values, population, rent, updates
 from metropanel.operators.series import gaps
+from metropanel.sources import responses
+from metropanel.sources.feeds import OBSERVATIONS, RESPONSES, UPDATES
+from metropanel.sources.observations import malformed_dates
+from metropanel.sources.releases import rejected_regions, release_table
 from metropanel.sources.tables import read_table, trial_warehouse
 from metropanel.warehouse import ConstraintViolation
 from metropanel.warehouse.schema import FORECAST, HOME_VALUES, POPULATION, RENT, ROSTER, TableSpec
@@ -31,6 +37,49 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _try_append(spark, data_dir, updates.unknown_metros)
 
 
+def suspicious_updates(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """The updates that a merge would store although they look wrong, which no constraint catches.
+
+    The first ``concern`` that applies is given: ``mid_month`` (the date is no month end), ``new_series``
+    (the metro has no rows of that exact home type), ``not_positive``, or a ``jump`` beyond ``tolerance``
+    from ``stored_value``, the series' latest positive value up to that date.
+    """
+    series, value = ["metro_id", "home_type"], F.col("zhvi_value")
+    # A stored series has at most twelve rows a year.
+    positives = F.collect_list(F.when(value > 0, F.struct("date", "zhvi_value"))).alias("history")
+    histories = read_table(spark, data_dir, HOME_VALUES.name).groupBy(*series).agg(positives)
+    latest = F.array_max(F.filter("history", lambda stored: stored["date"] <= F.col("date")))
+    concern = (
+        F.when(F.col("date") != F.last_day("date"), "mid_month")
+        .when(F.col("history").isNull(), "new_series")
+        .when(value <= 0, "not_positive")
+        .when(F.abs(relative_change(value, "stored_value")) > tolerance, "jump")
+    )
+    return (
+        updates.valid_winners(read_table(spark, data_dir, UPDATES.name), read_table(spark, data_dir, ROSTER.name))
+        .join(histories, series, "left")
+        .withColumn("stored_value", latest["zhvi_value"])
+        .select("update_id", *HOME_VALUES.columns, "stored_value", concern.alias("concern"))
+        .dropna(subset="concern")
+    )
+
+
+def rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct rows of each delivered input a load would quarantine, and why, without loading any."""
+    read = partial(read_table, spark, data_dir)
+    areas = population.link_areas(read(population.SOURCE), read(ROSTER.name))
+    rejected = {
+        home_values.SOURCE: rejected_regions(release_table(spark, data_dir, home_values.SOURCE)),
+        rent.SOURCE: rejected_regions(release_table(spark, data_dir, rent.SOURCE)),
+        population.SOURCE: population.clashing_only(areas),
+        RESPONSES.name: responses.unusable(responses.parse_responses(read(RESPONSES.name))),
+        OBSERVATIONS.name: malformed_dates(read(OBSERVATIONS.name)),
+        UPDATES.name: updates.rejected_updates(read(UPDATES.name), read(ROSTER.name)),
+    }
+    reasons = (rows.distinct().select(F.lit(name).alias("source"), "reason") for name, rows in rejected.items())
+    return reduce(DataFrame.union, reasons).groupBy("source", "reason").agg(F.count("*").alias("row_count"))
+
+
 def warehouse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per roster metro: its rows in each fact table, its last filled period, and how far its values lag."""
 
@@ -60,7 +109,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_update_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival, about how many distinct home value cells were touched that day and up to it."""
-    complete = read_table(spark, data_dir, "home_value_updates").dropna(subset=HOME_VALUES.key)
+    complete = read_table(spark, data_dir, UPDATES.name).dropna(subset=HOME_VALUES.key)
     days = complete.groupBy(F.col("received_at").cast("date").alias("received_date")).agg(
         F.count("*").alias("row_count"), distinct_sketch(*HOME_VALUES.key).alias("cells")
     )
@@ -76,7 +125,7 @@ def approx_update_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _try_append(spark: SparkSession, data_dir: str, audit: updates.Audit) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, [ROSTER, HOME_VALUES])
-    incoming = read_table(spark, data_dir, "home_value_updates")
+    incoming = read_table(spark, data_dir, UPDATES.name)
     try:
         return updates.append_if_clean(warehouse, incoming, audit)
     except ConstraintViolation as refusal:

@@ -1,5 +1,7 @@
 """The quality reports in DuckDB's SQL."""
 
+from metropanel.plans import shared_sql as shared
+
 CHECK_UNIQUE_KEY = """
 SELECT metro_id, date, home_type, count(*) - count(update_id) AS stored_rows, count(update_id) AS incoming_rows,
        count(DISTINCT zhvi_value) AS distinct_values
@@ -22,6 +24,48 @@ SELECT metro_id, count(*) AS row_count, count(DISTINCT update_id) AS updates, mi
 FROM home_value_updates ANTI JOIN dim_metro USING (metro_id) WHERE metro_id IS NOT NULL GROUP BY 1
 """
 
+SUSPICIOUS_UPDATES = f"""
+WITH {shared.WINNING_UPDATES},
+judged AS (
+    SELECT update_id, w.metro_id, w.date, w.home_type, w.zhvi_value, f.zhvi_value AS stored_value,
+           CASE WHEN w.date <> last_day(w.date) THEN 'mid_month'
+                WHEN NOT EXISTS (FROM fact_home_values WHERE metro_id = w.metro_id AND home_type = w.home_type)
+                    THEN 'new_series'
+                WHEN w.zhvi_value <= 0 THEN 'not_positive'
+                WHEN abs(w.zhvi_value / f.zhvi_value - 1) > 1e-1 THEN 'jump' END AS concern
+    FROM (FROM winners SEMI JOIN dim_metro USING (metro_id)) w
+    ASOF LEFT JOIN (FROM fact_home_values WHERE zhvi_value > 0) f
+        ON f.metro_id = w.metro_id AND f.home_type = w.home_type AND f.date <= w.date
+)
+SELECT * FROM judged WHERE concern IS NOT NULL
+"""
+
+REJECTIONS_BY_REASON = f"""
+WITH {shared.VALUE_RELEASE}, {shared.RENT_RELEASE}, {shared.AREAS}, {shared.RESPONSES},
+regions AS (
+    SELECT 'home_value_release' AS source, region_id, region_name
+    FROM home_value_release ANTI JOIN value_regions USING (region_id)
+    UNION SELECT 'rent_release', region_id, region_name FROM rent_release ANTI JOIN rent_regions USING (region_id)
+),
+rejected AS (
+    SELECT source, if(region_name <> '', 'shared_name', 'no_name') AS reason FROM regions
+    UNION ALL
+    SELECT 'population_release', 'ambiguous'
+    FROM areas JOIN dim_metro ON derived_name = region_name ANTI JOIN matched USING (metro_id)
+    UNION ALL
+    SELECT 'series_responses', status FROM responses WHERE status NOT IN ('ok', 'empty')
+    UNION ALL
+    SELECT 'series_observations', 'malformed_date'
+    FROM (SELECT DISTINCT * FROM series_observations) WHERE {shared.date_of("date")} IS NULL
+    UNION ALL
+    SELECT 'home_value_updates',
+           CASE WHEN metro_id IS NULL OR date IS NULL OR home_type IS NULL THEN 'missing_key'
+                WHEN metro_id NOT IN (SELECT metro_id FROM dim_metro) THEN 'unknown_metro' END
+    FROM (SELECT DISTINCT * FROM home_value_updates)
+)
+SELECT source, reason, count(*) AS row_count FROM rejected WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
 WAREHOUSE_COVERAGE = """
 WITH metros AS (
     SELECT metro_id,

@@ -31,7 +31,7 @@ RELEASE_REVISIONS = f"""
 WITH {RELEASED_VALUES},
 cells AS (
     SELECT date, r.zhvi_value AS released, f.zhvi_value AS stored_value,
-           CASE WHEN released <> stored_value THEN abs(released - stored_value) / nullif(abs(stored_value), 0) END AS gap
+           nullif(abs(released - stored_value), 0) / nullif(abs(stored_value), 0) AS gap
     FROM released_values r LEFT JOIN fact_home_values f USING (metro_id, date, home_type)
 )
 SELECT date, count(released) FILTER (stored_value IS NULL) AS added,

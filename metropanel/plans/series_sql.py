@@ -16,7 +16,8 @@ LATEST_SERIES_OBSERVATIONS = f"WITH {OBSERVATIONS} SELECT * FROM latest"
 RESAMPLE_MONTHLY_MEAN = f"""
 WITH {NATIONAL_MONTHS},
 calendar AS (
-    SELECT series_id, last_day(unnest(generate_series(date_trunc('month', min(date)), max(date), INTERVAL 1 MONTH))) AS date
+    SELECT series_id,
+           last_day(unnest(generate_series(date_trunc('month', min(date)), max(date), INTERVAL 1 MONTH))) AS date
     FROM means GROUP BY 1
 )
 SELECT series_id, date, mean_value, coalesce(observations, 0) AS observations

@@ -16,7 +16,7 @@ def number_of(text: str) -> str:
 
 
 def release(name: str, table: str) -> str:
-    """For a wide release: ``{name}_cells`` (all), ``{name}_regions`` (accepted) and ``{name}_accepted`` (their cells)."""
+    """A release's ``{name}_cells``, its accepted ``{name}_regions``, and their cells as ``{name}_accepted``."""
     return f"""
 {name}_cells AS (
     SELECT * EXCLUDE (header), strptime(header, 'm_%Y_%m_%d')::DATE AS date
@@ -96,7 +96,9 @@ RENT_RELEASE = release("rent", "rent_release")
 MODEL_ROWS = model_rows()
 
 PLACED_REGIONS = f"""{VALUE_RELEASE},
-placed AS (SELECT row_number() OVER (ORDER BY size_rank, region_id) AS place, * FROM value_regions WHERE size_rank > 0)"""
+placed AS (
+    SELECT row_number() OVER (ORDER BY size_rank, region_id) AS place, * FROM value_regions WHERE size_rank > 0
+)"""
 
 RELEASED_VALUES = f"""{VALUE_RELEASE},
 released_values AS (

@@ -21,7 +21,9 @@ RELEASED_NAMES = "SELECT DISTINCT region_name, state_name FROM home_value_releas
 
 RELEASED_HOME_VALUES = f"WITH {shared.RELEASED_VALUES} SELECT * FROM released_values"
 
-RENT_REGIONS_ON_ROSTER = f"WITH {shared.RENT_RELEASE} SELECT * FROM rent_regions SEMI JOIN dim_metro USING (region_name)"
+RENT_REGIONS_ON_ROSTER = f"""
+WITH {shared.RENT_RELEASE} SELECT * FROM rent_regions SEMI JOIN dim_metro USING (region_name)
+"""
 
 RELEASED_RENTS = f"WITH {shared.RELEASED_RENTS} SELECT * FROM released_rents"
 

@@ -72,9 +72,13 @@ def without_read_bodies(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("body", F.when(F.col("observations").isNull(), F.col("body")))
 
 
-def newest_usable(parsed: DataFrame) -> DataFrame:
-    """Per series, the usable response that was fetched last; ties go to the greater response id."""
-    return latest_per_key(usable(parsed), ["series_id"], RESPONSE_ORDER)
+def without_superseded(parsed: DataFrame) -> DataFrame:
+    """Each unusable response once, and of each series' usable ones only that fetched last.
+
+    Ties go to the greater response id.
+    """
+    grouped = without_read_bodies(parsed).withColumn("_apart", F.when(F.isnull("observations"), F.col("response_id")))
+    return latest_per_key(grouped, ["series_id", "_apart"], RESPONSE_ORDER).drop("_apart")
 
 
 def flatten(responses: DataFrame, keep: Sequence[str] = ("response_id", "series_id", "fetched_at")) -> DataFrame:

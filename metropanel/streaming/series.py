@@ -32,9 +32,9 @@ def follow_responses(warehouse: Warehouse, delivered: DataFrame, every: str | No
     applied.create(delivered.select("series_id", recency.alias("applied")).schema)
 
     def store(batch: DataFrame, _: int) -> None:
-        with staged(responses.without_read_bodies(responses.parse_responses(batch)), warehouse.spark) as parsed:
+        with staged(responses.without_superseded(responses.parse_responses(batch)), warehouse.spark) as parsed:
             warehouse.quarantine(RESPONSES.name, responses.unusable(parsed))
-            candidates = responses.newest_usable(parsed).join(applied.read(), "series_id", "left")
+            candidates = responses.usable(parsed).join(applied.read(), "series_id", "left")
             newer = candidates.where(F.col("applied").isNull() | (recency > F.col("applied")))
             observations = parse_observations(responses.flatten(newer)).groupBy("series_id", "date")
             rows = observations.agg(F.avg("value").alias("value"), F.max("response_id").alias("response_id"))

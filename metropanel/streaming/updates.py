@@ -68,7 +68,8 @@ def track_activity(warehouse: Warehouse, updates: DataFrame, every: str | None =
     def store(batch: DataFrame, number: int) -> None:
         # A metro that gets most updates is down to a row a day before it meets the roster.
         located = _activity(batch, "metro_id").join(warehouse.read(ROSTER), "metro_id", "left")
-        table.upsert(_activity(located, "state").withColumn("batch", F.lit(number).cast("bigint")), ["batch"])
+        counts = _activity(located, "state").withColumn("batch", F.lit(number).cast("bigint"))
+        table.upsert(counts, ["batch", "published_date", "state"])
 
     return [start(first_arrivals, warehouse, ACTIVITY_TABLE, store, every)]
 

@@ -16,7 +16,8 @@ KEY_PROPERTY = "primary_key"
 def declare_tables(warehouse: Warehouse, database: str) -> None:
     """Create the six tables, with comments and keys, and point each at the warehouse's current rows.
 
-    A catalog table shows the rows as of this call, so repeat it after a load. Repeating loses nothing.
+    Catalog tables are for reading, and show the rows as of this call: repeat it after a load, which loses
+    nothing.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a database name.")

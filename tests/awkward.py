@@ -32,7 +32,8 @@ NAMES = {
     2**40: "Far, HH",
 }
 DATE_TEXTS = [None, "", "2024-06", "2023-02-30", " 2024-01-04", "2024-01-04\n", "04/01/2024", "1999-12-31", "2024-1-4"]
-VALUE_TEXTS = [None, "", ".", " 4.5 ", "NaN", "1d", "1,204.5", "1e999", "-1.5E0", "+.5", "5.", "\t3", "Infinity", "0x1p3"]
+NUMBER_TEXTS = ["1", "2.5", "7"] * 5 + [" 4.5 ", "-1.5E0", "+.5", "5."]
+JUNK_TEXTS = [None, "", ".", "NaN", "1d", "1,204.5", "1e999", "\t3", "Infinity", "0x1p3"]
 BODIES = [
     None,
     "",
@@ -75,7 +76,9 @@ def write_tables(folder: Path) -> str:
 
 
 def _roster() -> list[tuple]:
-    return [(metro, name, "0777" if metro % 2 else None, name[-2:] if metro % 3 else None) for metro, name in NAMES.items()]
+    return [
+        (metro, name, "0777" if metro % 2 else None, name[-2:] if metro % 3 else None) for metro, name in NAMES.items()
+    ]
 
 
 def _series(seed: int) -> list[tuple]:
@@ -108,8 +111,8 @@ def _population(draw: random.Random) -> list[tuple]:
 
 
 def _macro(draw: random.Random) -> list[tuple]:
-    index = price_path(3, 34)
-    rows = [(month(at - 24), draw.choice([None, 0.0, -1.0, 3.5, 6.25, 7.0]), index[at]) for at in range(3, 34) if at != 9]
+    rates, index = [None, 0.0, -1.0, 3.5, 6.25, 7.0], price_path(3, 34)
+    rows = [(month(at - 24), draw.choice(rates), index[at]) for at in range(3, 34) if at != 9]
     return [(month(-24), 3.0, 0.0), (month(-23), 3.0, 5.0), (month(-22), 3.0, None), *rows]
 
 
@@ -169,7 +172,7 @@ def _population_release(draw: random.Random) -> tuple[str, list[tuple]]:
 
 def _texts(draw: random.Random, count: int) -> list[tuple]:
     dates = [f"2024-{number:02}-{first:02}" for number in (1, 2, 5, 6, 9) for first in (1, 11, 28)]
-    return [(draw.choice(dates * 2 + DATE_TEXTS), draw.choice(["1", "2.5", "7"] * 5 + VALUE_TEXTS)) for _ in range(count)]
+    return [(draw.choice(dates * 2 + DATE_TEXTS), draw.choice(NUMBER_TEXTS + JUNK_TEXTS)) for _ in range(count)]
 
 
 def _responses(draw: random.Random) -> list[tuple]:

@@ -133,12 +133,24 @@ def test_margins_come_only_from_months_after_the_cutoff():
     assert rows_of(margins) == [(1, pytest.approx(0.03), 4)]
 
 
+def test_bands_hold_about_their_share_of_a_year_that_nothing_has_seen():
+    paths = {metro: price_path(metro, 60) for metro in range(300)}
+    known = panel_of({metro: path[:-12] for metro, path in paths.items()})
+    bands = backtests.forecast_with_bands(known, 0.8, FEW_TREES).collect()
+    inside = [row.lower_value <= paths[row.metro_id][row.step - 13] <= row.upper_value for row in bands]
+    assert len(inside) == 300 * 12
+    assert sum(inside) / len(inside) == pytest.approx(0.8, abs=0.07)
+
+
 def test_each_segment_gets_a_model_of_its_own():
     growth = {"house": (1.02, 20), "flat": (0.99, 20), "barn": (1.5, 13)}
     rows = [(1, kind, month(at), 100 * rate**at) for kind, (rate, months) in growth.items() for at in range(months)]
     panel = Panel(frame("metro_id bigint, kind string, date date, price double", rows), "price", ("metro_id", "kind"))
     steps = runs.forecast_by_segment(panel, "kind", replace(FEW_TREES, horizon=1))
-    assert rows_of(steps, "kind", "predicted_change") == [("flat", pytest.approx(-0.01)), ("house", pytest.approx(0.02))]
+    assert rows_of(steps, "kind", "predicted_change") == [
+        ("flat", pytest.approx(-0.01)),
+        ("house", pytest.approx(0.02)),
+    ]
 
 
 def test_without_training_rows_there_are_baselines_but_no_model():

@@ -19,13 +19,15 @@ def evaluated(function, data_type, inputs):
 
 
 def test_only_real_dates_in_the_exact_format_are_read():
-    refused = [None, "", "2024-06", "2024-1-4", "2023-02-29", " 2024-01-04", "2024-01-04\n", "2024-01-04T00", "0000-01-01"]
+    refused = [None, "", "2024-06", "2024-1-4", " 2024-01-04", "2024-01-04\n", "2024-01-04T00"]
+    refused += ["2023-02-29", "2022-13-01", "0000-01-01"]
     expected = {"2024-02-29": day("2024-02-29"), "1998-12-31": day("1998-12-31")} | dict.fromkeys(refused)
     assert evaluated(strict_date, "string", expected) == expected
 
 
 def test_only_finite_decimal_numbers_are_read():
-    refused = [None, "", ".", "NaN", "Infinity", "1e999", "1d", "1f", "1,204.5", "0x10", "6.1%", "\t3", "1 2", "-", "1e"]
+    refused = [None, "", ".", "1d", "1f", "1,204.5", "0x10", "6.1%", "\t3", "1 2", "-", "1e"]
+    refused += ["NaN", "Infinity", "1e999"]
     expected = {"6.25": 6.25, " -8 ": -8.0, "1.5E0": 1.5, "+.5": 0.5, "5.": 5.0, "2e-2": 0.02} | dict.fromkeys(refused)
     assert evaluated(strict_number, "string", expected) == expected
 
@@ -69,7 +71,8 @@ def test_error_means():
     actual, predicted = F.col("actual"), F.col("predicted")
     means = mean_absolute_error(actual, predicted), mean_relative_error(actual, predicted)
     ddl = "actual double, predicted double"
-    assert frame(ddl, [(0.01, 0.02), (-0.02, -0.01), (0.04, 0.02)]).agg(*means).first() == pytest.approx((0.04 / 3, 2 / 3))
+    pairs = frame(ddl, [(0.01, 0.02), (-0.02, -0.01), (0.04, 0.02)])
+    assert pairs.agg(*means).first() == pytest.approx((0.04 / 3, 2 / 3))
     assert frame(ddl, [(0.0, 1.0)]).agg(*means).first() == (1.0, 2.0**52)
 
 

@@ -42,7 +42,8 @@ def contents(warehouse):
 
 def incoming(*rows):
     """Whole-market updates from ``(update_id, metro_id, month, value, hour of publication)``."""
-    return frame(UPDATES.ddl, [(*ids, month(at), "all_homes", value, hour(on), hour(on)) for *ids, at, value, on in rows])
+    full_rows = [(*ids, month(at), "all_homes", value, hour(on), hour(on)) for *ids, at, value, on in rows]
+    return frame(UPDATES.ddl, full_rows)
 
 
 def test_the_roster_is_the_largest_regions_in_size_order(built):
@@ -152,7 +153,8 @@ def test_an_older_update_never_replaces_a_newer_one_from_an_earlier_batch(roster
     updates.merge_updates(rostered, first)
     assert rostered.table(HOME_VALUES.name).version() == version
     assert rows_of(updates.applied_updates(rostered), "update_id", "zhvi_value") == [(1, None), (5, 21.0)]
-    assert rows_of(rostered.quarantined(UPDATES.name), "update_id", "reason") == [(3, "unknown_metro"), (6, "missing_key")]
+    rejected = rostered.quarantined(UPDATES.name)
+    assert rows_of(rejected, "update_id", "reason") == [(3, "unknown_metro"), (6, "missing_key")]
 
 
 def test_append_accounts_for_every_update_and_adds_nothing_the_second_time(rostered):

@@ -12,8 +12,8 @@ ABSENT = object()
 
 
 def panel(**paths):
-    rows = [(key, month(at), value) for key, path in paths.items() for at, value in enumerate(path) if value is not ABSENT]
-    return frame("key string, date date, value double", reversed(rows))
+    rows = [(key, month(at), value) for key, path in paths.items() for at, value in enumerate(path)]
+    return frame("key string, date date, value double", [row for row in reversed(rows) if row[-1] is not ABSENT])
 
 
 def test_unpivot_keeps_empty_cells_and_repeated_rows():
@@ -85,7 +85,8 @@ def test_monthly_means_fill_inner_months_and_align_within_the_anchors_span():
         (month(1), None, 0),
         (month(2), 5.0, 1),
     ]
-    assert rows_of(align_with(means, "rate", "rate")) == [("index", month(1), 311.0, None), ("index", month(2), None, 5.0)]
+    aligned = align_with(means, "rate", "rate")
+    assert rows_of(aligned) == [("index", month(1), 311.0, None), ("index", month(2), None, 5.0)]
 
 
 def test_the_latest_row_wins_even_with_a_null_and_ties_take_the_greatest():

@@ -48,7 +48,8 @@ def test_a_cell_that_is_not_a_number_fails_the_read(spark, tmp_path):
 
 def test_regions_need_a_name_of_their_own(spark, tmp_path):
     names = [(1, "Alder, AA"), (1, "Alder, AA"), (2, "ALDER, AA"), (3, "Twin, BB"), (4, "Twin, BB"), (5, None)]
-    release = releases.read_release(spark, write_release(tmp_path / "a.csv", [(at, at, name, [at]) for at, name in names]))
+    path = write_release(tmp_path / "a.csv", [(at, at, name, [at]) for at, name in names])
+    release = releases.read_release(spark, path)
     assert rows_of(releases.accepted_regions(release), "region_id", "cells") == [(1, [1.0]), (2, [2.0])]
     assert rows_of(releases.rejected_regions(release), "region_id", "reason") == [
         (3, "shared_name"),
@@ -68,7 +69,8 @@ def test_profile_counts_zero_as_filled(spark, tmp_path):
 
 def test_population_keeps_accents_and_leading_zeros(spark, tmp_path):
     header = ["CBSA", "MDIV", "STCOU", "NAME", "LSAD", "POPESTIMATEBASE2020", "POPESTIMATE2020", "NETMIG2021"]
-    path = write_csv(tmp_path / "areas.csv", header, [("00123", None, "007", "Peñasco, EE", "x", 1, 2000, -3)], "latin-1")
+    area = ("00123", None, "007", "Peñasco, EE", "x", 1, 2000, -3)
+    path = write_csv(tmp_path / "areas.csv", header, [area], "latin-1")
     assert rows_of(population.yearly_figures(population.read_population(spark, path))) == [
         ("00123", None, "007", "Peñasco, EE", "x", 2020, 2000, None),
         ("00123", None, "007", "Peñasco, EE", "x", 2021, None, -3),
@@ -93,8 +95,10 @@ def test_response_status():
 def test_the_newest_usable_response_wins():
     bodies = [(1, 5, "1"), (3, 4, "3"), (2, 5, "2")]
     rows = [(number, "S", hour(at), response_body(("2024-01-04", text))) for number, at, text in bodies]
-    parsed = responses.parse_responses(frame(RESPONSES.ddl, [*rows, (4, "S", hour(9), "{}")]))
-    assert rows_of(responses.flatten(responses.newest_usable(parsed)), "response_id", "ordinal", "value") == [(2, 1, "2")]
+    failures = [(4, "S", hour(9), "{}"), (5, "S", hour(1), None)]
+    kept = responses.without_superseded(responses.parse_responses(frame(RESPONSES.ddl, rows + failures * 2)))
+    assert rows_of(responses.flatten(responses.usable(kept)), "response_id", "ordinal", "value") == [(2, 1, "2")]
+    assert rows_of(responses.unusable(kept).drop("reason")) == failures
 
 
 def test_saved_answers_are_read_by_file_name_and_time(spark, tmp_path, configure):
@@ -106,7 +110,8 @@ def test_saved_answers_are_read_by_file_name_and_time(spark, tmp_path, configure
 
 
 def test_early_dates_are_skipped_but_only_malformed_ones_rejected():
-    texts = [(1, "2000-01-01", "5"), (2, "2000-01-01", "."), (1, "1999-12-31", "4"), (1, "2024-06", "3"), (1, None, "2")]
+    texts = [(1, "2000-01-01", "5"), (2, "2000-01-01", "."), (1, "1999-12-31", "4")]
+    texts += [(1, "2024-06", "3"), (1, None, "2")]
     landed = frame(OBSERVATIONS.ddl, [("S", hour(at), date, value) for at, date, value in texts])
     assert rows_of(latest_observations(landed)) == [("S", day("2000-01-01"), None, hour(2), 2)]
     assert rows_of(malformed_dates(landed), "value") == [("2",), ("3",)]
