@@ -54,7 +54,7 @@ OPTIONS = {
     "edition": ("--edition", {"help": "name of the release whose files land (release-files only)"}),
     "model_path": ("--model", {"help": "saved model to use instead of the weighted lags (next-month only)"}),
     "table": ("table", {"help": "name of the table"}),
-    "query": ("query", {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"}),
+    "query": ("query", {"help": "as listed by the queries command", "choices": sorted(QUERIES), "metavar": "NAME"}),
     "stream": ("stream", {"help": "one of: %(choices)s", "choices": list(STREAMS), "metavar": "NAME"}),
 }
 
@@ -67,7 +67,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("metropanel").setLevel(logging.INFO)
-    spark = spark or build_session(arguments.master, dict(arguments.conf))
     command = COMMANDS[arguments.command]
     try:
         outcome = command(**{name: _value(name, arguments, spark) for name in inspect.signature(command).parameters})
@@ -106,11 +105,11 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.add_argument("--conf", action="append", default=[], type=spark_setting, help="a Spark setting, NAME=VALUE")
 
 
-def _value(name: str, arguments: argparse.Namespace, spark: SparkSession) -> object:
+def _value(name: str, arguments: argparse.Namespace, spark: SparkSession | None) -> object:
     if name == "spark":
-        return spark
+        return spark or build_session(arguments.master, dict(arguments.conf))
     if name == "warehouse":
-        return Warehouse(spark, arguments.warehouse)
+        return Warehouse(_value("spark", arguments, spark), arguments.warehouse)
     if name == "settings":
         return ForecastSettings(**{setting: getattr(arguments, setting) for setting in MODEL_OPTIONS})
     return getattr(arguments, name)

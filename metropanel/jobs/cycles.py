@@ -34,10 +34,12 @@ def build_warehouse(
     responses_path: str,
     roster_size: int | None = ROSTER_SIZE,
     settings: ForecastSettings = DEFAULTS,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Turn the delivered files into the six tables, and return a summary row for each.
 
-    Tables that have rows are skipped, so starting again after a stop finishes the build.
+    Tables that have rows are skipped, so starting again after a stop finishes the build. A ``file_format``
+    applies to the responses.
     """
     warehouse.create()
     load_home_values(warehouse, home_values_path, roster_size)
@@ -47,7 +49,7 @@ def build_warehouse(
         [
             lambda: load_rent(warehouse, rent_path),
             lambda: load_population(warehouse, population_path),
-            lambda: load_macro(warehouse, responses_path),
+            lambda: load_macro(warehouse, responses_path, file_format),
             lambda: load_forecast(warehouse, settings=settings),
         ],
     )

@@ -70,7 +70,8 @@ def refresh_home_values(warehouse: Warehouse, release_path: str) -> DataFrame:
     Returns the whole table with each row's ``action``.
     """
     with accepted_release(warehouse, release_path, SOURCE) as regions:
-        return warehouse.merge(HOME_VALUES, home_value_facts(regions, warehouse.read(ROSTER)))
+        cells = roster_cells(regions, warehouse.read(ROSTER), "zhvi_value")
+        return warehouse.merge(HOME_VALUES, cells, segment={"home_type": ALL_HOMES})
 
 
 def named_home_values(warehouse: Warehouse) -> DataFrame:

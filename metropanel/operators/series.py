@@ -50,8 +50,9 @@ def months_away(value: str, key: Sequence[str], months: int) -> Column:
 
 def tail(panel: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
     """The last ``rows`` rows of each series."""
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("date")))
-    return panel.withColumn("_age", age).where(F.col("_age") <= rows).drop("_age")
+    # Looking ahead keeps the sort order that the other windows here use.
+    marked = panel.withColumn("_ahead", F.lead("date", rows).over(in_date_order(key)))
+    return marked.where(F.col("_ahead").isNull()).drop("_ahead")
 
 
 def growth_index(panel: DataFrame, key: Sequence[str], value: str, base: float = 100.0) -> DataFrame:

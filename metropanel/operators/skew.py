@@ -1,5 +1,6 @@
 """Finding the keys that hold more rows than one task should get, and joining in spite of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,16 +22,14 @@ def fan_out(rows: DataFrame, key: Sequence[str]) -> Column | None:
     which costs a little work and changes no result.
     """
     tasks = shuffle_tasks(rows.sparkSession)
-    slot = F.pmod(F.xxhash64(*key), F.lit(SLOTS_PER_TASK * tasks))
-    sizes = rows.groupBy(slot.alias("slot")).agg(F.count("*").alias("size"))
-    share = F.greatest(sizes.agg(F.sum("size")).scalar() / tasks, F.lit(FEWEST_HOT_ROWS))
-    # Fewer slots than there are tasks can each exceed a task's share.
-    loads = sizes.withColumn("load", F.col("size") / share).where(F.col("load") > 1)
-    hot = loads.select("slot", F.ceil(PIECES_PER_TASK * F.col("load")).alias("ways")).collect()
-    if not hot:
+    slot = F.pmod(F.xxhash64(*key), F.lit(SLOTS_PER_TASK * tasks)).cast("int")
+    sizes = dict(rows.groupBy(slot).count().collect())
+    share = max(sum(sizes.values()) / tasks, FEWEST_HOT_ROWS)
+    pieces = {hot: math.ceil(PIECES_PER_TASK * size / share) for hot, size in sizes.items() if size > share}
+    if not pieces:
         return None
-    ways = F.map_from_arrays(F.lit([row.slot for row in hot]), F.lit([row.ways for row in hot]))
-    return F.coalesce(F.try_element_at(ways, slot.cast("int")), F.lit(1))
+    by_slot = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
+    return F.coalesce(F.try_element_at(by_slot, slot), F.lit(1))
 
 
 def join_distinct(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

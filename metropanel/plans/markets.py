@@ -22,12 +22,14 @@ def metro_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored reporting table: each whole-market value with its metro, rent, population and national figures."""
     rents = by_period(read_table(spark, data_dir, "fact_rent"), "metro_id", "date", "rents")
     years = by_period(read_table(spark, data_dir, "fact_population"), "metro_id", "year", "years")
-    metros = read_table(spark, data_dir, "dim_metro").join(rents, "metro_id", "left").join(years, "metro_id", "left")
     panel = (
         all_homes(_home_values(spark, data_dir))
-        .join(metros, "metro_id", "left")
+        .join(read_table(spark, data_dir, "dim_metro"), "metro_id", "left")
+        .join(rents, "metro_id", "left")
+        .withColumn("rent", F.col("rents")[F.col("date")])
+        .join(years, "metro_id", "left")
+        .withColumn("year", F.col("years")[F.year("date")])
         .join(_national(read_table(spark, data_dir, "fact_macro")), "date", "left")
-        .withColumns({"rent": F.col("rents")[F.col("date")], "year": F.col("years")[F.year("date")]})
         .select(
             "metro_id",
             "date",

@@ -46,7 +46,7 @@ def largest_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those regions under the roster's column names, as a first load would store them."""
+    """The fifty largest regions under the roster's column names, as a first load would store them."""
     return home_values.new_roster(largest_regions(spark, data_dir))
 
 
@@ -175,7 +175,7 @@ def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those rows sorted by metro and date, each with its ``place`` in its own series."""
+    """The model's stored rows sorted by metro and date, each with its ``place`` in its own series."""
     place = F.row_number().over(series.in_date_order(["metro_id"]))
     return model_history(spark, data_dir).withColumn("place", place).orderBy("metro_id", "date")
 
@@ -219,7 +219,7 @@ def benchmark_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_mape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Their mean absolute percentage error, as a fraction."""
+    """The mean absolute percentage error of the weighted lags over the whole holdout, as a fraction."""
     return _pooled_error(spark, data_dir, "mape")
 
 

@@ -1,11 +1,13 @@
 """Reading and writing the star schema under its constraints."""
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+import operator
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metropanel.files import Files
@@ -86,18 +88,25 @@ class Warehouse:
 
         self.table(spec.name).append(spec.conform(rows), check_with_stored)
 
-    def merge(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def merge(self, spec: TableSpec, rows: DataFrame, segment: Mapping[str, str] | None = None) -> DataFrame:
         """Replace or insert rows by key, and return the whole table with each row's ``action``.
 
         The table is rewritten, which suits a release that revises most of its history. The stored rows
         passed their checks when they were written, so the result is valid if the incoming rows are. Those
         are evaluated once for the check and once for the write: stage any that are costly to compute.
+
+        ``segment`` gives key columns one value for all incoming rows. Stored rows with another then skip
+        the join and get files of their own, which later scans for that value pass over.
         """
-        rows = spec.conform(rows)
+        fixed = {name: F.lit(value) for name, value in (segment or {}).items()}
+        rows = spec.conform(rows.withColumns(fixed))
         self.check(spec, rows)
         self.create([spec])
         table = self.table(spec.name)
-        merged = table.replace(merge_rows(table.read().drop("action"), rows, spec.key))
+        stored = table.read().drop("action")
+        inside = reduce(operator.and_, (F.col(name) == value for name, value in fixed.items()), F.lit(True))
+        outside = stored.where(~inside).withColumn("action", F.lit("kept"))
+        merged = table.replace(merge_rows(stored.where(inside), rows, spec.key).unionByName(outside))
         log.info("Merged a release into %s", spec.name)
         return merged.select(*spec.columns, "action")
 

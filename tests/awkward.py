@@ -189,6 +189,7 @@ def _observations(draw: random.Random) -> list[tuple]:
         for texts in _texts(draw, 90)
     ]
     rows += [(INDEX_SERIES, hour(1), text, "300") for text in ("2000-01-01", "2024-03-01", "2024-12-01")]
+    rows.append(("UNDATED", hour(1), None, None))
     hot = [(RATE_SERIES, hour(draw.randrange(900) / 20 + 2), "2024-01-11", draw.choice("12.")) for _ in range(HOT)]
     return rows + rows[::7] + hot
 

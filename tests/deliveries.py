@@ -1,4 +1,4 @@
-"""A complete set of small delivered files, for the tests that run whole jobs."""
+"""A complete set of small delivered files, made up along with their flaws for the tests that run whole jobs."""
 
 import json
 from pathlib import Path

@@ -1,4 +1,4 @@
-"""The column expressions, on literal cases."""
+"""The column expressions, on literal cases. The places and the damaged texts are made up for the tests."""
 
 import datetime as dt
 from decimal import Decimal

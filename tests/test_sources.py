@@ -19,6 +19,14 @@ def test_release_text_survives_the_file(spark, tmp_path, odd_name):
     ]
 
 
+@pytest.mark.parametrize("name", ["Alder, AA", "Two\nLines, AA"])
+def test_spreadsheet_exports_with_a_byte_order_mark_are_read(spark, tmp_path, name):
+    lines = [",".join([*RELEASE_HEADER, "2024-01-31"]), f'1,1,"{name}",msa,AA,5', '2,2,"Elm, BB",msa,BB,']
+    (tmp_path / "values.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    release = releases.read_release(spark, str(tmp_path))
+    assert rows_of(release, "region_id", "region_name", "cells") == [(1, name, [5.0]), (2, "Elm, BB", [None])]
+
+
 def test_a_large_release_file_is_split_among_tasks(spark, tmp_path, configure):
     path = write_release(tmp_path / "values.csv", [(at, at, f"Town{at}, AA", [at]) for at in range(400)])
     configure("spark.sql.files.maxPartitionBytes", "2000")

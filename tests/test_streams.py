@@ -63,6 +63,7 @@ def test_a_newer_usable_response_replaces_its_whole_series(rostered, deliver):
     two_days = response_body(("2024-01-01", "1"), ("2024-01-01", "2"), ("2024-01-02", "."))
     one_day = response_body(("2024-01-03", "9"))
     deliver(series.follow_responses, RESPONSES, [(at, name, hour(5), two_days) for at, name in enumerate("ABC")])
+    # The error page is made up for the test.
     later = [(3, "A", 6, one_day), (4, "B", 6, response_body()), (5, "C", 4, one_day), (6, "C", 9, "<html>")]
     deliver(series.follow_responses, RESPONSES, [(number, name, hour(at), body) for number, name, at, body in later])
     assert rows_of(rostered.table(series.CURRENT_TABLE).read()) == [
