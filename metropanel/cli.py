@@ -35,7 +35,7 @@ def spark_setting(text: str) -> tuple[str, str]:
 # The option behind each parameter that a command can have: its flag, and further arguments for argparse.
 OPTIONS = {
     "warehouse": ("--warehouse", {"help": "folder of the warehouse"}),
-    "data_dir": ("--data", {"help": "a warehouse, or a folder with a NAME.parquet per table"}),
+    "data_dir": ("--data", {"help": "a warehouse, a folder with a NAME.parquet per table, or catalog:DATABASE"}),
     "release_path": ("--release", {"help": "CSV files of the release"}),
     "home_values_path": ("--home-values", {"help": "CSV files of the home value release"}),
     "rent_path": ("--rent", {"help": "CSV files of the rent release"}),
@@ -47,6 +47,7 @@ OPTIONS = {
     "roster_size": ("--roster-size", {"help": "number of metros, or all (default: %(default)s)", "type": roster_size}),
     "model_version": ("--model-version", {"help": "name of the forecast run (default: %(default)s)"}),
     "database": ("--database", {"help": "name of the database in Spark's catalog"}),
+    "buckets": ("--buckets", {"help": "rewrite the tables into this many files by metro", "type": int}),
     "folder": ("--to", {"help": "new folder to write to"}),
     "input_path": ("--input", {"help": "folder in which the files land"}),
     "every": ("--every", {"help": "keep running at this interval, such as '5 minutes', instead of ending"}),

@@ -9,15 +9,18 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these: every job also runs in a session that the caller built.
-SESSION_SETTINGS = {
+# No result depends on any of these settings: every job also runs in a session that the caller built.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+# These give way to what the cluster or the caller has chosen.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams keep a row of state per key for good, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,11 +34,19 @@ MOST_TASKS = 100_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("metropanel").config(map={**SESSION_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Return a session for the jobs. Without ``master``, the one given to ``spark-submit`` applies.
+
+    On a single machine, shuffles get a task per core unless their size has been set.
+    """
+    builder = SparkSession.builder.appName("metropanel").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = dict(DEFAULT_SETTINGS)
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    chosen = spark.conf.getAll
+    for name in defaults.keys() - chosen.keys():
+        spark.conf.set(name, defaults[name])
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

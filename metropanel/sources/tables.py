@@ -1,7 +1,8 @@
 """Opening the tables of a data folder.
 
 A data folder holds each table either as ``<name>.parquet`` or as a warehouse table ``<name>``, so reports
-run alike on an exported snapshot and on a live warehouse.
+run alike on an exported snapshot and on a live warehouse. In place of a folder, ``catalog:<database>``
+reads the tables declared in Spark's catalog, which is how a report gets the benefit of their buckets.
 """
 
 from collections.abc import Sequence
@@ -16,11 +17,15 @@ from metropanel.warehouse import Warehouse
 from metropanel.warehouse.schema import STAR_SCHEMA, TableSpec
 from metropanel.warehouse.table import Part
 
+CATALOG_PREFIX = "catalog:"
+
 _DECLARED = {table.name: table.ddl for table in (*STAR_SCHEMA, *FEEDS)}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table. Only the wide releases, whose columns vary, need their schema looked up."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
     path = _snapshot_path(spark, data_dir, name)
     ddl = _DECLARED.get(name)
     if path:
@@ -34,6 +39,8 @@ def trial_warehouse(spark: SparkSession, data_dir: str, specs: Sequence[TableSpe
 
     Jobs can be tried on it freely. No rows are copied, and nothing it does can change the originals.
     """
+    if specs and data_dir.startswith(CATALOG_PREFIX):
+        raise ValueError("A trial starts from a warehouse or a folder of Parquet tables, not from the catalog.")
     trial = Warehouse(spark, new_folder(spark, "warehouse"))
     for spec in specs:
         if path := _snapshot_path(spark, data_dir, spec.name):

@@ -1,38 +1,36 @@
 """Declaring the star schema in Spark's catalog, so that analysts can query it by name in SQL."""
 
 import re
-from functools import reduce
+import uuid
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropanel.files import Files
-from metropanel.warehouse.schema import STAR_SCHEMA
+from metropanel.warehouse.schema import STAR_SCHEMA, TableSpec
 from metropanel.warehouse.store import Warehouse
 
 KEY_PROPERTY = "primary_key"
+BUCKETS_PROPERTY = "metro_buckets"
+BUCKET_COLUMN = "metro_id"
 
 
-def declare_tables(warehouse: Warehouse, database: str) -> None:
+def declare_tables(warehouse: Warehouse, database: str, buckets: int | None = None) -> None:
     """Create the six tables, with comments and keys, and point each at the warehouse's current rows.
 
     Catalog tables are for reading, and show the rows as of this call: repeat it after a load, which loses
-    nothing.
+    nothing. With ``buckets``, tables are first rewritten into that many files by metro. That pays for the
+    shuffle by metro once, instead of in every report and every training run.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a database name.")
     spark = warehouse.spark
     warehouse.create()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_location(spark, f'{warehouse.location}/_catalog')}")
+    home = _absolute(spark, f"{warehouse.location}/_catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(home)}")
     for spec in STAR_SCHEMA:
-        name = f"{database}.{spec.name}"
-        folder = _location(spark, warehouse.table(spec.name).compact())
-        columns = ", ".join(f"{field.name} {field.data_type} COMMENT {_text(field.comment)}" for field in spec.fields)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet COMMENT {_text(spec.comment)} "
-            f"LOCATION {folder} TBLPROPERTIES ({KEY_PROPERTY} = {_text(','.join(spec.key))})"
-        )
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+        _declare(warehouse, spec, f"{database}.{spec.name}", buckets if BUCKET_COLUMN in spec.key else None)
 
 
 def describe_tables(spark: SparkSession, database: str) -> DataFrame:
@@ -40,9 +38,36 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (_describe(spark, database, spec.name) for spec in STAR_SCHEMA))
 
 
+def _declare(warehouse: Warehouse, spec: TableSpec, name: str, buckets: int | None) -> None:
+    spark, table, layout = warehouse.spark, warehouse.table(spec.name), str(buckets or "no")
+    is_declared = spark.catalog.tableExists(name)
+    # Spark trusts a declared layout, and would join wrongly on files that have another.
+    if is_declared and (declared := _property(spark, name, BUCKETS_PROPERTY)) != layout:
+        raise ValueError(f"{name} was declared with {declared} buckets. Keep to that, or use another database.")
+    folder = table.rearrange(partial(_write_buckets, name, buckets)) if buckets else table.compact()
+    location = f"LOCATION {_text(_absolute(spark, folder))}"
+    if is_declared:
+        spark.sql(f"ALTER TABLE {name} SET {location}")
+        return
+    columns = ", ".join(f"{field.name} {field.data_type} COMMENT {_text(field.comment)}" for field in spec.fields)
+    clustering = f"CLUSTERED BY ({BUCKET_COLUMN}) INTO {buckets} BUCKETS" if buckets else ""
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet {clustering} COMMENT {_text(spec.comment)} {location} "
+        f"TBLPROPERTIES ({KEY_PROPERTY} = {_text(','.join(spec.key))}, {BUCKETS_PROPERTY} = {_text(layout)})"
+    )
+
+
+def _write_buckets(name: str, buckets: int, rows: DataFrame, folder: str) -> None:
+    """Spark writes buckets only for a catalog table. This one is external, so its files outlive it."""
+    spark, helper = rows.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, BUCKET_COLUMN).write.bucketBy(buckets, BUCKET_COLUMN).sortBy(BUCKET_COLUMN)
+    writer.saveAsTable(helper, "parquet", path=_absolute(spark, folder))
+    spark.sql(f"DROP TABLE {helper}")
+
+
 def _describe(spark: SparkSession, database: str, table: str) -> DataFrame:
     rows = spark.table(f"{database}.{table}")
-    key = spark.sql(f"SHOW TBLPROPERTIES {database}.{table} ({KEY_PROPERTY})").first()["value"].split(",")
+    key = _property(spark, f"{database}.{table}", KEY_PROPERTY).split(",")
     columns = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -57,8 +82,12 @@ def _describe(spark: SparkSession, database: str, table: str) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
 
 
-def _location(spark: SparkSession, path: str) -> str:
-    return _text(Files(spark, path).absolute(path))
+def _property(spark: SparkSession, table: str, name: str) -> str:
+    return spark.sql(f"SHOW TBLPROPERTIES {table} ({name})").first()["value"]
+
+
+def _absolute(spark: SparkSession, path: str) -> str:
+    return Files(spark, path).absolute(path)
 
 
 def _text(value: str) -> str:

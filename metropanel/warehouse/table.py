@@ -118,6 +118,14 @@ class Table:
             self.replace(self.read())
         return self.parts()[0].path
 
+    def rearrange(self, write: Callable[[DataFrame, str], None]) -> str:
+        """Like :meth:`compact`, but ``write`` puts the rows into the new folder, in a layout of its own."""
+        current, folder = self.version(), OwnFolder(self.spark, self.location, PART_PREFIX)
+        rows = self.read()
+        write(rows, folder.path)
+        self._commit(Version(current.number + 1, rows.schema, [Part(folder.name)]))
+        return folder.path
+
     def unused_folders(self) -> list[str]:
         """The folders of older versions and of stopped writes. They may go once no running job reads or writes."""
         used = {part.path for part in self.version().parts}
