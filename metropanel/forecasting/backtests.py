@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metropanel.forecasting.features import Panel, find_cutoff, up_to
-from metropanel.forecasting.model import fit_model
+from metropanel.forecasting.model import fit_if_possible
 from metropanel.forecasting.recursion import forecast, roll_forward
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.functions.metrics import QUANTILE_ACCURACY
@@ -33,7 +33,7 @@ def replay_from_every_month(panel: Panel, scorer: Transformer, settings: Forecas
 def backtest_model(panel: Panel, features: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Fit and forecast as if the data ended at the holdout ``cutoff``; each step has its ``actual_value``."""
     cutoff = find_cutoff(features, settings.holdout_months)
-    model = fit_model(features.where(up_to(cutoff)), settings)
+    model = fit_if_possible(features.where(up_to(cutoff)), settings)
     steps = forecast(panel.where(up_to(cutoff)), model, settings)
     actuals = panel.rows.select(
         *panel.key, F.col("date").alias("forecast_date"), F.col(panel.value).alias("actual_value")
@@ -65,7 +65,7 @@ def forecast_with_bands(panel: Panel, coverage: float = 0.9, settings: ForecastS
     with staged(panel.features(settings)) as features:
         backtest, model = run_side_by_side(
             features.sparkSession,
-            [lambda: backtest_model(panel, features, settings), lambda: fit_model(features, settings)],
+            [lambda: backtest_model(panel, features, settings), lambda: fit_if_possible(features, settings)],
         )
     # One row per step of the horizon.
     steps = forecast(panel, model, settings).join(F.broadcast(error_margins(backtest, coverage)), "step", "left")

@@ -48,6 +48,13 @@ class LinearScorer(Transformer):
         return dataset.withColumn(PREDICTION, F.expr(" + ".join(terms)))
 
 
+class NoModel(Transformer):
+    """Stands in for a model that had nothing to learn from, and predicts null."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(PREDICTION, F.lit(None).cast("double"))
+
+
 def fit_model(features: DataFrame, settings: ForecastSettings = DEFAULTS) -> PipelineModel:
     """Fit gradient-boosted trees to ``pct_change`` by squared error. Every given row counts.
 
@@ -73,6 +80,15 @@ def fit_model(features: DataFrame, settings: ForecastSettings = DEFAULTS) -> Pip
         return PipelineModel([binner, *_boost(cells, cells.count(), cell, settings)])
 
 
+def fit_if_possible(features: DataFrame, settings: ForecastSettings = DEFAULTS) -> Transformer:
+    """Like :func:`fit_model`, but without any rows it warns and gives :class:`NoModel` instead of raising."""
+    try:
+        return fit_model(features, settings)
+    except NoTrainingRows as shortage:
+        log.warning("Nothing will be predicted. %s", shortage)
+        return NoModel()
+
+
 def bins_within(budget: int, settings: ForecastSettings = DEFAULTS) -> dict[str, int]:
     """The most bins for each input but the month, at least two, that make no more than ``budget`` cells."""
     for common in range(settings.max_bins, 1, -1):

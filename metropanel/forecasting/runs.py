@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metropanel.forecasting.features import Panel
-from metropanel.forecasting.model import LinearScorer, fit_model
+from metropanel.forecasting.model import NoModel, fit_if_possible, fit_model
 from metropanel.forecasting.recursion import forecast
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.scratch import staged
@@ -19,14 +19,7 @@ MOST_SEGMENTS = 1_000
 def fit_and_forecast(panel: Panel, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Fit one model on the panel's whole history and roll every series forward with it."""
     with staged(panel.features(settings)) as features:
-        return forecast_from(panel, features, settings)
-
-
-def forecast_from(panel: Panel, features: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
-    """Like :func:`fit_and_forecast`, from features at hand. Without any there is no model and no forecast."""
-    if features.isEmpty():
-        return _no_forecast(panel, settings)
-    return forecast(panel, fit_model(features, settings), settings)
+        return forecast(panel, fit_if_possible(features, settings), settings)
 
 
 def forecast_by_segment(panel: Panel, segment: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
@@ -44,14 +37,10 @@ def forecast_by_segment(panel: Panel, segment: str, settings: ForecastSettings =
         if len(names) > MOST_SEGMENTS:
             raise ValueError(f"{segment} has more than {MOST_SEGMENTS} values, too many to fit a model for each.")
         forecasts = run_side_by_side(features.sparkSession, (partial(forecast_segment, name) for name in names))
-    return reduce(DataFrame.union, forecasts) if forecasts else _no_forecast(panel, settings)
+    return reduce(DataFrame.union, forecasts) if forecasts else forecast(panel, NoModel(), settings)
 
 
 def fit_and_save(features: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS) -> PipelineModel:
     """Fit on all feature rows, save the model to a new folder, and return it as loaded from there."""
     fit_model(features, settings).save(folder)
     return PipelineModel.load(folder)
-
-
-def _no_forecast(panel: Panel, settings: ForecastSettings) -> DataFrame:
-    return forecast(panel.where(F.lit(False)), LinearScorer({"lag_1": 0.0}), settings)

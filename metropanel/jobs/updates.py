@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metropanel.operators.constraints import incomplete_rows, lacks_any, orphans, repeated_keys
 from metropanel.operators.merge import latest_per_key
-from metropanel.operators.skew import join_distinct
+from metropanel.operators.skew import join_distinct, rows_among
 from metropanel.scratch import materialize
 from metropanel.sources.feeds import UPDATES
 from metropanel.warehouse import Warehouse
@@ -30,7 +30,7 @@ Audit = Callable[[Warehouse, DataFrame], DataFrame]
 def rejected_updates(updates: DataFrame, roster: DataFrame) -> DataFrame:
     """The updates that cannot be stored, with the ``reason``: a ``missing_key`` column or an ``unknown_metro``."""
     incomplete = updates.where(lacks_any(KEY)).withColumn("reason", F.lit("missing_key"))
-    unknown = join_distinct(updates.where(~lacks_any(KEY)), roster.select("metro_id"), ["metro_id"], "left_anti")
+    unknown = rows_among(updates.where(~lacks_any(KEY)), "metro_id", orphans(updates, roster, "metro_id"))
     return incomplete.unionByName(unknown.withColumn("reason", F.lit("unknown_metro")))
 
 

@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metropanel.session import shuffle_tasks
+from metropanel.session import broadcast_limit, shuffle_tasks
 
 # Keys are counted by hash slot, so the count has a fixed size however many keys there are.
 SLOTS_PER_TASK = 16
 FEWEST_HOT_ROWS = 1_000
 # Hashing deals pieces of work out unevenly, which evens out if each task gets several.
 PIECES_PER_TASK = 4
+# What a key takes in a broadcast hash table, besides its own text.
+BYTES_PER_ENTRY = 32
 
 
 def fan_out(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -46,3 +48,16 @@ def join_distinct(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: s
     alike = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def rows_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The distinct ``rows`` whose ``column`` has one of the values that ``wanted`` lists once each.
+
+    Spark cannot foresee how few values an aggregate leaves, and would shuffle all rows to find out. So
+    the values are measured first: within the session's limit they are broadcast, and beyond it joined.
+    """
+    values = wanted.select(column)
+    size = values.agg(F.sum(F.octet_length(F.col(column).cast("string")) + BYTES_PER_ENTRY)).first()[0] or 0
+    if size <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(values), column, "left_semi").distinct()
+    return join_distinct(rows, values, [column], "left_semi")

@@ -10,7 +10,7 @@ from metropanel.functions.dates import month_number
 from metropanel.functions.finance import relative_change
 from metropanel.functions.metrics import distinct_sketch
 from metropanel.jobs import home_values, population, rent, updates
-from metropanel.operators.series import gaps
+from metropanel.operators.series import gaps, in_date_order
 from metropanel.sources import responses
 from metropanel.sources.feeds import OBSERVATIONS, RESPONSES, UPDATES
 from metropanel.sources.observations import malformed_dates
@@ -44,24 +44,25 @@ def suspicious_updates(spark: SparkSession, data_dir: str, tolerance: float = 0.
     (the metro has no rows of that exact home type), ``not_positive``, or a ``jump`` beyond ``tolerance``
     from ``stored_value``, the series' latest positive value up to that date.
     """
-    series, value = ["metro_id", "home_type"], F.col("zhvi_value")
-    # A stored series has at most twelve rows a year.
-    positives = F.collect_list(F.when(value > 0, F.struct("date", "zhvi_value"))).alias("history")
-    histories = read_table(spark, data_dir, HOME_VALUES.name).groupBy(*series).agg(positives)
-    latest = F.array_max(F.filter("history", lambda stored: stored["date"] <= F.col("date")))
+    read, value = partial(read_table, spark, data_dir), F.col("zhvi_value")
+    stored = read(HOME_VALUES.name).select(*HOME_VALUES.key, F.when(value > 0, value).alias("stored_value"))
+    winners = updates.valid_winners(read(UPDATES.name), read(ROSTER.name))
+    # Only winners meet the stored rows, so a series has at most two rows for a date.
+    so_far = in_date_order(["metro_id", "home_type"])
+    whole_series = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    timeline = winners.unionByName(stored, allowMissingColumns=True).select(
+        "update_id",
+        *HOME_VALUES.columns,
+        F.last("stored_value", ignorenulls=True).over(so_far).alias("stored_value"),
+        F.every(F.col("update_id").isNotNull()).over(whole_series).alias("is_new"),
+    )
     concern = (
         F.when(F.col("date") != F.last_day("date"), "mid_month")
-        .when(F.col("history").isNull(), "new_series")
+        .when(F.col("is_new"), "new_series")
         .when(value <= 0, "not_positive")
         .when(F.abs(relative_change(value, "stored_value")) > tolerance, "jump")
     )
-    return (
-        updates.valid_winners(read_table(spark, data_dir, UPDATES.name), read_table(spark, data_dir, ROSTER.name))
-        .join(histories, series, "left")
-        .withColumn("stored_value", latest["zhvi_value"])
-        .select("update_id", *HOME_VALUES.columns, "stored_value", concern.alias("concern"))
-        .dropna(subset="concern")
-    )
+    return timeline.withColumn("concern", concern).dropna(subset=["update_id", "concern"]).drop("is_new")
 
 
 def rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams run the same plans in every batch, from sessions of their own. These let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # These give way to what the cluster or the caller has chosen.
 DEFAULT_SETTINGS = {
@@ -60,6 +63,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_TASKS)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session wants broadcast; negative if it wants no broadcasts."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def run_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 6) -> list[Result]:
     """Submit independent Spark actions together and return their results in the given order.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metropanel.functions.parsing import finite
 from metropanel.operators.reshape import pack_months
-from metropanel.operators.skew import join_distinct
+from metropanel.operators.skew import rows_among
 from metropanel.sources.csv_files import read_csv, stream_csv
 from metropanel.sources.tables import read_table
 
@@ -53,14 +53,17 @@ def accepted_regions(release: DataFrame) -> DataFrame:
 
     Names compare exactly, and rows with the same region id are taken to be copies of one another.
     """
-    details = (F.any_value(name).alias(name) for name in release.columns if name != "region_name")
-    return _by_name(release, *details).where(~F.col("shared")).select(*release.columns)
+    return _by_name(release).where(~F.col("shared")).select(*release.columns)
+
+
+def shared_names(release: DataFrame) -> DataFrame:
+    """One row, of any of its regions, for each name that several region ids use."""
+    return _by_name(release).where("shared").select(*release.columns)
 
 
 def rejected_regions(release: DataFrame) -> DataFrame:
     """All other rows, with the ``reason``: ``no_name``, or a ``shared_name`` that another region id uses too."""
-    shared = _by_name(release).where("shared")
-    clashing = join_distinct(release.where(_has_name()), shared, ["region_name"], "left_semi")
+    clashing = rows_among(release, "region_name", shared_names(release))
     nameless = release.where(~_has_name()).withColumn("reason", F.lit("no_name"))
     return nameless.unionByName(clashing.withColumn("reason", F.lit("shared_name")))
 
@@ -85,7 +88,9 @@ def _has_name() -> Column:
     return F.col("region_name").isNotNull() & (F.col("region_name") != "")
 
 
-def _by_name(release: DataFrame, *details: Column) -> DataFrame:
+def _by_name(release: DataFrame) -> DataFrame:
+    """An aggregate rather than a window, so that a name on very many rows shrinks before the shuffle."""
+    details = (F.any_value(name).alias(name) for name in release.columns if name != "region_name")
     shared = ~F.min("region_id").eqNullSafe(F.max("region_id"))
     return release.where(_has_name()).groupBy("region_name").agg(shared.alias("shared"), *details)
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metropanel.jobs.home_values import SOURCE, home_value_facts
-from metropanel.sources.releases import accepted_regions, rejected_regions
+from metropanel.operators.skew import rows_among
+from metropanel.scratch import staged
+from metropanel.sources.releases import accepted_regions, rejected_regions, shared_names
 from metropanel.streaming.runner import start
 from metropanel.warehouse.schema import HOME_VALUES, ROSTER
 from metropanel.warehouse.store import STREAMS, Warehouse
@@ -26,12 +28,12 @@ def follow_release(
 
     def store(batch: DataFrame, _: int) -> None:
         landed = seen.append(batch)
-        namesakes = seen.read().join(landed.select("region_name").distinct(), "region_name", "left_semi")
-        in_question = namesakes.unionByName(landed.where(F.col("region_name").isNull()))
-        rejected, roster = rejected_regions(in_question), warehouse.read(ROSTER)
-        warehouse.quarantine(SOURCE, rejected)
-        loaded = home_value_facts(accepted_regions(in_question), roster)
-        withdrawn = home_value_facts(rejected.dropDuplicates(["region_name"]), roster)
-        warehouse.table(HOME_VALUES.name).upsert(loaded, HOME_VALUES.key, withdrawn)
+        namesakes = rows_among(seen.read(), "region_name", landed.select("region_name").distinct())
+        with staged(landed.where(F.col("region_name").isNull()).unionByName(namesakes)) as in_question:
+            warehouse.quarantine(SOURCE, rejected_regions(in_question))
+            roster = warehouse.read(ROSTER)
+            loaded = home_value_facts(accepted_regions(in_question), roster)
+            withdrawn = home_value_facts(shared_names(in_question), roster)
+            warehouse.table(HOME_VALUES.name).upsert(loaded, HOME_VALUES.key, withdrawn)
 
     return [start(release, warehouse, f"{SOURCE}_{edition}", store, every)]

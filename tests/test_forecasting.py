@@ -158,6 +158,7 @@ def test_without_training_rows_there_are_baselines_but_no_model():
     with pytest.raises(NoTrainingRows):
         fit_model(too_short.features())
     assert runs.fit_and_forecast(too_short).count() == 0
+    assert backtests.forecast_with_bands(too_short).count() == 0
     result = evaluation.evaluate(panel_of({1: price_path(1, 15)}).features()).first()
     assert (result.train_rows, result.test_rows, result.mae) == (0, 2, None)
     assert result.zero_mae > 0

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metropanel.operators.ordering import exact_medians, with_ranks, with_row_numbers
-from metropanel.operators.skew import fan_out, join_distinct
+from metropanel.operators.skew import fan_out, join_distinct, rows_among
 from metropanel.operators.temporal import attach_greatest_known, value_history
 from tests.builders import frame, hour, in_order, largest_task_share, rows_of
 
@@ -55,6 +55,16 @@ def test_salted_join_spreads_the_hot_key(spark, configure, large_data_plans):
     assert largest_task_share(join_distinct(rows, lookup, ["key"])) < FAIR_SHARE
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("10MB", True), ("100", False)])
+def test_wanted_values_are_broadcast_only_within_the_sessions_limit(spark, configure, capsys, limit, is_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    rows = spark.range(4000).select(F.least("id", F.lit(20)).alias("key"), (F.col("id") % 3).alias("rest"))
+    found = rows_among(rows, "key", rows.where("key >= 17").groupBy("key").count())
+    found.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+    assert rows_of(found) == [(17, 2), (18, 0), (19, 1), (20, 0), (20, 1), (20, 2)]
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_row_numbers_follow_the_order_however_the_input_is_divided(scores, partitions):
     numbered = with_row_numbers(frame(SCORES, scores).repartition(partitions), ["team", "id"], "place")
