@@ -10,7 +10,6 @@ from metropanel.forecasting.recursion import forecast, roll_forward
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.functions.metrics import QUANTILE_ACCURACY
 from metropanel.operators.series import in_date_order, months_away, with_change
-from metropanel.scratch import staged
 from metropanel.session import run_side_by_side
 
 
@@ -62,13 +61,13 @@ def forecast_with_bands(panel: Panel, coverage: float = 0.9, settings: ForecastS
     """
     if not 0 < coverage < 1:
         raise ValueError("Coverage is a fraction between 0 and 1.")
-    with staged(panel.features(settings)) as features:
+    with panel.prepared(settings) as (features, state):
         backtest, model = run_side_by_side(
             features.sparkSession,
             [lambda: backtest_model(panel, features, settings), lambda: fit_if_possible(features, settings)],
         )
     # One row per step of the horizon.
-    steps = forecast(panel, model, settings).join(F.broadcast(error_margins(backtest, coverage)), "step", "left")
+    steps = roll_forward(state, model, settings).join(F.broadcast(error_margins(backtest, coverage)), "step", "left")
     predicted = F.col("predicted_value")
     reach = F.abs(predicted) * F.col("margin")
     return steps.withColumns({"lower_value": predicted - reach, "upper_value": predicted + reach})

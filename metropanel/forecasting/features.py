@@ -5,13 +5,16 @@ changes stay in range while values drift out of it.
 """
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
-from metropanel.operators.series import defined_changes, tail, with_lags
+from metropanel.operators.series import defined_changes, is_among_last, with_lags
+from metropanel.scratch import materialize, staged
 from metropanel.warehouse.schema import all_homes
 
 
@@ -36,15 +39,30 @@ class Panel:
 
     def features(self, settings: ForecastSettings = DEFAULTS) -> DataFrame:
         """The rows that have a change and all its lags, with their calendar ``month``."""
-        lagged = with_lags(self.changes(), self.key, settings.lags)
-        return lagged.dropna(subset=settings.lag_columns).withColumn("month", F.month("date"))
+        return self._features(self._lagged(settings), settings)
 
     def state(self, settings: ForecastSettings = DEFAULTS) -> DataFrame:
         """Per series: its last ``changes``, oldest first, and the ``last_date`` and ``last_value`` they end on.
 
         A series ends with its last defined change, which may be earlier than its last value.
         """
-        recent = tail(self.changes(), self.key, settings.memory)
+        return self._state(self._lagged(settings))
+
+    @contextmanager
+    def prepared(self, settings: ForecastSettings = DEFAULTS) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The features and the state, from one shuffle of the panel. Only the state outlives the block."""
+        with staged(self._lagged(settings)) as lagged:
+            yield self._features(lagged, settings), materialize(self._state(lagged))
+
+    def _lagged(self, settings: ForecastSettings) -> DataFrame:
+        lagged = with_lags(self.changes(), self.key, settings.lags)
+        return lagged.withColumn("_recent", is_among_last(self.key, settings.memory))
+
+    def _features(self, lagged: DataFrame, settings: ForecastSettings) -> DataFrame:
+        return lagged.dropna(subset=settings.lag_columns).drop("_recent").withColumn("month", F.month("date"))
+
+    def _state(self, lagged: DataFrame) -> DataFrame:
+        recent = lagged.where("_recent")
         return recent.groupBy(*self.key).agg(
             F.sort_array(F.collect_list(F.struct("date", "pct_change")))["pct_change"].alias("changes"),
             F.max("date").alias("last_date"),

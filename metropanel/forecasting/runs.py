@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from metropanel.forecasting.features import Panel
 from metropanel.forecasting.model import NoModel, fit_if_possible, fit_model
-from metropanel.forecasting.recursion import forecast
+from metropanel.forecasting.recursion import roll_forward
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
-from metropanel.scratch import staged
 from metropanel.session import run_side_by_side
 
 MOST_SEGMENTS = 1_000
@@ -18,8 +17,8 @@ MOST_SEGMENTS = 1_000
 
 def fit_and_forecast(panel: Panel, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Fit one model on the panel's whole history and roll every series forward with it."""
-    with staged(panel.features(settings)) as features:
-        return forecast(panel, fit_if_possible(features, settings), settings)
+    with panel.prepared(settings) as (features, state):
+        return roll_forward(state, fit_if_possible(features, settings), settings)
 
 
 def forecast_by_segment(panel: Panel, segment: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
@@ -27,17 +26,17 @@ def forecast_by_segment(panel: Panel, segment: str, settings: ForecastSettings =
 
     Each fit is spread over the whole cluster, so it does not matter that one segment holds most rows.
     """
-    with staged(panel.features(settings)) as features:
+    with panel.prepared(settings) as (features, state):
 
         def forecast_segment(name: str) -> DataFrame:
             own = F.col(segment) == name
-            return forecast(panel.where(own), fit_model(features.where(own), settings), settings)
+            return roll_forward(state.where(own), fit_model(features.where(own), settings), settings)
 
         names = sorted(row[segment] for row in features.select(segment).distinct().take(MOST_SEGMENTS + 1))
         if len(names) > MOST_SEGMENTS:
             raise ValueError(f"{segment} has more than {MOST_SEGMENTS} values, too many to fit a model for each.")
         forecasts = run_side_by_side(features.sparkSession, (partial(forecast_segment, name) for name in names))
-    return reduce(DataFrame.union, forecasts) if forecasts else forecast(panel, NoModel(), settings)
+    return reduce(DataFrame.union, forecasts) if forecasts else roll_forward(state, NoModel(), settings)
 
 
 def fit_and_save(features: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS) -> PipelineModel:

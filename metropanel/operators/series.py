@@ -48,11 +48,14 @@ def months_away(value: str, key: Sequence[str], months: int) -> Column:
     return F.max(value).over(Window.partitionBy(*key).orderBy(month_number("date")).rangeBetween(months, months))
 
 
+def is_among_last(key: Sequence[str], rows: int) -> Column:
+    """Whether a row is one of its series' last ``rows``. Looking ahead keeps the sort order of the other windows."""
+    return F.lead("date", rows).over(in_date_order(key)).isNull()
+
+
 def tail(panel: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
     """The last ``rows`` rows of each series."""
-    # Looking ahead keeps the sort order that the other windows here use.
-    marked = panel.withColumn("_ahead", F.lead("date", rows).over(in_date_order(key)))
-    return marked.where(F.col("_ahead").isNull()).drop("_ahead")
+    return panel.withColumn("_recent", is_among_last(key, rows)).where("_recent").drop("_recent")
 
 
 def growth_index(panel: DataFrame, key: Sequence[str], value: str, base: float = 100.0) -> DataFrame:

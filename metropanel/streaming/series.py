@@ -59,12 +59,11 @@ def running_monthly_means(landed: DataFrame) -> DataFrame:
     slots = F.array(*(F.max(F.when(F.col("day") == day, F.col("delivery"))) for day in range(1, 32)))
     months = days.groupBy(*MEANS_KEY).agg(slots.alias("winners"))
     values = F.array_compact("winners.value")
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
     return months.select(
         *MEANS_KEY,
         F.size(values).cast("bigint").alias("observations"),
-        F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values)).alias(
-            "mean_value"
-        ),
+        F.try_divide(total, F.size(values)).alias("mean_value"),
         F.array_max("winners.fetched_at").alias("last_fetched_at"),
     )
 

@@ -85,7 +85,7 @@ def forecast_next_month(
     """Keep every metro's one-month forecast current, recomputing only the metros that a batch touches.
 
     Updates are laid over the stored home values without changing them, so the job can run beside
-    :func:`apply_updates`.
+    :func:`apply_updates`. A metro that no update touches keeps the forecast made at the first start.
     """
     updated = warehouse.table(f"{STREAMS}/{NEXT_MONTH_TABLE}_updates")
     forecasts = warehouse.table(NEXT_MONTH_TABLE)

@@ -2,6 +2,7 @@
 
 import importlib
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,8 +24,7 @@ WITHOUT_SQL = {
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, data_dir, name):
+def check_query(spark, data_dir, name):
     sql = getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, sql)
@@ -32,6 +32,21 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
+@pytest.fixture(scope="module")
+def running_checks(request, spark):
+    """The comparisons of all selected queries, several at a time: on small tables a query mostly waits."""
+    selected = (item.callspec.params for item in request.session.items if "running_checks" in item.fixturenames)
+    cases = [(request.getfixturevalue(params["data_dir"]), params["name"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(check_query, spark, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
+def test_query_matches_its_sql(running_checks, data_dir, name):
+    running_checks[data_dir, name].result()
+
+
 def test_change_quantiles_lie_within_a_percent_of_their_rank(spark, data_dir):
     exact = {
         (row["home_type"], row["date"]): row["changes"]
