@@ -80,6 +80,7 @@ def forecast_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prediction for a metro and month moved from each run to the next."""
+    # The table's key leaves a metro and month one row per run, however many metros there are.
     runs = Window.partitionBy("metro_id", "forecast_date").orderBy(*RUN_ORDER)
     paired = _predictions(spark, data_dir).select(
         "metro_id",

@@ -103,13 +103,19 @@ def yearly_growth_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_weighted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home values of the states and the nation, each metro weighted by its latest known population."""
     known = read_table(spark, data_dir, "fact_population").where(F.col("population") > 0)
-    weights = known.withColumn("next_year", F.lead("year").over(Window.partitionBy("metro_id").orderBy("year")))
+    weights = known.join(_states(spark, data_dir), "metro_id", "left").select(
+        F.col("metro_id").alias("weighed_metro"),
+        "state",
+        "population",
+        F.col("year").alias("from_year"),
+        F.lead("year").over(Window.partitionBy("metro_id").orderBy("year")).alias("next_year"),
+    )
+    # A metro's periods do not overlap, so each value meets at most one weight.
     year = F.year("date")
-    in_force = (F.col("year") <= year) & (F.col("next_year").isNull() | (year < F.col("next_year")))
+    in_force = (F.col("from_year") <= year) & (F.col("next_year").isNull() | (year < F.col("next_year")))
     states = (
         _positive_values(spark, data_dir)
-        .join(weights.join(_states(spark, data_dir), "metro_id", "left"), "metro_id")
-        .where(in_force)
+        .join(weights, (F.col("metro_id") == F.col("weighed_metro")) & in_force)
         .groupBy("state", "home_type", "date")
         .agg(
             F.count("*").alias("metros"),

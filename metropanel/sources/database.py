@@ -7,7 +7,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -62,7 +62,7 @@ class Database:
         with self._connection() as connection:
             if connection.getMetaData().getTables(None, connection.getSchema(), spec.name, None).next():
                 return
-        self.execute(table_ddl(spec))
+        self.execute(table_ddl(spec, self._padded_keys(spec)))
 
     def count(self, table: str) -> int:
         return self._number(f'SELECT COUNT(*) FROM "{table}"')
@@ -75,10 +75,9 @@ class Database:
         a half-filled table that looks loaded.
         """
         staging = f"staging_{uuid.uuid4().hex}"
-        # Spark binds a null string as the dialect's own text type, so only required text can be declared.
-        texts = [f.name for f in spec.fields if f.data_type == "string" and f.name in spec.required]
         options = {"numPartitions": self.connections, "batchsize": 10_000}
-        if texts:
+        # Spark binds a null string as the dialect's own text type, so only required text can be declared.
+        if texts := _required_texts(spec):
             options["createTableColumnTypes"] = ", ".join(f"{name} {SQL_TYPES['string']}" for name in texts)
         rows.limit(0).write.options(**options).jdbc(self.url, f'"{staging}"', "error", self.login)
         try:
@@ -86,9 +85,11 @@ class Database:
             in_order = rows.repartitionByRange(*spec.key).sortWithinPartitions(*spec.key)
             in_order.write.options(**options).jdbc(self.url, f'"{staging}"', "append", self.login)
             distinct = "" if self.count(staging) == rows.count() else "DISTINCT "
-            columns = ", ".join(f'CAST("{field.name}" AS {SQL_TYPES[field.data_type]})' for field in spec.fields)
+            typed = [f'CAST("{field.name}" AS {SQL_TYPES[field.data_type]}) AS "{field.name}"' for field in spec.fields]
+            typed += [f'LENGTH("{name}") AS "{_length_of(name)}"' for name in self._padded_keys(spec)]
             self.execute(
-                f'INSERT INTO "{spec.name}" ({_names(spec.columns)}) SELECT {distinct}{columns} FROM "{staging}"'
+                f'INSERT INTO "{spec.name}" ({_names(spec.columns)}) SELECT {_names(spec.columns)} '
+                f'FROM (SELECT {distinct}{", ".join(typed)} FROM "{staging}") staged'
             )
         finally:
             self.execute(f'DROP TABLE "{staging}"')
@@ -109,6 +110,10 @@ class Database:
         with self._connection() as connection:
             connection.createStatement().executeUpdate(statement)
 
+    def _padded_keys(self, spec: TableSpec) -> list[str]:
+        """The key columns in which this database would take ``'sfr'`` and ``'sfr '`` for the same text."""
+        return _required_texts(spec) if self.url.startswith("jdbc:derby:") else []
+
     def _number(self, query: str) -> int:
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(query)
@@ -142,19 +147,35 @@ def trial_database(spark: SparkSession) -> Database:
     return Database(spark, f"jdbc:derby:{folder}/database;create=true", connections=4)
 
 
-def table_ddl(spec: TableSpec) -> str:
-    """The ``CREATE TABLE`` statement under which the database enforces the table's constraints."""
+def table_ddl(spec: TableSpec, padded: Sequence[str] = ()) -> str:
+    """The ``CREATE TABLE`` statement under which the database enforces the table's constraints.
+
+    Each ``padded`` column brings its length into its key, so that keys compare as exactly as in the warehouse.
+    """
+
+    def exact(columns: Sequence[str]) -> str:
+        return _names([*columns, *(_length_of(name) for name in columns if name in padded)])
+
     lines = [
         f'"{field.name}" {SQL_TYPES[field.data_type]}{" NOT NULL" if field.name in spec.required else ""}'
         for field in spec.fields
     ]
-    lines.append(f"PRIMARY KEY ({_names(spec.key)})")
-    lines.extend(f'UNIQUE ("{name}")' for name in spec.unique)
+    lines.extend(f'"{_length_of(name)}" INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("{name}"))' for name in padded)
+    lines.append(f"PRIMARY KEY ({exact(spec.key)})")
+    lines.extend(f"UNIQUE ({exact([name])})" for name in spec.unique)
     if spec.parent:
         link = _names(spec.parent.key)
         lines.append(f'FOREIGN KEY ({link}) REFERENCES "{spec.parent.name}" ({link})')
     return f'CREATE TABLE "{spec.name}" ({", ".join(lines)})'
 
 
+def _required_texts(spec: TableSpec) -> list[str]:
+    return [field.name for field in spec.fields if field.data_type == "string" and field.name in spec.required]
+
+
+def _length_of(name: str) -> str:
+    return f"{name}_length"
+
+
 def _names(columns: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in columns)

@@ -29,6 +29,7 @@ NAMES = {
     9: "Crowded, GG",
     11: "Back\\slash, GG",
     12: "Gone, HH",
+    13: "Trailing, CC",
     2**40: "Far, HH",
 }
 DATE_TEXTS = [None, "", "2024-06", "2023-02-30", " 2024-01-04", "2024-01-04\n", "04/01/2024", "1999-12-31", "2024-1-4"]
@@ -98,7 +99,7 @@ def _series(seed: int) -> list[tuple]:
 def _home_values() -> list[tuple]:
     rows = [(metro, date, "all_homes", value) for metro, date, value in _series(0)]
     rows += [(metro, date, "sfr", value) for metro, date, value in _series(50) if metro < 4]
-    return rows + [(1, month(at), kind, 90.0 + at) for kind in ("", "All_Homes") for at in range(13)]
+    return rows + [(1, month(at), kind, 90.0 + at) for kind in ("", " ", "sfr ", "All_Homes") for at in range(13)]
 
 
 def _population(draw: random.Random) -> list[tuple]:
