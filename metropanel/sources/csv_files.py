@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metropanel.sources.feeds import landing_options
+
 # RFC 4180 quoting. A malformed row, or a file with another header than the first, fails the job.
 STRICT_CSV = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
 
@@ -27,8 +29,8 @@ def stream_csv(
     spark: SparkSession, path: str, encoding: str, column_types: ColumnTypes, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read CSV files as they land. One must have landed already, to give the header."""
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.options(**STRICT_CSV, **pace, encoding=encoding, multiLine=True)
+    options = {**STRICT_CSV, **landing_options(files_per_batch)}
+    reader = spark.readStream.options(**options, encoding=encoding, multiLine=True)
     return reader.csv(path, _schema(spark, path, encoding, column_types))
 
 

@@ -5,6 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 
+def landing_options(files_per_batch: int | None) -> dict:
+    """Options for streaming a folder. By default Spark would skip a late file that is dated a week before the rest."""
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return {"maxFileAge": "36500d", **pace}
+
+
 class Feed(NamedTuple):
     """An input's name, columns and usual file format. JSON files hold one row per line."""
 
@@ -20,8 +26,8 @@ class Feed(NamedTuple):
         self, spark: SparkSession, path: str, files_per_batch: int | None = None, file_format: str | None = None
     ) -> DataFrame:
         """The rows under ``path`` and those that land there later."""
-        pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return spark.readStream.load(path, file_format or self.file_format, self.ddl, mode="FAILFAST", **pace)
+        options = landing_options(files_per_batch)
+        return spark.readStream.load(path, file_format or self.file_format, self.ddl, mode="FAILFAST", **options)
 
 
 RESPONSES = Feed(

@@ -1,6 +1,7 @@
 """The streams, fed one file at a time and killed after each table's first write, so that batches are replayed."""
 
 import itertools
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,12 +32,14 @@ def catch_up(configure, stop_after_each_write):
 
 @pytest.fixture
 def deliver(spark, rostered, tmp_path, catch_up):
-    """Lands rows as a new file of a feed, and lets a job catch up."""
+    """Lands rows as a new file of a feed, each dated a month before the last, and lets a job catch up."""
     folder, numbers = tmp_path / "landing", itertools.count()
     folder.mkdir()
 
     def land(job, feed, rows, *arguments):
-        pq.write_table(arrow_table(feed.ddl, rows), folder / f"{next(numbers)}.parquet")
+        number = next(numbers)
+        pq.write_table(arrow_table(feed.ddl, rows), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (0, hour(-720 * number).timestamp()))
         catch_up(lambda: job(rostered, feed.stream(spark, str(folder), 1, "parquet"), *arguments))
 
     return land
