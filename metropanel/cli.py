@@ -26,7 +26,7 @@ def roster_size(text: str) -> int | None:
     return int(text)
 
 
-def spark_setting(text: str) -> tuple[str, str]:
+def assignment(text: str) -> tuple[str, str]:
     """The two sides of ``name=value``."""
     name, value = text.split("=", 1)
     return name, value
@@ -48,6 +48,7 @@ OPTIONS = {
     "model_version": ("--model-version", {"help": "name of the forecast run (default: %(default)s)"}),
     "database": ("--database", {"help": "name of the database in Spark's catalog"}),
     "buckets": ("--buckets", {"help": "rewrite the tables into this many files by metro", "type": int}),
+    "renames": ("--rename", {"help": "columns named otherwise there, THEIRS=OURS", "type": assignment, "nargs": "+"}),
     "folder": ("--to", {"help": "new folder to write to"}),
     "input_path": ("--input", {"help": "folder in which the files land"}),
     "every": ("--every", {"help": "keep running at this interval, such as '5 minutes', instead of ending"}),
@@ -103,7 +104,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     if signature.return_annotation is DataFrame:
         parser.add_argument("--output", help=f"new folder for all rows as Parquet, instead of showing {SHOWN_ROWS}")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", action="append", default=[], type=spark_setting, help="a Spark setting, NAME=VALUE")
+    parser.add_argument("--conf", action="append", default=[], type=assignment, help="a Spark setting, NAME=VALUE")
 
 
 def _value(name: str, arguments: argparse.Namespace, spark: SparkSession | None) -> object:

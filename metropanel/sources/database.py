@@ -94,15 +94,18 @@ class Database:
         finally:
             self.execute(f'DROP TABLE "{staging}"')
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """Read a table back, split among tasks by ranges of metro ids where it has them."""
+    def read(self, spec: TableSpec, renames: Mapping[str, str] | None = None) -> DataFrame:
+        """Read a table, split among tasks by ranges of metro ids where it has them.
+
+        ``renames`` maps the database's column names to the star schema's, where they differ.
+        """
         reader = self.spark.read.options(fetchsize=10_000, preferTimestampNTZ=True)
         if "metro_id" in spec.key:
             lowest, highest = (self._number(f'SELECT {end}("metro_id") FROM "{spec.name}"') for end in ("MIN", "MAX"))
             reader = reader.options(
                 partitionColumn="metro_id", lowerBound=lowest, upperBound=highest, numPartitions=self.connections
             )
-        rows = reader.jdbc(self.url, f'"{spec.name}"', properties=self.login)
+        rows = reader.jdbc(self.url, f'"{spec.name}"', properties=self.login).withColumnsRenamed(dict(renames or {}))
         return rows.select(*(F.col(field.name).cast(field.data_type) for field in spec.fields))
 
     def execute(self, statement: str) -> None:

@@ -46,6 +46,13 @@ def test_a_series_needs_thirteen_values_for_a_forecast_and_fourteen_for_a_featur
     assert rows_of(forecast(panel, LinearScorer()).groupBy("metro_id").count()) == [(13, 12), (14, 12)]
 
 
+def test_a_strict_forecast_names_a_series_that_is_too_short():
+    strict = ForecastSettings(strict=True)
+    assert forecast(panel_of({13: price_path(1, 13)}), LinearScorer(), strict).count() == 12
+    with pytest.raises(Exception, match="Metro 12 has fewer than 12 changes"):
+        forecast(panel_of({12: price_path(1, 12)}), LinearScorer(), strict).collect()
+
+
 def test_a_series_ends_with_its_last_change_not_its_last_value():
     assert rows_of(panel_of({1: [25.0, 50.0, 75.0, None, 105.0]}).state()) == [(1, [1.0, 0.5], month(2), 75.0)]
 
