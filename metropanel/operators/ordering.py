@@ -4,21 +4,19 @@ A plain window sends a whole group to one task. These operators cut the sort ord
 size instead, work inside each range, and join the ranges up through their row counts.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from metropanel.operators.joins import join_on_groups
+from metropanel.operators.ranges import Ranges
 from metropanel.operators.skew import PIECES_PER_TASK
 from metropanel.scratch import checkpoint, materialize
 from metropanel.session import MOST_TASKS, shuffle_tasks
 
 # The rows of a group that one task gets.
 BLOCK = ("_range", "_salt")
-PROBES_PER_RANGE = 20
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -39,7 +37,7 @@ def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFr
 
 
 def with_value_ranges(rows: DataFrame, value: Column) -> DataFrame:
-    """Label rows with the range that their non-null numeric ``value`` falls in. Pass a stored or materialized frame.
+    """Label rows with the range that their non-null ``value`` falls in. Pass a stored or materialized frame.
 
     ``_range`` rises with the value, and ranges are cut at quantiles so that each is a fraction of a
     task's share. A value more frequent than that is itself a quantile. Every quantile gets a range of
@@ -47,12 +45,10 @@ def with_value_ranges(rows: DataFrame, value: Column) -> DataFrame:
     the whole row. The quantiles are approximate, but they only decide how the work is divided.
     """
     count = min(PIECES_PER_TASK * shuffle_tasks(rows.sparkSession), MOST_TASKS)
-    # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
-    valued = rows.withColumn("_value", value.cast("double") + 0.0)
-    edges = _range_edges(valued.select("_value"), count)
-    cut = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_value", outputCol="_edge").transform(valued)
-    edge = F.col("_edge").cast("int")
-    tied = F.col("_value").eqNullSafe(F.get(F.lit(edges), edge - 1))
+    ranges = Ranges.of(rows, value, count)
+    cut = rows.withColumn("_edge", ranges.number(value))
+    edge = F.col("_edge")
+    tied = value.eqNullSafe(F.get(ranges.edges, edge - 1))
     return cut.select(
         *rows.columns,
         (2 * edge - tied.cast("int")).alias("_range"),
@@ -110,13 +106,6 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str)
     return placed.groupBy(*group).agg(((lower + upper) / 2).alias(name))
 
 
-def _range_edges(values: DataFrame, count: int) -> list[float]:
-    """About ``count`` quantiles. Like Spark's own range partitioning, this needs a fixed number of probes for each."""
-    fraction = min(1.0, PROBES_PER_RANGE * count / max(values.count(), 1))
-    probes = sorted(value for (value,) in values.sample(fraction, seed=0).collect() if math.isfinite(value))
-    return sorted(set(probes[:: max(1, len(probes) // count)])) or [0.0]
-
-
 def _rows_before(by_range: WindowSpec) -> Column:
     """The total ``_size`` of the ranges that come before a row's own."""
     return F.coalesce(F.sum("_size").over(by_range.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -40,14 +40,24 @@ def join_distinct(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: s
     Copies of a row collapse before they are shuffled, and the different rows of a hot key are salted.
     Adaptive execution alone would not do: it cannot split a join whose other side is an aggregate.
     """
-    ways, distinct = fan_out(rows, key), rows.distinct()
-    if ways is None:
-        return distinct.join(lookup, list(key), how)
-    salted = distinct.withColumn("_salt", F.pmod(F.hash(F.struct("*")), ways))
-    # Equal keys fall into the same slot only if they have the same type.
-    alike = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
-    copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+    return _join_salted(rows.distinct(), lookup, key, how, fan_out(rows, key))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join of ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
+
+    A lookup within the session's broadcast limit is broadcast; beyond it, hot keys are salted. Pass stored
+    or materialized frames: only they have a known size, and the key of ``rows`` may be read twice.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return _join_salted(rows, lookup, key, how, fan_out(rows, key))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark's planner knows for the rows is within the session's broadcast limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= broadcast_limit(rows.sparkSession)
 
 
 def rows_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
@@ -61,3 +71,13 @@ def rows_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(values), column, "left_semi").distinct()
     return join_distinct(rows, values, [column], "left_semi")
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, ways: Column | None) -> DataFrame:
+    if ways is None:
+        return rows.join(lookup, list(key), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.struct("*")), ways))
+    # Equal keys fall into the same slot only if they have the same type.
+    alike = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
+    copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
