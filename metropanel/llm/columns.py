@@ -1,7 +1,7 @@
 """Computing columns from texts in Python tasks, and attaching results to rows whatever columns these have."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,18 +27,25 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
-def map_values(function: Callable, value: Column, result_ddl: str, read: Callable | None = None) -> Column:
-    """Apply a function to each value of a column, in Arrow batches. ``read`` makes its argument from a scalar."""
+def map_batches(function: Callable[[pa.Array], pa.Array], value: Column, result_ddl: str) -> Column:
+    """Apply a function to the values of a column, an Arrow batch at a time. Each task has its own copy of it."""
     limit_batch_bytes(SparkSession.active())
-    result_type = DataType.fromDDL(result_ddl)
-    arrow_type = to_arrow_type(result_type)
 
-    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([function(read(scalar) if read else scalar.as_py()) for scalar in batch], arrow_type)
+    def over_batch(batch: pa.Array) -> pa.Array:
+        return function(batch)
 
     # The results are deterministic. The mark keeps the optimizer from repeating the call in a filter on them.
-    return F.arrow_udf(over_batches, result_type).asNondeterministic()(value)
+    return F.arrow_udf(over_batch, result_ddl).asNondeterministic()(value)
+
+
+def map_values(function: Callable, value: Column, result_ddl: str, read: Callable | None = None) -> Column:
+    """Apply a function to each value of a column. ``read`` makes its argument from an Arrow scalar."""
+    result_type = to_arrow_type(DataType.fromDDL(result_ddl))
+
+    def over_values(batch: pa.Array) -> pa.Array:
+        return pa.array([function(read(scalar) if read else scalar.as_py()) for scalar in batch], result_type)
+
+    return map_batches(over_values, value, result_ddl)
 
 
 def spare_name() -> str:

@@ -1,76 +1,96 @@
-"""Byte-level BPE encoding and decoding of a text column. Both are maps: nothing is shuffled."""
+"""Byte-level BPE encoding and decoding of a text column. Both are maps: nothing is shuffled.
+
+A vocabulary maps each token to its rank, which is both its id and its place in the order of merging.
+"""
 
 import base64
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropanel.files import Files
-from metropanel.llm.columns import map_values, utf8
-from metropanel.llm.transducer import SINGLE_BYTES, Merges, MergeTransducer, Utf8Stream
+from metropanel.llm.columns import map_batches, map_values, utf8
+from metropanel.llm.transducer import ID_BYTES, SINGLE_BYTES, Merges, MergeTransducer, Utf8Stream
 
 # The pieces that tokens never cross: English contractions, and runs of letters, digits, other signs or white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_REMEMBERED_PIECES = 250_000
-LONGEST_REMEMBERED_PIECE = 64
+SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+MOST_REMEMBERED_WORDS = 300_000
+LONGEST_REMEMBERED_WORD = 64
 TOKENS_PER_CHUNK = 4096
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
+_IS_ASCII_LETTER = np.array([byte.isalpha() for byte in SINGLE_BYTES])
 
+Vocabulary = Mapping[bytes, int]
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Tokens with their ranks, which are both their ids and the order of merging, and the pattern that splits texts."""
 
-    ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
+def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
+    """Read a rank file, with a token in base64 and its rank on each line. Executors need no access to it."""
+    lines = (line.split() for line in Files(spark, path).read_text(path).splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
-    def __post_init__(self):
-        if any(byte not in self.ranks for byte in SINGLE_BYTES):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
 
+def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens``. Each match of ``SPLIT_PATTERN`` is encoded on its own.
 
-def read_vocabulary(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-    """Read a rank file, with a token in base64 and its rank on each line. Executors need no access to it."""
-    lines = (line.split() for line in Files(spark, path).read_text(path).splitlines() if line.strip())
-    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+    A null text is encoded as empty. The name of a special token is ordinary text, and bytes that are not
+    UTF-8 are read as U+FFFD.
+    """
+    encoded = documents.withColumn("token_ids", map_batches(Encoder(vocabulary), utf8(text), "array<int>"))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-class Encoder(dict):
-    """Turns texts into ids, and remembers what the transducer gave for a bounded number of short pieces."""
+def with_decoded_text(documents: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
+    """Add ``decoded_text``.
+
+    A null list gives an empty text. An id that is null or not in the vocabulary gives U+FFFD, and so do bytes
+    that form no character.
+    """
+    return documents.withColumn("decoded_text", map_values(Decoder(vocabulary), F.col(ids), "string", _read_ids))
+
+
+class Encoder:
+    """Turns batches of texts into ids. Most words recur, so it remembers the output for a bounded number of them."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._merges, self._pattern = Merges(vocabulary.ranks), regex.compile(vocabulary.pattern)
+        self._merges = Merges(vocabulary)
+        self._remembered: dict[bytes, bytes] = {}
 
     @cached_property
     def _transducer(self) -> MergeTransducer:
         return MergeTransducer(self._merges)
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._transducer.encode(piece.encode())
-        if len(self) >= MOST_REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= LONGEST_REMEMBERED_PIECE:
-            self[piece] = ids
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        words, first_words = _cut_into_words(texts)
+        distinct = words.dictionary_encode()
+        outputs = [self._remembered.get(word) or self._encode(word) for word in distinct.dictionary.to_numpy(False)]
+        packed = pa.array(outputs, pa.large_binary()).take(distinct.indices)
+        first_ids = _offsets(packed) // ID_BYTES
+        ids = np.frombuffer(packed.buffers()[2], "<i4", first_ids[-1])
+        return pa.ListArray.from_arrays(first_ids[first_words], ids)
+
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if text.removeprefix(" ").isalpha():
+            ids = self._transducer.encode(word)
+        else:
+            ids = b"".join([self._transducer.encode(piece.encode()) for piece in SPLIT_PATTERN.findall(text)])
+        if len(self._remembered) < MOST_REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
+            self._remembered[word] = ids
         return ids
 
-    def __call__(self, text: bytes) -> np.ndarray:
-        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
-
 
 class Decoder:
     """Turns ids back into text."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokens = np.full(max(vocabulary.ranks.values()) + 2, UNKNOWN_TOKEN, object)
-        for token, rank in vocabulary.ranks.items():
+        self._tokens = np.full(max(vocabulary.values()) + 2, UNKNOWN_TOKEN, object)
+        for token, rank in vocabulary.items():
             self._tokens[rank] = token
 
     def stream(self, ids: Sequence[int], tokens_per_chunk: int = TOKENS_PER_CHUNK) -> Iterator[str]:
@@ -84,24 +104,28 @@ class Decoder:
         return "".join(self.stream(ids))
 
 
-def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``.
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts in stretches that no piece crosses, and the number of stretches before each text and after the last.
 
-    A null text is encoded as empty. The name of a special token is ordinary text, and bytes that are not
-    UTF-8 are read as U+FFFD.
+    Within ASCII, a piece always starts at a space beside a visible character, and wherever a run of letters ends.
+    The pattern never looks beyond such a place.
     """
-    encoded = documents.withColumn("token_ids", map_values(Encoder(vocabulary), utf8(text), "array<int>"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    data, bounds = np.frombuffer(b"".join(texts.to_pylist()), np.uint8), _offsets(texts)
+    visible = np.pad((data > ord(" ")) & (data <= ord("~")), 1)
+    letter = np.pad(_IS_ASCII_LETTER[data], 1)
+    after_letters = letter[:-2] & ~letter[1:-1] & (data <= ord("~"))
+    is_cut = np.append((data == ord(" ")) & (visible[:-2] | visible[2:]) | after_letters, True)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words, np.searchsorted(cuts, bounds)
 
 
-def with_decoded_text(documents: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded_text``.
-
-    A null list gives an empty text. An id that is null or not in the vocabulary gives U+FFFD, and so do bytes
-    that form no character.
-    """
-    return documents.withColumn("decoded_text", map_values(Decoder(vocabulary), F.col(ids), "string", _read_ids))
+def _offsets(values: pa.Array) -> np.ndarray:
+    return np.append(0, np.cumsum(pc.binary_length(values), dtype=np.int64))
 
 
 def _read_ids(ids: pa.ListScalar) -> np.ndarray:
-    return ids.values.fill_null(-1).to_numpy() if ids.is_valid else np.empty(0, np.int32)
+    if not ids.is_valid:
+        return np.empty(0, np.int32)
+    return (ids.values.fill_null(-1) if ids.values.null_count else ids.values).to_numpy()

@@ -1,70 +1,68 @@
 """The two state machines of byte-level BPE: from bytes to token ids, and from decoded bytes to characters."""
 
 import math
-from array import array
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from functools import cache
+from collections.abc import Mapping
 from itertools import pairwise
-from os.path import commonprefix
+from typing import NamedTuple
 
-# One reading of the bytes whose tokens are not certain yet: the tokens held back, and the start of the next one.
-Guess = tuple[tuple[bytes, ...], bytes]
 NEVER = math.inf
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+# Sequences of ids are packed as little-endian integers of this size.
+ID_BYTES = 4
 
+# One reading of the bytes whose tokens are not certain yet: the ids held back, and the start of the next token.
+Guess = tuple[bytes, bytes]
 
-class Merges:
-    """The merge rules behind a table of ranks, compiled to tell which tokens can stand side by side.
 
-    Two tokens can if no merge joins the right edge of the first with the left edge of the second while they grow.
-    """
+class Merges:
+    """The merge rules behind a table of ranks, compiled to tell which tokens can stand side by side."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
+        if any(byte not in ranks for byte in SINGLE_BYTES):
+            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self.ranks = ranks
-        self._halves: dict[bytes, tuple[bytes, bytes]] = {}
-        self._grown_from: dict[bytes, list[bytes]] = defaultdict(list)
+        # The tokens that stand at each edge of a token while it grows, with the rank that merges them further.
+        self._left_edges = {byte: ((byte, NEVER),) for byte in SINGLE_BYTES}
+        self._right_edges = dict(self._left_edges)
+        self._partners: dict[bytes, dict[bytes, int]] = {}
         for token in sorted(ranks, key=ranks.get):
             parts = [SINGLE_BYTES[byte] for byte in token]
             while len(parts) > 2 and min(order := [ranks.get(a + b, NEVER) for a, b in pairwise(parts)]) < NEVER:
                 at = order.index(min(order))
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
             if len(parts) == 2:
-                if any(len(half) > 1 and half not in self._halves for half in parts):
-                    raise ValueError(f"These ranks are no merge order: {token!r} comes before one of its halves.")
-                self._halves[token] = tuple(parts)
-                self._grown_from[parts[0]].append(token)
+                self._add_rule(*parts)
+
+    def _add_rule(self, left: bytes, right: bytes) -> None:
+        token = left + right
+        rank = self._partners.setdefault(left, {})[right] = self.ranks[token]
+        for edges, half in ((self._left_edges, left), (self._right_edges, right)):
+            if half not in edges:
+                raise ValueError(f"These ranks are no merge order: {token!r} comes before its half {half!r}.")
+            edges[token] = ((token, NEVER), (half, rank), *edges[half][1:])
 
     def can_follow(self, before: bytes | None, token: bytes) -> bool:
-        """Whether merging can give ``token`` right after the token ``before``, or at the start if that is None."""
-        possible = self._deadline(before, token) == NEVER
-        while possible and token in self._halves:
-            left = self._halves[token][0]
-            possible, token = self.ranks[token] < self._deadline(before, left), left
-        return possible and len(token) == 1
-
-    def can_start(self, before: bytes | None, start: bytes) -> bool:
-        """Whether any token that begins with the bytes ``start`` can follow ``before``."""
-        edges = [start[:1]]
-        while edges:
-            deadline = self._deadline(before, edge := edges.pop())
-            if deadline == NEVER and len(edge) >= len(start):
-                return True
-            for grown in self._grown_from.get(edge, ()):
-                if self.ranks[grown] >= deadline:
-                    break
-                if grown.startswith(start) or start.startswith(grown):
-                    edges.append(grown)
-        return False
-
-    def _deadline(self, before: bytes | None, edge: bytes) -> float:
-        """The rank at which a right edge of ``before`` takes ``edge``, unless that has grown by then."""
-        deadline = outgrown = NEVER
-        while before:
-            if self._halves.get(before + edge) == (before, edge) and self.ranks[before + edge] < outgrown:
-                deadline = self.ranks[before + edge]
-            before, outgrown = self._halves.get(before, (None, None))[1], self.ranks[before]
-        return deadline
+        """Whether merging can give ``token`` right after the token ``before``, or at the start if that is None.
+
+        It can unless a rule joins an edge of one with an edge of the other before either has grown.
+        """
+        if token not in self._left_edges:
+            return False
+        for left, left_grows in self._right_edges.get(before, ()):
+            if partners := self._partners.get(left):
+                for right, right_grows in self._left_edges[token]:
+                    # Of two equal merges, the one further left goes first.
+                    if right in partners and left_grows > partners[right] <= right_grows:
+                        return False
+        return True
+
+
+class State(NamedTuple):
+    """The ``arcs`` built so far, each with its output; the guesses; and the output if the piece ends here."""
+
+    arcs: dict[int, tuple[bytes, "State"]]
+    guesses: tuple[Guess, ...]
+    ending: bytes
 
 
 class MergeTransducer:
@@ -80,52 +78,51 @@ class MergeTransducer:
     """
 
     def __init__(self, merges: Merges, most_arcs: int = 400_000):
-        self._merges, self._most_arcs = merges, most_arcs
-        self._forget()
+        self._can_follow, self._most_arcs, self._arcs_built = merges.can_follow, most_arcs, 0
+        self._ids = {token: rank.to_bytes(ID_BYTES, "little") for token, rank in merges.ranks.items()}
+        self._tokens = {packed: token for token, packed in self._ids.items()}
+        starts = (token[: last + 1] for token in self._ids for last in range(len(token)))
+        self._starts = {start: start for start in starts}
+        self._first = State({}, (), b"")
+        self._states: dict[tuple[Guess, ...], State] = {}
 
     def encode(self, piece: bytes) -> bytes:
-        """The ids of one piece as packed 32-bit integers. A piece that is in the vocabulary is that token."""
-        if piece in self._merges.ranks:
-            return self._packed([piece])
-        state, output = 0, []
+        """The packed ids of one piece. A piece that is in the vocabulary is that token."""
+        if piece in self._ids:
+            return self._ids[piece]
+        state, output = self._first, []
         for byte in piece:
-            emitted, state = self._arcs.get(state << 8 | byte) or self._add_arc(state, byte)
+            emitted, state = state.arcs.get(byte) or self._add_arc(state, byte)
             output.append(emitted)
-        output.append(self._final_outputs[state])
-        return b"".join(output)
+        return b"".join(output) + state.ending
 
-    def _forget(self) -> None:
-        self._arcs: dict[int, tuple[bytes, int]] = {}
-        self._numbers: dict[tuple[Guess, ...], int] = {(): 0}
-        # For each state: its guesses, and the tokens that are right if one ends there.
-        self._states: list[tuple[tuple[Guess, ...], tuple[bytes, ...]]] = [((), ())]
-        self._final_outputs = [b""]
-        self._can_start = cache(self._merges.can_start)
-
-    def _add_arc(self, state: int, byte: int) -> tuple[bytes, int]:
+    def _add_arc(self, state: State, byte: int) -> tuple[bytes, State]:
         """Every guess reads the byte into its next token, and one more guess begins a token with it."""
-        (guesses, ending), read = self._states[state], SINGLE_BYTES[byte]
-        advanced = [(held, start + read) for held, start in (*guesses, (ending, b""))]
-        possible = [(held, start) for held, start in advanced if self._can_start(held[-1] if held else None, start)]
-        certain = commonprefix([held for held, _ in possible])
-        remaining = tuple((held[len(certain) :], start) for held, start in possible)
-        if len(self._arcs) >= self._most_arcs:
+        self._arcs_built += 1
+        if self._arcs_built % self._most_arcs == 0:
             self._forget()
-            return self._packed(certain), self._number(remaining)
-        arc = self._arcs[state << 8 | byte] = self._packed(certain), self._number(remaining)
+        read, certain, guesses = SINGLE_BYTES[byte], state.ending, []
+        for held, start in state.guesses:
+            if longer := self._starts.get(start + read):
+                guesses.append((held, longer))
+                while not held.startswith(certain):
+                    certain = certain[:-ID_BYTES]
+        guesses.append((state.ending, read))
+        remaining = tuple([(held[len(certain) :], start) for held, start in guesses] if certain else guesses)
+        arc = state.arcs[byte] = certain, self._states.get(remaining) or self._add_state(remaining)
         return arc
 
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
-        number = self._numbers.setdefault(guesses, len(self._states))
-        if number == len(self._states):
-            can_follow = self._merges.can_follow
-            ending = next((*held, last) for held, last in guesses if can_follow(held[-1] if held else None, last))
-            self._states.append((guesses, ending))
-            self._final_outputs.append(self._packed(ending))
-        return number
-
-    def _packed(self, tokens: Iterable[bytes]) -> bytes:
-        return array("i", [self._merges.ranks[token] for token in tokens]).tobytes()
+    def _add_state(self, guesses: tuple[Guess, ...]) -> State:
+        """If a token ends in this state, exactly one of its guesses is right."""
+        for held, last in guesses:
+            if self._can_follow(self._tokens.get(held[-ID_BYTES:]), last):
+                return self._states.setdefault(guesses, State({}, guesses, held + self._ids[last]))
+        raise AssertionError(f"None of the guesses {guesses} can end.")
+
+    def _forget(self) -> None:
+        for state in (self._first, *self._states.values()):
+            state.arcs.clear()
+        self._states.clear()
 
 
 class Utf8Stream:
