@@ -66,4 +66,5 @@ def _propose_leaders(batches: Iterator[pa.RecordBatch], seed: int, links_at_once
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each node in a column by its leader, if it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("next"))
-    return join_lookup(rows, lookup, [column], "left").withColumn(column, F.coalesce("next", column)).drop("next")
+    joined = join_lookup(rows, lookup, [column], "left")
+    return joined.withColumn(column, F.coalesce("next", column)).select(*rows.columns)
