@@ -56,6 +56,10 @@ class OwnFolder(Files):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._path(self.path)).getLength()
+
     def discard(self) -> None:
         self._system.delete(self._path(self.path), True)
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from metropanel.operators.constraints import incomplete_rows, lacks_any, orphans, repeated_keys
 from metropanel.operators.merge import latest_per_key
 from metropanel.operators.skew import join_distinct, rows_among
-from metropanel.scratch import materialize
+from metropanel.scratch import materialize, staged
+from metropanel.session import run_side_by_side
 from metropanel.sources.feeds import UPDATES
 from metropanel.warehouse import Warehouse
 from metropanel.warehouse.schema import HOME_VALUES, ROSTER
@@ -21,7 +22,8 @@ from metropanel.warehouse.schema import HOME_VALUES, ROSTER
 log = logging.getLogger(__name__)
 
 KEY = list(HOME_VALUES.key)
-# Which of two updates is the newer. Stored rows that came from an update keep both columns.
+# Which of two updates is the newer. A stored row keeps both columns of the last one applied to it, even when a
+# release has revised its value since.
 PRECEDENCE = {"published_at": "timestamp_ntz", "update_id": "bigint"}
 
 Audit = Callable[[Warehouse, DataFrame], DataFrame]
@@ -45,32 +47,38 @@ def valid_winners(updates: DataFrame, roster: DataFrame) -> DataFrame:
     return winning_updates(updates).join(roster.select("metro_id"), "metro_id", "left_semi")
 
 
-def home_values_with_origin(warehouse: Warehouse) -> DataFrame:
-    """The stored home values with the ``published_at`` and ``update_id`` that set them, null if none did."""
-    table = warehouse.table(HOME_VALUES.name)
-    stored = table.read() if table.exists() else warehouse.read(HOME_VALUES)
+def with_precedence(stored: DataFrame) -> DataFrame:
+    """Stored home values with the ``PRECEDENCE`` columns, which a table lacks until its first update."""
     absent = {name: F.lit(None).cast(kind) for name, kind in PRECEDENCE.items() if name not in stored.columns}
     return stored.withColumns(absent).select(*HOME_VALUES.columns, *PRECEDENCE)
 
 
-def applied_updates(warehouse: Warehouse) -> DataFrame:
-    """The stored home values that an update has set."""
-    updated = home_values_with_origin(warehouse).where(F.col("update_id").isNotNull())
+def home_values_with_origin(warehouse: Warehouse, near: DataFrame | None = None) -> DataFrame:
+    """The stored home values with the ``published_at`` and ``update_id`` of their last update, null without one."""
+    table = warehouse.table(HOME_VALUES.name)
+    return with_precedence(table.read(near) if table.exists() else warehouse.read(HOME_VALUES))
+
+
+def applied_updates(warehouse: Warehouse, near: DataFrame | None = None) -> DataFrame:
+    """The stored home values that have had an update."""
+    updated = home_values_with_origin(warehouse, near).dropna("all", subset=list(PRECEDENCE))
     return updated.select(*HOME_VALUES.columns, "update_id", "published_at")
 
 
 def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Upsert the newest valid update of each key, and quarantine invalid ones.
 
-    An update never replaces a newer one from an earlier batch, so batches can come in any order.
+    An update takes effect only if it is newer than the last one applied to its key. The stream of updates
+    comes through here too, so batches can take either way, in any order, before or after a refresh.
     """
     roster = warehouse.read(ROSTER)
-    warehouse.quarantine(UPDATES.name, rejected_updates(updates, roster))
-    recency = F.struct(*PRECEDENCE)
-    applied = applied_updates(warehouse).select(*KEY, recency.alias("applied"))
-    paired = valid_winners(updates, roster).join(applied, KEY, "left")
-    newer = paired.where(F.col("applied").isNull() | (recency > F.col("applied"))).drop("applied")
-    warehouse.table(HOME_VALUES.name).upsert(newer, KEY)
+    run_side_by_side(
+        warehouse.spark,
+        [
+            lambda: warehouse.quarantine(UPDATES.name, rejected_updates(updates, roster)),
+            lambda: _upsert_newer(warehouse, valid_winners(updates, roster)),
+        ],
+    )
 
 
 def append_new_values(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
@@ -144,3 +152,13 @@ def unknown_metros(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+def _upsert_newer(warehouse: Warehouse, winners: DataFrame) -> None:
+    recency = F.struct(*PRECEDENCE)
+    with staged(winners) as offered:
+        # Stored rows are first narrowed to the offered keys, which needs no shuffle of them if those are few.
+        contested = applied_updates(warehouse, near=offered).join(offered, KEY, "left_semi")
+        paired = offered.join(contested.select(*KEY, recency.alias("applied")), KEY, "left")
+        newer = paired.where(F.col("applied").isNull() | (recency > F.col("applied"))).drop("applied")
+        warehouse.table(HOME_VALUES.name).upsert(newer, KEY)

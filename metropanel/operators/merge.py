@@ -22,7 +22,7 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Da
     """Replace or insert ``incoming`` rows, nulls included, and say in ``action`` what happened to each key.
 
     Actions are ``inserted``, ``updated``, ``unchanged`` and ``kept`` (not delivered). Columns that only
-    ``stored`` has describe the stored figures, so they are cleared where those are updated.
+    ``stored`` has keep their values.
     """
     figures = [name for name in incoming.columns if name not in key]
     notes = [name for name in stored.columns if name not in incoming.columns]
@@ -33,12 +33,7 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Da
         F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
     )
     paired = before.join(after, list(key), "full").withColumn("action", action)
-    return paired.select(
-        *key,
-        *(F.coalesce(new, old)[name].alias(name) for name in figures),
-        *(F.when(F.col("action") != "updated", F.col(name)).alias(name) for name in notes),
-        "action",
-    )
+    return paired.select(*key, *(F.coalesce(new, old)[name].alias(name) for name in figures), *notes, "action")
 
 
 def update_matched(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

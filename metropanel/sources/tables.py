@@ -14,8 +14,8 @@ from metropanel.files import Files
 from metropanel.scratch import new_folder
 from metropanel.sources.feeds import FEEDS
 from metropanel.warehouse import Warehouse
+from metropanel.warehouse.layout import Part
 from metropanel.warehouse.schema import STAR_SCHEMA, TableSpec
-from metropanel.warehouse.table import Part
 
 CATALOG_PREFIX = "catalog:"
 

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metropanel.jobs.home_values import SOURCE, home_value_facts
+from metropanel.jobs.updates import KEY, PRECEDENCE, home_values_with_origin
+from metropanel.operators.merge import merge_rows
 from metropanel.operators.skew import rows_among
 from metropanel.scratch import staged
 from metropanel.sources.releases import accepted_regions, rejected_regions, shared_names
 from metropanel.streaming.runner import start
+from metropanel.warehouse.layout import Layout
 from metropanel.warehouse.schema import HOME_VALUES, ROSTER
 from metropanel.warehouse.store import STREAMS, Warehouse
+from metropanel.warehouse.table import Table
 
 FIRST_EDITION = "first"
 
@@ -21,19 +25,47 @@ def follow_release(
     """Upsert the roster's home values from a release's files as they land.
 
     A later file can show that a name belongs to two regions. So all rows seen are kept, and each batch
-    screens its names against them: a metro whose name turns out to be shared loses the release's months
-    again, and both regions are quarantined. Each release needs an ``edition`` name of its own.
+    screens its names against them. Both regions are then quarantined, and the metro gets back the values
+    that it had before this release. Each release needs an ``edition`` name of its own.
     """
-    seen = warehouse.table(f"{STREAMS}/{SOURCE}_{edition}_rows")
+    seen = warehouse.table(f"{STREAMS}/{SOURCE}_{edition}_rows", Layout(bucket_by="region_name"))
+    replaced = warehouse.table(f"{STREAMS}/{SOURCE}_{edition}_replaced", Layout(bucket_by="metro_id"))
+    warehouse.create([HOME_VALUES])
 
     def store(batch: DataFrame, _: int) -> None:
         landed = seen.append(batch)
-        namesakes = rows_among(seen.read(), "region_name", landed.select("region_name").distinct())
+        namesakes = rows_among(seen.read(near=landed), "region_name", landed.select("region_name").distinct())
         with staged(landed.where(F.col("region_name").isNull()).unionByName(namesakes)) as in_question:
             warehouse.quarantine(SOURCE, rejected_regions(in_question))
             roster = warehouse.read(ROSTER)
-            loaded = home_value_facts(accepted_regions(in_question), roster)
-            withdrawn = home_value_facts(shared_names(in_question), roster)
-            warehouse.table(HOME_VALUES.name).upsert(loaded, HOME_VALUES.key, withdrawn)
+            _load(warehouse, home_value_facts(accepted_regions(in_question), roster), replaced)
+            _take_back(warehouse, roster.join(shared_names(in_question), "region_name", "left_semi"), replaced)
 
     return [start(release, warehouse, f"{SOURCE}_{edition}", store, every)]
+
+
+def _load(warehouse: Warehouse, facts: DataFrame, replaced: Table) -> None:
+    """Merge facts into the stored values, having first noted in ``replaced`` what each took the place of.
+
+    A metro is noted only once, so a repeated row or batch cannot pass this release's values off as earlier ones.
+    """
+    with staged(facts) as cells:
+        stored = home_values_with_origin(warehouse, near=cells).join(cells, KEY, "left_semi")
+        notes = cells.join(stored.select(*KEY, F.struct("zhvi_value", *PRECEDENCE).alias("before")), KEY, "left")
+        replaced.create(notes.schema)
+        replaced.append(notes.join(replaced.read(near=cells).select("metro_id").distinct(), "metro_id", "left_anti"))
+        warehouse.table(HOME_VALUES.name).rewrite(cells, lambda rows: merge_rows(rows, cells, KEY).drop("action"))
+
+
+def _take_back(warehouse: Warehouse, metros: DataFrame, replaced: Table) -> None:
+    """Undo what :func:`_load` did to some metros, except in rows that another load or an update has changed since."""
+    with staged(replaced.read(near=metros).join(metros, "metro_id", "left_semi")) as notes:
+        if notes.isEmpty():
+            return
+        as_written = F.struct("zhvi_value", *(f"before.{name}" for name in PRECEDENCE))
+        paired = home_values_with_origin(warehouse, near=notes).join(
+            notes.select(*KEY, "before", as_written.alias("written")), KEY
+        )
+        unchanged = paired.where(F.struct("zhvi_value", *PRECEDENCE) == F.col("written"))
+        restored = unchanged.where(F.col("before").isNotNull()).select(*KEY, "before.*")
+        warehouse.table(HOME_VALUES.name).upsert(restored, KEY, clear=unchanged)

@@ -11,6 +11,7 @@ from metropanel.sources import responses
 from metropanel.sources.feeds import RESPONSES
 from metropanel.sources.observations import national_series, parse_observations
 from metropanel.streaming.runner import start
+from metropanel.warehouse.layout import Layout
 from metropanel.warehouse.schema import MACRO
 from metropanel.warehouse.store import STREAMS, Warehouse
 
@@ -18,6 +19,7 @@ CURRENT_TABLE = "current_observations"
 CURRENT_COLUMNS = "series_id string, date date, value double, response_id bigint"
 MEANS_TABLE = "monthly_means"
 MEANS_KEY = ("series_id", "date")
+BY_SERIES = Layout(bucket_by="series_id")
 
 
 def follow_responses(warehouse: Warehouse, delivered: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -25,8 +27,8 @@ def follow_responses(warehouse: Warehouse, delivered: DataFrame, every: str | No
 
     Bodies are too large for the stream's state, so a small table records which response each series is at.
     """
-    current = warehouse.table(CURRENT_TABLE)
-    applied = warehouse.table(f"{STREAMS}/{CURRENT_TABLE}_responses")
+    current = warehouse.table(CURRENT_TABLE, BY_SERIES)
+    applied = warehouse.table(f"{STREAMS}/{CURRENT_TABLE}_responses", BY_SERIES)
     recency = F.struct(*responses.RESPONSE_ORDER)
     current.create(StructType.fromDDL(CURRENT_COLUMNS))
     applied.create(delivered.select("series_id", recency.alias("applied")).schema)
@@ -34,7 +36,7 @@ def follow_responses(warehouse: Warehouse, delivered: DataFrame, every: str | No
     def store(batch: DataFrame, _: int) -> None:
         with staged(responses.without_superseded(responses.parse_responses(batch)), warehouse.spark) as parsed:
             warehouse.quarantine(RESPONSES.name, responses.unusable(parsed))
-            candidates = responses.usable(parsed).join(applied.read(), "series_id", "left")
+            candidates = responses.usable(parsed).join(applied.read(near=parsed), "series_id", "left")
             newer = candidates.where(F.col("applied").isNull() | (recency > F.col("applied")))
             observations = parse_observations(responses.flatten(newer)).groupBy("series_id", "date")
             rows = observations.agg(F.avg("value").alias("value"), F.max("response_id").alias("response_id"))
@@ -70,7 +72,7 @@ def running_monthly_means(landed: DataFrame) -> DataFrame:
 
 def track_monthly_means(warehouse: Warehouse, landed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Keep a table of every series' monthly means current."""
-    means, table = running_monthly_means(landed), warehouse.table(MEANS_TABLE)
+    means, table = running_monthly_means(landed), warehouse.table(MEANS_TABLE, BY_SERIES)
     table.create(means.schema)
 
     def store(changed: DataFrame, _: int) -> None:

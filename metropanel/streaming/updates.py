@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from metropanel.forecasting.features import Panel
 from metropanel.forecasting.recursion import forecast
 from metropanel.forecasting.settings import ForecastSettings
-from metropanel.jobs.updates import KEY, rejected_updates, valid_winners, winning_updates
+from metropanel.jobs.updates import merge_updates, valid_winners, winning_updates
 from metropanel.scratch import staged
-from metropanel.sources.feeds import UPDATES
 from metropanel.streaming.runner import start
+from metropanel.warehouse.layout import Layout
 from metropanel.warehouse.schema import ALL_HOMES, FORECAST, HOME_VALUES, ROSTER, all_homes
 from metropanel.warehouse.store import STREAMS, Warehouse
 
@@ -27,26 +27,22 @@ ERRORS_COLUMNS = "model_version string, forecast_date date, metros bigint, mae d
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
+BY_METRO = Layout(bucket_by="metro_id")
+BY_MONTH = Layout(bucket_by="forecast_date")
+
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Upsert valid updates into the stored home values as they arrive, and quarantine the others.
 
-    The stream's state holds each key's newest update and emits the keys that a batch touched. A batch
-    therefore writes only those and never reads the table, whatever its size.
+    The table itself knows each key's last update, so the stream keeps no state. A batch reads and rewrites
+    only the buckets of its own metros.
     """
 
-    def store(winners: DataFrame, _: int) -> None:
-        warehouse.table(HOME_VALUES.name).upsert(winners, KEY)
-
-    def quarantine(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         with staged(batch, warehouse.spark) as rows:
-            warehouse.quarantine(UPDATES.name, rejected_updates(rows, roster))
+            merge_updates(warehouse, rows)
 
-    roster = warehouse.read(ROSTER)
-    return [
-        start(valid_winners(updates, roster), warehouse, "apply_updates", store, every),
-        start(updates, warehouse, "quarantine_updates", quarantine, every),
-    ]
+    return [start(updates, warehouse, "merge_updates", store, every)]
 
 
 def track_activity(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -54,7 +50,7 @@ def track_activity(warehouse: Warehouse, updates: DataFrame, every: str | None =
 
     Counts are stored per batch, so a replayed batch replaces its own; :func:`update_activity` adds them up.
     """
-    table = warehouse.table(ACTIVITY_TABLE)
+    table = warehouse.table(ACTIVITY_TABLE, Layout(bucket_by="batch"))
     table.create(StructType.fromDDL(ACTIVITY_COLUMNS))
     first_arrivals = updates.dropDuplicates(["update_id"]).select(
         F.col("published_at").cast("date").alias("published_date"),
@@ -82,13 +78,13 @@ def update_activity(warehouse: Warehouse) -> DataFrame:
 def forecast_next_month(
     warehouse: Warehouse, updates: DataFrame, scorer: Transformer, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep every metro's one-month forecast current, recomputing only the metros that a batch touches.
+    """Keep every metro's one-month forecast current, reading only the buckets of the metros that a batch touches.
 
     Updates are laid over the stored home values without changing them, so the job can run beside
     :func:`apply_updates`. A metro that no update touches keeps the forecast made at the first start.
     """
-    updated = warehouse.table(f"{STREAMS}/{NEXT_MONTH_TABLE}_updates")
-    forecasts = warehouse.table(NEXT_MONTH_TABLE)
+    updated = warehouse.table(f"{STREAMS}/{NEXT_MONTH_TABLE}_updates", BY_METRO)
+    forecasts = warehouse.table(NEXT_MONTH_TABLE, BY_METRO)
 
     def next_month(history: DataFrame) -> DataFrame:
         steps = forecast(Panel(history, "zhvi_value"), scorer, ForecastSettings(horizon=1))
@@ -96,9 +92,14 @@ def forecast_next_month(
         return steps.select("metro_id", "last_date", "last_value", "forecast_date", predicted)
 
     def store(winners: DataFrame, _: int) -> None:
-        touched = updated.upsert(all_homes(winners), ["metro_id", "date"]).select("metro_id").distinct()
-        stored = all_homes(warehouse.read(HOME_VALUES)).withColumn("is_update", F.lit(False))
-        both = stored.unionByName(updated.read().withColumn("is_update", F.lit(True)))
+        with staged(winners, warehouse.spark) as changed:
+            updated.upsert(all_homes(changed), ["metro_id", "date"])
+            forecast_again(changed)
+
+    def forecast_again(changed: DataFrame) -> None:
+        touched = changed.select("metro_id").distinct()
+        stored = all_homes(warehouse.read(HOME_VALUES, near=changed)).withColumn("is_update", F.lit(False))
+        both = stored.unionByName(updated.read(near=changed).withColumn("is_update", F.lit(True)))
         # A metro has at most two rows a month here, and one shuffle serves both this choice and the lags.
         by_metro = both.join(touched, "metro_id", "left_semi").repartition("metro_id")
         history = by_metro.groupBy("metro_id", "date").agg(F.max_by("zhvi_value", "is_update").alias("zhvi_value"))
@@ -114,20 +115,25 @@ def forecast_next_month(
 def track_forecast_errors(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Keep each stored forecast version's error per month current as actuals arrive, change or are withdrawn.
 
-    Touched months are recomputed, not adjusted, so rounding errors cannot pile up over the batches.
+    Touched months are recomputed, not adjusted, so rounding errors cannot pile up over the batches. Forecasts
+    and actuals are both stored in buckets by month, and only those of the touched months are read.
     """
-    actuals, errors = warehouse.table(f"{STREAMS}/{ERRORS_TABLE}_actuals"), warehouse.table(ERRORS_TABLE)
+    actuals, errors = warehouse.table(f"{STREAMS}/{ERRORS_TABLE}_actuals", BY_MONTH), warehouse.table(ERRORS_TABLE)
     errors.create(StructType.fromDDL(ERRORS_COLUMNS))
     actual, cell = F.col("zhvi_value"), ["metro_id", "forecast_date"]
     miss = F.abs(F.col("predicted_zhvi") - actual)
 
     def store(winners: DataFrame, _: int) -> None:
-        changed = actuals.upsert(all_homes(winners).withColumnRenamed("date", "forecast_date"), cell)
-        months = changed.select("forecast_date").distinct()
+        with staged(all_homes(winners).withColumnRenamed("date", "forecast_date"), warehouse.spark) as changed:
+            actuals.upsert(changed, cell)
+            score_again(changed.select("forecast_date").distinct())
+
+    def score_again(months: DataFrame) -> None:
+        forecasts = warehouse.read(FORECAST, near=months).dropna(subset="predicted_zhvi")
         # Distinct dates are bounded by the calendar, not by the data, so they can be broadcast.
         predicted, observed = (
             rows.join(F.broadcast(months), "forecast_date", "left_semi")
-            for rows in (warehouse.read(FORECAST).dropna(subset="predicted_zhvi"), actuals.read().where(actual > 0))
+            for rows in (forecasts, actuals.read(near=months).where(actual > 0))
         )
         scores = (
             predicted.join(observed, cell)

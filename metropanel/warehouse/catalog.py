@@ -52,7 +52,8 @@ def _declare(warehouse: Warehouse, spec: TableSpec, name: str, buckets: int | No
     columns = ", ".join(f"{field.name} {field.data_type} COMMENT {_text(field.comment)}" for field in spec.fields)
     clustering = f"CLUSTERED BY ({BUCKET_COLUMN}) INTO {buckets} BUCKETS" if buckets else ""
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet {clustering} COMMENT {_text(spec.comment)} {location} "
+        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) {clustering} "
+        f"COMMENT {_text(spec.comment)} {location} "
         f"TBLPROPERTIES ({KEY_PROPERTY} = {_text(','.join(spec.key))}, {BUCKETS_PROPERTY} = {_text(layout)})"
     )
 

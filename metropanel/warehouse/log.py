@@ -23,7 +23,7 @@ class RecordLog:
 
     def write(self, number: int, record: dict) -> None:
         """Add a record. Raises ``FileExistsError`` if another writer has taken its number."""
-        self._files.create_text(self._path(number), json.dumps(record, indent=1))
+        self._files.create_text(self._path(number), json.dumps(record))
 
     def append(self, record: dict) -> None:
         """Add a record under the next number."""

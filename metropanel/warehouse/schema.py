@@ -1,18 +1,27 @@
 """The six tables of the star schema: a roster of metros and five fact tables."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metropanel.warehouse.layout import Layout
+
 ALL_HOMES = "all_homes"
 
 
 class Field(NamedTuple):
+    """A column. If it is ``stamped``, rows that come without it get the present time in UTC."""
+
     name: str
     data_type: str
     comment: str
+    stamped: bool = False
+
+    def default(self) -> Column:
+        return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()) if self.stamped else F.lit(None)
 
 
 @dataclass(frozen=True)
@@ -21,6 +30,7 @@ class TableSpec:
 
     ``key`` and each ``unique`` column must be filled and free of repeats. ``measure`` is the column that
     summaries count and total. Where there is a ``parent``, every row must carry one of its keys.
+    The ``layout`` follows what jobs read and change together.
     """
 
     name: str
@@ -30,6 +40,7 @@ class TableSpec:
     measure: str
     unique: tuple[str, ...] = ()
     parent: "TableSpec | None" = None
+    layout: Layout = Layout()
 
     @property
     def columns(self) -> list[str]:
@@ -44,10 +55,25 @@ class TableSpec:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick the table's columns from ``rows`` by name and cast them; omitted ones become null."""
+        """Pick the table's columns from ``rows`` by name and cast them; omitted ones take their default."""
         given = set(rows.columns)
-        return rows.select(
-            *((F.col(name) if name in given else F.lit(None)).cast(kind).alias(name) for name, kind, _ in self.fields)
+        values = {field: F.col(field.name) if field.name in given else field.default() for field in self.fields}
+        return rows.select(*(value.cast(field.data_type).alias(field.name) for field, value in values.items()))
+
+    def renamed(self, names: Mapping[str, str]) -> "TableSpec":
+        """The same table as a database declares it that calls some columns otherwise."""
+
+        def rename(name: str) -> str:
+            return names.get(name, name)
+
+        return TableSpec(
+            self.name,
+            self.comment,
+            tuple(field._replace(name=rename(field.name)) for field in self.fields),
+            tuple(map(rename, self.key)),
+            rename(self.measure),
+            tuple(map(rename, self.unique)),
+            self.parent and self.parent.renamed(names),
         )
 
 
@@ -80,6 +106,7 @@ HOME_VALUES = TableSpec(
     key=("metro_id", "date", "home_type"),
     measure="zhvi_value",
     parent=ROSTER,
+    layout=Layout(segment_by="home_type", bucket_by="metro_id"),
 )
 
 RENT = TableSpec(
@@ -89,6 +116,7 @@ RENT = TableSpec(
     key=("metro_id", "date"),
     measure="zori_value",
     parent=ROSTER,
+    layout=Layout(bucket_by="metro_id"),
 )
 
 POPULATION = TableSpec(
@@ -103,6 +131,7 @@ POPULATION = TableSpec(
     key=("metro_id", "year"),
     measure="population",
     parent=ROSTER,
+    layout=Layout(bucket_by="metro_id"),
 )
 
 MACRO = TableSpec(
@@ -125,11 +154,12 @@ FORECAST = TableSpec(
         Field("forecast_date", "date", "Last day of the predicted month."),
         Field("predicted_zhvi", "double", "Predicted dollar value of a typical home."),
         Field("model_version", "string", "Name of the run."),
-        Field("created_at", "timestamp_ntz", "When the run was stored, in UTC."),
+        Field("created_at", "timestamp_ntz", "When the run was stored, in UTC.", stamped=True),
     ),
     key=("metro_id", "forecast_date", "model_version"),
     measure="predicted_zhvi",
     parent=ROSTER,
+    layout=Layout(segment_by="model_version", bucket_by="forecast_date"),
 )
 
 FACT_TABLES = (HOME_VALUES, RENT, POPULATION, MACRO, FORECAST)

@@ -1,17 +1,18 @@
 """Reading and writing the star schema under its constraints."""
 
 import logging
-import operator
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metropanel.files import Files
+from metropanel.operators.joins import join_on_groups
 from metropanel.operators.merge import merge_rows
+from metropanel.scratch import materialize, staged
+from metropanel.warehouse.layout import Layout
 from metropanel.warehouse.schema import STAR_SCHEMA, TableSpec
 from metropanel.warehouse.table import Table, no_rows
 from metropanel.warehouse.validation import validate
@@ -22,9 +23,11 @@ log = logging.getLogger(__name__)
 QUARANTINE = "quarantine"
 STREAMS = "_streams"
 
+_LAYOUTS = {spec.name: spec.layout for spec in STAR_SCHEMA}
+
 
 class LoadReport(NamedTuple):
-    """What a guarded load did: its ``action`` is ``written`` or ``skipped``."""
+    """What a guarded load did. Its ``action`` is ``written``, ``skipped``, or ``empty`` if nothing was forecast."""
 
     table: str
     action: str
@@ -43,21 +46,21 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
 
-    def table(self, name: str) -> Table:
-        """A table by name, without constraint checks."""
-        return Table(self.spark, f"{self.location}/{name}")
+    def table(self, name: str, layout: Layout = Layout()) -> Table:
+        """A table by name, without constraint checks. The ``layout`` is for a new one outside the star schema."""
+        return Table(self.spark, f"{self.location}/{name}", _LAYOUTS.get(name, layout))
 
     def create(self, specs: Sequence[TableSpec] = STAR_SCHEMA) -> None:
         """Declare the tables that are missing. Existing ones keep their rows."""
         for spec in specs:
             self.table(spec.name).create(StructType.fromDDL(spec.ddl))
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """A table's declared columns. A missing table reads as empty."""
+    def read(self, spec: TableSpec, near: DataFrame | None = None) -> DataFrame:
+        """A table's declared columns, from all parts or those ``near`` some rows. A missing table reads as empty."""
         table = self.table(spec.name)
         if not table.exists():
             return no_rows(self.spark, StructType.fromDDL(spec.ddl))
-        return table.read().select(*spec.columns)
+        return table.read(near).select(*spec.columns)
 
     def check(self, spec: TableSpec, rows: DataFrame) -> None:
         """Raise ``ConstraintViolation`` for missing values, repeated keys or metros off the roster."""
@@ -82,42 +85,39 @@ class Warehouse:
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows by column name, all or none. A key that is already stored is refused."""
 
-        def check_with_stored(staged: DataFrame) -> None:
-            clashing = self.read(spec).join(staged.select(*spec.key).distinct(), list(spec.key), "left_semi")
-            self.check(spec, staged.unionByName(clashing))
+        def check_with_stored(new: DataFrame) -> None:
+            clashing = self.read(spec, new).join(new.select(*spec.key).distinct(), list(spec.key), "left_semi")
+            self.check(spec, new.unionByName(clashing))
 
         self.table(spec.name).append(spec.conform(rows), check_with_stored)
 
-    def merge(self, spec: TableSpec, rows: DataFrame, segment: Mapping[str, str] | None = None) -> DataFrame:
-        """Replace or insert rows by key, and return the whole table with each row's ``action``.
-
-        The table is rewritten, which suits a release that revises most of its history. The stored rows
-        passed their checks when they were written, so the result is valid if the incoming rows are. Those
-        are evaluated once for the check and once for the write: stage any that are costly to compute.
+    def merge(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Replace or insert rows by key, rewriting only the parts that they touch.
 
-        ``segment`` gives key columns one value for all incoming rows. Stored rows with another then skip
-        the join and get files of their own, which later scans for that value pass over.
+        The stored rows passed their checks when they were written, so the result is valid if the incoming rows
+        are. Returns the whole table with each row's ``action``, which is worked out only if it is read.
         """
-        fixed = {name: F.lit(value) for name, value in (segment or {}).items()}
-        rows = spec.conform(rows.withColumns(fixed))
+        rows = materialize(spec.conform(rows))
         self.check(spec, rows)
         self.create([spec])
-        table = self.table(spec.name)
-        stored = table.read().drop("action")
-        inside = reduce(operator.and_, (F.col(name) == value for name, value in fixed.items()), F.lit(True))
-        outside = stored.where(~inside).withColumn("action", F.lit("kept"))
-        merged = table.replace(merge_rows(stored.where(inside), rows, spec.key).unionByName(outside))
+        before = self.read(spec)
+        self.table(spec.name).rewrite(rows, lambda stored: merge_rows(stored, rows, spec.key).drop("action"))
         log.info("Merged a release into %s", spec.name)
-        return merged.select(*spec.columns, "action")
+        return merge_rows(before, rows, spec.key).select(*spec.columns, "action")
 
     def quarantine(self, source: str, rejected: DataFrame) -> None:
         """Keep the rows of an input that cannot be loaded, each with its ``reason``.
 
-        A row is kept once, however often it is delivered or its job repeated.
+        A row is kept once, however often it is delivered or its job repeated. To find that out, only the parts
+        near the rejected rows are read, and they are not shuffled if those are few.
         """
-        table = self.table(f"{QUARANTINE}/{source}")
-        distinct = rejected.distinct()
-        table.append(distinct.subtract(table.read().select(*distinct.columns)) if table.exists() else distinct)
+        table = self.table(f"{QUARANTINE}/{source}", Layout(bucket_by=rejected.columns[0]))
+        if not table.version().parts:
+            table.append(rejected.distinct())
+            return
+        with staged(rejected.distinct(), self.spark) as distinct:
+            known = join_on_groups(table.read(distinct), distinct, distinct.columns, "left_semi")
+            table.append(distinct.subtract(known.select(*distinct.columns)))
 
     def quarantined(self, source: str) -> DataFrame:
         """The rejected rows of an input."""

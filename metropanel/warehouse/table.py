@@ -2,10 +2,12 @@
 
 Spark's own overwrite and append leave a mix of old and new files when they are stopped, and its Parquet
 tables have no ``MERGE``. Here each write is staged in a new folder, and counts only once a small record
-lists that folder as part of the table. Readers that began earlier keep their files. A table takes one
-writer at a time; a second one that started from the same version fails instead of undoing the first.
+lists its parts. A change rewrites the parts that it touches, so a read is always a plain scan. Readers
+that began earlier keep their files. A table takes one writer at a time; a second one that started from
+the same version fails instead of undoing the first.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -16,36 +18,38 @@ from pyspark.sql.types import StructField, StructType
 
 from metropanel.files import Files, OwnFolder
 from metropanel.operators.joins import join_on_groups
-from metropanel.scratch import write_and_read
+from metropanel.scratch import staged, write_and_read
+from metropanel.warehouse.layout import MOST_BUCKETS, Layout, Part
 from metropanel.warehouse.log import RecordLog
 
-PART_PREFIX = "rows"
-# Beyond this many, a table's parts are folded together, which keeps read plans small.
-MOST_PARTS = 16
+WRITE_PREFIX = "rows"
+PART_COLUMN = "_part"
+# Buckets that outgrow twice this are split to this size.
+BUCKET_BYTES = 128 << 20
+# Beyond this many parts for one bucket, an append rewrites those near its rows, so small files do not pile up.
+MOST_APPENDS = 16
 
 # Gets the staged rows of a write, and raises an error to keep them out of the table.
 Check = Callable[[DataFrame], None]
 
 
-class Part(NamedTuple):
-    """A folder of Parquet files. If it ``replaces`` by some columns, it hides older rows that match in them."""
-
-    path: str
-    replaces: Sequence[str] = ()
-
-
 class Version(NamedTuple):
     number: int
     schema: StructType
+    layout: Layout
     parts: list[Part]
 
+    def followed_by(self, schema: StructType, parts: list[Part]) -> "Version":
+        return Version(self.number + 1, schema, self.layout, parts)
+
 
 class Table:
-    """The table stored at ``location``, which need not exist yet."""
+    """The table stored at ``location``. If it does not exist yet, its first write gives it the ``layout``."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()):
         self.spark = spark
         self.location = location
+        self._layout = layout
         self._files = Files(spark, location)
         self._versions = RecordLog(self._files, f"{location}/_versions")
 
@@ -53,8 +57,9 @@ class Table:
         """The current state; its number is 0 while the table does not exist."""
         number, record = self._versions.latest()
         if record is None:
-            return Version(0, StructType(), [])
-        return Version(number, StructType.fromJson(record["schema"]), [Part(**part) for part in record["parts"]])
+            return Version(0, StructType(), self._layout, [])
+        parts = [Part(*part) for part in record["parts"]]
+        return Version(number, StructType.fromJson(record["schema"]), Layout(*record["layout"]), parts)
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -63,24 +68,26 @@ class Table:
         """The number of rows; 0 if the table does not exist."""
         return self.read().count() if self.version().parts else 0
 
-    def read(self) -> DataFrame:
-        """The current rows, with every column that a write has brought; older rows have null in newer ones."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, with every column that a write has brought; older rows have null in newer ones.
+
+        With ``near``, only the parts are read that can hold a row like one of those in the layout's columns.
+        """
         current = self.version()
         if not current.number:
             raise FileNotFoundError(f"There is no table at {self.location}.")
-        if not current.parts:
-            return _live(no_rows(self.spark, current.schema))
-        return _live(self._combine(current.schema, current.parts))
+        parts = current.parts if near is None else current.layout.parts_near(current.parts, near)
+        return self._scan(current._replace(parts=parts))
 
     def create(self, schema: StructType) -> None:
         """Declare the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(Version(1, schema, []))
+            self.start_from(schema, [])
 
     def start_from(self, schema: StructType, parts: Sequence[Part]) -> None:
         """Create the table with the rows of existing Parquet files, which are neither copied nor ever changed."""
         shared = [part._replace(path=Files(self.spark, part.path).absolute(part.path)) for part in parts]
-        self._commit(Version(1, schema, shared))
+        self._commit(Version(1, schema, self._layout, shared))
 
     def parts(self) -> list[Part]:
         """The current parts with their full paths."""
@@ -88,101 +95,127 @@ class Table:
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole table. They may be derived from it. Returns them as stored."""
-        number = self.version().number
-        folder, staged = self._stage(rows, check)
-        self._commit(Version(number + 1, staged.schema, [Part(folder.name)]))
-        return staged
+        written = self._stage(self.version(), rows, check=check)
+        self._commit(written)
+        return self._scan(written)
 
     def append(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Add rows. Returns them as stored."""
-        return self._add(rows, (), check)
+        current = self.version()
+        schema = _widened(current.schema, rows.schema)
+        written = self._stage(current, rows, check=check)
+        added = self._scan(written)
+        if written.parts or not current.number:
+            self._commit(current.followed_by(schema, current.parts + written.parts))
+        if written.parts and _deepest_pile(current.parts) >= MOST_APPENDS:
+            self.rewrite(added, lambda stored: stored.hint("rebalance"))
+        return added
+
+    def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put what ``change`` makes of ``read(near)`` in its place. The other parts' files are left alone."""
+        current = self.version()
+        touched = current.layout.parts_near(current.parts, near)
+        rows = change(self._scan(current._replace(parts=touched)))
+        schema = _widened(current.schema, rows.schema)
+        written = self._stage(current, rows, max((part.buckets for part in touched), default=1))
+        self._commit(current.followed_by(schema, sorted(set(current.parts) - set(touched)) + written.parts))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> DataFrame:
-        """Put ``rows`` in the place of all stored rows that share their key, and return them as stored.
+    def upsert(self, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> None:
+        """Put ``rows`` in the place of all stored rows that share their key, in which null equals null.
 
-        Stored rows with a key in ``clear`` go as well, even if nothing takes their place. Only the
-        change is written, so the cost does not depend on the size of the table.
+        Stored rows with a key in ``clear`` go as well, even if nothing takes their place. The change is
+        staged first, so that Spark knows its size and does not shuffle the stored rows for a small one.
         """
+        if missing := set(self.version().layout.columns) - set(key):
+            raise ValueError(f"A key of {self.location} must include {sorted(missing)}, which place its rows.")
+        self.create(_widened(self.version().schema, rows.schema))
+        marked = rows.withColumn("_stays", F.lit(True))
         if clear is not None:
-            markers = clear.select(*key, F.lit(True).alias("_cleared"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        return _live(self._add(rows, list(key)))
+            marked = marked.unionByName(clear.select(*key), allowMissingColumns=True)
+        with staged(marked, self.spark) as change:
+            keys, new = change.select(*key), change.where("_stays").drop("_stays")
+            if not keys.isEmpty():
+                self.rewrite(keys, lambda old: join_on_groups(old, keys, key, "left_anti").unionByName(new, True))
 
     def compact(self) -> str:
         """Bring the table into a single folder that any Parquet reader can use, and return that folder."""
         parts = self.version().parts
+        if len(parts) == 1:
+            return self._path(parts[0])
+        folder = f"{self.location}/{_write_of(parts[-1]) if parts else 'empty'}"
         if not parts:
-            self._files.make_folder(f"{self.location}/empty")
-            return f"{self.location}/empty"
-        if len(parts) > 1 or parts[0].replaces:
+            self._files.make_folder(folder)
+        elif {part.path for part in self.parts()} != {f"{folder}/{name}" for name in self._part_names(folder)}:
             self.replace(self.read())
-        return self.parts()[0].path
+            return self.compact()
+        return folder
 
     def rearrange(self, write: Callable[[DataFrame, str], None]) -> str:
         """Like :meth:`compact`, but ``write`` puts the rows into the new folder, in a layout of its own."""
-        current, folder = self.version(), OwnFolder(self.spark, self.location, PART_PREFIX)
-        rows = self.read()
-        write(rows, folder.path)
-        self._commit(Version(current.number + 1, rows.schema, [Part(folder.name)]))
+        current, folder = self.version(), OwnFolder(self.spark, self.location, WRITE_PREFIX)
+        write(self._scan(current), folder.path)
+        self._commit(current.followed_by(current.schema, [Part(folder.name)]))
         return folder.path
 
     def unused_folders(self) -> list[str]:
         """The folders of older versions and of stopped writes. They may go once no running job reads or writes."""
-        used = {part.path for part in self.version().parts}
-        own = (name for name in self._files.names(self.location) if name.startswith(f"{PART_PREFIX}-"))
-        return [f"{self.location}/{name}" for name in own if name not in used]
-
-    def _stage(self, rows: DataFrame, check: Check | None = None) -> tuple[OwnFolder, DataFrame]:
-        folder = OwnFolder(self.spark, self.location, PART_PREFIX)
+        parts = self.version().parts
+        used, used_writes = {part.path for part in parts}, set(map(_write_of, parts))
+        unused = []
+        for write in (name for name in self._files.names(self.location) if name.startswith(f"{WRITE_PREFIX}-")):
+            inside = (f"{write}/{name}" for name in self._part_names(f"{self.location}/{write}"))
+            unused += [path for path in inside if path not in used] if write in used_writes else [write]
+        return [f"{self.location}/{path}" for path in unused]
+
+    def _stage(self, current: Version, rows: DataFrame, buckets: int = 1, check: Check | None = None) -> Version:
+        """Write rows to a new folder, and return a version of only them. Oversized buckets are split on the way."""
+        folder = OwnFolder(self.spark, self.location, WRITE_PREFIX)
         try:
-            staged = write_and_read(self.spark, rows, folder.path)
+            written = current.followed_by(rows.schema, self._write(rows, folder, current.layout, buckets))
             if check:
-                check(staged)
+                check(self._scan(written))
         except Exception:
             folder.discard()
             raise
-        return folder, staged
-
-    def _add(self, rows: DataFrame, replaces: Sequence[str], check: Check | None = None) -> DataFrame:
-        current = self.version()
-        if replaces and _upsert_key(current.parts) not in ((), replaces):
-            raise ValueError(f"Earlier upserts into {self.location} used another key than {replaces}.")
-        schema = _widened(current.schema, rows.schema)
-        folder, staged = self._stage(rows, check)
-        if staged.isEmpty():
-            folder.discard()
-            self.create(schema)
-            return no_rows(self.spark, rows.schema)
-        parts = [*current.parts, Part(folder.name, replaces)]
-        if len(parts) > MOST_PARTS:
-            parts = self._fold(schema, parts)
-        self._commit(Version(current.number + 1, schema, parts))
-        return staged
-
-    def _fold(self, schema: StructType, parts: list[Part]) -> list[Part]:
-        """Rewrite the parts as one. The first, usually by far the largest, is spared if the rest are of one kind."""
-        spared = 1 if len({bool(part.replaces) for part in parts[1:]}) == 1 else 0
-        folder, _ = self._stage(self._combine(schema, parts[spared:]).hint("rebalance"))
-        return [*parts[:spared], Part(folder.name, _upsert_key(parts[spared:]))]
-
-    def _combine(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
-        """The rows of all parts, less those whose key a later part replaces."""
-        reader = self.spark.read.schema(schema)
-        key = _upsert_key(parts[1:])
-        if not key:
-            return reader.parquet(*map(self._path, parts))
-        layers = [reader.parquet(self._path(part)).withColumn("_layer", F.lit(age)) for age, part in enumerate(parts)]
-        upserts = (rows for rows, part in zip(layers[1:], parts[1:], strict=True) if part.replaces)
-        newest = reduce(DataFrame.union, upserts).groupBy(*key).agg(F.max("_layer").alias("_newest"))
-        marked = join_on_groups(reduce(DataFrame.union, layers), newest, key, "left")
-        return marked.where(F.col("_layer") >= F.coalesce("_newest", F.lit(0))).select(*schema.names)
+        if written.parts:
+            times_too_large = folder.size() // (BUCKET_BYTES * len({part.bucket for part in written.parts}))
+            if not current.layout.bucket_by or times_too_large < 2 or buckets == MOST_BUCKETS:
+                return written
+            finer = min(buckets << times_too_large.bit_length(), MOST_BUCKETS)
+            written = self._stage(current, self._scan(written), finer)
+        folder.discard()
+        return written
+
+    def _write(self, rows: DataFrame, folder: OwnFolder, layout: Layout, buckets: int) -> list[Part]:
+        if not layout.columns:
+            return [] if write_and_read(self.spark, rows, folder.path).isEmpty() else [Part(folder.name)]
+        placed = rows.withColumn(PART_COLUMN, layout.segment() * buckets + layout.bucket(buckets))
+        gathered = placed.hint("rebalance", PART_COLUMN) if buckets > 1 else placed
+        gathered.write.partitionBy(PART_COLUMN).parquet(folder.path)
+        places = {name: divmod(int(name.partition("=")[2]), buckets) for name in self._part_names(folder.path)}
+        return [
+            Part(f"{folder.name}/{name}", segment if layout.segment_by else None, bucket, buckets)
+            for name, (segment, bucket) in places.items()
+        ]
+
+    def _scan(self, version: Version) -> DataFrame:
+        """A scan per segment. Each states which it holds, so that Spark drops those that a filter rules out."""
+        scans = []
+        for segment in dict.fromkeys(part.segment for part in version.parts):
+            paths = (self._path(part) for part in version.parts if part.segment == segment)
+            rows = self.spark.read.schema(version.schema).parquet(*paths)
+            scans.append(rows if segment is None else rows.where(version.layout.segment() == segment))
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, version.schema)
+
+    def _part_names(self, folder: str) -> list[str]:
+        return [name for name in self._files.names(folder) if name.startswith(f"{PART_COLUMN}=")]
 
     def _path(self, part: Part) -> str:
-        """A table's own parts are bare folder names, so that it can be moved; shared ones are full paths."""
-        return part.path if "/" in part.path else f"{self.location}/{part.path}"
+        """A table's own parts have relative paths, so that it can be moved; shared ones begin with a scheme."""
+        return part.path if ":" in part.path else f"{self.location}/{part.path}"
 
     def _commit(self, version: Version) -> None:
-        record = {"schema": version.schema.jsonValue(), "parts": [part._asdict() for part in version.parts]}
+        record = {"schema": version.schema.jsonValue(), "layout": version.layout, "parts": version.parts}
         self._versions.write(version.number, record)
 
 
@@ -192,12 +225,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).where(F.lit(False))
 
 
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_cleared").isNull()).drop("_cleared") if "_cleared" in rows.columns else rows
+def _write_of(part: Part) -> str:
+    return part.path.partition("/")[0]
 
 
-def _upsert_key(parts: Sequence[Part]) -> Sequence[str]:
-    return next((part.replaces for part in parts if part.replaces), ())
+def _deepest_pile(parts: Sequence[Part]) -> int:
+    """The most parts that cover the same segment and bucket."""
+    return max(Counter(part[1:] for part in parts).values(), default=0)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -7,13 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from metropanel.forecasting import LinearScorer
-from metropanel.jobs.updates import applied_updates
+from metropanel.jobs.home_values import refresh_home_values
+from metropanel.jobs.updates import applied_updates, merge_updates
 from metropanel.sources.feeds import OBSERVATIONS, RESPONSES, UPDATES
 from metropanel.sources.observations import INDEX_SERIES, RATE_SERIES
 from metropanel.sources.releases import stream_release
+from metropanel.sources.tables import trial_warehouse
 from metropanel.streaming import releases, series, updates
 from metropanel.streaming.runner import wait_for
-from metropanel.warehouse.schema import FORECAST, HOME_VALUES, MACRO
+from metropanel.warehouse import table as table_module
+from metropanel.warehouse.schema import FORECAST, HOME_VALUES, MACRO, ROSTER
+from metropanel.warehouse.table import Table
 from tests.builders import arrow_table, day, frame, hour, month, response_body, rows_of, until_done, write_release
 
 
@@ -62,6 +66,26 @@ def test_a_later_file_that_shares_a_name_withdraws_the_metro(spark, rostered, tm
     assert rows_of(rostered.quarantined("home_value_release"), "region_id") == [(2,), (3,), (8,)]
 
 
+def test_a_shared_name_brings_back_what_earlier_loads_stored(spark, rostered, tmp_path, catch_up):
+    def land(name, regions):
+        write_release(tmp_path / "landing" / name, regions, first_month=1)
+        catch_up(lambda: releases.follow_release(rostered, stream_release(spark, str(tmp_path / "landing")), "july"))
+
+    stored = [(metro, month(at), "all_homes", value) for metro in (1, 2) for at, value in enumerate([1.0, None, 3.0])]
+    rostered.append(HOME_VALUES, frame(HOME_VALUES.ddl, [*stored, (2, month(1), "sfr", 9.0)]))
+    refreshed = trial_warehouse(spark, rostered.location, [ROSTER, HOME_VALUES])
+    dunmore, correction = (2, 2, "Dunmore, CC", [20, 21, 22, 23]), frame(UPDATES.ddl, [update(1, 2, 4, 23.0, 5)])
+
+    land("a.csv", [(1, 1, "Alder, AA", [10, 11, 12, None]), dunmore])
+    merge_updates(rostered, correction)
+    land("b.csv", [dunmore, (3, 3, "Dunmore, CC", [30, 31, 32, 33])])
+
+    until_done(lambda: refresh_home_values(refreshed, str(tmp_path / "landing")))
+    merge_updates(refreshed, correction)
+    assert rows_of(rostered.read(HOME_VALUES)) == rows_of(refreshed.read(HOME_VALUES))
+    assert [row[-1] for row in rows_of(rostered.read(HOME_VALUES).where("metro_id = 2"))] == [1.0, None, 9.0, 3.0, 23.0]
+
+
 def test_a_newer_usable_response_replaces_its_whole_series(rostered, deliver):
     two_days = response_body(("2024-01-01", "1"), ("2024-01-01", "2"), ("2024-01-02", "."))
     one_day = response_body(("2024-01-03", "9"))
@@ -109,6 +133,47 @@ def test_a_late_older_update_does_not_overwrite_a_newer_one(rostered, deliver):
     assert rows_of(rostered.quarantined(UPDATES.name), "update_id", "reason") == [(3, "unknown_metro")]
 
 
+def test_an_older_update_loses_to_a_merged_one_even_after_a_refresh(rostered, deliver, tmp_path):
+    merge_updates(rostered, frame(UPDATES.ddl, [update(9, 1, 0, 900.0, 9), update(8, 2, 0, 800.0, 9)]))
+    refresh_home_values(rostered, write_release(tmp_path / "values.csv", [(2, 2, "Dunmore, CC", [850])]))
+    older = [update(1, 1, 0, 100.0, 1), update(2, 2, 0, 200.0, 1), update(3, 5, 0, 300.0, 1)]
+    deliver(updates.apply_updates, UPDATES, older)
+    merge_updates(rostered, frame(UPDATES.ddl, older))
+    assert rows_of(applied_updates(rostered), "metro_id", "zhvi_value", "update_id") == [
+        (1, 900.0, 9),
+        (2, 850.0, 8),
+        (5, 300.0, 3),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments", "spec"),
+    [
+        (updates.apply_updates, [], HOME_VALUES),
+        (updates.forecast_next_month, [LinearScorer()], HOME_VALUES),
+        (updates.track_forecast_errors, [], FORECAST),
+    ],
+)
+def test_a_batch_of_one_update_reads_only_its_own_bucket(rostered, deliver, monkeypatch, job, arguments, spec):
+    monkeypatch.setattr(table_module, "BUCKET_BYTES", 4000)
+    cells = [(metro, month(at), 100 + metro / 7 + at / 11) for metro in range(150) for at in range(20)]
+    rows = [(metro, date, "all_homes", value, "v1", date, value) for metro, date, value in cells]
+    ddl = f"{HOME_VALUES.ddl}, model_version string, forecast_date date, predicted_zhvi double"
+    rostered.table(spec.name).replace(spec.conform(frame(ddl, rows).coalesce(1)))
+    deliver(job, UPDATES, [update(1, 1, 3, 10.0, 5)], *arguments)
+
+    scan, parts_read = Table._scan, []
+
+    def recording_scan(table, version):
+        if table.location.endswith(spec.name):
+            parts_read.append(len(version.parts))
+        return scan(table, version)
+
+    monkeypatch.setattr(Table, "_scan", recording_scan)
+    deliver(job, UPDATES, [update(2, 2, 4, 20.0, 5)], *arguments)
+    assert set(parts_read) == {1} and len(rostered.table(spec.name).parts()) >= 4
+
+
 def test_an_update_counts_once_however_late_it_is_repeated(rostered, deliver):
     first = update(1, 1, 0, None, 1, delay=24)
     deliver(updates.track_activity, UPDATES, [first, first, update(2, 5, 0, 1.0, 2)])

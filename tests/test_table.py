@@ -1,13 +1,15 @@
 """A table changes in one step or not at all."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from metropanel.warehouse import table as table_module
-from metropanel.warehouse.table import Part, Table
+from metropanel.warehouse.layout import Layout, Part
+from metropanel.warehouse.table import Table
 from tests.builders import Stopped, frame, in_order, rows_of
 
 
@@ -20,6 +22,16 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"))
 
 
+@pytest.fixture
+def divided(spark, tmp_path, monkeypatch):
+    """A table of two kinds and 2,000 keys that has outgrown a single bucket."""
+    monkeypatch.setattr(table_module, "BUCKET_BYTES", 10_000)
+    table = Table(spark, str(tmp_path / "divided"), Layout(segment_by="kind", bucket_by="key"))
+    keys = spark.range(0, 2000, numPartitions=1).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+    table.replace(keys.withColumn("kind", F.explode(F.lit(["house", ""]))))
+    return table
+
+
 def test_a_missing_table_counts_no_rows_but_cannot_be_read(table):
     assert table.count() == 0
     with pytest.raises(FileNotFoundError):
@@ -66,8 +78,11 @@ def test_adding_no_rows_makes_no_new_version(table):
     assert (table.version().number, table.unused_folders()) == (1, [])
 
 
-def test_any_mix_of_writes_equals_the_same_changes_to_a_list(table, monkeypatch):
-    monkeypatch.setattr(table_module, "MOST_PARTS", 3)
+@pytest.mark.parametrize("layout", [Layout(), Layout(segment_by="key", bucket_by="key")])
+def test_any_mix_of_writes_equals_the_same_changes_to_a_list(spark, tmp_path, monkeypatch, layout):
+    monkeypatch.setattr(table_module, "MOST_APPENDS", 3)
+    monkeypatch.setattr(table_module, "BUCKET_BYTES", 600)
+    table = Table(spark, str(tmp_path / "table"), layout)
     draw, keys, expected = random.Random(3), [None, 1, 2, 3, 4], []
     for number, action in enumerate("aaaauuuuauu"):
         written, cleared = draw.sample(keys, 2), draw.choice(keys)
@@ -79,14 +94,36 @@ def test_any_mix_of_writes_equals_the_same_changes_to_a_list(table, monkeypatch)
             expected = [row for row in expected if row[0] not in (*written, cleared)]
         expected += rows
         assert rows_of(table.read()) == in_order(expected)
-        assert len(table.parts()) <= 3
-    assert rows_of(table.spark.read.parquet(table.compact())) == in_order(expected)
+        assert max(Counter(part[1:] for part in table.parts()).values()) <= 3
+    assert rows_of(spark.read.parquet(table.compact()), "key", "value") == in_order(expected)
+
+
+def test_an_upsert_rewrites_only_its_own_part(divided):
+    before = set(divided.parts())
+    divided.upsert(frame("key int, value string, kind string", [(7, "new", "house")]), ["key", "kind"])
+    (replaced,) = before - set(divided.parts())
+    assert len(before) == len(divided.parts()) > 8
+    assert divided.unused_folders() == [replaced.path]
+    assert (divided.count(), divided.read().where("value = 'new'").count()) == (4000, 1)
+
+
+def test_a_read_after_an_upsert_is_a_plain_scan_of_the_wanted_segment(divided, large_data_plans):
+    divided.upsert(frame("key int, value string, kind string", [(7, "new", "")]), ["key", "kind"])
+    houses = divided.read().where("kind = 'house'")
+    plan = houses._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert (houses.count(), 2 * len(houses.inputFiles())) == (2000, len(divided.parts()))
+
+
+def test_a_read_near_some_rows_keeps_to_their_buckets_whatever_their_integer_type(divided):
+    near = divided.read(near=frame("key bigint", [(7,)]))
+    assert len(near.inputFiles()) == 2
+    assert rows_of(near.where("key = 7"), "kind") == [("",), ("house",)]
 
 
-def test_upserts_must_keep_to_one_key(table):
-    table.upsert(pairs((1, "a")), ["key"])
-    with pytest.raises(ValueError, match="another key"):
-        table.upsert(pairs((1, "a")), ["value"])
+def test_the_key_of_an_upsert_must_decide_the_part(divided):
+    with pytest.raises(ValueError, match="must include"):
+        divided.upsert(divided.read(), ["key"])
 
 
 def test_columns_can_be_added_but_not_retyped(table):
