@@ -9,13 +9,14 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropanel.session import runs_on_one_machine
-from metropanel.warehouse.schema import TableSpec
+from metropanel.warehouse.schema import Field, TableSpec
 
 URL_SETTING = "spark.metropanel.jdbc.url"
 LOGIN_SETTINGS = {"user": "spark.metropanel.jdbc.user", "password": "spark.metropanel.jdbc.password"}
@@ -40,38 +41,102 @@ TRIAL_DERBY = {
 
 
 class Database:
-    """The database at a JDBC ``url``. Executors open at most ``connections`` to it for each table."""
+    """The database at a JDBC ``url``. Executors open at most ``connections`` to it for each table.
 
-    def __init__(self, spark: SparkSession, url: str, login: Mapping[str, str] | None = None, connections: int = 16):
+    ``renames`` maps the database's column names to the star schema's, where they differ.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        login: Mapping[str, str] | None = None,
+        connections: int = 16,
+        renames: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.url = url
         self.login = dict(login or {})
         self.connections = connections
+        self._their_names = {ours: theirs for theirs, ours in (renames or {}).items()}
+        self._is_derby = url.startswith("jdbc:derby:")
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, renames: Mapping[str, str] | None = None) -> "Database":
         """The database that the session's configuration names."""
         url = spark.conf.get(URL_SETTING, None)
         if not url:
             raise RuntimeError(f"Set {URL_SETTING} to the JDBC address of the database.")
         login = {name: value for name, key in LOGIN_SETTINGS.items() if (value := spark.conf.get(key, None))}
-        return cls(spark, url, login)
+        return cls(spark, url, login, renames=renames)
 
     def create(self, spec: TableSpec) -> None:
-        """Declare a table with its primary, unique and foreign keys, unless it exists."""
+        """Declare a table with its keys and defaults, unless it exists; and its comments, which Derby lacks."""
         with self._connection() as connection:
             if connection.getMetaData().getTables(None, connection.getSchema(), spec.name, None).next():
                 return
-        self.execute(table_ddl(spec, self._padded_keys(spec)))
+        theirs = spec.renamed(self._their_names)
+        self.execute(table_ddl(theirs, self._padded_keys(theirs)), *([] if self._is_derby else comment_ddl(theirs)))
 
     def count(self, table: str) -> int:
         return self._number(f'SELECT COUNT(*) FROM "{table}"')
 
     def insert(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add all rows or none.
+        """Add all rows or none."""
+        theirs = spec.renamed(self._their_names)
+        with self._staged(theirs, spec.conform(rows).toDF(*theirs.columns)) as distinct_rows:
+            self.execute(f'INSERT INTO "{spec.name}" ({_names(theirs.columns)}) {distinct_rows}')
+
+    def merge(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Replace or insert rows by key, all or none."""
+        # The rows first go into a table with the same keys, whose index the statements look them up in.
+        theirs, changes = spec.renamed(self._their_names), replace(spec, name=f"new_{uuid.uuid4().hex}", parent=None)
+        stored, new, columns = f'"{spec.name}"', f'"{changes.name}"', _names(theirs.columns)
+        key = [*theirs.key, *(_length_of(name) for name in self._padded_keys(theirs) if name in theirs.key)]
+        same_key = " AND ".join(f'{stored}."{name}" = {new}."{name}"' for name in key)
+        figures = (f'"{name}"' for name in theirs.columns if name not in key)
+        assignments = ", ".join(f"{name} = (SELECT {name} FROM {new} WHERE {same_key})" for name in figures)
+        self.create(changes)
+        try:
+            self.insert(changes, rows)
+            self.execute(
+                f"UPDATE {stored} SET {assignments} WHERE EXISTS (SELECT 1 FROM {new} WHERE {same_key})",
+                f"INSERT INTO {stored} ({columns}) SELECT {columns} FROM {new} "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {stored} WHERE {same_key})",
+            )
+        finally:
+            self.execute(f"DROP TABLE {new}")
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """Read a table, split among tasks by ranges of metro ids where it has them."""
+        theirs = spec.renamed(self._their_names)
+        reader = self.spark.read.options(fetchsize=10_000, preferTimestampNTZ=True)
+        if "metro_id" in spec.key:
+            metro = self._their_names.get("metro_id", "metro_id")
+            lowest, highest = (self._number(f'SELECT {end}("{metro}") FROM "{spec.name}"') for end in ("MIN", "MAX"))
+            reader = reader.options(
+                partitionColumn=metro, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
+            )
+        rows = reader.jdbc(self.url, f'"{spec.name}"', properties=self.login)
+        return rows.select(*(F.col(field.name).cast(field.data_type) for field in theirs.fields)).toDF(*spec.columns)
+
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except Exception:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    @contextmanager
+    def _staged(self, spec: TableSpec, rows: DataFrame) -> Iterator[str]:
+        """Have tasks write rows to a table without keys, and give a query by which one statement can move them.
 
-        Tasks write to a staging table without keys, and one statement moves its rows across. Written
-        directly, a task that is retried after its commit would break the key, and a stop would leave
+        Written directly, a task that is retried after its commit would break the key, and a stop would leave
         a half-filled table that looks loaded.
         """
         staging = f"staging_{uuid.uuid4().hex}"
@@ -87,35 +152,13 @@ class Database:
             distinct = "" if self.count(staging) == rows.count() else "DISTINCT "
             typed = [f'CAST("{field.name}" AS {SQL_TYPES[field.data_type]}) AS "{field.name}"' for field in spec.fields]
             typed += [f'LENGTH("{name}") AS "{_length_of(name)}"' for name in self._padded_keys(spec)]
-            self.execute(
-                f'INSERT INTO "{spec.name}" ({_names(spec.columns)}) SELECT {_names(spec.columns)} '
-                f'FROM (SELECT {distinct}{", ".join(typed)} FROM "{staging}") staged'
-            )
+            yield f'SELECT {_names(spec.columns)} FROM (SELECT {distinct}{", ".join(typed)} FROM "{staging}") staged'
         finally:
             self.execute(f'DROP TABLE "{staging}"')
 
-    def read(self, spec: TableSpec, renames: Mapping[str, str] | None = None) -> DataFrame:
-        """Read a table, split among tasks by ranges of metro ids where it has them.
-
-        ``renames`` maps the database's column names to the star schema's, where they differ.
-        """
-        reader = self.spark.read.options(fetchsize=10_000, preferTimestampNTZ=True)
-        if "metro_id" in spec.key:
-            lowest, highest = (self._number(f'SELECT {end}("metro_id") FROM "{spec.name}"') for end in ("MIN", "MAX"))
-            reader = reader.options(
-                partitionColumn="metro_id", lowerBound=lowest, upperBound=highest, numPartitions=self.connections
-            )
-        rows = reader.jdbc(self.url, f'"{spec.name}"', properties=self.login).withColumnsRenamed(dict(renames or {}))
-        return rows.select(*(F.col(field.name).cast(field.data_type) for field in spec.fields))
-
-    def execute(self, statement: str) -> None:
-        """Run one statement as one transaction."""
-        with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
-
     def _padded_keys(self, spec: TableSpec) -> list[str]:
         """The key columns in which this database would take ``'sfr'`` and ``'sfr '`` for the same text."""
-        return _required_texts(spec) if self.url.startswith("jdbc:derby:") else []
+        return _required_texts(spec) if self._is_derby else []
 
     def _number(self, query: str) -> int:
         with self._connection() as connection:
@@ -159,10 +202,11 @@ def table_ddl(spec: TableSpec, padded: Sequence[str] = ()) -> str:
     def exact(columns: Sequence[str]) -> str:
         return _names([*columns, *(_length_of(name) for name in columns if name in padded)])
 
-    lines = [
-        f'"{field.name}" {SQL_TYPES[field.data_type]}{" NOT NULL" if field.name in spec.required else ""}'
-        for field in spec.fields
-    ]
+    def declared(field: Field) -> str:
+        needed, default = " NOT NULL" * (field.name in spec.required), " DEFAULT CURRENT_TIMESTAMP" * field.stamped
+        return f'"{field.name}" {SQL_TYPES[field.data_type]}{default}{needed}'
+
+    lines = [declared(field) for field in spec.fields]
     lines.extend(f'"{_length_of(name)}" INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("{name}"))' for name in padded)
     lines.append(f"PRIMARY KEY ({exact(spec.key)})")
     lines.extend(f"UNIQUE ({exact([name])})" for name in spec.unique)
@@ -172,6 +216,13 @@ def table_ddl(spec: TableSpec, padded: Sequence[str] = ()) -> str:
     return f'CREATE TABLE "{spec.name}" ({", ".join(lines)})'
 
 
+def comment_ddl(spec: TableSpec) -> list[str]:
+    """The statements that attach the comments of a table and of its columns."""
+    comments = {f'TABLE "{spec.name}"': spec.comment}
+    comments |= {f'COLUMN "{spec.name}"."{field.name}"': field.comment for field in spec.fields}
+    return ["COMMENT ON {} IS '{}'".format(target, text.replace("'", "''")) for target, text in comments.items()]
+
+
 def _required_texts(spec: TableSpec) -> list[str]:
     return [field.name for field in spec.fields if field.data_type == "string" and field.name in spec.required]
 
