@@ -10,27 +10,43 @@ from metropanel.sources.feeds import landing_options
 # RFC 4180 quoting. A malformed row, or a file with another header than the first, fails the job.
 STRICT_CSV = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
 
+# Whether quoted fields hold line breaks: "true" or "false". Left unset, an extra pass finds out for each file.
+LINE_BREAKS_SETTING = "spark.metropanel.csv.lineBreaks"
+
 ColumnTypes = Callable[[Sequence[str]], Sequence[str]]
 
 
 def read_csv(spark: SparkSession, path: str, encoding: str, column_types: ColumnTypes) -> DataFrame:
     """Read CSV files, typed by a function of their header instead of by a pass over their values.
 
-    Large files are split among tasks unless some field holds a line break, which rules that out.
+    A large file is split among tasks unless one of its own fields holds a line break, which rules that out.
     """
-    lines = spark.read.text(path)
+    schema = _schema(spark, path, encoding, column_types)
+
+    def read(line_breaks: bool | str) -> DataFrame:
+        return spark.read.options(**STRICT_CSV, encoding=encoding, multiLine=line_breaks).csv(path, schema)
+
+    if declared := spark.conf.get(LINE_BREAKS_SETTING, None):
+        return read(declared)
+    file = F.col("_metadata.file_path")
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    has_line_breaks = not lines.where(quotes.bitwiseAND(1) == 1).isEmpty()
-    reader = spark.read.options(**STRICT_CSV, encoding=encoding, multiLine=has_line_breaks)
-    return reader.csv(path, _schema(spark, path, encoding, column_types))
+    # These are at most the names that Spark has just listed. A filter on them skips whole files.
+    found = spark.read.text(path).where(quotes.bitwiseAND(1) == 1).select(file).distinct().collect()
+    if not found:
+        return read(False)
+    has_line_breaks = file.isin([name for (name,) in found])
+    return read(False).where(~has_line_breaks).union(read(True).where(has_line_breaks))
 
 
 def stream_csv(
     spark: SparkSession, path: str, encoding: str, column_types: ColumnTypes, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read CSV files as they land. One must have landed already, to give the header."""
-    options = {**STRICT_CSV, **landing_options(files_per_batch)}
-    reader = spark.readStream.options(**options, encoding=encoding, multiLine=True)
+    """Read CSV files as they land. One must have landed already, to give the header.
+
+    Files that are yet to land cannot be inspected, so they are split only if declared free of line breaks.
+    """
+    options = {**STRICT_CSV, **landing_options(files_per_batch), "encoding": encoding}
+    reader = spark.readStream.options(**options, multiLine=spark.conf.get(LINE_BREAKS_SETTING, "true"))
     return reader.csv(path, _schema(spark, path, encoding, column_types))
 
 

@@ -90,16 +90,19 @@ def flatten(responses: DataFrame, keep: Sequence[str] = ("response_id", "series_
 def _json_object(body: Column, observations_type: str) -> Column:
     """The body as a struct with one field, ``observations``; null unless all of it is one fitting object.
 
-    ``from_json`` ignores whatever follows the first value, so the body is read inside an envelope
-    whose last field is reached only if nothing else is left over.
+    ``from_json`` ignores whatever follows the first value, so the body is read in an array between two seals.
+    They hold a hash of the body, which it cannot imitate, and both stay in place only if it is a single value.
     """
-    schema = f"documents array<struct<observations: {observations_type}>>, closed boolean, failure string"
-    envelope = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
+    schema = f"documents array<struct<observations: {observations_type}, seal: string>>, failure string"
+    seal = F.xxhash64(body).cast("string")
+    sealing = F.to_json(F.struct(seal.alias("seal")))
+    envelope = F.concat(F.lit('{"documents":['), sealing, F.lit(","), body, F.lit(","), sealing, F.lit("]}"))
     parsed = F.from_json(envelope, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "failure"})
 
     def unwrap(read: Column) -> Column:
-        whole = read["failure"].isNull() & read["closed"] & (F.size(read["documents"]) == 1)
-        return F.when(whole, F.get(read["documents"], 0))
+        documents = read["documents"]
+        sealed = (F.get(documents, 0)["seal"] == seal) & (F.get(documents, 2)["seal"] == seal)
+        return F.when(read["failure"].isNull() & sealed & (F.size(documents) == 3), F.get(documents, 1))
 
     return F.get(F.transform(F.array(parsed), unwrap), 0)
 

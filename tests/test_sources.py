@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from metropanel.sources import population, releases, responses
+from metropanel.sources.csv_files import LINE_BREAKS_SETTING
 from metropanel.sources.feeds import OBSERVATIONS, RESPONSES
 from metropanel.sources.observations import latest_observations, malformed_dates
 from tests.builders import RELEASE_HEADER, day, frame, hour, month, response_body, rows_of, write_csv, write_release
@@ -35,6 +37,28 @@ def test_a_large_release_file_is_split_among_tasks(spark, tmp_path, configure):
     assert rows_of(release, "region_id") == [(at,) for at in range(400)]
 
 
+def test_a_line_break_in_one_file_does_not_keep_another_from_being_split(spark, tmp_path, configure):
+    write_release(tmp_path / "large.csv", [(at, at, f"Town{at}, AA", [at]) for at in range(400)])
+    write_release(tmp_path / "odd 100%.csv", [(400, 400, "Two\nLines, AA", [1])])
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    release = releases.read_release(spark, str(tmp_path))
+    assert release.rdd.getNumPartitions() > 5
+    assert rows_of(release, "region_id", "region_name")[399:] == [(399, "Town399, AA"), (400, "Two\nLines, AA")]
+
+
+def test_files_declared_free_of_line_breaks_are_not_inspected(spark, tmp_path, configure, monkeypatch):
+    configure(LINE_BREAKS_SETTING, "false")
+    monkeypatch.delattr(DataFrameReader, "text")
+    path = write_release(tmp_path / "values.csv", [(1, 1, "Alder, AA", [5])])
+    assert rows_of(releases.read_release(spark, path), "region_name") == [("Alder, AA",)]
+
+
+@pytest.mark.parametrize("trailer", ['],"x":[1', '],"documents":[{},{}', ',{"seal":"0"}]}', "]}"])
+def test_a_good_body_with_crafted_text_after_it_is_unreadable(trailer):
+    delivered = frame(RESPONSES.ddl, [(1, "S", hour(0), response_body(("2024-01-01", "1")) + trailer)])
+    assert rows_of(responses.parse_responses(delivered), "status") == [("unreadable",)]
+
+
 def test_a_header_that_is_not_a_month_fails_the_read(spark, tmp_path):
     path = write_csv(tmp_path / "values.csv", [*RELEASE_HEADER, "2024-01-31", "Total"], [])
     with pytest.raises(ValueError, match="'Total' is not a date"):
