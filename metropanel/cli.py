@@ -61,7 +61,7 @@ OPTIONS = {
 }
 
 # The forecast settings that can be chosen here, with their types.
-MODEL_OPTIONS = {"horizon": int, "trees": int, "max_depth": int, "learning_rate": float, "seed": int, "row_budget": int}
+MODEL_OPTIONS = {"horizon": int, "trees": int, "max_depth": int, "learning_rate": float, "seed": int}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

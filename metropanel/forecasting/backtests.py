@@ -1,5 +1,7 @@
 """How wrong the multi-month forecast has been, by horizon, and the bands that follow from it."""
 
+import datetime as dt
+
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +12,17 @@ from metropanel.forecasting.recursion import forecast, roll_forward
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.functions.metrics import QUANTILE_ACCURACY
 from metropanel.operators.series import in_date_order, months_away, with_change
+from metropanel.scratch import materialize
 from metropanel.session import run_side_by_side
 
+# How many of the latest months are kept from the model whose errors set the bands; at most half of all.
+CALIBRATION_MONTHS = 72
+
 
-def replay_from_every_month(panel: Panel, scorer: Transformer, settings: ForecastSettings = DEFAULTS) -> DataFrame:
-    """Forecast from every past row of every series, each step beside its ``actual_value`` or null.
+def replay_from_every_month(
+    panel: Panel, scorer: Transformer, settings: ForecastSettings = DEFAULTS, since: dt.date | None = None
+) -> DataFrame:
+    """Forecast from every row of every series ``since`` a date, each step beside its ``actual_value`` or null.
 
     Origins take their history and their later actuals from the series' own windows. The much larger
     result is therefore never joined or shuffled.
@@ -25,6 +33,8 @@ def replay_from_every_month(panel: Panel, scorer: Transformer, settings: Forecas
     recent = F.array(*(F.lag("pct_change", age).over(window) for age in reversed(range(settings.memory))))
     ends = F.col("date").alias("last_date"), F.col(panel.value).alias("last_value")
     origins = changes.select(*key, recent.alias("changes"), *ends, "_later")
+    if since:
+        origins = origins.where(F.col("last_date") >= since)
     steps = roll_forward(origins.where(F.col("changes")[0].isNotNull()), scorer, settings)
     return steps.withColumn("actual_value", F.element_at("_later", F.col("step"))).drop("_later")
 
@@ -40,14 +50,18 @@ def backtest_model(panel: Panel, features: DataFrame, settings: ForecastSettings
     return steps.join(actuals, [*panel.key, "forecast_date"], "left").withColumn("cutoff", F.lit(cutoff))
 
 
-def error_margins(backtest: DataFrame, coverage: float) -> DataFrame:
-    """Per ``step``: the relative ``margin`` around the prediction that held ``coverage`` of the actuals.
+def recent_errors(panel: Panel, features: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
+    """Forecasts from each of the last ``CALIBRATION_MONTHS``, by a model that was fitted on the months before."""
+    half = (F.months_between(F.max("date"), F.min("date")) / 2).cast("int")
+    cutoff = features.agg(F.last_day(F.add_months(F.max("date"), -F.least(half, F.lit(CALIBRATION_MONTHS))))).first()[0]
+    return replay_from_every_month(panel, fit_if_possible(features.where(up_to(cutoff)), settings), settings, cutoff)
 
-    A series that stopped early forecasts months from before the cutoff. Those are not out of sample.
-    """
+
+def error_margins(replayed: DataFrame, coverage: float) -> DataFrame:
+    """Per ``step``: the relative ``margin`` around the prediction that held ``coverage`` of the positive actuals."""
     actual, predicted = F.col("actual_value"), F.col("predicted_value")
-    unseen = backtest.where((F.col("forecast_date") > F.col("cutoff")) & (actual > 0) & (predicted > 0))
-    return unseen.groupBy("step").agg(
+    comparable = replayed.where((actual > 0) & (predicted > 0))
+    return comparable.groupBy("step").agg(
         F.percentile_approx(F.abs(actual / predicted - 1), coverage, QUANTILE_ACCURACY).alias("margin"),
         F.count("*").alias("calibration_errors"),
     )
@@ -56,18 +70,22 @@ def error_margins(backtest: DataFrame, coverage: float) -> DataFrame:
 def forecast_with_bands(panel: Panel, coverage: float = 0.9, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """The full-history forecast with a ``lower_value`` and ``upper_value`` meant to hold ``coverage``.
 
-    The bands are split-conformal: each step's margin comes from the backtest's errors at that step. They
-    reflect one held-out year, so a change of regime can exceed them. A step without errors has no band.
+    The bands are split-conformal: each step's margin comes from out-of-sample errors at that step. All metros
+    share a year's shocks, so the errors are pooled over years of monthly origins, and the coverage holds on
+    average over years rather than in each. A step without errors has no band.
     """
     if not 0 < coverage < 1:
         raise ValueError("Coverage is a fraction between 0 and 1.")
     with panel.prepared(settings) as (features, state):
-        backtest, model = run_side_by_side(
+        margins, model = run_side_by_side(
             features.sparkSession,
-            [lambda: backtest_model(panel, features, settings), lambda: fit_if_possible(features, settings)],
+            [
+                lambda: materialize(error_margins(recent_errors(panel, features, settings), coverage)),
+                lambda: fit_if_possible(features, settings),
+            ],
         )
     # One row per step of the horizon.
-    steps = roll_forward(state, model, settings).join(F.broadcast(error_margins(backtest, coverage)), "step", "left")
+    steps = roll_forward(state, model, settings).join(F.broadcast(margins), "step", "left")
     predicted = F.col("predicted_value")
     reach = F.abs(predicted) * F.col("margin")
     return steps.withColumns({"lower_value": predicted - reach, "upper_value": predicted + reach})

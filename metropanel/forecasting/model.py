@@ -2,16 +2,16 @@
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
-from metropanel.scratch import shared_folder, staged
+from metropanel.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -20,16 +20,10 @@ PREDICTION = "predicted_change"
 # A weighted mean of the lags, nearer ones counting more: a benchmark that needs no training.
 MOMENTUM_WEIGHTS = {"lag_1": 0.4, "lag_3": 0.3, "lag_6": 0.2, "lag_12": 0.1}
 
-# Boosting passes over its cached rows once per tree level. A task should be large enough to pay for its
-# own scheduling, and a pass short enough to be made hundreds of times.
-ROWS_PER_TASK = 25_000
-SMALLEST_ROW_BUDGET = 100_000
-
-# Last month's change carries most of the signal, so it gets this many times the bins of another input.
-NEAREST_LAG_SHARE = 8
-BIN_PROBES = 20_000
-
-_NUMERIC = {"ml_attr": {"type": "numeric"}}
+# Boosting passes over its cached rows once per tree level, and each pass pays for scheduling every task. So
+# both the number of tasks and their size grow with the square root of the rows, until a task is full.
+ROWS_FOR_ONE_TASK = 5_000
+MOST_ROWS_PER_TASK = 2_000_000
 
 
 class NoTrainingRows(ValueError):
@@ -56,28 +50,35 @@ class NoModel(Transformer):
 
 
 def fit_model(features: DataFrame, settings: ForecastSettings = DEFAULTS) -> PipelineModel:
-    """Fit gradient-boosted trees to ``pct_change`` by squared error. Every given row counts.
+    """Fit gradient-boosted trees to ``pct_change`` by squared error, on all rows and their numeric inputs.
 
-    Trees only see which bin of each input a row is in. Under squared error, rows that share all their
-    bins therefore act exactly like their mean, weighted by their number. A table beyond the row budget is
-    reduced to such cells in one aggregation, with bins as fine as the budget allows. The hundreds of
-    passes that follow then cost the same however large the table was.
+    The model depends on the rows and the settings alone: not on the cluster, nor on how the input is divided.
     """
-    spark, count = features.sparkSession, features.count()
+    count = features.count()
     if not count:
         raise NoTrainingRows(f"Training needs a series with more than {settings.memory} changes.")
-    budget = settings.row_budget or max(SMALLEST_ROW_BUDGET, ROWS_PER_TASK * spark.sparkContext.defaultParallelism)
-    if count <= budget:
-        rows = features.select(*settings.inputs, "pct_change", F.lit(1.0).alias("weight"))
-        return PipelineModel(_boost(rows, count, settings.inputs, settings))
+    # Boosting checkpoints its residuals every few trees, so a lost executor does not replay them all.
+    shared_folder(features.sparkSession)
+    columns = [*settings.inputs, "pct_change"]
+    rows = features.select(*columns).repartition(training_tasks(count), *columns).sortWithinPartitions(*columns)
+    assembler = VectorAssembler(inputCols=settings.inputs, outputCol="_inputs")
+    trees = GBTRegressor(
+        featuresCol="_inputs",
+        labelCol="pct_change",
+        predictionCol=PREDICTION,
+        lossType="squared",
+        maxIter=settings.trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+    )
+    return PipelineModel([assembler, trees.fit(assembler.transform(rows))])
+
 
-    bins = bins_within(budget, settings)
-    log.info("Reducing %d training rows to at most %d cells, with bins %s", count, budget, bins)
-    binner = _fit_binner(features, count, bins)
-    cell = [f"_{name}_bin" if name in bins else name for name in settings.inputs]
-    totals = F.avg("pct_change").alias("pct_change"), F.count("*").alias("weight")
-    with staged(binner.transform(features).groupBy(*cell).agg(*totals)) as cells:
-        return PipelineModel([binner, *_boost(cells, cells.count(), cell, settings)])
+def training_tasks(rows: int) -> int:
+    """Into how many tasks each pass over that many rows is cut."""
+    return math.ceil(max(math.sqrt(rows / ROWS_FOR_ONE_TASK), rows / MOST_ROWS_PER_TASK))
 
 
 def fit_if_possible(features: DataFrame, settings: ForecastSettings = DEFAULTS) -> Transformer:
@@ -89,16 +90,6 @@ def fit_if_possible(features: DataFrame, settings: ForecastSettings = DEFAULTS)
         return NoModel()
 
 
-def bins_within(budget: int, settings: ForecastSettings = DEFAULTS) -> dict[str, int]:
-    """The most bins for each input but the month, at least two, that make no more than ``budget`` cells."""
-    for common in range(settings.max_bins, 1, -1):
-        bins = {name: common for name in settings.inputs if name != "month"}
-        bins["lag_1"] = min(NEAREST_LAG_SHARE * common, settings.max_bins)
-        if 12 * math.prod(bins.values()) <= budget:
-            break
-    return bins
-
-
 def predict(scorer: Transformer, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
     """Add a scorer's prediction as ``name``, without its working columns."""
     scored = scorer.transform(rows)
@@ -109,34 +100,3 @@ def predict(scorer: Transformer, rows: DataFrame, name: str = PREDICTION) -> Dat
 def split_gains(model: PipelineModel, settings: ForecastSettings = DEFAULTS) -> dict[str, float]:
     """Each input's share of the error reduction that the trees' splits achieved in training."""
     return dict(zip(settings.inputs, model.stages[-1].featureImportances.toArray().tolist(), strict=True))
-
-
-def _fit_binner(features: DataFrame, count: int, bins: Mapping[str, int]) -> Transformer:
-    """Bin edges are quantiles of a fixed number of probes, as in MLlib's own trees. A hash picks them repeatably."""
-    lot = F.hash("metro_id", "date") / 2**32 + 0.5
-    probes = features.where(lot < BIN_PROBES / count).select(*bins).repartition(1)
-    names = {"inputCols": list(bins), "outputCols": [f"_{name}_bin" for name in bins]}
-    return QuantileDiscretizer(**names, numBucketsArray=list(bins.values()), relativeError=0.0).fit(probes)
-
-
-def _boost(rows: DataFrame, count: int, inputs: Sequence[str], settings: ForecastSettings) -> list[Transformer]:
-    # Boosting checkpoints its residuals every few trees, so a lost executor does not replay them all.
-    shared_folder(rows.sparkSession)
-    # Bins come marked as categories; as numbers they are split in order, like the values they stand for.
-    numeric = rows.select(*(F.col(name).alias(name, metadata=_NUMERIC) for name in rows.columns))
-    # Hashing and sorting make the model independent of how the input files happen to be divided.
-    spread = numeric.repartition(math.ceil(count / ROWS_PER_TASK), *rows.columns).sortWithinPartitions(*rows.columns)
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="_inputs")
-    trees = GBTRegressor(
-        featuresCol="_inputs",
-        labelCol="pct_change",
-        weightCol="weight",
-        predictionCol=PREDICTION,
-        lossType="squared",
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-    )
-    return [assembler, trees.fit(assembler.transform(spread))]

@@ -1,6 +1,6 @@
 """Training and forecasting in one call."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -10,10 +10,9 @@ from metropanel.forecasting.features import Panel
 from metropanel.forecasting.model import NoModel, fit_if_possible, fit_model
 from metropanel.forecasting.recursion import roll_forward
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
+from metropanel.scratch import new_folder
 from metropanel.session import run_side_by_side
 
-MOST_SEGMENTS = 1_000
-
 
 def fit_and_forecast(panel: Panel, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Fit one model on the panel's whole history and roll every series forward with it."""
@@ -24,19 +23,21 @@ def fit_and_forecast(panel: Panel, settings: ForecastSettings = DEFAULTS) -> Dat
 def forecast_by_segment(panel: Panel, segment: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Fit a separate model for each value of ``segment``, a key column with few values such as the home type.
 
-    Each fit is spread over the whole cluster, so it does not matter that one segment holds most rows.
+    Each fit is spread over the whole cluster, so it does not matter that one segment holds most rows. Its
+    forecast is written as soon as it ends, so only the models being fitted are held at any time.
     """
+    spark = panel.rows.sparkSession
+    folder = new_folder(spark, "forecasts")
     with panel.prepared(settings) as (features, state):
 
-        def forecast_segment(name: str) -> DataFrame:
-            own = F.col(segment) == name
-            return roll_forward(state.where(own), fit_model(features.where(own), settings), settings)
+        def forecast_segment(number: int, name: str | None) -> str:
+            own, path = F.col(segment).eqNullSafe(name), f"{folder}/{number}"
+            roll_forward(state.where(own), fit_model(features.where(own), settings), settings).write.parquet(path)
+            return path
 
-        names = sorted(row[segment] for row in features.select(segment).distinct().take(MOST_SEGMENTS + 1))
-        if len(names) > MOST_SEGMENTS:
-            raise ValueError(f"{segment} has more than {MOST_SEGMENTS} values, too many to fit a model for each.")
-        forecasts = run_side_by_side(features.sparkSession, (partial(forecast_segment, name) for name in names))
-    return reduce(DataFrame.union, forecasts) if forecasts else roll_forward(state, NoModel(), settings)
+        names = (row[segment] for row in features.select(segment).distinct().toLocalIterator())
+        paths = run_side_by_side(spark, (partial(forecast_segment, *numbered) for numbered in enumerate(names)))
+    return spark.read.parquet(*paths) if paths else roll_forward(state, NoModel(), settings)
 
 
 def fit_and_save(features: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS) -> PipelineModel:

@@ -9,8 +9,7 @@ from metropanel.operators.series import lag_name
 class ForecastSettings:
     """Lags in rows, horizon and holdout in months, and the boosted trees' parameters.
 
-    Beyond ``row_budget`` rows, which by default grows with the cluster, training uses coarser bins. A series
-    with too few changes to fill the lags is left out of a forecast, or fails it if ``strict`` is set.
+    A series with too few changes to fill the lags is left out of a forecast, or fails it if ``strict`` is set.
     """
 
     lags: tuple[int, ...] = (1, 3, 6, 12)
@@ -21,7 +20,6 @@ class ForecastSettings:
     learning_rate: float = 0.1
     seed: int = 42
     max_bins: int = 256
-    row_budget: int | None = None
     strict: bool = False
 
     def __post_init__(self):

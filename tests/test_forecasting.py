@@ -4,15 +4,17 @@ import datetime as dt
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from metropanel.forecasting import DEFAULTS, ForecastSettings, LinearScorer, NoTrainingRows, backtests, evaluation, runs
 from metropanel.forecasting.features import Panel, with_split
-from metropanel.forecasting.model import bins_within, fit_model, predict
+from metropanel.forecasting.model import fit_model, predict
 from metropanel.forecasting.recursion import forecast, roll_forward
-from metropanel.jobs.forecast import forecast_facts
+from metropanel.jobs.forecast import add_forecast_version, forecast_facts, load_forecast
 from metropanel.scratch import materialize
+from metropanel.warehouse.schema import HOME_VALUES
 from tests.builders import day, frame, hour, month, price_path, rows_of
 
 # These tests are about mechanics, which a few trees show as well as a hundred. For accuracy, see test_models.
@@ -107,23 +109,20 @@ def test_a_saved_model_predicts_alike_however_its_input_was_divided(features, mo
     assert rows_of(predict(loaded, features)) == rows_of(predict(model, features))
 
 
-def test_cells_give_the_trees_that_their_rows_would(features, tmp_path):
-    on_cells = runs.fit_and_save(features, str(tmp_path / "model"), replace(FEW_TREES, row_budget=1000))
-    binner = on_cells.stages[0]
-    bins = {name: F.col(binned) + 0 for name, binned in zip(binner.getInputCols(), binner.getOutputCols(), strict=True)}
-    binned_rows = binner.transform(features).withColumns(bins)
-    expected, actual = (
-        [row[-1] for row in rows_of(predict(scorer, rows), "metro_id", "date", "price", "predicted_change")]
-        for scorer, rows in ((fit_model(binned_rows, FEW_TREES), binned_rows), (on_cells, features))
-    )
-    assert binned_rows.select(*DEFAULTS.inputs).distinct().count() <= 1000 < features.count()
-    assert sorted(actual) == pytest.approx(sorted(expected), abs=1e-12)
+def test_a_large_fit_learns_rare_steep_falls_alike_on_any_number_of_cores(spark, monkeypatch):
+    lags = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(1000)) / 1e5 for name in DEFAULTS.lag_columns}
+    inputs = spark.range(120_000).withColumns({"metro_id": F.col("id") % 900, "month": F.col("id") % 12 + 1, **lags})
+    falls = F.col("lag_6") < 0.0002
+    rows = materialize(inputs.withColumn("pct_change", F.when(falls, -0.05).otherwise(F.col("lag_1"))))
 
+    def fit_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return fit_model(rows.repartition(min(cores, 11)), FEW_TREES)
 
-def test_bins_are_as_fine_as_the_budget_allows():
-    assert bins_within(1_000_000) == {"metro_id": 6, "lag_1": 48, "lag_3": 6, "lag_6": 6, "lag_12": 6}
-    assert set(bins_within(10**15).values()) == {256}
-    assert min(bins_within(1).values()) == 2
+    few, many = fit_on(2), fit_on(2000)
+    both = predict(many, predict(few, rows, "few"), "many")
+    difference, fall = both.agg(F.max(F.abs(F.col("few") - F.col("many"))), F.avg(F.when(falls, F.col("few")))).first()
+    assert difference < 1e-12 and fall < -0.04
 
 
 def test_every_row_is_a_donor_exactly_once(features, monkeypatch):
@@ -133,11 +132,19 @@ def test_every_row_is_a_donor_exactly_once(features, monkeypatch):
     assert abs(shuffled.select(F.corr("metro_id", "_donor.metro_id")).first()[0]) < 0.1
 
 
-def test_margins_come_only_from_months_after_the_cutoff():
-    ddl = "step int, forecast_date date, cutoff date, predicted_value double, actual_value double"
-    unseen = [(1, month(1), month(0), 100.0, actual) for actual in (101.0, 98.0, 103.0, 96.0, None, 0.0)]
-    margins = backtests.error_margins(frame(ddl, [*unseen, (1, month(0), month(0), 100.0, 900.0)]), coverage=0.75)
-    assert rows_of(margins) == [(1, pytest.approx(0.03), 4)]
+def test_margins_come_from_the_positive_actuals_of_each_step():
+    errors = [(1, 100.0, actual) for actual in (101.0, 98.0, 103.0, 96.0, None, 0.0)] + [(2, 100.0, 150.0)]
+    margins = backtests.error_margins(frame("step int, predicted_value double, actual_value double", errors), 0.75)
+    assert rows_of(margins) == [(1, pytest.approx(0.03), 4), (2, 0.5, 1)]
+
+
+def test_bands_are_calibrated_on_many_origins_that_their_model_has_not_seen():
+    # Prices rise by 1% a month through the first half of the feature rows, and by 3% after it.
+    panel = panel_of({1: [100 * 1.01 ** min(at, 33) * 1.03 ** max(at - 33, 0) for at in range(54)]})
+    first_steps = backtests.recent_errors(panel, panel.features(), FEW_TREES).where("step = 1")
+    assert rows_of(first_steps, "last_date", "predicted_change") == [
+        (month(at), pytest.approx(0.01)) for at in range(33, 54)
+    ]
 
 
 def test_bands_hold_about_their_share_of_a_year_that_nothing_has_seen():
@@ -171,6 +178,17 @@ def test_without_training_rows_there_are_baselines_but_no_model():
     assert result.zero_mae > 0
 
 
+def test_a_run_that_forecast_nothing_is_reported_as_empty(rostered):
+    rostered.append(HOME_VALUES, frame(HOME_VALUES.ddl, [(1, month(at), "all_homes", 1.0) for at in range(13)]))
+    assert load_forecast(rostered).load[1:] == add_forecast_version(rostered)[1:] == ("empty", 0, 0)
+
+
+def test_a_scorer_that_predicts_null_fails_the_forecast():
+    origins = frame(f"{ORIGIN}, rate double", [(7, [0.01] * 12, month(0), 100.0, None)])
+    with pytest.raises(Exception, match="predicted null for metro 7"):
+        roll_forward(origins, LinearScorer({"rate": 1.0})).count()
+
+
 def test_forecast_rows_are_stamped_in_utc(configure):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
     steps = frame("metro_id bigint, forecast_date date, predicted_value double", [(1, month(0), 5.0)])
