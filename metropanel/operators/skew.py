@@ -1,6 +1,5 @@
 """Finding the keys that hold more rows than one task should get, and joining in spite of them."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,12 +24,16 @@ def fan_out(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """
     tasks = shuffle_tasks(rows.sparkSession)
     slot = F.pmod(F.xxhash64(*key), F.lit(SLOTS_PER_TASK * tasks)).cast("int")
-    sizes = dict(rows.groupBy(slot).count().collect())
-    share = max(sum(sizes.values()) / tasks, FEWEST_HOT_ROWS)
-    pieces = {hot: math.ceil(PIECES_PER_TASK * size / share) for hot, size in sizes.items() if size > share}
-    if not pieces:
+    sizes = rows.groupBy(slot.alias("slot")).count()
+    counted = sizes.agg(F.collect_list(F.struct("slot", "count")).alias("slots"), F.sum("count").alias("rows"))
+    share = F.greatest(F.col("rows") / tasks, F.lit(FEWEST_HOT_ROWS))
+    hot = F.filter("slots", lambda entry: entry["count"] > share)
+    pieces = F.transform(hot, lambda entry: entry.withField("count", F.ceil(PIECES_PER_TASK * entry["count"] / share)))
+    # Fewer slots are hot than there are tasks. They enter the plan as one constant.
+    as_text = counted.select(F.to_json(pieces)).first()[0]
+    if as_text == "[]":
         return None
-    by_slot = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
+    by_slot = F.map_from_entries(F.from_json(F.lit(as_text), "array<struct<slot: int, count: int>>"))
     return F.coalesce(F.try_element_at(by_slot, slot), F.lit(1))
 
 

@@ -5,6 +5,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from metropanel.commands import QUERIES
 from metropanel.plans import markets, markets_sql, quality, quality_sql, series, series_sql
@@ -24,12 +25,30 @@ WITHOUT_SQL = {
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
 def check_query(spark, data_dir, name):
     sql = getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, sql)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def inspected_writes():
+    """The result of a job is often a bare scan of what it wrote, so the plans of its writes are checked as well."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
 
 
 @pytest.fixture(scope="module")
