@@ -11,10 +11,9 @@ anchor's bytes. Exact copies enter the index once, a crowded shard is searched i
 enough links to connect its groups leave a tile. The result is exact.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, combinations, islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import xxhash
@@ -29,10 +28,10 @@ from metropanel.scratch import materialize
 
 HASH_SEED = 42
 POSITIONS = range(8)
-ALL_BITS = (1 << 64) - 1
 # How many of the guaranteed equal bytes are left for the tally to find; the anchor holds the others.
 TALLIED_BYTES = 2
 HASHES_AT_ONCE = 1 << 15
+PROBES_AT_ONCE = 128
 
 
 def near_duplicate_groups(
@@ -146,29 +145,26 @@ def _mask(positions: tuple[int, ...]) -> int:
 
 
 def _tile_links(tile: dict, max_distance: int) -> list[tuple[int, int]]:
-    groups = linked_groups(_near_pairs(max_distance=max_distance, **tile))
+    """Just enough links to connect the near pairs between two blocks, or inside one."""
+    probes = np.array(tile["probes"], "<i8")
+    indexed = probes if tile["one_block"] else np.array(tile["indexed"], "<i8")
+    groups = linked_groups(_near_pairs(probes, indexed, tile["anchor"], max_distance))
     return [(first, other) for first, *others in map(sorted, groups) for other in others]
 
 
-def _near_pairs(
-    anchor: int, probes: list[int], indexed: list[int], one_block: bool, max_distance: int
-) -> Iterator[tuple[int, int]]:
-    """The near pairs between two blocks, or inside one, where each probe joins the index after its own search."""
-    free = [position for position in POSITIONS if not anchor >> 8 * position & 0xFF]
-    least_matches = len(free) - max_distance
-    index: dict[tuple[int, int], list[int]] = defaultdict(list)
-
-    def lists_of(value: int) -> list[list[int]]:
-        return [index[position, value >> 8 * position & 0xFF] for position in free]
-
-    for value in indexed:
-        for members in lists_of(value):
-            members.append(value)
-    for probe in probes:
-        lists = lists_of(probe)
-        for other, matches in Counter(chain.from_iterable(lists)).items():
-            if matches >= least_matches and ((probe ^ other) & ALL_BITS).bit_count() <= max_distance:
-                yield probe, other
-        if one_block:
-            for members in lists:
-                members.append(probe)
+def _near_pairs(probes: np.ndarray, indexed: np.ndarray, anchor: int, max_distance: int) -> Iterator[tuple[int, int]]:
+    """Search the positions outside the anchor. A list is a row of flags, so a probe's tally is the sum of its rows."""
+    free = np.array([position for position in POSITIONS if not anchor >> 8 * position & 0xFF])
+
+    def lists_of(values: np.ndarray) -> np.ndarray:
+        return 256 * free[:, None] + values.view(np.uint8).reshape(-1, 8).T[free]
+
+    index = np.zeros((256 * len(POSITIONS), len(indexed)), np.uint8)
+    index[lists_of(indexed), np.arange(len(indexed))] = 1
+    for start in range(0, len(probes), PROBES_AT_ONCE):
+        some = probes[start : start + PROBES_AT_ONCE]
+        tally = index[lists_of(some)].sum(axis=0, dtype=np.uint8)
+        rows, columns = np.nonzero(tally >= len(free) - max_distance)
+        a, b = some[rows], indexed[columns]
+        verified = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
+        yield from zip(a[verified].tolist(), b[verified].tolist())
