@@ -75,6 +75,18 @@ def with_contamination(
     )
 
 
+def items_and_remnants(items: DataFrame, least_words: int = 8, item_text: str = "text") -> DataFrame:
+    """The items, and once more those of which line dedup can leave a remnant of ``least_words`` or more.
+
+    Where many sites quote an item inside their own text, its inner lines are widespread and get removed. Its first
+    and last line stay, and would then be too small a share of the whole item to be found.
+    """
+    lines = F.split(item_text, "\n")
+    outer = F.concat_ws("\n", F.get(lines, 0), F.element_at(lines, -1))
+    remnants = items.where(F.size(lines) > 2).withColumn(item_text, outer)
+    return items.union(remnants.where(F.regexp_count(item_text, F.lit(r"\S+")) >= least_words))
+
+
 def _keyed(rows: DataFrame, id_column: str, text: str) -> DataFrame:
     key = document_key(id_column, text)
     return rows.select(key.alias("document"), F.col(id_column).alias("id"), utf8(text).alias("text"))

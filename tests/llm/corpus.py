@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-SYLLABLES = {"xa": "ka ri to mu ne sha lo", "xb": "ein sch ver ung heit üb zw", "xc": "да ни ко ве ст пр ом"}
+SYLLABLES = {
+    "xa": "ka ri to mu ne sha lo",
+    "xb": "ein sch ver ung heit üb zw",
+    "xc": "да ни ко ве ст пр ом",
+}
 
 # Texts without words or letters, and with unusual spaces, marks and signs.
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "12 345 !?", "a", "a\x00b\x1cc\u00a0d\u2003e", "ÉCOLE İß 😀 漢字 e\u0301", "\n\nx\n\n"]
+ODD_TEXTS = [
+    *(None, "", " \t\r\n\v\f", "12 345 !?"),
+    *("a", "a\x00b\x1cc d e", "ÉCOLE İß 😀 漢字 é", "\n\nx\n\n"),
+]
 
 # Names that the operators use for results or inside their plans, and some that need quoting.
 CLASHING_NAMES = [

@@ -9,6 +9,7 @@ from metropanel.llm.chat import ChatTemplate, format_conversations
 from tests.builders import frame, largest_task_share, rows_of
 from tests.llm.corpus import cluttered, plan_of
 
+CHATML = "<|im_start|>{}\n{}<|im_end|>\n"
 PLAIN = ChatTemplate("[", "]", ";")
 
 
@@ -21,7 +22,7 @@ def brute_force(rows):
     for number, _, role, text in sorted(rows):
         logs.setdefault(number, []).append((role, text))
     return {
-        number: (list(logs.values()).count(log), "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in log))
+        number: (list(logs.values()).count(log), "".join(CHATML.format(*turn) for turn in log))
         for number, log in logs.items()
         if not any(other[: len(log)] == log and (other != log or at < number) for at, other in logs.items())
     }
@@ -47,7 +48,8 @@ def test_only_maximal_conversations_stay_however_their_turns_are_numbered(turns_
 
 def test_odd_turns_are_rendered_with_the_spans_to_train_on():
     rows = [(1, 0, "user", "hé😀"), (1, 1, "assistant", "ok"), (1, 1, "assistant", "ok"), (1, None, None, "last")]
-    rows += [(1, 2, "user", "tie"), (1, 2, "assistant", None), (None, 0, "user", "lost"), (2, 0, "user", "x" * 3_000_000)]
+    rows += [(1, 2, "user", "tie"), (1, 2, "assistant", None), (None, 0, "user", "lost")]
+    rows.append((2, 0, "user", "x" * 3_000_000))
     first, second = rows_of(format_conversations(cluttered(turns(rows)), PLAIN))
     assert first[:5] == (1, 0, 5, 1, "[user]hé😀;[assistant]ok;[assistant];[user]tie;[unknown]last;")
     assert [first[4][start:end] for start, end in first[5]] == ["ok;", ";"]

@@ -7,7 +7,7 @@ import string
 import pytest
 
 from metropanel.llm import contamination, queries
-from metropanel.llm.contamination import with_contamination
+from metropanel.llm.contamination import items_and_remnants, with_contamination
 from tests.builders import frame, in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, cluttered, documents, numbered, prose
 
@@ -62,6 +62,15 @@ def test_odd_rows_and_an_item_at_the_end_of_a_very_long_document():
     assert_clutter_survives(marked, "contaminated", "item_ids")
 
 
+def test_an_item_that_has_lost_its_inner_lines_is_found_by_its_remnant():
+    first, inner, last = prose(1, 9), prose(2, 60), prose(3, 7)
+    tests = items([(1, f"{first}\n{inner}\n{last}"), (2, f"Question:\n{prose(4)}\nAnswer:"), (3, None)])
+    texts = numbered([f"{prose(5)} {first}\n{last} {prose(6)}", "Question: Answer:", f"{first}\n{inner}\n{last}"])
+    assert rows_of(with_contamination(texts, tests).where("contaminated"), "doc_id") == [(2,)]
+    marked = with_contamination(texts, items_and_remnants(cluttered(tests)))
+    assert rows_of(marked, "doc_id", "item_ids") == [(0, [1]), (1, []), (2, [1])]
+
+
 def test_an_item_without_an_id_still_contaminates():
     marked = with_contamination(numbered([prose(1)]), items([(None, prose(1))]))
     assert rows_of(marked, *RESULT) == [(0, True, 0, 1.0, [])]

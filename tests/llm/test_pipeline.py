@@ -4,6 +4,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
@@ -14,12 +15,14 @@ from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, junk, numbered, prose
 
 FOOTER = "Kari tomu nesha lo mu."
-QUESTION = prose(999, 30)
+QUESTION = prose(999, 70)
 CLEAN = {number: prose(number, 60 + 5 * number) for number in range(60)}
 JUNK = {100 + number: junk(number) for number in range(30)}
 # These become copies of clean documents only once the footer is gone.
 COPIES = {200 + number: f"{CLEAN[number]}\n{FOOTER}" for number in range(12)}
-PLANTED = {300: f"{FOOTER}\n{prose(300)}", 301: f"{prose(301)} {QUESTION}"}
+# So many sites quote the question that line dedup takes out its middle line.
+LEAKS = {400 + number: f"{prose(400 + number)} {QUESTION} {prose(500 + number)}" for number in range(12)}
+PLANTED = {300: f"{FOOTER}\n{prose(300)}", **LEAKS}
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +70,8 @@ def test_tasks_can_be_loaded_where_the_library_is_not_installed(spark, small_dat
 
     def record(serializer, task):
         pickled = dumps(serializer, task)
-        (tmp_path / f"{hash(pickled)}.task").write_bytes(pickled)
+        if not isinstance(task, Broadcast):
+            (tmp_path / f"{hash(pickled)}.task").write_bytes(pickled)
         return pickled
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", record)

@@ -70,7 +70,8 @@ def test_unusable_and_repeated_labels_change_nothing_with_either_join(model, lar
 @pytest.mark.parametrize(("known", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75), ([(0, 0), (0, 1)], 0.5)])
 def test_labels_that_tell_nothing_apart_give_the_prior(known, score):
     texts = numbered(TEXTS[:2])
-    assert rows_of(with_quality(texts, fit_quality_model(texts, labels(known))), "score") == [(pytest.approx(score),)] * 2
+    scored = with_quality(texts, fit_quality_model(texts, labels(known)))
+    assert rows_of(scored, "score") == [(pytest.approx(score),)] * 2
 
 
 def test_an_empty_table_gives_no_rows():
