@@ -17,7 +17,7 @@ from metropanel.llm.quality_classifier import QualityModel, fit_quality_model, w
 from metropanel.llm.quality_rules import judge_quality
 from metropanel.llm.sharding import stored_size, with_shards
 from metropanel.llm.simhash import near_duplicate_groups
-from metropanel.llm.tokens import Vocabulary, read_vocabulary, with_decoded_text, with_token_ids
+from metropanel.llm.tokens import Vocabulary, read_vocabulary, with_round_trip
 from metropanel.llm.urls import ALLOW, BLOCK, judge_urls
 from metropanel.scratch import materialize
 from metropanel.sources.tables import read_table
@@ -61,9 +61,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = default_vocabulary(spark)
-    encoded = with_token_ids(read_table(spark, data_dir, "documents"), vocabulary)
-    return with_decoded_text(encoded.select("doc_id", "n_tokens", "token_ids"), vocabulary).select(
+    return with_round_trip(read_table(spark, data_dir, "documents"), default_vocabulary(spark)).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropanel.files import Files
-from metropanel.llm.columns import map_batches, map_values, utf8
+from metropanel.llm.columns import map_batches, map_values, utf8, with_fields
 from metropanel.llm.transducer import ID_BYTES, SINGLE_BYTES, Merges, MergeTransducer, Utf8Stream
 
 # The pieces that tokens never cross: English contractions, and runs of letters, digits, other signs or white space.
@@ -54,6 +54,20 @@ def with_decoded_text(documents: DataFrame, vocabulary: Vocabulary, ids: str = "
     return documents.withColumn("decoded_text", map_values(Decoder(vocabulary), F.col(ids), "string", _read_ids))
 
 
+def with_round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`with_token_ids` followed by :func:`with_decoded_text`, with one Python process per task instead of two."""
+    encode, decode = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encode(texts)
+        decoded = pa.array([decode(_read_ids(own)) for own in ids], pa.string())
+        columns = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64()), "decoded_text": decoded}
+        return pa.record_batch(columns).to_struct_array()
+
+    result = "struct<token_ids: array<int>, n_tokens: long, decoded_text: string>"
+    return with_fields(documents, map_batches(there_and_back, utf8(text), result))
+
+
 class Encoder:
     """Turns batches of texts into ids. Most words recur, so it remembers the output for a bounded number of them."""
 

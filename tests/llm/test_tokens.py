@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from metropanel.llm import queries
+from metropanel.llm import queries, tokens
 from metropanel.llm.tokens import SPLIT_PATTERN, Decoder, Encoder, read_vocabulary, with_decoded_text, with_token_ids
 from metropanel.llm.transducer import ID_BYTES, SINGLE_BYTES, Merges, MergeTransducer, Utf8Stream
 from tests.builders import frame, rows_of
@@ -93,6 +93,8 @@ def test_odd_and_very_long_texts_make_the_round_trip_without_a_shuffle(vocabular
     assert rows_of(decoded, "doc_id", "token_ids", "n_tokens", "decoded_text") == [
         (at, expected(text or ""), len(expected(text or "")), text or "") for at, text in enumerate(texts)
     ]
+    at_once = tokens.with_round_trip(numbered(texts).coalesce(1), vocabulary)
+    assert rows_of(at_once) == rows_of(decoded, *at_once.columns)
     assert_clutter_survives(decoded, "token_ids", "n_tokens")
     assert "Exchange" not in plan_of(decoded)
     assert with_decoded_text(with_token_ids(numbered([]), BYTE_RANKS), BYTE_RANKS).collect() == []
