@@ -5,17 +5,19 @@ All but the last return the ``COLUMNS`` of the documents and no others. No stage
 an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropanel.llm.boilerplate import without_boilerplate
-from metropanel.llm.columns import utf8
-from metropanel.llm.contamination import with_contamination
+from metropanel.llm.contamination import items_and_remnants, with_contamination
 from metropanel.llm.quality_classifier import with_quality
 from metropanel.llm.queries import default_vocabulary, quality_model
 from metropanel.llm.simhash import drop_near_duplicates
-from metropanel.llm.tokens import with_decoded_text, with_token_ids
+from metropanel.llm.tokens import with_round_trip
 from metropanel.scratch import materialize
+from metropanel.session import build_session
 from metropanel.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -43,17 +45,16 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Texts without words stay."""
-    marked = with_contamination(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item, or what line dedup left of one. Texts without words stay."""
+    marked = with_contamination(docs.select(*COLUMNS), items_and_remnants(read_table(spark, sf_dir, "benchmark")))
     return marked.where(~F.col("contaminated")).select(*COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, and tell whether they decode to it. Null is encoded as empty."""
-    vocabulary = default_vocabulary(spark)
-    encoded = with_token_ids(docs.select(*COLUMNS), vocabulary).withColumn("text_sha256", F.sha2(utf8("text"), 256))
-    decoded = with_decoded_text(encoded.drop("text"), vocabulary)
-    return decoded.withColumn("round_trip", F.sha2("decoded_text", 256) == F.col("text_sha256")).drop("decoded_text")
+    encoded = with_round_trip(docs.select(*COLUMNS), default_vocabulary(spark))
+    is_faithful = F.col("decoded_text") == F.coalesce("text", F.lit(""))
+    return encoded.withColumn("round_trip", is_faithful).drop("text", "decoded_text")
 
 
 STAGES = [
@@ -71,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
