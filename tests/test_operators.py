@@ -94,12 +94,12 @@ def test_the_latest_row_wins_even_with_a_null_and_ties_take_the_greatest():
     assert rows_of(latest_per_key(rows, ["key"], ["at", "value"])) == [(1, 2, None), (2, 1, -3.0)]
 
 
-def test_merge_names_what_happened_and_clears_notes_on_updated_rows():
+def test_merge_names_what_happened_and_keeps_the_notes_of_stored_rows():
     stored = frame("key int, value int, note string", [(1, 1, "a"), (2, 2, "b"), (3, None, "c"), (4, 4, "d")])
     incoming = frame("key int, value int", [(2, None), (3, None), (4, 4), (5, None)])
     assert rows_of(merge_rows(stored, incoming, ["key"])) == [
         (1, 1, "a", "kept"),
-        (2, None, None, "updated"),
+        (2, None, "b", "updated"),
         (3, None, "c", "unchanged"),
         (4, 4, "d", "unchanged"),
         (5, None, None, "inserted"),

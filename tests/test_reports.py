@@ -156,7 +156,8 @@ def test_a_release_is_compared_with_the_stored_history_month_by_month(report):
 def test_counties_are_added_up_against_their_area(report):
     area, first = ("01", "Alder, AA", METRO_AREA, 100, 110), ("01", "Ash County, AA", COUNTY, 60, 65)
     rows = [area, first, first, ("01", "Elm County, AA", COUNTY, 40, None), ("1", "Oak, BB", METRO_AREA, 7, None)]
-    assert report(releases.county_reconciliation, population_release=[*rows, ("02", "Fir County, CC", COUNTY, 1, 1)]) == [
+    rows.append(("02", "Fir County, CC", COUNTY, 1, 1))
+    assert report(releases.county_reconciliation, population_release=rows) == [
         ("01", 2020, 1, 2, 0, 100, 100, 0),
         ("01", 2021, 1, 2, 1, 110, 65, 45),
         ("1", 2020, 1, 0, 0, 7, None, None),
@@ -188,7 +189,8 @@ def test_each_doubtful_winner_gets_its_first_concern(report):
         (6, month(3), "all_homes", 105.0),
     ]
     updates = [(number, 1, *rest, hour(number), hour(number)) for number, *rest in offered]
-    found = report(quality.suspicious_updates, home_value_updates=updates, fact_home_values=values(1, {0: 100.0, 1: 0.0}))
+    stored = values(1, {0: 100.0, 1: 0.0})
+    found = report(quality.suspicious_updates, home_value_updates=updates, fact_home_values=stored)
     assert [(row[0], *row[-2:]) for row in found] == [
         (1, 100.0, "mid_month"),
         (2, None, "new_series"),
