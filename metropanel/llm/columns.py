@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def utf8(text: str) -> Column:
@@ -19,7 +19,7 @@ def utf8(text: str) -> Column:
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have Python tasks get a few megabytes of text at a time, or one longer document.
+    """Have Python tasks get a megabyte of text at a time, or one longer document.
 
     Spark's own batch size suits narrow rows. A size that the session has chosen stays, and no result depends on it.
     """

@@ -20,7 +20,7 @@ from metropanel.llm.transducer import ID_BYTES, SINGLE_BYTES, Merges, MergeTrans
 
 # The pieces that tokens never cross: English contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-MOST_REMEMBERED_WORDS = 300_000
+MOST_REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED_WORD = 64
 TOKENS_PER_CHUNK = 4096
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping
 from itertools import pairwise
-from typing import NamedTuple
 
 NEVER = math.inf
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
@@ -57,14 +56,6 @@ class Merges:
         return True
 
 
-class State(NamedTuple):
-    """The ``arcs`` built so far, each with its output; the guesses; and the output if the piece ends here."""
-
-    arcs: dict[int, tuple[bytes, "State"]]
-    guesses: tuple[Guess, ...]
-    ending: bytes
-
-
 class MergeTransducer:
     """A deterministic transducer that reads a piece byte by byte and emits the tokens that merging by rank gives.
 
@@ -77,52 +68,60 @@ class MergeTransducer:
     which bounds the memory and changes no output.
     """
 
-    def __init__(self, merges: Merges, most_arcs: int = 400_000):
-        self._can_follow, self._most_arcs, self._arcs_built = merges.can_follow, most_arcs, 0
+    def __init__(self, merges: Merges, most_arcs: int = 300_000):
+        self._can_follow, self._most_arcs = merges.can_follow, most_arcs
         self._ids = {token: rank.to_bytes(ID_BYTES, "little") for token, rank in merges.ranks.items()}
         self._tokens = {packed: token for token, packed in self._ids.items()}
         starts = (token[: last + 1] for token in self._ids for last in range(len(token)))
         self._starts = {start: start for start in starts}
-        self._first = State({}, (), b"")
-        self._states: dict[tuple[Guess, ...], State] = {}
+        self._forget()
 
     def encode(self, piece: bytes) -> bytes:
         """The packed ids of one piece. A piece that is in the vocabulary is that token."""
         if piece in self._ids:
             return self._ids[piece]
-        state, output = self._first, []
+        state, output = 0, []
         for byte in piece:
-            emitted, state = state.arcs.get(byte) or self._add_arc(state, byte)
+            emitted, state = self._arcs[byte].get(state) or self._add_arc(state, byte)
             output.append(emitted)
-        return b"".join(output) + state.ending
+        return b"".join(output) + self._endings[state]
 
-    def _add_arc(self, state: State, byte: int) -> tuple[bytes, State]:
+    def _forget(self) -> None:
+        """Keep only the first state. A state is a number with its guesses, and its output if the piece ends there."""
+        self._guesses: list[tuple[Guess, ...]] = [()]
+        self._endings = [b""]
+        self._numbers: dict[tuple[Guess, ...], int] = {}
+        # For each byte, by state: what is emitted, and the next state.
+        self._arcs: list[dict[int, tuple[bytes, int]]] = [{} for _ in SINGLE_BYTES]
+        self._arcs_left = self._most_arcs
+
+    def _add_arc(self, state: int, byte: int) -> tuple[bytes, int]:
         """Every guess reads the byte into its next token, and one more guess begins a token with it."""
-        self._arcs_built += 1
-        if self._arcs_built % self._most_arcs == 0:
-            self._forget()
-        read, certain, guesses = SINGLE_BYTES[byte], state.ending, []
-        for held, start in state.guesses:
+        read, certain, guesses = SINGLE_BYTES[byte], self._endings[state], []
+        for held, start in self._guesses[state]:
             if longer := self._starts.get(start + read):
                 guesses.append((held, longer))
                 while not held.startswith(certain):
                     certain = certain[:-ID_BYTES]
-        guesses.append((state.ending, read))
+        guesses.append((self._endings[state], read))
         remaining = tuple([(held[len(certain) :], start) for held, start in guesses] if certain else guesses)
-        arc = state.arcs[byte] = certain, self._states.get(remaining) or self._add_state(remaining)
+        if not self._arcs_left:
+            self._forget()
+            return certain, self._add_state(remaining)
+        self._arcs_left -= 1
+        arc = self._arcs[byte][state] = certain, self._numbers.get(remaining) or self._add_state(remaining)
         return arc
 
-    def _add_state(self, guesses: tuple[Guess, ...]) -> State:
+    def _add_state(self, guesses: tuple[Guess, ...]) -> int:
         """If a token ends in this state, exactly one of its guesses is right."""
-        for held, last in guesses:
-            if self._can_follow(self._tokens.get(held[-ID_BYTES:]), last):
-                return self._states.setdefault(guesses, State({}, guesses, held + self._ids[last]))
-        raise AssertionError(f"None of the guesses {guesses} can end.")
-
-    def _forget(self) -> None:
-        for state in (self._first, *self._states.values()):
-            state.arcs.clear()
-        self._states.clear()
+        held, last = next(guess for guess in guesses if self._can_end(*guess))
+        self._numbers[guesses] = len(self._guesses)
+        self._guesses.append(guesses)
+        self._endings.append(held + self._ids[last])
+        return len(self._guesses) - 1
+
+    def _can_end(self, held: bytes, last: bytes) -> bool:
+        return self._can_follow(self._tokens.get(held[-ID_BYTES:]), last)
 
 
 class Utf8Stream:

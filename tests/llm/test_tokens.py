@@ -65,7 +65,7 @@ def test_the_lookahead_does_not_grow_with_a_piece(vocabulary):
     transducer = MergeTransducer(Merges(vocabulary))
     for piece in (b"a" * 50_000, b"=" * 50_000, bytes(random.Random(1).choices(b"etaoin", k=20_000))):
         transducer.encode(piece)
-    assert max(len(state.ending) for state in transducer._states.values()) <= 16 * ID_BYTES
+    assert max(map(len, transducer._endings)) <= 16 * ID_BYTES
 
 
 def test_ranks_that_are_no_byte_level_merge_order_are_refused():
