@@ -22,6 +22,10 @@ class Part(NamedTuple):
     bucket: int = 0
     buckets: int = 1
 
+    @property
+    def place(self) -> tuple[int | None, int, int]:
+        return self.segment, self.bucket, self.buckets
+
 
 class Layout(NamedTuple):
     """``segment_by`` is a column with few values that readers filter on; ``bucket_by`` is one with many."""
@@ -52,11 +56,8 @@ class Layout(NamedTuple):
             return list(parts)
         found = rows.select(known.segment(), known.bucket(max(sizes))).distinct().collect()
         wanted = {(own, bucket % size, size) for segment, bucket in found for own in (segment, None) for size in sizes}
-
-        def place(part: Part) -> tuple:
-            return part.segment if by_segment else None, part.bucket if by_bucket else 0, part.buckets
-
-        return [part for part in parts if place(part) in wanted]
+        ignored = ({} if by_segment else {"segment": None}) | ({} if by_bucket else {"bucket": 0})
+        return [part for part in parts if part._replace(**ignored).place in wanted]
 
 
 def _slot(column: str | None, slots: int) -> Column:

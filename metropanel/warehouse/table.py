@@ -107,7 +107,8 @@ class Table:
         added = self._scan(written)
         if written.parts or not current.number:
             self._commit(current.followed_by(schema, current.parts + written.parts))
-        if written.parts and _deepest_pile(current.parts) >= MOST_APPENDS:
+        piles = Counter(part.place for part in current.parts)
+        if any(piles[part.place] >= MOST_APPENDS for part in written.parts):
             self.rewrite(added, lambda stored: stored.hint("rebalance"))
         return added
 
@@ -168,7 +169,20 @@ class Table:
         return [f"{self.location}/{path}" for path in unused]
 
     def _stage(self, current: Version, rows: DataFrame, buckets: int = 1, check: Check | None = None) -> Version:
-        """Write rows to a new folder, and return a version of only them. Oversized buckets are split on the way."""
+        """Write rows to a new folder, and return a version of only them. If its buckets are too large, split them."""
+        folder, written = self._stage_once(current, rows, buckets, check)
+        if written.parts:
+            times_too_large = folder.size() // (BUCKET_BYTES * len({part.bucket for part in written.parts}))
+            if not current.layout.bucket_by or times_too_large < 2 or buckets == MOST_BUCKETS:
+                return written
+            finer = min(buckets << times_too_large.bit_length(), MOST_BUCKETS)
+            _, written = self._stage_once(current, self._scan(written), finer)
+        folder.discard()
+        return written
+
+    def _stage_once(
+        self, current: Version, rows: DataFrame, buckets: int, check: Check | None = None
+    ) -> tuple[OwnFolder, Version]:
         folder = OwnFolder(self.spark, self.location, WRITE_PREFIX)
         try:
             written = current.followed_by(rows.schema, self._write(rows, folder, current.layout, buckets))
@@ -177,14 +191,7 @@ class Table:
         except Exception:
             folder.discard()
             raise
-        if written.parts:
-            times_too_large = folder.size() // (BUCKET_BYTES * len({part.bucket for part in written.parts}))
-            if not current.layout.bucket_by or times_too_large < 2 or buckets == MOST_BUCKETS:
-                return written
-            finer = min(buckets << times_too_large.bit_length(), MOST_BUCKETS)
-            written = self._stage(current, self._scan(written), finer)
-        folder.discard()
-        return written
+        return folder, written
 
     def _write(self, rows: DataFrame, folder: OwnFolder, layout: Layout, buckets: int) -> list[Part]:
         if not layout.columns:
@@ -229,11 +236,6 @@ def _write_of(part: Part) -> str:
     return part.path.partition("/")[0]
 
 
-def _deepest_pile(parts: Sequence[Part]) -> int:
-    """The most parts that cover the same segment and bucket."""
-    return max(Counter(part[1:] for part in parts).values(), default=0)
-
-
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column cannot change its type."""
     types = {field.name: field.dataType for field in stored}

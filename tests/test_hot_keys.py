@@ -6,10 +6,12 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from py4j.clientserver import JavaClient
 from pyspark.sql import functions as F
 
 from metropanel.operators.ordering import exact_medians, with_ranks, with_row_numbers
-from metropanel.operators.skew import fan_out, join_distinct, rows_among
+from metropanel.operators.ranges import Ranges
+from metropanel.operators.skew import fan_out, join_distinct, join_lookup, rows_among
 from metropanel.operators.temporal import attach_greatest_known, value_history
 from tests.builders import frame, hour, in_order, largest_task_share, rows_of
 
@@ -33,6 +35,36 @@ def scores(draw):
     return [*rows, *spread, (-1, "one", 4.0), (-2, "two", -9.0), (-3, "two", 11.0)]
 
 
+@pytest.mark.parametrize("value", ["id / 7", "string(id)", "struct(nullif(id % 3, 0) AS first, id AS second)"])
+def test_ranges_rise_with_the_value_and_hold_similar_shares(spark, value):
+    rows = spark.range(4000).select(F.expr(value).alias("value"))
+    ranges = Ranges.of(rows, F.col("value"), 10)
+    numbers = [number for (number,) in rows.orderBy("value").select(ranges.number(F.col("value"))).collect()]
+    assert numbers == sorted(numbers) and set(numbers) == set(range(ranges.count))
+    assert max(map(numbers.count, set(numbers))) < 800
+
+
+def test_a_plan_with_very_many_ranges_takes_no_more_steps_to_build(spark, monkeypatch):
+    send, calls = JavaClient.send_command, itertools.count()
+
+    def counting_send(*arguments, **options):
+        next(calls)
+        return send(*arguments, **options)
+
+    monkeypatch.setattr(JavaClient, "send_command", counting_send)
+    rows = spark.range(160_000)
+    ranges = Ranges.of(rows, F.col("id"), 80_000)
+    assert rows.where(ranges.number(F.col("id")) != F.floor(F.col("id") / 2)).count() == 0
+    assert next(calls) < ranges.count / 4
+
+
+def test_a_lookup_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark, large_data_plans):
+    rows = spark.range(6000).select(F.when(F.col("id") < 4000, 7).otherwise(F.col("id")).alias("key"), "id")
+    joined = join_lookup(rows, frame("key int, label string", [(7, "hot"), (5000, "cold")]), ["key"], "left")
+    assert rows_of(joined.groupBy("label").count()) == [(None, 1999), ("cold", 1), ("hot", 4000)]
+    assert largest_task_share(joined) < FAIR_SHARE
+
+
 def test_evenly_spread_keys_need_no_fan_out(spark):
     assert fan_out(spark.range(50_000), ["id"]) is None
     assert fan_out(spark.range(0), ["id"]) is None

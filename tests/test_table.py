@@ -94,7 +94,7 @@ def test_any_mix_of_writes_equals_the_same_changes_to_a_list(spark, tmp_path, mo
             expected = [row for row in expected if row[0] not in (*written, cleared)]
         expected += rows
         assert rows_of(table.read()) == in_order(expected)
-        assert max(Counter(part[1:] for part in table.parts()).values()) <= 3
+        assert max(Counter(part.place for part in table.parts()).values()) <= 3
     assert rows_of(spark.read.parquet(table.compact()), "key", "value") == in_order(expected)
 
 
