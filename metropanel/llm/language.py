@@ -54,26 +54,29 @@ class LanguageProfiles:
     size: int
 
     @cached_property
-    def _table(self) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The languages, all their n-grams, and a row of ranks per n-gram, with -1 where a profile lacks it."""
+    def _entries(self) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """The languages by name, and the entries of all their profiles by n-gram: its number, language and rank."""
         languages = sorted(self.ngrams)
-        known = np.unique(np.concatenate([*self.ngrams.values(), [np.iinfo(np.int64).max]]))
-        ranks = np.full((len(known), len(languages)), -1, np.int32)
-        for column, language in enumerate(languages):
-            ranks[np.searchsorted(known, self.ngrams[language]), column] = np.arange(len(self.ngrams[language]))
-        return languages, known, ranks
+        profiles = [self.ngrams[language] for language in languages]
+        entries = sorted((ngram, at, rank) for at, own in enumerate(profiles) for rank, ngram in enumerate(own))
+        return languages, *map(np.array, zip(*entries))
 
     def nearest(self, ngrams: np.ndarray, counts: np.ndarray) -> tuple[str, float]:
-        """The nearest language, and 1 less its distance as a share of the greatest possible one."""
+        """The nearest language, and 1 less its distance as a share of the greatest possible one.
+
+        An n-gram that a language lacks is ``size`` places out, so only shared ones can shorten the distance.
+        """
         if not len(ngrams) or not self.ngrams:
             return UNDETERMINED, 0.0
-        languages, known, ranks = self._table
-        profile = ngrams[np.argsort(-counts, kind="stable")[: self.size]]
-        rows = np.searchsorted(known, profile)
-        places = ranks[np.where(known[rows] == profile, rows, -1)]
-        distances = np.where(places < 0, self.size, np.abs(places - np.arange(len(profile))[:, None])).sum(axis=0)
-        best = distances.argmin()
-        return languages[best], 1.0 - distances[best] / (self.size * len(profile))
+        languages, known, owners, ranks = self._entries
+        frequent = np.argsort(-counts, kind="stable")[: self.size]
+        own_ranks, profile = frequent.argsort(), ngrams[np.sort(frequent)]
+        ends = np.searchsorted(known, profile, "right")
+        matches = ends - np.searchsorted(known, profile, "left")
+        shared = np.repeat(ends - matches.cumsum(), matches) + np.arange(matches.sum())
+        out_of_place = np.abs(ranks[shared] - np.repeat(own_ranks, matches))
+        shortened = np.bincount(owners[shared], self.size - out_of_place, len(languages))
+        return languages[shortened.argmax()], shortened.max() / (self.size * len(profile))
 
 
 def learn_profiles(

@@ -63,7 +63,7 @@ def test_estimates_ignore_a_distant_cluster_and_are_a_fixed_point_over_all_point
     assert estimates["tainted"].center == pytest.approx(tainted[distances.argsort()[:3000]].mean(axis=0), abs=0.03)
 
 
-def test_documents_are_judged_beside_their_own_peers():
+def test_documents_are_judged_beside_their_own_peers(large_data_plans):
     def table(seed):
         return " | ".join(prose(seed, 60 + seed % 90).split())
 
@@ -71,7 +71,7 @@ def test_documents_are_judged_beside_their_own_peers():
     usual += [(table(seed), "xa", None) for seed in range(70)]
     usual += [(prose(500), "xa", "tiny"), (prose(501), None, None)]
     unusual = [(table(600), "xa", "news"), (prose(601), "xa", None), (table(602), "xa", "tiny")]
-    unusual += [(junk(1), "xb", "tiny"), *[(junk(2), "xa", "news")] * 400]
+    unusual += [(junk(1), "xb", "tiny"), *[(junk(2), "xa", "news")] * 1500]
     judged = judge_quality(documents((at, *row) for at, row in enumerate(usual + unusual)))
     assert rows_of(judged, "doc_id", "kept") == [(at, at < len(usual)) for at in range(len(usual + unusual))]
 
