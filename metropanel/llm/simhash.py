@@ -25,6 +25,7 @@ from metropanel.llm.components import connected_components, linked_groups
 from metropanel.llm.shingles import shingles
 from metropanel.operators.skew import join_lookup
 from metropanel.scratch import materialize
+from metropanel.session import shuffle_tasks
 
 HASH_SEED = 42
 POSITIONS = range(8)
@@ -90,7 +91,11 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, block_size: int =
     dealt = join_lookup(entries, sizes, ["anchor", "shard"]).withColumn("own", F.pmod(F.xxhash64(value), blocks))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     lower = F.col("own") <= F.col("other")
-    tiles = paired.groupBy("anchor", "shard", F.least("own", "other"), F.greatest("own", "other")).agg(
+    placed = paired.withColumn("tile", F.array("anchor", "shard", F.least("own", "other"), F.greatest("own", "other")))
+    # A full tile is little data and much work, so the number of tasks must not be left to follow the bytes.
+    spread = placed.repartition(shuffle_tasks(fingerprints.sparkSession), "tile")
+    tiles = spread.groupBy("tile").agg(
+        F.min("anchor").alias("anchor"),
         F.collect_list(F.when(lower, value)).alias("probes"),
         F.collect_list(F.when(~lower, value)).alias("indexed"),
         F.bool_and(F.col("own") == F.col("other")).alias("one_block"),

@@ -10,7 +10,7 @@ import xxhash
 from metropanel.llm import queries
 from metropanel.llm.components import connected_components
 from metropanel.llm.simhash import anchors, drop_near_duplicates, near_duplicate_groups, near_links
-from tests.builders import frame, in_order, rows_of
+from tests.builders import frame, in_order, largest_task_share, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, cluttered, documents, numbered, prose
 
 
@@ -61,6 +61,12 @@ def test_links_connect_what_all_near_pairs_connect(distance, block_size):
     assert partition(links) == partition(near_pairs(values, distance)) != set()
 
 
+def test_a_dense_group_is_spread_over_tasks_and_gives_few_links(spark):
+    links = near_links(spark.range(2048).toDF("fingerprint"), block_size=256)
+    assert largest_task_share(links) < 0.3
+    assert links.count() < len(near_pairs(range(2048), 3)) / 3
+
+
 def test_a_long_chain_and_a_hub_are_contracted_although_no_task_holds_them(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     links = [*pairwise(range(300)), *((-1, leaf) for leaf in range(1000, 2500)), (400, 400), (500, 501), (501, 500)]
