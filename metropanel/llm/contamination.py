@@ -10,7 +10,6 @@ no contained item is missed, however long the document. Candidates are then veri
 """
 
 import string
-from functools import partial
 
 import numpy as np
 import xxhash
