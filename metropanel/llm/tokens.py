@@ -39,7 +39,7 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, text: str = "te
     """Add ``token_ids`` and ``n_tokens``. Each match of ``SPLIT_PATTERN`` is encoded on its own.
 
     A null text is encoded as empty. The name of a special token is ordinary text, and bytes that are not
-    UTF-8 are read as U+FFFD.
+    UTF-8 are read as U+FFFD. What counts as a letter follows the Unicode version of the ``regex`` package.
     """
     encoded = documents.withColumn("token_ids", map_batches(Encoder(vocabulary), utf8(text), "array<int>"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

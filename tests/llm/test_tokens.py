@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, cluttered, numb
 
 BYTE_RANKS = {byte: rank for rank, byte in enumerate(SINGLE_BYTES)}
 TRICKY_PARTS = [*" \n\t\r'stlaA1.=é\x1c\x7f\x85\u00a0\u2028\u0301²😀漢", "  ", "'re", "the", "<|endoftext|>"]
+# Unassigned code points are left out: libraries with Unicode tables of different age disagree on which are letters.
+ASSIGNED_TEXT = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
+TRICKY_TEXT = st.lists(st.sampled_from(TRICKY_PARTS), max_size=30).map("".join)
 REPEATABLE = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
 
@@ -39,12 +43,19 @@ def encoders(spark, request):
 
 
 @REPEATABLE
-@given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY_PARTS), max_size=30).map("".join), min_size=1, max_size=4))
+@given(st.lists(ASSIGNED_TEXT | TRICKY_TEXT, min_size=1, max_size=4))
 def test_any_texts_are_encoded_as_the_library_does(encoders, texts):
     own, expected = encoders
     assert own(pa.array([text.encode() for text in texts])).to_pylist() == [expected(text) for text in texts]
 
 
+def test_every_kind_of_character_is_split_as_the_library_does(encoders):
+    own, expected = encoders
+    signs = (sign for sign in map(chr, range(0x3100)) if unicodedata.category(sign) != "Cn")
+    texts = [f"a{sign}'s {sign}{sign} 1{sign}\n\n{sign}." for sign in signs]
+    assert own(pa.array([text.encode() for text in texts])).to_pylist() == [expected(text) for text in texts]
+
+
 @pytest.mark.parametrize("most_arcs", [7, 10_000])
 def test_the_transducer_equals_merging_for_dense_made_up_vocabularies(most_arcs):
     draw = random.Random(most_arcs)
