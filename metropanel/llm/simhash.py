@@ -60,10 +60,11 @@ def drop_near_duplicates(
     It is the one with the smallest id, and between different texts under one id a hash of the text decides.
     """
     grouped = _grouped(documents, shingle_words, max_distance, id_column, text)
-    key = spare_name()
-    firsts = grouped.where(F.col("document") == F.col("first.document")).select(F.col("document").alias(key))
-    keyed = documents.withColumn(key, document_key(id_column, text))
-    return keyed.join(materialize(firsts), key, "left_semi").dropDuplicates([key]).drop(key)
+    # With the key in plain columns, the shuffle for the join also serves to drop repeated rows.
+    key, own = [spare_name(), spare_name()], document_key(id_column, text)
+    firsts = grouped.where(F.col("document") == F.col("first.document")).select("document.*").toDF(*key)
+    keyed = documents.withColumns({key[0]: own["id"], key[1]: own["text"]})
+    return keyed.join(materialize(firsts), key, "left_semi").dropDuplicates(key).drop(*key)
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> Column:

@@ -11,7 +11,7 @@ from metropanel.llm import queries
 from metropanel.llm.components import connected_components
 from metropanel.llm.simhash import anchors, drop_near_duplicates, near_duplicate_groups, near_links
 from tests.builders import frame, in_order, largest_task_share, rows_of
-from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, cluttered, documents, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, cluttered, documents, numbered, plan_of, prose
 
 
 def simhash(text):
@@ -84,12 +84,13 @@ def test_odd_rows_and_near_copies_are_grouped_as_by_brute_force():
     assert [component for number, _, component in found if number in (0, 1, 2, 8, 9, 10)] == [0, 0, 0, 8, 8, 8]
 
 
-def test_exactly_one_row_of_each_group_stays():
+def test_exactly_one_row_of_each_group_stays(large_data_plans):
     first, second, third = prose(1, 3000), prose(2), prose(3)
     rows = [(9, first), (4, first + " more"), (4, first + " more"), (None, first), (4, second), (7, ""), (6, None)]
     kept = drop_near_duplicates(cluttered(documents([*rows, (None, third), (None, third)])))
     assert rows_of(kept, "doc_id", "text") == in_order([(4, first + " more"), (4, second), (6, None), (None, third)])
     assert_clutter_survives(kept)
+    assert plan_of(kept).count("Exchange") == 2
 
 
 def test_an_empty_table_gives_no_rows():
