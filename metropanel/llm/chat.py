@@ -55,13 +55,16 @@ def format_conversations(
         F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("block"),
         F.coalesce("turn", F.lit(LAST_TURN)).alias("turn"),
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.unhex(F.md5(text)).alias("digest"),
+        F.md5(text).alias("digest"),
         text.alias("text"),
     )
     prefixes = materialize(_with_prefix_hashes(cleaned.drop("text").distinct()))
     blocks = prefixes.select(*BLOCK).distinct().join(_maximal(prefixes), "conv_id")
     parts = blocks.withColumn("part", F.row_number().over(Window.partitionBy("conv_id").orderBy("block")) - 1)
-    return _render(cleaned.join(materialize(parts), BLOCK).dropDuplicates([*BLOCK, *ORDER]), template)
+    # Repeated rows collapse before this shuffle, and the join and the rendering need no other.
+    gathered = cleaned.groupBy(*BLOCK).agg(F.collect_set(F.struct(*ORDER, "text")).alias("turns"))
+    kept = gathered.join(materialize(parts), BLOCK)
+    return _render(kept.select(*BLOCK, "part", "n_copies", F.inline("turns")), template)
 
 
 def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
