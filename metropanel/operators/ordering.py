@@ -1,4 +1,4 @@
-"""Exact row numbers, ranks and medians over groups that are too large for one task.
+"""Exact row numbers, ranks and quantiles over groups that are too large for one task.
 
 A plain window sends a whole group to one task. These operators cut the sort order into ranges of similar
 size instead, work inside each range, and join the ranges up through their row counts.
@@ -80,9 +80,30 @@ def with_ranks(rows: DataFrame, value: str, groups: Mapping[str, Sequence[str]])
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Each group's median of a non-null ``value``: the mean of the middle two for an even count.
 
-    Counts per range show which range holds the middle of a group, and only that range is sorted.
     ``rows`` is read several times, so pass a stored or materialized frame.
     """
+    reached, total = 2 * F.col("_reached"), F.col("_total")
+    lower = F.min(F.when(reached >= total, F.col(value)))
+    upper = F.min(F.when(reached > total, F.col(value)))
+    return _values_near_cuts(rows, group, value, [1], 2).groupBy(*group).agg(((lower + upper) / 2).alias(name))
+
+
+def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, parts: int, name: str) -> DataFrame:
+    """Per group, an array of the ``parts + 1`` values that cut a non-null ``value`` into parts of equal size.
+
+    Entry 0 is the least value. Entry k is the one at place ``k * rows / parts``, rounded up, in ascending order
+    from 1 with repeats included. ``rows`` is read several times, so pass a stored or materialized frame.
+    """
+    cuts, reached = range(parts + 1), parts * F.col("_reached")
+    quantiles = (F.min(F.when(reached >= cut * F.col("_total"), F.col(value))) for cut in cuts)
+    return _values_near_cuts(rows, group, value, cuts, parts).groupBy(*group).agg(F.array(*quantiles).alias(name))
+
+
+def _values_near_cuts(rows: DataFrame, group: Sequence[str], value: str, cuts: Sequence[int], parts: int) -> DataFrame:
+    """The distinct values around each share ``cut / parts`` of a group's ``_total``, with the rows they ``_reached``.
+
+    Counts per range show which ranges hold a cut, and only those are sorted.
+    """
     ranged = with_value_ranges(rows.select(*group, value), F.col(value))
     ranges = ranged.groupBy(*group, "_range", "_tied").agg(F.count("*").alias("_size"), F.min(value).alias(value))
     whole_group = Window.partitionBy(*group)
@@ -90,20 +111,18 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str)
         {"_below": _rows_before(whole_group.orderBy("_range")), "_total": F.sum("_size").over(whole_group)}
     )
     below, total, tied = F.col("_below"), F.col("_total"), F.col("_tied")
+    start, end = parts * below, parts * (below + F.col("_size"))
     # Once written it has a known size, so if it is small Spark joins it without shuffling the rows.
-    middle = materialize(spans.where((2 * below <= total) & (2 * (below + F.col("_size")) >= total)))
+    near = materialize(spans.where(F.exists(F.lit(list(cuts)), lambda cut: (cut * total).between(start, end))))
 
     # A tied range has a single value, so its rows need not be looked at again.
     place = [*group, "_range", "_below", "_total"]
-    inside = join_on_groups(ranged.where(~tied), middle.select(*place), [*group, "_range"])
+    inside = join_on_groups(ranged.where(~tied), near.select(*place), [*group, "_range"])
     counted = inside.groupBy(*place, value).agg(F.count("*").alias("_size"))
-    candidates = counted.unionByName(middle.where(tied).drop("_tied"))
+    candidates = counted.unionByName(near.where(tied).drop("_tied"))
 
     in_range = Window.partitionBy(*group, "_range").orderBy(value)
-    placed = candidates.withColumn("_reached", 2 * (below + F.sum("_size").over(in_range)))
-    lower = F.min(F.when(F.col("_reached") >= total, F.col(value)))
-    upper = F.min(F.when(F.col("_reached") > total, F.col(value)))
-    return placed.groupBy(*group).agg(((lower + upper) / 2).alias(name))
+    return candidates.withColumn("_reached", below + F.sum("_size").over(in_range))
 
 
 def _rows_before(by_range: WindowSpec) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from metropanel.forecasting import DEFAULTS, LinearScorer
 from metropanel.forecasting.backtests import replay_from_every_month
+from metropanel.forecasting.drift import measure_drift
 from metropanel.forecasting.evaluation import errors
 from metropanel.forecasting.features import Panel, held_out, with_split
 from metropanel.forecasting.model import predict
@@ -37,6 +38,11 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(prepare_features(spark, data_dir)).select("metro_id", "date", "pct_change", "cutoff", "split")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far price levels, their changes and each lag have moved in the holdout from the training months."""
+    return measure_drift(prepare_features(spark, data_dir), ["zhvi_value", "pct_change", *DEFAULTS.lag_columns])
+
+
 def baseline_errors_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metro, the holdout error of predicting no change, and of repeating last month's."""
     test = held_out(prepare_features(spark, data_dir))

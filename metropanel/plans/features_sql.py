@@ -20,6 +20,34 @@ SELECT *, if(date <= cutoff, 'train', 'test') AS split
 FROM (SELECT metro_id, date, pct_change, (SELECT cutoff FROM holdout) AS cutoff FROM features)
 """
 
+FEATURE_DRIFT = f"""
+WITH {MODEL_ROWS},
+sided AS (
+    SELECT feature, value, date <= (SELECT cutoff FROM holdout) AS trained
+    FROM features UNPIVOT (value FOR feature IN (zhvi_value, pct_change, lag_1, lag_3, lag_6, lag_12))
+),
+training AS (SELECT feature, list(value ORDER BY value) AS ascending FROM sided WHERE trained GROUP BY 1),
+deciles AS (
+    SELECT feature, ascending[1] AS train_min, ascending[-1] AS train_max,
+           [ascending[(k * len(ascending) + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM training
+),
+bins AS (
+    SELECT feature, train_min, train_max, len([edge FOR edge IN edges IF edge < value]) AS bin,
+           count(*) FILTER (trained) AS train_rows, count(*) FILTER (NOT trained) AS test_rows,
+           count(*) FILTER (value < train_min OR value > train_max) AS outside_rows
+    FROM sided JOIN deciles USING (feature) GROUP BY 1, 2, 3, 4
+),
+shares AS (
+    SELECT *, greatest(train_rows / sum(train_rows) OVER whole, 1e-4) AS p,
+           greatest(test_rows / sum(test_rows) OVER whole, 1e-4) AS q
+    FROM bins WINDOW whole AS (PARTITION BY feature)
+)
+SELECT feature, sum(train_rows)::BIGINT AS train_rows, sum(test_rows)::BIGINT AS test_rows, train_min, train_max,
+       sum(outside_rows)::BIGINT AS outside_rows, sum((q - p) * ln(q / p)) AS stability_index
+FROM shares GROUP BY ALL
+"""
+
 BASELINE_ERRORS_BY_METRO = f"""
 WITH {MODEL_ROWS} SELECT metro_id, test_rows, zero_mae, naive_mae FROM (SELECT metro_id, {ERRORS} FROM test GROUP BY 1)
 """

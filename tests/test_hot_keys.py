@@ -1,6 +1,7 @@
 """The operators that split large groups: they must equal the plain way, and really spread the work."""
 
 import itertools
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -9,7 +10,7 @@ import pytest
 from py4j.clientserver import JavaClient
 from pyspark.sql import functions as F
 
-from metropanel.operators.ordering import exact_medians, with_ranks, with_row_numbers
+from metropanel.operators.ordering import exact_medians, exact_quantiles, with_ranks, with_row_numbers
 from metropanel.operators.ranges import Ranges
 from metropanel.operators.skew import fan_out, join_distinct, join_lookup, rows_among
 from metropanel.operators.temporal import attach_greatest_known, value_history
@@ -123,6 +124,17 @@ def test_medians_are_exact(scores, configure, tasks):
     assert rows_of(exact_medians(frame(SCORES, scores), ["team"], "score", "median")) == in_order(expected)
 
 
+@pytest.mark.parametrize("tasks", ["1", "8"])
+def test_quantiles_are_the_values_at_their_places(scores, configure, tasks):
+    configure("spark.sql.shuffle.partitions", tasks)
+    expected = []
+    for team in {team for _, team, _ in scores}:
+        ascending = sorted(row[2] for row in scores if row[1] == team)
+        places = (max(math.ceil(cut * len(ascending) / 10), 1) for cut in range(11))
+        expected.append((team, [ascending[place - 1] for place in places]))
+    assert rows_of(exact_quantiles(frame(SCORES, scores), ["team"], "score", 10, "deciles")) == in_order(expected)
+
+
 def test_ordering_operators_accept_no_rows():
     nothing = frame(SCORES, [])
     assert with_row_numbers(nothing, ["id"], "place").count() == 0
