@@ -82,9 +82,9 @@ _MONTH = Field("date", "date", "Last day of the month.")
 
 ROSTER = TableSpec(
     name="dim_metro",
-    comment="The roster: one row per metro that the warehouse follows, fixed by the first load.",
+    comment="The roster: one row per metro that the warehouse follows. Refreshes never add to it.",
     fields=(
-        Field("metro_id", "bigint", "Place in the size ranking when the roster was fixed."),
+        Field("metro_id", "bigint", "Numbered in order of admission, and by size among those admitted together."),
         Field("region_name", "string", "Name that releases are matched on, character for character."),
         Field("census_cbsa_code", "string", "Area code from the population estimates; may start with 0."),
         Field("state", "string", "State that the release lists the metro under."),

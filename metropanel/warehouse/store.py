@@ -83,10 +83,12 @@ class Warehouse:
         return LoadReport(spec.name, "written", 0, written)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows by column name, all or none. A key that is already stored is refused."""
+        """Add rows by column name, all or none. A key or a unique value that is already stored is refused."""
 
         def check_with_stored(new: DataFrame) -> None:
             clashing = self.read(spec, new).join(new.select(*spec.key).distinct(), list(spec.key), "left_semi")
+            for name in spec.unique:
+                clashing = clashing.unionByName(self.read(spec).join(new.select(name), name, "left_semi")).distinct()
             self.check(spec, new.unionByName(clashing))
 
         self.table(spec.name).append(spec.conform(rows), check_with_stored)
