@@ -48,6 +48,7 @@ OPTIONS = {
     "model_version": ("--model-version", {"help": "name of the forecast run (default: %(default)s)"}),
     "database": ("--database", {"help": "name of the database in Spark's catalog"}),
     "buckets": ("--buckets", {"help": "rewrite the tables into this many files by metro", "type": int}),
+    "url": ("--url", {"help": "JDBC address of the database, instead of spark.metropanel.jdbc.url"}),
     "renames": ("--rename", {"help": "columns named otherwise there, THEIRS=OURS", "type": assignment, "nargs": "+"}),
     "folder": ("--to", {"help": "new folder to write to"}),
     "input_path": ("--input", {"help": "folder in which the files land"}),

@@ -62,14 +62,21 @@ class Database:
         self._is_derby = url.startswith("jdbc:derby:")
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, renames: Mapping[str, str] | None = None) -> "Database":
-        """The database that the session's configuration names."""
-        url = spark.conf.get(URL_SETTING, None)
+    def from_settings(
+        cls, spark: SparkSession, renames: Mapping[str, str] | None = None, url: str | None = None
+    ) -> "Database":
+        """The database at ``url``, or else the one that the session's configuration names, with the login set there."""
+        url = url or spark.conf.get(URL_SETTING, None)
         if not url:
             raise RuntimeError(f"Set {URL_SETTING} to the JDBC address of the database.")
         login = {name: value for name, key in LOGIN_SETTINGS.items() if (value := spark.conf.get(key, None))}
         return cls(spark, url, login, renames=renames)
 
+    @property
+    def takes_tables_side_by_side(self) -> bool:
+        """Every write creates and drops working tables, and two such writes can deadlock on Derby's catalog."""
+        return not self._is_derby
+
     def create(self, spec: TableSpec) -> None:
         """Declare a table with its keys and defaults, unless it exists; and its comments, which Derby lacks."""
         with self._connection() as connection:
@@ -179,18 +186,18 @@ class Database:
             connection.close()
 
 
-def trial_database(spark: SparkSession) -> Database:
+def trial_database(spark: SparkSession, renames: Mapping[str, str] | None = None) -> Database:
     """The configured database. A single-machine session that names none gets a new embedded Derby one.
 
     Derby runs inside Spark's JVM and opens no port, so executors on other machines could not reach it.
     """
     if spark.conf.get(URL_SETTING, None) or not runs_on_one_machine(spark):
-        return Database.from_settings(spark)
+        return Database.from_settings(spark, renames)
     folder = tempfile.mkdtemp(prefix="metropanel-derby-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     for name, value in {**TRIAL_DERBY, "derby.stream.error.file": f"{folder}/derby.log"}.items():
         spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
-    return Database(spark, f"jdbc:derby:{folder}/database;create=true", connections=4)
+    return Database(spark, f"jdbc:derby:{folder}/database;create=true", connections=4, renames=renames)
 
 
 def table_ddl(spec: TableSpec, padded: Sequence[str] = ()) -> str:
