@@ -5,10 +5,10 @@ connected it with, and the links are rewritten between those leaders. "First" is
 even a long chain loses a steady share of its nodes, and the number of steps is logarithmic.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,10 @@ def connected_components(links: DataFrame, links_at_once: int = 250_000) -> Data
     how the links are partitioned. Nodes with very many links are summed up before shuffles and salted in joins.
     """
     steps, remaining = [], materialize(links.select("a", "b").distinct())
+    propose = partial(_propose_leaders, links_at_once=links_at_once)
     while not remaining.isEmpty():
-        propose = partial(_propose_leaders, seed=len(steps), links_at_once=links_at_once)
-        proposals = remaining.mapInArrow(propose, "node long, leader long, priority long")
+        priorities = {f"{end}_priority": F.xxhash64(end, F.lit(len(steps))) for end in ("a", "b")}
+        proposals = remaining.withColumns(priorities).mapInArrow(propose, "node long, leader long, priority long")
         steps.append(materialize(proposals.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))))
         contracted = _follow(_follow(remaining, "a", steps[-1]), "b", steps[-1])
         remaining = materialize(contracted.where(F.col("a") != F.col("b")).distinct())
@@ -39,28 +40,39 @@ def connected_components(links: DataFrame, links_at_once: int = 250_000) -> Data
     return leaders
 
 
-def linked_groups(links: Iterable[tuple[int, int]]) -> list[list[int]]:
-    """The components of the few links that one task holds. The smaller of two groups moves into the larger."""
-    group_of: dict[int, list[int]] = {}
-    for a, b in links:
-        small, large = group_of.setdefault(a, [a]), group_of.setdefault(b, [b])
-        if small is not large:
-            if len(small) > len(large):
-                small, large = large, small
-            large += small
-            group_of.update(dict.fromkeys(small, large))
-    return [group for node, group in group_of.items() if node == group[0]]
-
-
-def _propose_leaders(batches: Iterator[pa.RecordBatch], seed: int, links_at_once: int) -> Iterator[pa.RecordBatch]:
-    links = chain.from_iterable(zip(batch["a"].to_pylist(), batch["b"].to_pylist()) for batch in batches)
-    while groups := linked_groups(islice(links, links_at_once)):
-        proposals = []
-        for group in groups:
-            priority, leader = min((hash((node, seed, node)), node) for node in group)
-            proposals += [(node, leader, priority) for node in group]
-        columns = [pa.array(column, pa.int64()) for column in zip(*proposals)]
-        yield pa.record_batch(columns, ["node", "leader", "priority"])
+def join_up(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the groups that the links from ``a`` to ``b`` connect, among the few nodes that one task holds.
+
+    Nodes are places in ``roots``, which holds the smallest place in each one's group and is changed in place.
+    """
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := roots[roots], roots):
+            roots[:] = further
+
+
+def _propose_leaders(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+    """For each node, the node of least priority among those that a portion of the links connects it with."""
+    for links in _in_portions(batches, links_at_once):
+        nodes, seen_at, places = np.unique(np.append(links["a"], links["b"]), return_index=True, return_inverse=True)
+        priorities = np.append(links["a_priority"], links["b_priority"])[seen_at]
+        order, roots = priorities.argsort(kind="stable"), np.arange(len(nodes))
+        join_up(roots, *order.argsort()[places].reshape(2, -1))
+        leaders = order[roots]
+        yield pa.record_batch({"node": nodes[order], "leader": nodes[leaders], "priority": priorities[leaders]})
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while len(rows) >= size:
+            yield rows[:size]
+            rows = rows[size:]
+        held = rows.to_batches() if len(rows) else []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

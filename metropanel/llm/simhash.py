@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metropanel.llm.columns import document_key, map_values, spare_name, utf8
-from metropanel.llm.components import connected_components, linked_groups
+from metropanel.llm.components import connected_components, join_up
 from metropanel.llm.shingles import shingles
 from metropanel.operators.skew import join_lookup
 from metropanel.scratch import materialize
@@ -154,12 +154,20 @@ def _tile_links(tile: dict, max_distance: int) -> list[tuple[int, int]]:
     """Just enough links to connect the near pairs between two blocks, or inside one."""
     probes = np.array(tile["probes"], "<i8")
     indexed = probes if tile["one_block"] else np.array(tile["indexed"], "<i8")
-    groups = linked_groups(_near_pairs(probes, indexed, tile["anchor"], max_distance))
-    return [(first, other) for first, *others in map(sorted, groups) for other in others]
+    nodes = probes if tile["one_block"] else np.append(probes, indexed)
+    roots = np.arange(len(nodes))
+    for probe_places, index_places in _near_pairs(probes, indexed, tile["anchor"], max_distance):
+        join_up(roots, probe_places, index_places + len(nodes) - len(indexed))
+    return [link for link in zip(nodes[roots].tolist(), nodes.tolist()) if link[0] != link[1]]
 
 
-def _near_pairs(probes: np.ndarray, indexed: np.ndarray, anchor: int, max_distance: int) -> Iterator[tuple[int, int]]:
-    """Search the positions outside the anchor. A list is a row of flags, so a probe's tally is the sum of its rows."""
+def _near_pairs(
+    probes: np.ndarray, indexed: np.ndarray, anchor: int, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of near pairs in the two blocks, some probes at a time, by the positions outside the anchor.
+
+    A list is a row of flags, so a probe's tally is the sum of its rows.
+    """
     free = np.array([position for position in POSITIONS if not anchor >> 8 * position & 0xFF])
 
     def lists_of(values: np.ndarray) -> np.ndarray:
@@ -171,6 +179,5 @@ def _near_pairs(probes: np.ndarray, indexed: np.ndarray, anchor: int, max_distan
         some = probes[start : start + PROBES_AT_ONCE]
         tally = index[lists_of(some)].sum(axis=0, dtype=np.uint8)
         rows, columns = np.nonzero(tally >= len(free) - max_distance)
-        a, b = some[rows], indexed[columns]
-        verified = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
-        yield from zip(a[verified].tolist(), b[verified].tolist())
+        verified = np.bitwise_count((some[rows] ^ indexed[columns]).view(np.uint64)) <= max_distance
+        yield start + rows[verified], columns[verified]

@@ -4,11 +4,12 @@ import random
 import re
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 import xxhash
 
 from metropanel.llm import queries
-from metropanel.llm.components import connected_components
+from metropanel.llm.components import connected_components, join_up
 from metropanel.llm.simhash import anchors, drop_near_duplicates, near_duplicate_groups, near_links
 from tests.builders import frame, in_order, largest_task_share, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, cluttered, documents, numbered, plan_of, prose
@@ -67,6 +68,15 @@ def test_a_dense_group_is_spread_over_tasks_and_gives_few_links(spark):
     assert links.count() < len(near_pairs(range(2048), 3)) / 3
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_links_that_come_in_portions_join_up_under_the_smallest_node(seed):
+    links, roots = np.random.default_rng(seed).integers(200, size=(160, 2)), np.arange(200)
+    for portion in np.array_split(links, 4):
+        join_up(roots, *portion.T)
+    smallest = {node: min(group) for group in partition(links.tolist()) for node in group}
+    assert roots.tolist() == [smallest.get(node, node) for node in range(200)]
+
+
 def test_a_long_chain_and_a_hub_are_contracted_although_no_task_holds_them(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     links = [*pairwise(range(300)), *((-1, leaf) for leaf in range(1000, 2500)), (400, 400), (500, 501), (501, 500)]
