@@ -151,9 +151,12 @@ def _mask(positions: tuple[int, ...]) -> int:
 
 
 def _tile_links(tile: dict, max_distance: int) -> list[tuple[int, int]]:
-    """Just enough links to connect the near pairs between two blocks, or inside one."""
-    probes = np.array(tile["probes"], "<i8")
-    indexed = probes if tile["one_block"] else np.array(tile["indexed"], "<i8")
+    """Just enough links to connect the near pairs between two blocks, or inside one.
+
+    The blocks are sorted so that a repeated task picks the same links. Parts of two choices might not connect.
+    """
+    probes = np.sort(np.array(tile["probes"], "<i8"))
+    indexed = probes if tile["one_block"] else np.sort(np.array(tile["indexed"], "<i8"))
     nodes = probes if tile["one_block"] else np.append(probes, indexed)
     roots = np.arange(len(nodes))
     for probe_places, index_places in _near_pairs(probes, indexed, tile["anchor"], max_distance):

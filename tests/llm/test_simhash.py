@@ -68,6 +68,11 @@ def test_a_dense_group_is_spread_over_tasks_and_gives_few_links(spark):
     assert links.count() < len(near_pairs(range(2048), 3)) / 3
 
 
+def test_the_links_do_not_depend_on_the_order_in_which_fingerprints_arrive(spark):
+    rising, falling = (spark.range(*span).toDF("fingerprint") for span in ((0, 256), (255, -1, -1)))
+    assert rows_of(near_links(rising, block_size=100)) == rows_of(near_links(falling, block_size=100))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_links_that_come_in_portions_join_up_under_the_smallest_node(seed):
     links, roots = np.random.default_rng(seed).integers(200, size=(160, 2)), np.arange(200)
