@@ -11,6 +11,7 @@ from metropanel.forecasting.recursion import forecast
 from metropanel.forecasting.settings import ForecastSettings
 from metropanel.jobs.updates import merge_updates, valid_winners, winning_updates
 from metropanel.scratch import staged
+from metropanel.streaming.arrivals import first_arrivals
 from metropanel.streaming.runner import start
 from metropanel.warehouse.layout import Layout
 from metropanel.warehouse.schema import ALL_HOMES, FORECAST, HOME_VALUES, ROSTER, all_homes
@@ -52,7 +53,8 @@ def track_activity(warehouse: Warehouse, updates: DataFrame, every: str | None =
     """
     table = warehouse.table(ACTIVITY_TABLE, Layout(bucket_by="batch"))
     table.create(StructType.fromDDL(ACTIVITY_COLUMNS))
-    first_arrivals = updates.dropDuplicates(["update_id"]).select(
+    measured = updates.select(
+        "update_id",
         F.col("published_at").cast("date").alias("published_date"),
         "metro_id",
         F.lit(1).alias("updates"),
@@ -67,7 +69,7 @@ def track_activity(warehouse: Warehouse, updates: DataFrame, every: str | None =
         counts = _activity(located, "state").withColumn("batch", F.lit(number).cast("bigint"))
         table.upsert(counts, ["batch", "published_date", "state"])
 
-    return [start(first_arrivals, warehouse, ACTIVITY_TABLE, store, every)]
+    return [start(first_arrivals(measured, ["update_id"]), warehouse, ACTIVITY_TABLE, store, every)]
 
 
 def update_activity(warehouse: Warehouse) -> DataFrame:

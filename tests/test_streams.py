@@ -184,6 +184,21 @@ def test_an_update_counts_once_however_late_it_is_repeated(rostered, deliver):
     ]
 
 
+def test_copies_of_an_update_collapse_before_they_are_shuffled(rostered, deliver, capsys):
+    def track_and_explain(*arguments):
+        queries = updates.track_activity(*arguments)
+        wait_for(queries)
+        queries[0].explain()
+        return queries
+
+    hot = update(1, 1, 0, 1.0, 1)
+    deliver(track_and_explain, UPDATES, [hot] * 3000)
+    deliver(track_and_explain, UPDATES, [*[hot] * 3000, update(2, 1, 0, 1.0, 2)])
+    assert rows_of(updates.update_activity(rostered), "updates") == [(2,)]
+    before_the_shuffle = capsys.readouterr().out.rpartition("Exchange hashpartitioning(update_id")[2]
+    assert "HashAggregate(keys=[update_id" in before_the_shuffle
+
+
 def test_next_month_forecasts_follow_new_and_withdrawn_values(rostered, deliver):
     flat = [(metro, month(at), "all_homes", 100.0) for metro in (1, 2, 5) for at in range(13)]
     rostered.append(HOME_VALUES, frame(HOME_VALUES.ddl, flat))
