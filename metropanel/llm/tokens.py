@@ -18,8 +18,21 @@ from metropanel.files import Files
 from metropanel.llm.columns import map_batches, map_values, utf8, with_fields
 from metropanel.llm.transducer import ID_BYTES, SINGLE_BYTES, Merges, MergeTransducer, Utf8Stream
 
+# The code points of the letters and numbers that Unicode added after version 16. Tokenizers built on that version
+# take them for other signs, and so does the pattern, although the tables of the regex package may be newer.
+LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_CODE_POINTS)
+LETTER, NUMBER = rf"[\p{{L}}--[{_LATER}]]", rf"[\p{{N}}--[{_LATER}]]"
 # The pieces that tokens never cross: English contractions, and runs of letters, digits, other signs or white space.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = regex.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?{NUMBER}+| ?[^\s{LETTER}{NUMBER}]+|\s+(?!\S)|\s+", regex.VERSION1
+)
 MOST_REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED_WORD = 64
 TOKENS_PER_CHUNK = 4096
@@ -39,7 +52,7 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, text: str = "te
     """Add ``token_ids`` and ``n_tokens``. Each match of ``SPLIT_PATTERN`` is encoded on its own.
 
     A null text is encoded as empty. The name of a special token is ordinary text, and bytes that are not
-    UTF-8 are read as U+FFFD. What counts as a letter follows the Unicode version of the ``regex`` package.
+    UTF-8 are read as U+FFFD. Letters and numbers are those of Unicode 16.
     """
     encoded = documents.withColumn("token_ids", map_batches(Encoder(vocabulary), utf8(text), "array<int>"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

@@ -3,31 +3,31 @@
 import hashlib
 import os
 import random
-import unicodedata
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from metropanel.llm import queries, tokens
-from metropanel.llm.tokens import SPLIT_PATTERN, Decoder, Encoder, read_vocabulary, with_decoded_text, with_token_ids
+from metropanel.llm.tokens import Decoder, Encoder, read_vocabulary, with_decoded_text, with_token_ids
 from metropanel.llm.transducer import ID_BYTES, SINGLE_BYTES, Merges, MergeTransducer, Utf8Stream
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, cluttered, numbered, plan_of, prose
 
 BYTE_RANKS = {byte: rank for rank, byte in enumerate(SINGLE_BYTES)}
 TRICKY_PARTS = [*" \n\t\r'stlaA1.=é\x1c\x7f\x85\u00a0\u2028\u0301²😀漢", "  ", "'re", "the", "<|endoftext|>"]
-# Unassigned code points are left out: libraries with Unicode tables of different age disagree on which are letters.
-ASSIGNED_TEXT = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
+PUBLISHED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TRICKY_TEXT = st.lists(st.sampled_from(TRICKY_PARTS), max_size=30).map("".join)
 REPEATABLE = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
 
-def library_encoder(vocabulary):
-    known = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=vocabulary, special_tokens={})
+def library_encoder(vocabulary, pattern=PUBLISHED_PATTERN):
+    known = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=vocabulary, special_tokens={})
     return known.encode_ordinary
 
 
@@ -43,7 +43,7 @@ def encoders(spark, request):
 
 
 @REPEATABLE
-@given(st.lists(ASSIGNED_TEXT | TRICKY_TEXT, min_size=1, max_size=4))
+@given(st.lists(st.text() | TRICKY_TEXT, min_size=1, max_size=4))
 def test_any_texts_are_encoded_as_the_library_does(encoders, texts):
     own, expected = encoders
     assert own(pa.array([text.encode() for text in texts])).to_pylist() == [expected(text) for text in texts]
@@ -51,11 +51,19 @@ def test_any_texts_are_encoded_as_the_library_does(encoders, texts):
 
 def test_every_kind_of_character_is_split_as_the_library_does(encoders):
     own, expected = encoders
-    signs = (sign for sign in map(chr, range(0x3100)) if unicodedata.category(sign) != "Cn")
+    signs = map(chr, [*range(0x3100), *range(0x10000, 0x40000, 97)])
     texts = [f"a{sign}'s {sign}{sign} 1{sign}\n\n{sign}." for sign in signs]
     assert own(pa.array([text.encode() for text in texts])).to_pylist() == [expected(text) for text in texts]
 
 
+@pytest.mark.parametrize(("own", "published"), [(tokens.LETTER, r"\p{L}"), (tokens.NUMBER, r"\p{N}")], ids=["L", "N"])
+def test_all_code_points_are_classed_as_the_library_does(own, published):
+    signs = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    assert set(regex.findall(own, signs, regex.VERSION1)) == set(
+        bytes(library_encoder(BYTE_RANKS, published)(signs)).decode()
+    )
+
+
 @pytest.mark.parametrize("most_arcs", [7, 10_000])
 def test_the_transducer_equals_merging_for_dense_made_up_vocabularies(most_arcs):
     draw = random.Random(most_arcs)
