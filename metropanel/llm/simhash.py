@@ -7,12 +7,15 @@ minimum, and verifies their distance in bits.
 One index over everything would have 1/256 of the corpus on every list, so it is split into shards. An *anchor* is
 a few byte positions, chosen so that any ``8 - d`` positions include a whole anchor, and a shard holds the
 fingerprints that agree on one. Every near pair therefore meets in some shard, where the tally starts from the
-anchor's bytes. Exact copies enter the index once, a crowded shard is searched in tiles of bounded size, and only
-enough links to connect its groups leave a tile. The result is exact.
+anchor's bytes.
+
+Exact copies enter the index once. A shard that near copies crowd is split by longer anchors, which bounds the work
+per fingerprint however large its group is. Each shard is then dealt into a few blocks, each two of which make a
+*tile*, and only enough links to connect its groups leave a tile. The result is exact.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -33,6 +36,9 @@ POSITIONS = range(8)
 TALLIED_BYTES = 2
 HASHES_AT_ONCE = 1 << 15
 PROBES_AT_ONCE = 128
+# A fingerprint is shuffled once for each block of its shard. Beyond this many, splitting the shard costs less.
+MOST_BLOCKS = 8
+SHARD = ["anchor", "shard"]
 
 
 def near_duplicate_groups(
@@ -78,21 +84,16 @@ def fingerprint(text: str, shingle_words: int = 3) -> Column:
 def near_links(fingerprints: DataFrame, max_distance: int = 3, block_size: int = 2048) -> DataFrame:
     """Links ``a``, ``b`` that connect the distinct values of ``fingerprint`` just as all their near pairs would.
 
-    A shard of over ``block_size`` fingerprints is dealt into blocks, and each two of them make a tile.
+    A task holds two blocks of about ``block_size`` fingerprints at a time. The groups do not depend on that size.
     """
     if max_distance not in POSITIONS:
         raise ValueError("Fingerprints are sure to share a byte only at a distance of 0 to 7 bits.")
-    value = F.col("fingerprint")
-    masks = F.array(*(F.lit(_mask(anchor)).cast("long") for anchor in anchors(max_distance)))
-    posted = fingerprints.select(value, F.explode(masks).alias("anchor"))
-    entries = posted.withColumn("shard", value.bitwiseAND(F.col("anchor")))
-    sizes = materialize(entries.groupBy("anchor", "shard").count().where(F.col("count") > 1))
-
-    blocks = F.ceil(F.col("count") / block_size)
-    dealt = join_lookup(entries, sizes, ["anchor", "shard"]).withColumn("own", F.pmod(F.xxhash64(value), blocks))
+    entries = sharded(fingerprints, max_distance, MOST_BLOCKS * block_size)
+    value, blocks = F.col("fingerprint"), F.ceil(F.col("count") / block_size)
+    dealt = entries.withColumn("own", F.pmod(F.xxhash64(value), blocks))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     lower = F.col("own") <= F.col("other")
-    placed = paired.withColumn("tile", F.array("anchor", "shard", F.least("own", "other"), F.greatest("own", "other")))
+    placed = paired.withColumn("tile", F.array("depth", *SHARD, F.least("own", "other"), F.greatest("own", "other")))
     # A full tile is little data and much work, so the number of tasks must not be left to follow the bytes.
     spread = placed.repartition(shuffle_tasks(fingerprints.sparkSession), "tile")
     tiles = spread.groupBy("tile").agg(
@@ -106,6 +107,25 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, block_size: int =
     return tiles.select(links.alias("links")).select(F.inline("links"))
 
 
+def sharded(fingerprints: DataFrame, max_distance: int, largest: int) -> DataFrame:
+    """Each distinct ``fingerprint`` in every shard where it is not alone, with the ``count`` of that shard.
+
+    A shard is named by ``depth``, ``anchor`` (a mask) and ``shard`` (the bits under it), and every near pair meets
+    in one. Shards are split until none holds over ``largest`` fingerprints, or ``2 ** max_distance`` if that is
+    more. This ends within a few steps, since only ``2 ** n`` fingerprints agree on all but ``n`` bits.
+    """
+    masks = F.array(*(F.lit(_mask(anchor)).cast("long") for anchor in anchors(max_distance)))
+    is_crowded = F.col("count") > max(largest, 2**max_distance)
+    entries, levels = _posted(fingerprints, masks), []
+    while True:
+        sizes = materialize(entries.groupBy(*SHARD).count().where(F.col("count") > 1))
+        levels.append(join_lookup(entries, sizes.where(~is_crowded), SHARD).withColumn("depth", F.lit(len(levels))))
+        if sizes.where(is_crowded).isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        crowded = materialize(sizes.where(is_crowded).select(*SHARD, _longer_anchors(max_distance).alias("longer")))
+        entries = materialize(_posted(join_lookup(entries, crowded, SHARD), F.col("longer")).distinct())
+
+
 def anchors(max_distance: int) -> list[tuple[int, ...]]:
     """Few sets of byte positions such that two near fingerprints agree on all positions of at least one.
 
@@ -150,6 +170,24 @@ def _mask(positions: tuple[int, ...]) -> int:
     return int.from_bytes(bytes(0xFF * (position in positions) for position in POSITIONS), "little", signed=True)
 
 
+def _posted(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    anchored = fingerprints.select("fingerprint", F.explode(masks).alias("anchor"))
+    return anchored.withColumn("shard", F.col("fingerprint").bitwiseAND(F.col("anchor")))
+
+
+def _longer_anchors(max_distance: int) -> Column:
+    """The ``anchor`` with each part of the bits outside it. A near pair differs in too few bits to spoil all parts."""
+    anchor, parts = F.col("anchor"), max_distance + 1
+    bits = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
+    free = F.filter(bits, lambda bit: anchor.bitwiseAND(bit) == 0)
+
+    def with_part(part: int) -> Column:
+        own = F.filter(free, lambda _, place: place % parts == part)
+        return F.aggregate(own, anchor, lambda mask, bit: mask.bitwiseOR(bit))
+
+    return F.array(*map(with_part, range(parts)))
+
+
 def _tile_links(tile: dict, max_distance: int) -> list[tuple[int, int]]:
     """Just enough links to connect the near pairs between two blocks, or inside one.
 
@@ -167,11 +205,11 @@ def _tile_links(tile: dict, max_distance: int) -> list[tuple[int, int]]:
 def _near_pairs(
     probes: np.ndarray, indexed: np.ndarray, anchor: int, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of near pairs in the two blocks, some probes at a time, by the positions outside the anchor.
+    """The places of near pairs in the two blocks, some probes at a time, by the bytes not wholly in the anchor.
 
     A list is a row of flags, so a probe's tally is the sum of its rows.
     """
-    free = np.array([position for position in POSITIONS if not anchor >> 8 * position & 0xFF])
+    free = np.array([position for position in POSITIONS if ~anchor >> 8 * position & 0xFF])
 
     def lists_of(values: np.ndarray) -> np.ndarray:
         return 256 * free[:, None] + values.view(np.uint8).reshape(-1, 8).T[free]

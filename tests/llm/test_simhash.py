@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,7 +11,7 @@ import xxhash
 
 from metropanel.llm import queries
 from metropanel.llm.components import connected_components, join_up
-from metropanel.llm.simhash import anchors, drop_near_duplicates, near_duplicate_groups, near_links
+from metropanel.llm.simhash import anchors, drop_near_duplicates, near_duplicate_groups, near_links, sharded
 from tests.builders import frame, in_order, largest_task_share, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, cluttered, documents, numbered, plan_of, prose
 
@@ -51,7 +52,7 @@ def test_near_fingerprints_agree_on_an_anchor_wherever_they_differ(distance):
         assert any(set(anchor).isdisjoint(differing) for anchor in anchors(distance))
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(3, 2048), (3, 9), (1, 5), (6, 60)])
+@pytest.mark.parametrize(("distance", "block_size"), [(3, 2048), (3, 9), (3, 1), (1, 5), (6, 60), (6, 20)])
 def test_links_connect_what_all_near_pairs_connect(distance, block_size):
     draw, values = random.Random(distance), set()
     for center in [0, -1, *(draw.getrandbits(64) for _ in range(6))]:
@@ -68,6 +69,19 @@ def test_a_dense_group_is_spread_over_tasks_and_gives_few_links(spark):
     assert links.count() < len(near_pairs(range(2048), 3)) / 3
 
 
+def test_crowded_shards_are_split_without_parting_a_near_pair():
+    # Flips in the first and the last bit of a few bytes, the sign among them.
+    bits, draw = [0, 7, 8, 15, 16, 23, 32, 39, 48, 55, 56, 63], random.Random(1)
+    values = {(sum(draw.getrandbits(1) << bit for bit in bits) + 2**63) % 2**64 - 2**63 for _ in range(400)}
+    entries, shards = sharded(frame("fingerprint long", [(value,) for value in values]), 3, 20), defaultdict(list)
+    for *shard, value in rows_of(entries, "depth", "anchor", "shard", "count", "fingerprint"):
+        shards[tuple(shard)].append(value)
+    assert max(depth for depth, *_ in shards) > 1
+    assert all(len(members) == count <= 20 for (*_, count), members in shards.items())
+    met = {frozenset(pair) for members in shards.values() for pair in near_pairs(members, 3)}
+    assert met == set(map(frozenset, near_pairs(values, 3)))
+
+
 def test_the_links_do_not_depend_on_the_order_in_which_fingerprints_arrive(spark):
     rising, falling = (spark.range(*span).toDF("fingerprint") for span in ((0, 256), (255, -1, -1)))
     assert rows_of(near_links(rising, block_size=100)) == rows_of(near_links(falling, block_size=100))
