@@ -219,6 +219,7 @@ def _near_pairs(
     for start in range(0, len(probes), PROBES_AT_ONCE):
         some = probes[start : start + PROBES_AT_ONCE]
         tally = index[lists_of(some)].sum(axis=0, dtype=np.uint8)
-        rows, columns = np.nonzero(tally >= len(free) - max_distance)
-        verified = np.bitwise_count((some[rows] ^ indexed[columns]).view(np.uint64)) <= max_distance
-        yield start + rows[verified], columns[verified]
+        candidates = np.flatnonzero(tally >= len(free) - max_distance)
+        distances = np.bitwise_count((some[:, None] ^ indexed).take(candidates).view(np.uint64))
+        rows, columns = np.divmod(candidates.compress(distances <= max_distance), len(indexed))
+        yield start + rows, columns
