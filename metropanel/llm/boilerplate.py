@@ -4,11 +4,14 @@ How often a line occurs says little, since one site may repeat its own text at w
 spread: the number of distinct sites that have it. Each task builds a HyperLogLog sketch of the sites per line
 hash, and the aggregation merges them, so the most common line costs a kilobyte per task. Only lines whose
 estimate is too near the threshold to trust are counted exactly. No Python runs on executors.
+
+A document that many sites have copied is not boilerplate. So the lines that reach the threshold are counted once
+more, with each copy credited to the site of its original.
 """
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metropanel.llm.columns import document_key, spare_name, with_findings
@@ -17,6 +20,9 @@ from metropanel.scratch import materialize
 
 # An estimate is trusted if it lies this many standard errors, and one site more, from the threshold.
 TRUSTED_ERRORS = 6
+# Long words are rare, so texts that agree in most of their longest ones are near copies.
+LONGEST_WORDS = 32
+NEAR_COPY_WORDS = 24
 
 
 def without_boilerplate(
@@ -30,15 +36,21 @@ def without_boilerplate(
     """Return every row with the lines found on ``least_sites`` or more sites taken out of its text.
 
     Adds ``n_lines``, the lines that the text had, and ``n_removed_lines``. Lines end at a line feed and are compared
-    without the ASCII white space around them; those that stay are unchanged. Blank lines always stay. A document
-    that was itself copied to that many sites loses all its other lines.
+    without the ASCII white space around them; those that stay are unchanged. Blank lines always stay.
+
+    Equal texts count as one site, that of the first of them, and so do the near copies of the first text that has a
+    line: those that share ``NEAR_COPY_WORDS`` of its ``LONGEST_WORDS``. First is the smallest id with a site, and a
+    null id is last. Copies thus keep their own lines, and lose only those that other documents make widespread.
 
     A null text stays null and has no lines. A null site adds to no line's spread, but its documents are cleaned
     too. Repeated rows stay repeated, and all other columns pass through. The texts are shuffled at most once.
     """
     occurrences = materialize(_line_occurrences(documents, id_column, text, site))
-    spread = materialize(widespread_lines(occurrences, least_sites, sketch_bits))
-    found = join_lookup(occurrences.drop("site"), spread, ["line"], "left_semi")
+    shared = materialize(widespread_lines(occurrences, least_sites, sketch_bits))
+    suspects = materialize(join_lookup(occurrences.drop("site"), shared, ["line"], "left_semi"))
+    credited = materialize(_credited_sites(suspects, _originals(documents, id_column, text, site)))
+    spread = materialize(widespread_lines(credited, least_sites, sketch_bits))
+    found = join_lookup(suspects, spread, ["line"], "left_semi")
     places, lines = spare_name(), spare_name()
     removals = materialize(found.groupBy("document").agg(F.collect_set("place").alias(places)))
 
@@ -72,6 +84,38 @@ def widespread_lines(occurrences: DataFrame, least_sites: int, sketch_bits: int
     return possible.where(certain).select("line").union(counted.where(F.col("sites") >= least_sites).select("line"))
 
 
+def _credited_sites(occurrences: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each ``line`` and each of the ``originals`` that has it, the ``site`` that this counts for."""
+    holders = materialize(occurrences.select("document", "line").distinct().join(originals, "document"))
+    firsts = materialize(holders.groupBy("line").agg(F.min("original").alias("first")))
+    own, first = F.col("original"), F.col("first")
+    is_near_copy = F.size(F.array_intersect(own["words"], first["words"])) >= NEAR_COPY_WORDS
+    site = F.when(is_near_copy, first["site"]).otherwise(own["site"])
+    return join_lookup(holders, firsts, ["line"]).select("line", F.xxhash64(site).alias("site"))
+
+
+def _originals(documents: DataFrame, id_column: str, text: str, site: str) -> DataFrame:
+    """The first ``document`` of each distinct text, with its site and longest words in a struct that sorts by id."""
+    described = F.struct(
+        F.col(id_column).isNull().alias("lacks_id"),
+        F.col(id_column).alias("id"),
+        F.col(site).cast("string").alias("site"),
+        F.unhex(F.md5(text)).alias("text"),
+        _longest_words(text).alias("words"),
+        document_key(id_column, text).alias("document"),
+    )
+    copies = documents.where(F.col(site).isNotNull() & F.col(text).isNotNull()).select(described.alias("copy"))
+    firsts = copies.groupBy("copy.text").agg(F.min("copy").alias("original"))
+    return firsts.select("original.document", F.col("original").dropFields("document").alias("original"))
+
+
+def _longest_words(text: str) -> Column:
+    """Hashes of a text's distinct words with the most bytes. Of equally long ones, those that sort last are taken."""
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\S+"), 0))
+    sized = F.transform(words, lambda word: F.struct(F.octet_length(word).alias("size"), word.alias("word")))
+    return F.transform(F.slice(F.sort_array(sized, asc=False), 1, LONGEST_WORDS), lambda entry: F.hash(entry["word"]))
+
+
 def _line_occurrences(documents: DataFrame, id_column: str, text: str, site: str) -> DataFrame:
     """Where each line that is not blank stands. Lines become 128-bit hashes, which no corpus makes collide."""
     keyed = documents.select(

@@ -18,12 +18,25 @@ QUALIFY row_number() OVER (PARTITION BY p.page ORDER BY length(r.host || r.path)
 """
 
 TEXTS_WITHOUT_BOILERPLATE = """
-WITH numbered AS (
+WITH numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS document, doc_id, text, source, string_split(text, chr(10)) AS parts FROM documents
 ),
 split AS (SELECT document, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM numbered),
 lines AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM split),
-marked AS (SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 10 AS shared FROM lines),
+originals AS (
+    SELECT * FROM numbered WHERE source IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY text ORDER BY doc_id NULLS LAST, source) = 1
+),
+words AS (SELECT document, unnest(list_distinct(regexp_extract_all(text, '[^[:space:]]+'))) AS word FROM originals),
+longest AS (SELECT document, list(word ORDER BY strlen(word) DESC, word DESC)[:32] AS words FROM words GROUP BY ALL),
+credited AS (
+    SELECT content, CASE WHEN len(list_intersect(words, first_value(words) OVER by_id)) >= 24
+                         THEN first_value(o.source) OVER by_id ELSE o.source END AS site
+    FROM lines JOIN originals o USING (document) JOIN longest USING (document) WHERE content <> ''
+    WINDOW by_id AS (PARTITION BY content ORDER BY doc_id NULLS LAST, o.source, md5(text))
+),
+spread AS (SELECT content, count(DISTINCT site) AS sites FROM credited GROUP BY content),
+marked AS (SELECT *, coalesce(sites, 0) >= 10 AS shared FROM lines LEFT JOIN spread USING (content)),
 rebuilt AS (
     SELECT document, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE NOT shared), '') AS text,
            count(*) AS n_lines, count(*) FILTER (WHERE shared) AS n_removed_lines

@@ -43,6 +43,13 @@ def junk(seed: int) -> str:
     return [" | ".join(words), "!! ".join(words).upper(), "$$$ ".join(words)][seed % 3]
 
 
+def near_copy(text: str, seed: int) -> str:
+    """The text with one word more at the end of one line."""
+    lines = text.split("\n")
+    lines[seed % len(lines)] += f" v{seed}"
+    return "\n".join(lines)
+
+
 def documents(rows: Iterable[Sequence]) -> DataFrame:
     """A table from ``(doc_id, text)``, optionally followed by a language and a source."""
     filled = ((*row, *("xa", "site")[len(row) - 2 :]) for row in rows)

@@ -7,7 +7,7 @@ from metropanel.llm.boilerplate import widespread_lines, without_boilerplate
 from metropanel.scratch import materialize
 from tests.builders import in_order, rows_of
 from tests.compare import assert_matches_sql
-from tests.llm.corpus import assert_clutter_survives, cluttered, documents, numbered
+from tests.llm.corpus import assert_clutter_survives, cluttered, documents, near_copy, numbered, prose
 
 
 def test_a_line_goes_once_enough_distinct_sites_have_it():
@@ -29,6 +29,16 @@ def test_a_line_goes_once_enough_distinct_sites_have_it():
     assert_clutter_survives(cleaned, "n_lines")
 
 
+def test_copies_and_near_copies_keep_their_own_lines_and_lose_a_common_footer(spark, tmp_path, large_data_plans):
+    bodies = [prose(0)] * 12 + [near_copy(prose(0), number) for number in range(20)] + ["Short one."] * 12
+    bodies += [prose(number) for number in range(1, 13)]
+    rows = [(at, f"{body}\nfooter", "xa", f"site {at}" if at else None) for at, body in enumerate(bodies)]
+    documents(rows).toPandas().to_parquet(tmp_path / "documents.parquet")
+    cleaned = queries.texts_without_boilerplate(spark, str(tmp_path))
+    assert rows_of(cleaned, "doc_id", "text") == in_order(enumerate(bodies))
+    assert_matches_sql(cleaned, str(tmp_path), queries_sql.TEXTS_WITHOUT_BOILERPLATE)
+
+
 def test_exact_counts_decide_where_coarse_sketches_err(spark, large_data_plans):
     # Line n is on n sites, twice on each.
     lines = spark.range(1, 500).select(F.col("id").alias("line"), F.explode(F.sequence(F.lit(1), 2 * F.col("id"))))

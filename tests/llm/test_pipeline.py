@@ -46,6 +46,14 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, data_f
     ]
 
 
+def test_one_whole_copy_of_a_document_on_many_sources_is_tokenized(spark, data_folder):
+    docs = documents((number, CLEAN[20], "xa", f"site {number}") for number in range(15))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, data_folder))
+    decode = Decoder(queries.default_vocabulary(spark))
+    assert [(number, decode(ids)) for number, ids in rows_of(docs, "doc_id", "token_ids")] == [(0, CLEAN[20])]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, data_folder, name, stage):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 50_000)]), *[(None, prose(2), None, None)] * 2]
@@ -59,7 +67,8 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, data_folder, name, sta
 
 
 def test_a_document_of_nothing_but_boilerplate_goes(spark, data_folder):
-    rows = [(number, FOOTER + "\n own" * (number == 3), "xa", f"site {number}") for number in range(10)]
+    # The indents make the texts differ, since equal ones count as one site.
+    rows = [(number, " " * number + FOOTER + "\n own" * (number == 3), "xa", f"site {number}") for number in range(10)]
     assert rows_of(corpus_pipeline.remove_boilerplate(spark, documents(rows), data_folder)) == [
         (3, " own", "xa", "site 3", 4)
     ]
