@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metropanel.llm.boilerplate import without_boilerplate
-from metropanel.llm.contamination import items_and_remnants, with_contamination
+from metropanel.llm.contamination import indispensable_lines, items_and_remnants, with_contamination
 from metropanel.llm.quality_classifier import with_quality
 from metropanel.llm.queries import default_vocabulary, quality_model
 from metropanel.llm.simhash import drop_near_duplicates
@@ -33,8 +33,10 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Take out the lines that many sources share, and drop the documents that this leaves without a word.
 
     ``n_chars`` follows a changed text. Documents that lose no line, null and empty ones among them, are unchanged.
+    Lines without which decontamination could not find a benchmark item stay.
     """
-    cleaned, changed = without_boilerplate(docs.select(*COLUMNS)), F.col("n_removed_lines") > 0
+    spared = indispensable_lines(read_table(spark, sf_dir, "benchmark"))
+    cleaned, changed = without_boilerplate(docs.select(*COLUMNS), spared=spared), F.col("n_removed_lines") > 0
     recounted = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
     return recounted.where(~changed | F.col("text").rlike(r"\S")).select(*COLUMNS)
 

@@ -27,16 +27,18 @@ NEAR_COPY_WORDS = 24
 
 def without_boilerplate(
     documents: DataFrame,
-    least_sites: int = 10,
+    least_sites: int = 5,
     sketch_bits: int = 10,
     id_column: str = "doc_id",
     text: str = "text",
     site: str = "source",
+    spared: DataFrame | None = None,
 ) -> DataFrame:
     """Return every row with the lines found on ``least_sites`` or more sites taken out of its text.
 
     Adds ``n_lines``, the lines that the text had, and ``n_removed_lines``. Lines end at a line feed and are compared
-    without the ASCII white space around them; those that stay are unchanged. Blank lines always stay.
+    without the ASCII white space around them; those that stay are unchanged. Blank lines always stay, and so does
+    each ``line`` of ``spared``.
 
     Equal texts count as one site, that of the first of them, and so do the near copies of the first text that has a
     line: those that share ``NEAR_COPY_WORDS`` of its ``LONGEST_WORDS``. First is the smallest id with a site, and a
@@ -49,8 +51,10 @@ def without_boilerplate(
     shared = materialize(widespread_lines(occurrences, least_sites, sketch_bits))
     suspects = materialize(join_lookup(occurrences.drop("site"), shared, ["line"], "left_semi"))
     credited = materialize(_credited_sites(suspects, _originals(documents, id_column, text, site)))
-    spread = materialize(widespread_lines(credited, least_sites, sketch_bits))
-    found = join_lookup(suspects, spread, ["line"], "left_semi")
+    spread = widespread_lines(credited, least_sites, sketch_bits)
+    if spared is not None:
+        spread = spread.join(_hashed_lines(spared.select("line")).distinct(), "line", "left_anti")
+    found = join_lookup(suspects, materialize(spread), ["line"], "left_semi")
     places, lines = spare_name(), spare_name()
     removals = materialize(found.groupBy("document").agg(F.collect_set("place").alias(places)))
 
@@ -117,7 +121,7 @@ def _longest_words(text: str) -> Column:
 
 
 def _line_occurrences(documents: DataFrame, id_column: str, text: str, site: str) -> DataFrame:
-    """Where each line that is not blank stands. Lines become 128-bit hashes, which no corpus makes collide."""
+    """Where each line that is not blank stands."""
     keyed = documents.select(
         document_key(id_column, text).alias("document"),
         F.col(site).cast("string").alias("site"),
@@ -126,5 +130,10 @@ def _line_occurrences(documents: DataFrame, id_column: str, text: str, site: str
     # Sketches ignore the empty string, which is a site like any other here, so they get a hash of the name.
     named = keyed.withColumn("site", F.when(F.col("site").isNotNull(), F.xxhash64("site")))
     lines = named.select("document", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return _hashed_lines(lines)
+
+
+def _hashed_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose ``line`` is not blank. Lines become 128-bit hashes, which no corpus makes collide."""
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace))).where(F.col("line") != "")
     return trimmed.withColumn("line", F.unhex(F.md5("line")))

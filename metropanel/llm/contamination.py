@@ -81,11 +81,22 @@ def items_and_remnants(items: DataFrame, least_words: int = 8, item_text: str =
     and last line stay, and would then be too small a share of the whole item to be found.
     """
     lines = F.split(item_text, "\n")
-    outer = F.concat_ws("\n", F.get(lines, 0), F.element_at(lines, -1))
-    remnants = items.where(F.size(lines) > 2).withColumn(item_text, outer)
+    remnants = items.where(F.size(lines) > 2).withColumn(item_text, _remnant(lines))
     return items.union(remnants.where(F.regexp_count(item_text, F.lit(r"\S+")) >= least_words))
 
 
+def indispensable_lines(items: DataFrame, least_words: int = 8, item_text: str = "text") -> DataFrame:
+    """Each inner ``line`` of the items whose remnant is too short for :func:`items_and_remnants` to search for."""
+    lines = F.split(item_text, "\n")
+    short = items.where((F.size(lines) > 2) & (F.regexp_count(_remnant(lines), F.lit(r"\S+")) < least_words))
+    placed = short.select(F.size(lines).alias("lines"), F.posexplode(lines).alias("place", "line"))
+    return placed.where(F.col("place").between(1, F.col("lines") - 2)).select("line")
+
+
+def _remnant(lines: Column) -> Column:
+    return F.concat_ws("\n", F.get(lines, 0), F.element_at(lines, -1))
+
+
 def _keyed(rows: DataFrame, id_column: str, text: str) -> DataFrame:
     key = document_key(id_column, text)
     return rows.select(key.alias("document"), F.col(id_column).alias("id"), utf8(text).alias("text"))

@@ -75,7 +75,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources share."""
+    """Each document's text without the lines that five or more sources share. Copies count as one source."""
     cleaned = without_boilerplate(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
 

@@ -36,7 +36,7 @@ credited AS (
     WINDOW by_id AS (PARTITION BY content ORDER BY doc_id NULLS LAST, o.source, md5(text))
 ),
 spread AS (SELECT content, count(DISTINCT site) AS sites FROM credited GROUP BY content),
-marked AS (SELECT *, coalesce(sites, 0) >= 10 AS shared FROM lines LEFT JOIN spread USING (content)),
+marked AS (SELECT *, coalesce(sites, 0) >= 5 AS shared FROM lines LEFT JOIN spread USING (content)),
 rebuilt AS (
     SELECT document, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE NOT shared), '') AS text,
            count(*) AS n_lines, count(*) FILTER (WHERE shared) AS n_removed_lines

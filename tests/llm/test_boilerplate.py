@@ -29,6 +29,12 @@ def test_a_line_goes_once_enough_distinct_sites_have_it():
     assert_clutter_survives(cleaned, "n_lines")
 
 
+def test_by_default_a_line_goes_from_five_sites_on():
+    bodies = [f"own {number}" + "\non four sites" * (number < 4) for number in range(5)]
+    rows = documents((at, f"{body}\non five sites", "xa", f"site {at}") for at, body in enumerate(bodies))
+    assert rows_of(without_boilerplate(rows), "doc_id", "text") == in_order(enumerate(bodies))
+
+
 def test_copies_and_near_copies_keep_their_own_lines_and_lose_a_common_footer(spark, tmp_path, large_data_plans):
     bodies = [prose(0)] * 12 + [near_copy(prose(0), number) for number in range(20)] + ["Short one."] * 12
     bodies += [prose(number) for number in range(1, 13)]

@@ -22,6 +22,9 @@ JUNK = {100 + number: junk(number) for number in range(30)}
 COPIES = {200 + number: f"{CLEAN[number]}\n{FOOTER}" for number in range(12)}
 # So many sites quote the question that line dedup takes out its middle line.
 LEAKS = {400 + number: f"{prose(400 + number)} {QUESTION} {prose(500 + number)}" for number in range(12)}
+# Without its middle line, too little would be left of this one to search for.
+RIDDLE = f"Kari.\n{prose(998, 30)}\nTomu nesha."
+LEAKS |= {600 + number: f"{prose(600 + number)} {RIDDLE} {prose(700 + number)}" for number in range(6)}
 PLANTED = {300: f"{FOOTER}\n{prose(300)}", **LEAKS}
 
 
@@ -31,7 +34,7 @@ def data_folder(tmp_path_factory):
     tables = {
         "documents": documents((number, text, "xa", f"site {number % 20}") for number, text in texts.items()),
         "labels": frame("doc_id long, quality int", [(number, int(number in CLEAN)) for number in CLEAN | JUNK]),
-        "benchmark": frame("item_id long, text string", [(1, QUESTION)]),
+        "benchmark": frame("item_id long, text string", [(1, QUESTION), (2, RIDDLE)]),
     }
     for name, rows in tables.items():
         rows.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
