@@ -10,6 +10,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metropanel.forecasting.boosting import boost, pack_rows
+from metropanel.forecasting.mllib import as_model, bin_edges
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.scratch import shared_folder
 
@@ -24,6 +26,8 @@ MOMENTUM_WEIGHTS = {"lag_1": 0.4, "lag_3": 0.3, "lag_6": 0.2, "lag_12": 0.1}
 # both the number of tasks and their size grow with the square root of the rows, until a task is full.
 ROWS_FOR_ONE_TASK = 5_000
 MOST_ROWS_PER_TASK = 2_000_000
+# Up to here a pass is mostly scheduling, which packing the rows would not shorten.
+MOST_UNPACKED_ROWS = 500_000
 
 
 class NoTrainingRows(ValueError):
@@ -49,31 +53,44 @@ class NoModel(Transformer):
         return dataset.withColumn(PREDICTION, F.lit(None).cast("double"))
 
 
+class TrainingRows:
+    """Feature rows made ready for any number of fits whose settings share the inputs, the bins and the seed.
+
+    Many rows are ``packed``. That changes neither the thresholds nor the trees, except by rounding and in the
+    choice between equally good splits.
+    """
+
+    def __init__(self, features: DataFrame, settings: ForecastSettings = DEFAULTS):
+        count, squares = features.agg(F.count("*"), F.sum(F.col("pct_change") ** 2)).first()
+        if not count:
+            raise NoTrainingRows(f"Training needs a series with more than {settings.memory} changes.")
+        columns = [*settings.inputs, "pct_change"]
+        rows = features.select(*columns)
+        ordered = rows.repartition(training_tasks(count), *columns).sortWithinPartitions(*columns)
+        self._assembler = VectorAssembler(inputCols=settings.inputs, outputCol="_inputs")
+        self._ordered = self._assembler.transform(ordered)
+        self.packed = None
+        if count > MOST_UNPACKED_ROWS:
+            edges = bin_edges(_learner(settings), self._assembler.transform(rows), self._ordered)
+            self.packed = pack_rows(rows, edges, count, squares)
+
+    def fit(self, settings: ForecastSettings) -> PipelineModel:
+        spark, learner = self._ordered.sparkSession, _learner(settings)
+        if self.packed:
+            trees = as_model(spark, learner, boost(self.packed, settings), self.packed.edges)
+        else:
+            # MLlib checkpoints its residuals every few trees, so a lost executor does not replay them all.
+            shared_folder(spark)
+            trees = learner.fit(self._ordered)
+        return PipelineModel([self._assembler, trees])
+
+
 def fit_model(features: DataFrame, settings: ForecastSettings = DEFAULTS) -> PipelineModel:
     """Fit gradient-boosted trees to ``pct_change`` by squared error, on all rows and their numeric inputs.
 
     The model depends on the rows and the settings alone: not on the cluster, nor on how the input is divided.
     """
-    count = features.count()
-    if not count:
-        raise NoTrainingRows(f"Training needs a series with more than {settings.memory} changes.")
-    # Boosting checkpoints its residuals every few trees, so a lost executor does not replay them all.
-    shared_folder(features.sparkSession)
-    columns = [*settings.inputs, "pct_change"]
-    rows = features.select(*columns).repartition(training_tasks(count), *columns).sortWithinPartitions(*columns)
-    assembler = VectorAssembler(inputCols=settings.inputs, outputCol="_inputs")
-    trees = GBTRegressor(
-        featuresCol="_inputs",
-        labelCol="pct_change",
-        predictionCol=PREDICTION,
-        lossType="squared",
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-    )
-    return PipelineModel([assembler, trees.fit(assembler.transform(rows))])
+    return TrainingRows(features, settings).fit(settings)
 
 
 def training_tasks(rows: int) -> int:
@@ -100,3 +117,17 @@ def predict(scorer: Transformer, rows: DataFrame, name: str = PREDICTION) -> Dat
 def split_gains(model: PipelineModel, settings: ForecastSettings = DEFAULTS) -> dict[str, float]:
     """Each input's share of the error reduction that the trees' splits achieved in training."""
     return dict(zip(settings.inputs, model.stages[-1].featureImportances.toArray().tolist(), strict=True))
+
+
+def _learner(settings: ForecastSettings) -> GBTRegressor:
+    return GBTRegressor(
+        featuresCol="_inputs",
+        labelCol="pct_change",
+        predictionCol=PREDICTION,
+        lossType="squared",
+        maxIter=settings.trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+    )
