@@ -1,11 +1,18 @@
 """Streams from the economic data service: whole responses, and single observations with their revisions."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from metropanel.jobs.macro import macro_months
+from metropanel.operators.joins import join_on_groups
+from metropanel.operators.merge import latest_per_key
+from metropanel.operators.sizing import spread_by
+from metropanel.operators.skew import fan_out
 from metropanel.scratch import staged
 from metropanel.sources import responses
 from metropanel.sources.feeds import RESPONSES
@@ -14,11 +21,14 @@ from metropanel.streaming.runner import start
 from metropanel.warehouse.layout import Layout
 from metropanel.warehouse.schema import MACRO
 from metropanel.warehouse.store import STREAMS, Warehouse
+from metropanel.warehouse.table import Table
 
 CURRENT_TABLE = "current_observations"
 CURRENT_COLUMNS = "series_id string, date date, value double, response_id bigint"
 MEANS_TABLE = "monthly_means"
+MEANS_COLUMNS = "series_id string, date date, observations bigint, mean_value double, last_fetched_at timestamp_ntz"
 MEANS_KEY = ("series_id", "date")
+DELIVERY_ORDER = ("fetched_at", "value")
 BY_SERIES = Layout(bucket_by="series_id")
 
 
@@ -47,38 +57,41 @@ def follow_responses(warehouse: Warehouse, delivered: DataFrame, every: str | No
     return [start(delivered, warehouse, CURRENT_TABLE, store, every)]
 
 
-def running_monthly_means(landed: DataFrame) -> DataFrame:
-    """Monthly means of each date's most recently fetched value, as one streaming aggregate.
-
-    A mean over a stream of winners would take two chained aggregates and a way to retract. Instead the
-    state of a series and month has a slot for each day that holds the day's winner. It stays the same size
-    however often a month is fetched, and each task reduces its rows to it before the shuffle.
-    """
-    delivery = F.struct("fetched_at", "value")
-    days = parse_observations(landed).select(
-        "series_id", F.last_day("date").alias("date"), F.dayofmonth("date").alias("day"), delivery.alias("delivery")
+def monthly_means(winners: DataFrame) -> DataFrame:
+    """Monthly means of rows that have each series and date once. Days are added up in their order."""
+    days = spread_by(winners, ["series_id"]).withColumn("month", F.last_day("date"))
+    months = days.groupBy("series_id", "month").agg(
+        F.array_compact(F.sort_array(F.collect_list(F.struct("date", "value")))["value"]).alias("values"),
+        F.max("fetched_at").alias("last_fetched_at"),
     )
-    slots = F.array(*(F.max(F.when(F.col("day") == day, F.col("delivery"))) for day in range(1, 32)))
-    months = days.groupBy(*MEANS_KEY).agg(slots.alias("winners"))
-    values = F.array_compact("winners.value")
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    total = F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value)
     return months.select(
-        *MEANS_KEY,
-        F.size(values).cast("bigint").alias("observations"),
-        F.try_divide(total, F.size(values)).alias("mean_value"),
-        F.array_max("winners.fetched_at").alias("last_fetched_at"),
+        "series_id",
+        F.col("month").alias("date"),
+        F.size("values").cast("bigint").alias("observations"),
+        F.try_divide(total, F.size("values")).alias("mean_value"),
+        "last_fetched_at",
     )
 
 
 def track_monthly_means(warehouse: Warehouse, landed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Keep a table of every series' monthly means current."""
-    means, table = running_monthly_means(landed), warehouse.table(MEANS_TABLE, BY_SERIES)
-    table.create(means.schema)
+    """Keep a table of every series' monthly means current, over each date's most recently fetched value.
 
-    def store(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, MEANS_KEY)
+    No revision is too late, so those values are needed for good. They are kept in a table, because the
+    stream's own state would hold all of them on the executors.
+    """
+    winners = warehouse.table(f"{STREAMS}/{MEANS_TABLE}_winners", BY_SERIES)
+    table = warehouse.table(MEANS_TABLE, BY_SERIES)
+    table.create(StructType.fromDDL(MEANS_COLUMNS))
 
-    return [start(means, warehouse, MEANS_TABLE, store, every)]
+    def store(batch: DataFrame, _: int) -> None:
+        with _recorded(winners, batch) as touched:
+            if touched.isEmpty():
+                return
+            means = monthly_means(join_on_groups(winners.read(near=touched), touched, ["series_id"], "left_semi"))
+            table.rewrite(touched, lambda old: join_on_groups(old, touched, ["series_id"], "left_anti").union(means))
+
+    return [start(_deliveries(landed), warehouse, f"{MEANS_TABLE}_deliveries", store, every)]
 
 
 def track_macro(warehouse: Warehouse, landed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -87,10 +100,31 @@ def track_macro(warehouse: Warehouse, landed: DataFrame, every: str | None = Non
     One new rate observation can release many waiting months, so each batch aligns all months anew. There
     are only twelve a year for each of the two series.
     """
-    means = warehouse.table(f"{STREAMS}/{MACRO.name}_means")
+    winners = warehouse.table(f"{STREAMS}/{MACRO.name}_winners", BY_SERIES)
+
+    def store(batch: DataFrame, _: int) -> None:
+        with _recorded(winners, batch):
+            warehouse.table(MACRO.name).upsert(macro_months(monthly_means(winners.read())), MACRO.key)
+
+    return [start(_deliveries(national_series(landed)), warehouse, f"{MACRO.name}_deliveries", store, every)]
+
+
+def _deliveries(landed: DataFrame) -> DataFrame:
+    return parse_observations(landed).select(*MEANS_KEY, *DELIVERY_ORDER)
+
+
+@contextmanager
+def _recorded(winners: Table, batch: DataFrame) -> Iterator[DataFrame]:
+    """Merge a batch into each date's winning delivery, which a replay leaves as it is. Yields the batch's series."""
+    with staged(batch, winners.spark) as delivered:
+        winners.keep_greatest(_thinned(delivered), MEANS_KEY, DELIVERY_ORDER)
+        with staged(delivered.select("series_id").distinct()) as touched:
+            yield touched
 
-    def store(changed: DataFrame, _: int) -> None:
-        means.upsert(changed, MEANS_KEY)
-        warehouse.table(MACRO.name).upsert(macro_months(means.read()), MACRO.key)
 
-    return [start(running_monthly_means(national_series(landed)), warehouse, MACRO.name, store, every)]
+def _thinned(delivered: DataFrame) -> DataFrame:
+    """Reduce hot series to their winners, which the calendar bounds, before they are gathered in a task."""
+    ways = fan_out(delivered, ["series_id"])
+    if ways is None:
+        return delivered
+    return delivered.where(ways == 1).union(latest_per_key(delivered.where(ways > 1), MEANS_KEY, DELIVERY_ORDER))

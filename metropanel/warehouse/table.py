@@ -7,17 +7,20 @@ that began earlier keep their files. A table takes one writer at a time; a secon
 the same version fails instead of undoing the first.
 """
 
+import math
+import operator
 from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from metropanel.files import Files, OwnFolder
 from metropanel.operators.joins import join_on_groups
+from metropanel.operators.sizing import stored_bytes, tasks_for
 from metropanel.scratch import staged, write_and_read
 from metropanel.warehouse.layout import MOST_BUCKETS, Layout, Part
 from metropanel.warehouse.log import RecordLog
@@ -127,9 +130,7 @@ class Table:
         Stored rows with a key in ``clear`` go as well, even if nothing takes their place. The change is
         staged first, so that Spark knows its size and does not shuffle the stored rows for a small one.
         """
-        if missing := set(self.version().layout.columns) - set(key):
-            raise ValueError(f"A key of {self.location} must include {sorted(missing)}, which place its rows.")
-        self.create(_widened(self.version().schema, rows.schema))
+        self._create_for(rows, key)
         marked = rows.withColumn("_stays", F.lit(True))
         if clear is not None:
             marked = marked.unionByName(clear.select(*key), allowMissingColumns=True)
@@ -138,6 +139,42 @@ class Table:
             if not keys.isEmpty():
                 self.rewrite(keys, lambda old: join_on_groups(old, keys, key, "left_anti").unionByName(new, True))
 
+    def keep_greatest(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Upsert each key's greatest row by the ``order`` columns, nulls lowest, if it exceeds the stored one.
+
+        A stored row with null in all those columns always gives way. Pass stored or staged ``rows``. They and
+        the parts near them are shuffled once, into tasks that each write a slice of one bucket.
+        """
+        self._create_for(rows, key)
+        if rows.isEmpty():
+            return
+        current = self.version()
+        layout, schema = current.layout, _widened(current.schema, rows.schema)
+        touched = layout.parts_near(current.parts, rows)
+        stored = self._scan(current._replace(schema=schema, parts=touched))
+        buckets = max((part.buckets for part in touched), default=1)
+        places = {(part.bucket, part.buckets) for part in touched}
+        filled = min(buckets, sum(buckets // size for _, size in places) or 1)
+        times_too_large = stored_bytes(stored, rows) // (BUCKET_BYTES * filled)
+        if layout.bucket_by and times_too_large >= 2:
+            finer = min(buckets << times_too_large.bit_length(), MOST_BUCKETS)
+            buckets, filled = finer, filled * finer // buckets
+        tasks = tasks_for(stored, rows)
+        slices = math.ceil((tasks or self.spark.sparkContext.defaultParallelism) / filled)
+        place = layout.bucket(buckets) * slices + F.pmod(F.hash(*(layout.columns or key)), F.lit(slices))
+
+        offered = F.col("_offered")
+        both = stored.withColumn("_offered", F.lit(False)).unionByName(rows.withColumn("_offered", F.lit(True)), True)
+        both = both.withColumn("_slice", place.cast("int"))
+        dealt = both.repartitionById(filled * slices, "_slice") if tasks else both.repartition("_slice")
+        unranked = reduce(operator.and_, (F.col(name).isNull() for name in order))
+        ranking = Window.partitionBy("_slice", *key).orderBy(*map(F.desc, order), offered != unranked)
+        # Stored rows that share a key stay or go together.
+        stays = (F.row_number().over(ranking) == 1) | (~offered & (F.rank().over(ranking) == 1))
+        kept = dealt.withColumn("_stays", stays).where("_stays").select(*schema.names)
+        _, written = self._stage_once(current, kept, buckets, gathered=True)
+        self._commit(current.followed_by(schema, sorted(set(current.parts) - set(touched)) + written.parts))
+
     def compact(self) -> str:
         """Bring the table into a single folder that any Parquet reader can use, and return that folder."""
         parts = self.version().parts
@@ -168,6 +205,11 @@ class Table:
             unused += [path for path in inside if path not in used] if write in used_writes else [write]
         return [f"{self.location}/{path}" for path in unused]
 
+    def _create_for(self, rows: DataFrame, key: Sequence[str]) -> None:
+        if missing := set(self.version().layout.columns) - set(key):
+            raise ValueError(f"A key of {self.location} must include {sorted(missing)}, which place its rows.")
+        self.create(_widened(self.version().schema, rows.schema))
+
     def _stage(self, current: Version, rows: DataFrame, buckets: int = 1, check: Check | None = None) -> Version:
         """Write rows to a new folder, and return a version of only them. If its buckets are too large, split them."""
         folder, written = self._stage_once(current, rows, buckets, check)
@@ -181,11 +223,11 @@ class Table:
         return written
 
     def _stage_once(
-        self, current: Version, rows: DataFrame, buckets: int, check: Check | None = None
+        self, current: Version, rows: DataFrame, buckets: int, check: Check | None = None, gathered: bool = False
     ) -> tuple[OwnFolder, Version]:
         folder = OwnFolder(self.spark, self.location, WRITE_PREFIX)
         try:
-            written = current.followed_by(rows.schema, self._write(rows, folder, current.layout, buckets))
+            written = current.followed_by(rows.schema, self._write(rows, folder, current.layout, buckets, gathered))
             if check:
                 check(self._scan(written))
         except Exception:
@@ -193,12 +235,13 @@ class Table:
             raise
         return folder, written
 
-    def _write(self, rows: DataFrame, folder: OwnFolder, layout: Layout, buckets: int) -> list[Part]:
+    def _write(self, rows: DataFrame, folder: OwnFolder, layout: Layout, buckets: int, gathered: bool) -> list[Part]:
+        """Rows are first shuffled by part, unless they come ``gathered`` into tasks by bucket."""
         if not layout.columns:
             return [] if write_and_read(self.spark, rows, folder.path).isEmpty() else [Part(folder.name)]
         placed = rows.withColumn(PART_COLUMN, layout.segment() * buckets + layout.bucket(buckets))
-        gathered = placed.hint("rebalance", PART_COLUMN) if buckets > 1 else placed
-        gathered.write.partitionBy(PART_COLUMN).parquet(folder.path)
+        by_part = placed.hint("rebalance", PART_COLUMN) if buckets > 1 and not gathered else placed
+        by_part.write.partitionBy(PART_COLUMN).parquet(folder.path)
         places = {name: divmod(int(name.partition("=")[2]), buckets) for name in self._part_names(folder.path)}
         return [
             Part(f"{folder.name}/{name}", segment if layout.segment_by else None, bucket, buckets)

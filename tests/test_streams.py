@@ -218,3 +218,16 @@ def test_a_withdrawn_actual_leaves_the_forecast_errors(rostered, deliver):
     assert rostered.table(updates.ERRORS_TABLE).count() == 2
     deliver(updates.track_forecast_errors, UPDATES, [update(4, 2, 0, 110.0, 2), update(5, 1, 1, 0.0, 2)])
     assert rows_of(rostered.table(updates.ERRORS_TABLE).read()) == [("v1", month(0), 2, 5.0, 0.05)]
+
+
+def test_monthly_means_keep_no_state_on_the_executors_even_for_a_hot_date(spark, warehouse, tmp_path):
+    rows = [("S", hour(at), "2024-01-01", str(at)) for at in range(1500)] + [("T", hour(0), "2024-01-02", "4")]
+    folder = str(tmp_path / "landing")
+    frame(OBSERVATIONS.ddl, rows).coalesce(1).write.parquet(folder)
+    (query,) = series.track_monthly_means(warehouse, OBSERVATIONS.stream(spark, folder, 1, "parquet"))
+    wait_for([query])
+    assert query.recentProgress and not any(progress.stateOperators for progress in query.recentProgress)
+    assert rows_of(warehouse.table(series.MEANS_TABLE).read()) == [
+        ("S", month(0), 1, 1499.0, hour(1499)),
+        ("T", month(0), 1, 4.0, hour(0)),
+    ]
