@@ -155,10 +155,5 @@ def unknown_metros(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 
 def _upsert_newer(warehouse: Warehouse, winners: DataFrame) -> None:
-    recency = F.struct(*PRECEDENCE)
     with staged(winners) as offered:
-        # Stored rows are first narrowed to the offered keys, which needs no shuffle of them if those are few.
-        contested = applied_updates(warehouse, near=offered).join(offered, KEY, "left_semi")
-        paired = offered.join(contested.select(*KEY, recency.alias("applied")), KEY, "left")
-        newer = paired.where(F.col("applied").isNull() | (recency > F.col("applied"))).drop("applied")
-        warehouse.table(HOME_VALUES.name).upsert(newer, KEY)
+        warehouse.table(HOME_VALUES.name).keep_greatest(offered, KEY, list(PRECEDENCE))
