@@ -12,6 +12,7 @@ from metropanel.forecasting.recursion import forecast, roll_forward
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.functions.metrics import QUANTILE_ACCURACY
 from metropanel.operators.series import in_date_order, months_away, with_change
+from metropanel.operators.sizing import spread_by
 from metropanel.scratch import materialize
 from metropanel.session import run_side_by_side
 
@@ -29,7 +30,8 @@ def replay_from_every_month(
     """
     key, window = panel.key, in_date_order(panel.key)
     later = F.array(*(months_away(panel.value, key, months + 1) for months in range(settings.horizon)))
-    changes = with_change(panel.rows, key, panel.value).withColumn("_later", later).dropna(subset="pct_change")
+    series = spread_by(panel.rows, key)
+    changes = with_change(series, key, panel.value).withColumn("_later", later).dropna(subset="pct_change")
     recent = F.array(*(F.lag("pct_change", age).over(window) for age in reversed(range(settings.memory))))
     ends = F.col("date").alias("last_date"), F.col(panel.value).alias("last_value")
     origins = changes.select(*key, recent.alias("changes"), *ends, "_later")
