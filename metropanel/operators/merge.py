@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metropanel.operators.sizing import tasks_for
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """Each key's greatest row by the ``order`` columns, nulls lowest, with any further ``totals`` of the key.
@@ -28,6 +30,8 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Da
     notes = [name for name in stored.columns if name not in incoming.columns]
     before = stored.select(*key, F.struct(*figures).alias("_old"), *notes)
     after = incoming.select(*key, F.struct(*figures).alias("_new"))
+    if tasks := tasks_for(before, after):
+        before, after = before.repartition(tasks, *key), after.repartition(tasks, *key)
     old, new = F.col("_old"), F.col("_new")
     action = (
         F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
