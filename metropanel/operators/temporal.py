@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metropanel.functions.dates import epoch_seconds
 from metropanel.operators.ordering import with_value_ranges
+from metropanel.operators.sizing import tasks_for
 from metropanel.operators.skew import fan_out
 from metropanel.scratch import materialize
 
@@ -46,7 +47,9 @@ def value_history(sightings: DataFrame, key: Sequence[str], seen_at: str, value:
         return rows.groupBy(*key, F.col(seen_at).alias("valid_from")).agg(F.max(value).alias(value))
 
     def in_one_piece(rows: DataFrame) -> DataFrame:
-        runs = _runs_within(once_per_moment(rows.repartition(*key)), key, value)
+        tasks = tasks_for(rows)
+        by_key = rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+        runs = _runs_within(once_per_moment(by_key), key, value)
         return runs.select(*key, "version", value, "valid_from", "valid_to")
 
     ways = fan_out(sightings, key)

@@ -52,3 +52,7 @@ def test_a_large_replay_runs_in_small_tasks(values, count_as_large):
 def test_a_large_merge_runs_in_small_tasks(values, count_as_large):
     incoming = values.withColumn("metro_id", F.col("metro_id") + 250)
     assert_spreads(lambda: merge_rows(values, incoming, ["metro_id", "date", "home_type"]), count_as_large)
+
+
+def test_many_value_histories_run_in_small_tasks(values, count_as_large):
+    assert_spreads(lambda: value_history(values, ["metro_id"], "date", "zhvi_value"), count_as_large)
