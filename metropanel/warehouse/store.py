@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from metropanel.files import Files
 from metropanel.operators.joins import join_on_groups
 from metropanel.operators.merge import merge_rows
+from metropanel.operators.sizing import spread_by
 from metropanel.scratch import materialize, staged
 from metropanel.warehouse.layout import Layout
 from metropanel.warehouse.schema import STAR_SCHEMA, TableSpec
@@ -78,7 +79,9 @@ class Warehouse:
         """Fill a table that is missing or has no rows, and leave any other alone."""
         if skipped := self.skip_if_loaded(spec):
             return skipped
-        written = self.table(spec.name).replace(spec.conform(rows), partial(self.check, spec)).count()
+        # A task sorts all its rows by segment before it writes them.
+        dealt = spread_by(spec.conform(rows), spec.key[:1]) if spec.layout.segment_by else spec.conform(rows)
+        written = self.table(spec.name).replace(dealt, partial(self.check, spec)).count()
         log.info("Loaded %d rows into %s", written, spec.name)
         return LoadReport(spec.name, "written", 0, written)
 

@@ -29,6 +29,7 @@ WRITE_PREFIX = "rows"
 PART_COLUMN = "_part"
 # Buckets that outgrow twice this are split to this size.
 BUCKET_BYTES = 128 << 20
+SLICES_PER_PART = 32
 # Beyond this many parts for one bucket, an append rewrites those near its rows, so small files do not pile up.
 MOST_APPENDS = 16
 
@@ -240,7 +241,7 @@ class Table:
         if not layout.columns:
             return [] if write_and_read(self.spark, rows, folder.path).isEmpty() else [Part(folder.name)]
         placed = rows.withColumn(PART_COLUMN, layout.segment() * buckets + layout.bucket(buckets))
-        by_part = placed.hint("rebalance", PART_COLUMN) if buckets > 1 and not gathered else placed
+        by_part = _gather(placed, layout) if buckets > 1 and not gathered else placed
         by_part.write.partitionBy(PART_COLUMN).parquet(folder.path)
         places = {name: divmod(int(name.partition("=")[2]), buckets) for name in self._part_names(folder.path)}
         return [
@@ -275,6 +276,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).where(F.lit(False))
 
 
+def _gather(placed: DataFrame, layout: Layout) -> DataFrame:
+    """Bring the rows of each part together.
+
+    Segmented tables are long and shuffle so compactly that rebalancing by bytes leaves a task millions of rows
+    to sort. Their parts are cut into slices by the leading column instead.
+    """
+    if layout.segment_by and (tasks := tasks_for(placed)):
+        return placed.repartition(tasks, PART_COLUMN, F.pmod(F.hash(placed.columns[0]), F.lit(SLICES_PER_PART)))
+    return placed.hint("rebalance", PART_COLUMN)
+
+
 def _write_of(part: Part) -> str:
     return part.path.partition("/")[0]
 

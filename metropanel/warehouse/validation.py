@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metropanel.operators.constraints import lacks_any, repeated_keys
+from metropanel.operators.sizing import spread_by
 from metropanel.warehouse.schema import TableSpec
 
 
@@ -24,7 +25,8 @@ def validate(spec: TableSpec, rows: DataFrame, parent: DataFrame | None) -> None
 
     Required columns, key and parent are checked in a single pass that reads those columns only.
     """
-    keys = rows.groupBy(*spec.key).agg(F.count("*").alias("copies"), F.max(lacks_any(spec.required)).alias("gap"))
+    by_key = spread_by(rows, spec.key)
+    keys = by_key.groupBy(*spec.key).agg(F.count("*").alias("copies"), F.max(lacks_any(spec.required)).alias("gap"))
     link = list(spec.parent.key) if spec.parent else []
     tallies = keys.groupBy(*link).agg(
         F.count_if("gap").alias("missing_value"), F.count_if(F.col("copies") > 1).alias("repeated_key")

@@ -56,3 +56,15 @@ def test_a_large_merge_runs_in_small_tasks(values, count_as_large):
 
 def test_many_value_histories_run_in_small_tasks(values, count_as_large):
     assert_spreads(lambda: value_history(values, ["metro_id"], "date", "zhvi_value"), count_as_large)
+
+
+def test_the_keys_of_a_large_table_are_checked_in_small_tasks(spark, values, count_as_large):
+    tasks, context = count_as_large(), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "key check")
+    with pytest.raises(ConstraintViolation) as refusal:
+        validate(HOME_VALUES, values.union(values.where("metro_id = 3")), spark.range(499).toDF("metro_id"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert refusal.value.problems == {"repeated_key": 14, "unknown_metro": 1}
+    status = context.statusTracker()
+    numbers = (number for job in status.getJobIdsForGroup("key check") for number in status.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(status.getStageInfo, numbers) if stage) >= tasks
