@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -144,7 +144,8 @@ class Table:
         """Upsert each key's greatest row by the ``order`` columns, nulls lowest, if it exceeds the stored one.
 
         A stored row with null in all those columns always gives way. Pass stored or staged ``rows``. They and
-        the parts near them are shuffled once, into tasks that each write a slice of one bucket.
+        the parts near them are shuffled once, into tasks that each write a slice of one bucket. If no row is
+        taken, the table stays at its version.
         """
         self._create_for(rows, key)
         if rows.isEmpty():
@@ -172,8 +173,13 @@ class Table:
         ranking = Window.partitionBy("_slice", *key).orderBy(*map(F.desc, order), offered != unranked)
         # Stored rows that share a key stay or go together.
         stays = (F.row_number().over(ranking) == 1) | (~offered & (F.rank().over(ranking) == 1))
-        kept = dealt.withColumn("_stays", stays).where("_stays").select(*schema.names)
-        _, written = self._stage_once(current, kept, buckets, gathered=True)
+        kept = dealt.withColumn("_stays", stays).where("_stays")
+        outcome = Observation()
+        counted = kept.observe(outcome, F.count_if(offered).alias("taken")).select(*schema.names)
+        folder, written = self._stage_once(current, counted, buckets, gathered=True)
+        if not outcome.get["taken"]:
+            folder.discard()
+            return
         self._commit(current.followed_by(schema, sorted(set(current.parts) - set(touched)) + written.parts))
 
     def compact(self) -> str:
