@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metropanel.forecasting.features import Panel, find_cutoff, up_to
-from metropanel.forecasting.model import fit_if_possible
+from metropanel.forecasting.model import fit_if_possible, fits_at_once
 from metropanel.forecasting.recursion import forecast, roll_forward
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.functions.metrics import QUANTILE_ACCURACY
@@ -85,6 +85,7 @@ def forecast_with_bands(panel: Panel, coverage: float = 0.9, settings: ForecastS
                 lambda: materialize(error_margins(recent_errors(panel, features, settings), coverage)),
                 lambda: fit_if_possible(features, settings),
             ],
+            at_once=fits_at_once(features),
         )
     # One row per step of the horizon.
     steps = roll_forward(state, model, settings).join(F.broadcast(margins), "step", "left")

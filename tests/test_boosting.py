@@ -2,11 +2,14 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from metropanel.forecasting import ForecastSettings, boosting, model, runs
+from metropanel.forecasting import ForecastSettings, blocks, boosting, model, runs
 from metropanel.forecasting.model import fit_model, predict, split_gains
 from metropanel.scratch import materialize
 from tests.builders import rows_of
@@ -54,3 +57,29 @@ def test_packed_rows_that_cannot_be_split_predict_their_mean(spark, monkeypatch)
     pack_all_rows(monkeypatch)
     rows = spark.range(3).withColumns({name: F.lit(1) for name in FEW_TREES.inputs} | {"pct_change": F.col("id") / 100})
     assert rows_of(predict(fit_model(rows, FEW_TREES), rows), "predicted_change") == [(pytest.approx(0.01),)] * 3
+
+
+def test_only_the_rows_that_place_the_thresholds_become_vectors(spark, monkeypatch):
+    rows = training_rows(spark, 40_000).withColumn("lag_1", F.expr("if(id % 5 = 0, 0, lag_1 - 0.004)"))
+    settings = replace(FEW_TREES, max_bins=32)
+    plain = fit_model(rows, settings)
+    pack_all_rows(monkeypatch)
+    assemble, assembled = VectorAssembler.transform, []
+
+    def assemble_and_count(assembler, frame):
+        assembled.append(frame.count())
+        return assemble(assembler, frame)
+
+    monkeypatch.setattr(VectorAssembler, "transform", assemble_and_count)
+    packed = fit_model(rows, settings)
+    assert sum(assembled) < 11_000
+    both = predict(packed, predict(plain, rows, "plain"), "packed")
+    assert both.agg(F.max(F.abs(F.col("plain") - F.col("packed")))).first()[0] < 1e-12
+
+
+@pytest.mark.parametrize("column", ["input", "label"])
+@pytest.mark.parametrize("value", [None, np.nan, np.inf])
+def test_packing_refuses_a_single_row_that_is_not_finite(column, value):
+    rows = pa.record_batch({"input": [0.1, 0.9], "label": [1.0, 2.0]} | {column: [0.1, value]})
+    with pytest.raises(ValueError, match="must not hold null"):
+        list(blocks.pack([np.array([0.5])], 1.0, [rows]))
