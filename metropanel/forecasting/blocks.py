@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # About as many rows as stay in a core's cache while they are tallied.
-BLOCK_ROWS = 30_000
+BLOCK_ROWS = 60_000
 
 Block = tuple[bytes, bytes]
 Splits = dict[int, tuple[int, int, int]]
@@ -46,27 +46,30 @@ def tally(
     corrections: Sequence[Correction],
     splits: Splits,
     leaves: Sequence[int],
-    with_counts: bool,
+    with_sums: bool,
     blocks: Iterable[Block],
 ) -> Iterator[np.ndarray]:
-    """For each of some ``leaves``, the count and the sum of the remaining residuals by input and bin."""
+    """For each of some ``leaves``, the count and the sum of the remaining residuals by input and bin.
+
+    The sums stay zero unless they are asked for ``with_sums``.
+    """
     inputs, width = shape
     slots = {leaf: slot for slot, leaf in enumerate(leaves)}
     marks = [slots.get(node, len(leaves)) for node in range(2 * len(splits) + 1)]
     counts, sums = totals = np.zeros((2, inputs, len(leaves) * width), np.int64)
     for block in blocks:
         bins, residuals = _unpack(block, inputs)
-        if splits:
-            reached = _route(bins, splits, marks)
-            chosen = np.flatnonzero(reached < len(leaves))
-            bins, residuals = bins.take(chosen, axis=1), residuals.take(chosen)
-            first_cells = reached.take(chosen).astype(np.intp) * width
-        residuals = _remaining(bins, residuals, corrections)
+        reached = np.broadcast_to(_route(bins, splits, marks), len(residuals))
+        chosen = np.flatnonzero(reached < len(leaves))
+        bins = bins.take(chosen, axis=1)
+        first_cells = reached.take(chosen).astype(np.min_scalar_type(counts.shape[1])) * width
+        if with_sums:
+            residuals = _remaining(bins, residuals.take(chosen), corrections)
         for place, own in enumerate(bins):
-            cells = first_cells + own if splits else own.astype(np.intp)
-            np.add.at(sums[place], cells, residuals)
-            if with_counts:
-                counts[place] += np.bincount(cells, minlength=counts.shape[1])
+            cells = (first_cells + own).astype(np.intp)
+            counts[place] += np.bincount(cells, minlength=counts.shape[1])
+            if with_sums:
+                np.add.at(sums[place], cells, residuals)
     yield totals.reshape(2, inputs, len(leaves), width).transpose(2, 0, 1, 3)
 
 
@@ -94,9 +97,18 @@ def _remaining(bins: np.ndarray, residuals: np.ndarray, corrections: Sequence[Co
 
 
 def _route(bins: np.ndarray, splits: Splits, marks: Sequence[int]) -> np.ndarray:
-    """The mark of each row's leaf. Choosing by arithmetic avoids a branch per row."""
-    below = dict(enumerate(np.array(marks, np.min_scalar_type(max(marks)))))
-    for node, (place, last_bin, child) in sorted(splits.items(), reverse=True):
-        left, right = below.pop(child), below.pop(child + 1)
-        below[node] = left ^ ((left ^ right) * (bins[place] > last_bin).view(np.uint8))
-    return below[0]
+    """The mark of each row's leaf."""
+    return _marks_below(0, bins, splits, np.array(marks, np.min_scalar_type(max(marks))))
+
+
+def _marks_below(node: int, bins: np.ndarray, splits: Splits, marks: np.ndarray) -> np.ndarray:
+    """Choosing by arithmetic avoids a branch per row. Depth first and in place, it stays in the core's cache."""
+    if node not in splits:
+        return marks[node]
+    place, last_bin, child = splits[node]
+    left, right = _marks_below(child, bins, splits, marks), _marks_below(child + 1, bins, splits, marks)
+    reached = (bins[place] > last_bin).view(np.uint8).astype(marks.dtype, copy=False)
+    right ^= left
+    reached *= right
+    reached ^= left
+    return reached

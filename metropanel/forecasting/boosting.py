@@ -20,8 +20,9 @@ from metropanel.forecasting.blocks import Correction, Splits
 from metropanel.forecasting.mllib import Tree
 from metropanel.forecasting.settings import ForecastSettings
 
-FEWEST_ROWS_PER_TASK = 400_000
-MOST_ROWS_PER_TASK = 4_000_000
+# Every pass pays for starting each task. A task streams its blocks, so only its cached part grows with its rows.
+FEWEST_ROWS_PER_TASK = 1_000_000
+MOST_ROWS_PER_TASK = 16_000_000
 # The tallies of more tasks than this are added up on the executors first.
 MOST_TALLIES_AT_ONCE = 200
 # Residuals are cached anew after a few trees; until then each pass applies the latest trees itself.
@@ -53,11 +54,15 @@ def boost(rows: PackedRows, settings: ForecastSettings) -> list[Tree]:
     """Fit the trees in turn. As in MLlib, the first learns the labels, and the others twice the residuals."""
     residuals, trees = _Residuals(rows), []
     try:
+        root = residuals.tally({}, [0])[0]
         for number in range(max(settings.trees, 1)):
             slope, weight = (2.0, float(settings.learning_rate)) if number else (1.0, 1.0)
-            splits, gains, totals = _grow(residuals.tally, settings.max_depth)
+            splits, gains, totals, leaves = _grow(root, residuals.tally, settings.max_depth)
             means, scale = [total / count for count, total in totals], slope * rows.unit
-            residuals.subtract((splits, [round(weight * slope * mean) for mean in means]))
+            amounts = [round(weight * slope * mean) for mean in means]
+            residuals.subtract((splits, amounts))
+            # All rows of a leaf lose the same amount, so the next root follows exactly from the leaves' counts.
+            root[1] -= sum(amounts[leaf] * counts for leaf, counts in leaves.items())
             gains = {node: gain * scale**2 for node, gain in gains.items()}
             trees.append(Tree(weight, splits, gains, [count for count, _ in totals], [mean * scale for mean in means]))
     finally:
@@ -72,19 +77,14 @@ class _Residuals:
         self._labels = rows.blocks
         self._shape = len(rows.edges), max(map(len, rows.edges)) + 1
         self._depth = 1 if rows.blocks.getNumPartitions() <= MOST_TALLIES_AT_ONCE else 2
-        self._corrections, self._caches, self._root_counts = [], [], None
+        self._corrections, self._caches = [], []
         self._cache(self._labels, 0)
 
-    def tally(self, splits: Splits, leaves: Sequence[int]) -> np.ndarray:
-        """Counts and sums over all rows. The root's counts are the same in every tree, so they are taken once."""
-        with_counts = bool(splits) or self._root_counts is None
-        task = partial(blocks.tally, self._shape, self._corrections[self._applied :], splits, leaves, with_counts)
+    def tally(self, splits: Splits, leaves: Sequence[int], with_sums: bool = True) -> np.ndarray:
+        """Counts and sums by input and bin, over all rows that reach each of the ``leaves``."""
+        task = partial(blocks.tally, self._shape, self._corrections[self._applied :], splits, leaves, with_sums)
         totals = self._caches[-1].mapPartitions(task).treeReduce(operator.add, self._depth)
         self.release(keep=1)
-        if not with_counts:
-            totals[0, 0] = self._root_counts
-        elif not splits:
-            self._root_counts = totals[0, 0]
         return totals
 
     def subtract(self, correction: Correction) -> None:
@@ -105,13 +105,16 @@ class _Residuals:
         self._applied = len(self._corrections)
 
 
-def _grow(tally: Callable, depth: int) -> tuple[Splits, dict[int, float], list[list[int]]]:
-    """One tree's splits, their gains, and each node's count and sum.
+def _grow(
+    root: np.ndarray, tally: Callable, depth: int
+) -> tuple[Splits, dict[int, float], list[list[int]], dict[int, np.ndarray]]:
+    """One tree's splits, their gains, each node's count and sum, and each leaf's counts by input and bin.
 
-    Of two siblings only the smaller is tallied; the other is what that leaves of their parent.
+    Of two siblings only the smaller is tallied; the other is what that leaves of their parent. The last level is not
+    split again, so it is only counted.
     """
-    level = {0: tally({}, [0])[0]}
-    splits, gains, totals = {}, {}, [level[0][:, 0].sum(axis=1).tolist()]
+    level, leaves = {0: root}, {0: root[0]}
+    splits, gains, totals = {}, {}, [root[:, 0].sum(axis=1).tolist()]
     for levels_left in reversed(range(depth)):
         families = []
         for node, histogram in level.items():
@@ -120,12 +123,14 @@ def _grow(tally: Callable, depth: int) -> tuple[Splits, dict[int, float], list[l
                 splits[node] = place, last_bin, len(totals)
                 totals += children
                 families.append((histogram, *sorted((len(totals) - 2, len(totals) - 1), key=totals.__getitem__)))
-        if not (families and levels_left):
+                del leaves[node]
+        if not families:
             break
-        level, tallied = {}, tally(splits, [smaller for _, smaller, _ in families])
+        level, tallied = {}, tally(splits, [smaller for _, smaller, _ in families], with_sums=levels_left > 0)
         for (parent, smaller, larger), histogram in zip(families, tallied, strict=True):
             level |= {smaller: histogram, larger: parent - histogram}
-    return splits, gains, totals
+        leaves |= {node: counts for node, (counts, _) in level.items()}
+    return splits, gains, totals, leaves
 
 
 def _best_split(histogram: np.ndarray) -> tuple[float, int, int, list[list[int]]] | None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.operators.series import defined_changes, is_among_last, with_lags
+from metropanel.operators.sizing import spread_by
 from metropanel.scratch import materialize, staged
 from metropanel.warehouse.schema import all_homes
 
@@ -35,7 +36,7 @@ class Panel:
 
     def changes(self) -> DataFrame:
         """The rows that have a change from the row before."""
-        return defined_changes(self.rows, self.key, self.value)
+        return defined_changes(spread_by(self.rows, self.key), self.key, self.value)
 
     def features(self, settings: ForecastSettings = DEFAULTS) -> DataFrame:
         """The rows that have a change and all its lags, with their calendar ``month``."""

@@ -53,6 +53,21 @@ def test_a_packed_fit_is_exactly_the_same_however_its_rows_are_divided(spark, mo
     assert one == several
 
 
+def test_only_the_first_pass_tallies_more_than_half_of_the_rows(spark, monkeypatch):
+    pack_all_rows(monkeypatch)
+    tally, tallied = boosting._Residuals.tally, []
+
+    def tally_and_count(*arguments, **options):
+        totals = tally(*arguments, **options)
+        tallied.append(totals[:, 0, 0].sum())
+        return totals
+
+    monkeypatch.setattr(boosting._Residuals, "tally", tally_and_count)
+    fit_model(training_rows(spark, 2_000), FEW_TREES)
+    assert tallied[0] == 2_000
+    assert max(tallied[1:]) <= 1_000
+
+
 def test_packed_rows_that_cannot_be_split_predict_their_mean(spark, monkeypatch):
     pack_all_rows(monkeypatch)
     rows = spark.range(3).withColumns({name: F.lit(1) for name in FEW_TREES.inputs} | {"pct_change": F.col("id") / 100})

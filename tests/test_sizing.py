@@ -49,6 +49,10 @@ def test_a_large_replay_runs_in_small_tasks(values, count_as_large):
     assert_spreads(lambda: replay_from_every_month(Panel.of_all_homes(values), LinearScorer()), count_as_large)
 
 
+def test_the_features_of_a_large_panel_are_built_in_small_tasks(values, count_as_large):
+    assert_spreads(Panel.of_all_homes(values).features, count_as_large)
+
+
 def test_a_large_merge_runs_in_small_tasks(values, count_as_large):
     incoming = values.withColumn("metro_id", F.col("metro_id") + 250)
     assert_spreads(lambda: merge_rows(values, incoming, ["metro_id", "date", "home_type"]), count_as_large)
