@@ -49,7 +49,8 @@ def backtest_model(panel: Panel, features: DataFrame, settings: ForecastSettings
     actuals = panel.rows.select(
         *panel.key, F.col("date").alias("forecast_date"), F.col(panel.value).alias("actual_value")
     )
-    return steps.join(actuals, [*panel.key, "forecast_date"], "left").withColumn("cutoff", F.lit(cutoff))
+    cell = [*panel.key, "forecast_date"]
+    return spread_by(steps, cell).join(spread_by(actuals, cell), cell, "left").withColumn("cutoff", F.lit(cutoff))
 
 
 def recent_errors(panel: Panel, features: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:

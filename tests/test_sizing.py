@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from metropanel.forecasting import LinearScorer
+from metropanel.forecasting import ForecastSettings, LinearScorer, backtests
 from metropanel.forecasting.backtests import replay_from_every_month
 from metropanel.forecasting.features import Panel
 from metropanel.operators import sizing
@@ -53,6 +53,12 @@ def test_the_features_of_a_large_panel_are_built_in_small_tasks(values, count_as
     assert_spreads(Panel.of_all_homes(values).features, count_as_large)
 
 
+def test_a_large_backtest_meets_its_actuals_in_small_tasks(values, count_as_large, large_data_plans, monkeypatch):
+    monkeypatch.setattr(backtests, "fit_if_possible", lambda *_: LinearScorer({"lag_1": 1.0}))
+    panel, settings = Panel.of_all_homes(values), ForecastSettings(lags=(1,), horizon=6, holdout_months=3)
+    assert_spreads(lambda: backtests.backtest_model(panel, panel.features(settings), settings), count_as_large)
+
+
 def test_a_large_merge_runs_in_small_tasks(values, count_as_large):
     incoming = values.withColumn("metro_id", F.col("metro_id") + 250)
     assert_spreads(lambda: merge_rows(values, incoming, ["metro_id", "date", "home_type"]), count_as_large)
