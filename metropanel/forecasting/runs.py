@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metropanel.forecasting.features import Panel
-from metropanel.forecasting.model import NoModel, fit_if_possible, fit_model
+from metropanel.forecasting.model import NoModel, fit_if_possible, fit_model, fits_at_once
 from metropanel.forecasting.recursion import roll_forward
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
 from metropanel.scratch import new_folder
@@ -36,7 +36,8 @@ def forecast_by_segment(panel: Panel, segment: str, settings: ForecastSettings =
             return path
 
         names = (row[segment] for row in features.select(segment).distinct().toLocalIterator())
-        paths = run_side_by_side(spark, (partial(forecast_segment, *numbered) for numbered in enumerate(names)))
+        forecasts = (partial(forecast_segment, *numbered) for numbered in enumerate(names))
+        paths = run_side_by_side(spark, forecasts, at_once=fits_at_once(features))
     return spark.read.parquet(*paths) if paths else roll_forward(state, NoModel(), settings)
 
 

@@ -41,3 +41,9 @@ def test_large_folds_take_turns(spark, small_data, monkeypatch, running_fits):
     monkeypatch.setattr(model, "SHARED_ROWS_PER_CORE", 1)
     assert models.rolling_origin_evaluation(spark, small_data).count() == 3
     assert running_fits == [1, 1, 1]
+
+
+def test_large_segments_take_turns(spark, awkward_data, monkeypatch, running_fits):
+    monkeypatch.setattr(model, "SHARED_ROWS_PER_CORE", 1)
+    assert not models.forecast_home_types(spark, awkward_data).isEmpty()
+    assert running_fits == [1, 1]
