@@ -45,12 +45,14 @@ def backtest_model(panel: Panel, features: DataFrame, settings: ForecastSettings
     """Fit and forecast as if the data ended at the holdout ``cutoff``; each step has its ``actual_value``."""
     cutoff = find_cutoff(features, settings.holdout_months)
     model = fit_if_possible(features.where(up_to(cutoff)), settings)
-    steps = forecast(panel.where(up_to(cutoff)), model, settings)
-    actuals = panel.rows.select(
+    ends = panel.where(up_to(cutoff)).ends(settings)
+    steps = forecast(ends, model, settings)
+    # A series whose last change lies well before the cutoff can have actuals on both sides of it.
+    actuals = ends.rows.unionByName(panel.rows.where(~up_to(cutoff))).select(
         *panel.key, F.col("date").alias("forecast_date"), F.col(panel.value).alias("actual_value")
     )
     cell = [*panel.key, "forecast_date"]
-    return spread_by(steps, cell).join(spread_by(actuals, cell), cell, "left").withColumn("cutoff", F.lit(cutoff))
+    return steps.join(spread_by(actuals, cell), cell, "left").withColumn("cutoff", F.lit(cutoff))
 
 
 def recent_errors(panel: Panel, features: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:

@@ -9,11 +9,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metropanel.forecasting.settings import DEFAULTS, ForecastSettings
-from metropanel.operators.series import defined_changes, is_among_last, with_lags
+from metropanel.operators.series import defined_changes, in_date_order, is_among_last, with_change, with_lags
 from metropanel.operators.sizing import spread_by
 from metropanel.scratch import materialize, staged
 from metropanel.warehouse.schema import all_homes
@@ -49,6 +49,14 @@ class Panel:
         """
         return self._state(self._lagged(settings))
 
+    def ends(self, settings: ForecastSettings = DEFAULTS) -> "Panel":
+        """A materialized panel with the same state: each series from the first row that its state depends on."""
+        window, changes = in_date_order(self.key), F.count("pct_change")
+        in_all = changes.over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        so_far = changes.over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        rows = with_change(spread_by(self.rows, self.key), self.key, self.value).withColumn("_later", in_all - so_far)
+        return replace(self, rows=materialize(rows.where(F.col("_later") <= settings.memory).select(self.rows.columns)))
+
     @contextmanager
     def prepared(self, settings: ForecastSettings = DEFAULTS) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The features and the state, from one shuffle of the panel. Only the state outlives the block."""

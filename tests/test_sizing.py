@@ -1,5 +1,7 @@
 """Large inputs are dealt into more tasks than the session's shuffle partitions, with the same results."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,26 @@ def test_a_large_backtest_meets_its_actuals_in_small_tasks(values, count_as_larg
     assert_spreads(lambda: backtests.backtest_model(panel, panel.features(settings), settings), count_as_large)
 
 
+def test_a_backtest_joins_only_the_ends_of_its_series_and_misses_no_actual(values, monkeypatch):
+    scorer, settings = LinearScorer({"lag_1": 1.0}), ForecastSettings(lags=(1,), horizon=6, holdout_months=3)
+    monkeypatch.setattr(backtests, "fit_if_possible", lambda *_: scorer)
+    monkeypatch.setattr(backtests, "spread_by", spreading := Mock(wraps=sizing.spread_by))
+    whole = Panel.of_all_homes(values)
+    backtests.backtest_model(whole, whole.features(settings), settings)
+    # Per series, the two rows of its last known change and the four after the cutoff of November 28.
+    assert spreading.call_args.args[0].count() == 500 * (2 + 4)
+
+    patchy = F.expr("CASE pmod(xxhash64(metro_id, date), 9) WHEN 0 THEN NULL WHEN 1 THEN 0 ELSE zhvi_value END")
+    panel = Panel.of_all_homes(values.withColumn("zhvi_value", patchy))
+    steps = backtests.backtest_model(panel, panel.features(settings), settings)
+    known = panel.where(F.col("date") <= steps.first().cutoff)
+    actuals = panel.rows.selectExpr("metro_id", "date AS forecast_date", "zhvi_value AS actual_value")
+    expected = backtests.forecast(known, scorer, settings).join(actuals, ["metro_id", "forecast_date"], "left")
+    assert set(steps.drop("cutoff").collect()) == set(expected.collect())
+    assert steps.count() == expected.count()
+    assert not steps.where("forecast_date <= cutoff AND actual_value > 0").isEmpty()
+
+
 def test_a_large_merge_runs_in_small_tasks(values, count_as_large):
     incoming = values.withColumn("metro_id", F.col("metro_id") + 250)
     assert_spreads(lambda: merge_rows(values, incoming, ["metro_id", "date", "home_type"]), count_as_large)
